@@ -9,23 +9,24 @@ from tallyhouse.functions.dates import in_year, since
 from tallyhouse.functions.money import line_revenue, mean, ratio, round_to_cents, total
 from tallyhouse.medallion.layers import PRICE
 from tallyhouse.operators.aggregates import add_up, summarize
-from tallyhouse.operators.joins import Lookup, star_join
-from tallyhouse.operators.ranking import top_rows
+from tallyhouse.operators.joins import Lookup
+from tallyhouse.operators.ranking import top_matched_rows
 
 FINISHED = "F"
 
 
 def largest(orders: DataFrame, customers: DataFrame, first_day: date, count: int) -> DataFrame:
     """The highest-priced orders of known customers."""
-    placed = star_join(
-        orders.where(since("order_date", first_day)),
-        [Lookup(customers.select("customer_id", "customer_name", "market_segment"), "customer_id")],
+    best = top_matched_rows(
+        orders.where(since("order_date", first_day)).select("order_id", "customer_id", "order_date", "total_price"),
+        Lookup(customers.select("customer_id", "customer_name", "market_segment"), "customer_id"),
+        count,
+        [F.desc_nulls_last("total_price"), "order_id"],
         spread_by=["order_id"],
     )
-    listing = placed.selectExpr(
-        "order_id", "date(order_date) AS order_date", "total_price", "customer_name", "market_segment"
+    return best.selectExpr(
+        "place", "order_id", "date(order_date) AS order_date", "total_price", "customer_name", "market_segment"
     )
-    return top_rows(listing, count, [F.desc_nulls_last("total_price"), "order_id"])
 
 
 def best_segments(orders: DataFrame, customers: DataFrame, year: int, count: int) -> DataFrame:

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.graph import all_distances, reachable
+from tallyhouse.operators.joins import Lookup, star_join
+from tallyhouse.plans.checkpoints import checkpointed, written
 
+ENDS = ["source", "target"]
 COLUMN_EDGE = ["source_table", "source_column", "target_table", "target_column"]
 
 
@@ -24,24 +28,30 @@ def _tables_from(edges: DataFrame, table: str) -> DataFrame:
 
 
 def upstream_columns(edges: DataFrame) -> DataFrame:
-    """Every column with every column that feeds it, the fewest steps between them, and whether that is an origin."""
-    links = (
+    """Every column with each column that feeds it, the fewest steps between them, and whether that is an origin.
+
+    Columns are numbered for the search, so that its shuffles carry two integers instead of four names.
+    """
+    mappings = checkpointed(
         edges.select(*COLUMN_EDGE)
         .dropna()
         .where("source_table <> target_table OR source_column <> target_column")
         .distinct()
+        .selectExpr(*(f"to_json(array({end}_table, {end}_column)) AS {end}" for end in ENDS))
     )
-    fed = links.selectExpr("target_table AS source_table", "target_column AS source_column", "true AS is_fed").distinct()
-    # The flag travels inside the node, so that it is looked up per edge rather than per path.
-    flagged = links.join(fed, ["source_table", "source_column"], "left").selectExpr(
-        "struct(source_table AS table, source_column AS column, is_fed IS NULL AS is_origin) AS source",
-        "struct(target_table AS table, target_column AS column, false AS is_origin) AS target",
+    ends = mappings.selectExpr("stack(2, source, true, target, false) AS (key, is_source)")
+    columns = written(
+        summarize(ends, ["key"], is_origin="every(is_source)").selectExpr(
+            "*", "from_json(key, 'ARRAY<STRING>') AS name", "monotonically_increasing_id() AS id"
+        )
     )
-    return all_distances(flagged).selectExpr(
-        "target.table AS table_name",
-        "target.column AS column_name",
-        "source.table AS upstream_table",
-        "source.column AS upstream_column",
-        "depth",
-        "source.is_origin",
+
+    numbers = [Lookup(columns.selectExpr(f"key AS {end}", f"id AS {end}_id"), end) for end in ENDS]
+    links = star_join(mappings, numbers, spread_by=ENDS)
+    paths = all_distances(links.selectExpr("source_id AS source", "target_id AS target"))
+
+    fed = columns.selectExpr("id AS target", "name[0] AS table_name", "name[1] AS column_name")
+    feeding = columns.selectExpr("id AS source", "name[0] AS upstream_table", "name[1] AS upstream_column", "is_origin")
+    return star_join(paths, [Lookup(fed, "target"), Lookup(feeding, "source")], spread_by=ENDS).select(
+        "table_name", "column_name", "upstream_table", "upstream_column", "depth", "is_origin"
     )

@@ -1,4 +1,4 @@
-"""Statistics and dictionaries that describe the columns of any table. Each scans its table once."""
+"""Statistics and dictionaries that describe the columns of any table. Each reads a column once."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
 
-from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
+from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch, sketchable
 from tallyhouse.functions.text import literal, quoted
-from tallyhouse.operators.aggregates import stack, summarize
+from tallyhouse.operators.aggregates import named, stack, summarize
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.stored import empty_frame
 
@@ -26,43 +26,34 @@ DICTIONARY_COLUMNS = {
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct values, and the least and greatest value as text.
 
-    Every cell becomes a narrow row, with one slot per data type so that values keep their own order. Counting
-    per value then spreads every column over the whole cluster, however few or many values it has.
+    Each column is read by itself and counted per value, which spreads it over the whole cluster however few or
+    many values it has. With columnar files, those reads add up to one scan of the table.
     """
-    columns = [_comparable(column) for column in rows.schema]
-    slots = {data_type: f"slot{number}" for number, data_type in enumerate(dict.fromkeys(t for _, t in columns))}
-    cells = ", ".join(
-        ", ".join([str(position), *(value if slot == data_type else f"CAST(NULL AS {slot})" for slot in slots)])
-        for position, (value, data_type) in enumerate(columns)
-    )
-    cell = ["position", *slots.values()]
-    values = summarize(rows.selectExpr(f"stack({len(columns)}, {cells}) AS ({', '.join(cell)})"), cell, n="count(*)")
-    # One weightless cell per column gives an empty table its rows too.
-    blanks = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS position", "0L AS n")
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-
-    def extreme(which: str) -> str:
-        return f"coalesce({', '.join(_as_text(f'{which}({slot})', data_type) for data_type, slot in slots.items())})"
-
-    return summarize(
-        stack([values, blanks]),
-        {"column_name": f"array({', '.join(map(literal, rows.columns))})[position]"},
-        row_count="sum(n)",
-        null_count=f"sum(IF({is_null}, n, 0))",
-        distinct_count=f"count_if(NOT ({is_null}))",
-        min_value=extreme("min"),
-        max_value=extreme("max"),
-    )
+    profiles = []
+    for column in rows.schema:
+        counts = summarize(rows, {"value": _comparable(column)}, n="count(*)")
+        profiles.append(
+            counts.selectExpr(
+                f"{literal(column.name)} AS column_name",
+                "coalesce(sum(n), 0) AS row_count",
+                "coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS null_count",
+                "count(value) AS distinct_count",
+                f"{_as_text('min(value)', column)} AS min_value",
+                f"{_as_text('max(value)', column)} AS max_value",
+            )
+        )
+    return stack(profiles)
 
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
     """Per column: exact rows and nulls, and an estimate of the distinct values that shuffles only sketches."""
+    hashes = rows.selectExpr(*named({column.name: sketchable(_comparable(column)) for column in rows.schema}))
     entries = []
-    for column in rows.schema:
-        value, _ = _comparable(column)
-        distinct = distinct_estimate(distinct_sketch(value), at_most=f"count({value})")
-        entries.append(f"{literal(column.name)}, count(*), count(*) - count({value}), {distinct}")
-    return _row_per_entry(rows, entries, ["column_name", "row_count", "null_count", "approx_distinct"])
+    for name in rows.columns:
+        filled = f"count({quoted(name)})"
+        distinct = distinct_estimate(distinct_sketch(quoted(name)), at_most=filled)
+        entries.append(f"{literal(name)}, count(*), count(*) - {filled}, {distinct}")
+    return _row_per_entry(hashes, entries, ["column_name", "row_count", "null_count", "approx_distinct"])
 
 
 def data_dictionary(tables: Mapping[str, DataFrame], search: str = "") -> DataFrame:
@@ -125,15 +116,13 @@ def spelling_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
     return spellings.where("spellings > 1")
 
 
-def _comparable(column: StructField) -> tuple[str, str]:
-    """A column's value and type. Nested values are compared by their JSON text."""
-    if isinstance(column.dataType, AtomicType):
-        return quoted(column.name), column.dataType.simpleString()
-    return f"to_json({quoted(column.name)})", "string"
+def _comparable(column: StructField) -> str:
+    """A column's value. Nested values are compared by their JSON text."""
+    return quoted(column.name) if isinstance(column.dataType, AtomicType) else f"to_json({quoted(column.name)})"
 
 
-def _as_text(value: str, data_type: str) -> str:
-    if data_type in (DoubleType.typeName(), FloatType.typeName()):
+def _as_text(value: str, column: StructField) -> str:
+    if isinstance(column.dataType, DoubleType | FloatType):
         return f"coalesce(string(try_cast({value} AS DECIMAL(38, 2))), string({value}))"
     return f"string({value})"
 

@@ -56,14 +56,20 @@ def round_to_cents(line: str) -> str:
     return f"(({line} + IF({line} < 0, -50, 50)) DIV 100)"
 
 
-def total(units: str, places: int = 2) -> str:
-    """Aggregate: the exact decimal sum of whole ``units``, null over none.
+def halves(units: str) -> tuple[str, str]:
+    """The high and the low bits of whole ``units``. Summed apart, they reach 65,536 times as far as a BIGINT."""
+    return f"shiftright({units}, 16)", f"(({units}) & 65535)"
 
-    The high and low bits are summed apart and joined once per group, which keeps the per-row work in BIGINT
-    and gives the total 65,536 times the range of one.
-    """
-    high, low = f"sum(shiftright({units}, 16))", f"sum(({units}) & 65535)"
-    return from_units(f"CAST({high} AS DECIMAL(19, 0)) * 65536 + {low}", places)
+
+def from_halves(high: str, low: str) -> str:
+    """The whole units that sums of ``halves`` stand for, as a decimal."""
+    return f"(CAST({high} AS DECIMAL(19, 0)) * 65536 + {low})"
+
+
+def total(units: str, places: int = 2) -> str:
+    """Aggregate: the exact decimal sum of whole ``units``, null over none. The per-row work is all in BIGINT."""
+    high, low = halves(units)
+    return from_units(from_halves(f"sum({high})", f"sum({low})"), places)
 
 
 def rounded_ratio(dividend: str, divisor: str, places: int = 2) -> str:

@@ -4,9 +4,14 @@
 SKETCH_BITS = 14
 
 
+def sketchable(value: str) -> str:
+    """A value of any type but a map as an integer that a sketch accepts. Null stays null."""
+    return f"IF({value} IS NULL, NULL, xxhash64({value}))"
+
+
 def distinct_sketch(value: str) -> str:
-    """Aggregate: a sketch of the non-null values. They are hashed first, so any type but a map will do."""
-    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
+    """Aggregate: a sketch of the non-null integers or strings."""
+    return f"hll_sketch_agg({value}, {SKETCH_BITS})"
 
 
 def merged_sketch(sketch: str) -> str:

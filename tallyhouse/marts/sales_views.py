@@ -1,8 +1,7 @@
 """The catalog views and the table function through which SQL users read the sales star.
 
-They store no rows, so they are SQL text and leave join strategies to Spark, which broadcasts a dimension only
-below its size threshold and splits a hot join partition at run time. Where a result needs just one dimension,
-the sales are totalled per key first, which removes hot keys before the join.
+They store no rows, so they are SQL text. Where a result is per product, the sales are totalled per product
+first, which removes hot keys before the join.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import cents, mean, percent, rounded_ratio, total
 from tallyhouse.marts.star import COST, PROFIT, REVENUE
+from tallyhouse.operators.joins import star_join_query
 from tallyhouse.operators.ranking import ranked_query
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -19,25 +19,31 @@ MARGIN_FUNCTION = "profit_margin_by_category"
 
 def save_flat_sales(warehouse: Warehouse, sales: str, products: str, customers: str, regions: str) -> DataFrame:
     """The star as one flat view, for readers who should not have to know its joins."""
+    lookups = {
+        "region_id": f"SELECT region_id, region_name AS region, territory FROM {regions}",
+        "product_id": f"SELECT product_id, product_name, category AS product_category, brand FROM {products}",
+        "customer_id": f"SELECT customer_id, customer_name, segment AS customer_segment FROM {customers}",
+    }
     query = f"""
         SELECT order_id, order_date, year(order_date) AS sale_year, quarter(order_date) AS sale_quarter,
-            region_name AS region, territory, product_name, category AS product_category, brand,
-            customer_name, segment AS customer_segment, channel, quantity, net_revenue, cost
-        FROM {sales} AS sale
-        JOIN {regions} USING (region_id)
-        JOIN {products} USING (product_id)
-        JOIN {customers} AS customer ON customer.customer_id = sale.customer_id
+            region, territory, product_name, product_category, brand, customer_name, customer_segment,
+            channel, quantity, net_revenue, cost
+        FROM ({star_join_query(warehouse.spark, sales, lookups, ["order_id"])})
     """
     return warehouse.save_view("flat_sales", query, "Sales with the names of their region, product and customer")
 
 
 def save_monthly_revenue(warehouse: Warehouse, sales: str, products: str, regions: str) -> DataFrame:
     """Orders, revenue and profit per month, region and product category."""
+    lookups = {
+        "region_id": f"SELECT region_id, region_name AS region FROM {regions}",
+        "product_id": f"SELECT product_id, category AS product_category FROM {products}",
+    }
     query = f"""
-        SELECT {month_start("order_date")} AS order_month, region_name AS region, category AS product_category,
+        SELECT {month_start("order_date")} AS order_month, region, product_category,
             count(*) AS order_count, {total(REVENUE)} AS total_revenue, {total(PROFIT)} AS total_profit,
             {mean(REVENUE)} AS avg_order_value
-        FROM {sales} JOIN {regions} USING (region_id) JOIN {products} USING (product_id)
+        FROM ({star_join_query(warehouse.spark, sales, lookups, ["order_id"])})
         GROUP BY ALL
     """
     return warehouse.save_view("monthly_revenue", query, "Sales per month, region and product category")
@@ -45,12 +51,13 @@ def save_monthly_revenue(warehouse: Warehouse, sales: str, products: str, region
 
 def save_region_scorecard(warehouse: Warehouse, sales: str, regions: str) -> DataFrame:
     """Customers, orders, revenue, profit and discount of each region."""
+    lookups = {"region_id": f"SELECT region_id, region_name, territory FROM {regions}"}
     query = f"""
         WITH totals AS (
             SELECT region_name, territory, count(DISTINCT customer_id) AS unique_customers,
                 count(*) AS total_orders, {total(REVENUE)} AS total_revenue, {total(PROFIT)} AS total_profit,
                 {percent(total(DISCOUNT), f"count({DISCOUNT})", 1)} AS avg_discount_pct
-            FROM {sales} JOIN {regions} USING (region_id)
+            FROM ({star_join_query(warehouse.spark, sales, lookups, ["order_id"])})
             GROUP BY ALL
         )
         SELECT *, {rounded_ratio("total_revenue", "unique_customers")} AS revenue_per_customer FROM totals

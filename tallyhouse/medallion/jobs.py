@@ -11,6 +11,7 @@ from tallyhouse.functions.text import literal
 from tallyhouse.medallion import layers, quality, tables
 from tallyhouse.operators.aggregates import stack
 from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -80,12 +81,11 @@ def sensor_dedup(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse | Non
     A resend arrives under a new id and may carry other values, so DISTINCT would not remove it.
     """
     messages = read_table(spark, sf_dir, "sensor_readings")
-    readings = (warehouse or Warehouse.scratch(spark)).save(
-        "silver_sensor_readings",
-        first_per_key(messages, BUSINESS_KEYS["sensor_readings"], ["reading_id"]),
-        "The first message for each sensor and reading time",
-    )
-    log.info("sensor_readings: %d rows before deduplication, %d after", messages.count(), readings.count())
+    warehouse = warehouse or Warehouse.scratch(spark)
+    firsts = first_per_key(messages, BUSINESS_KEYS["sensor_readings"], ["reading_id"])
+    comment = "The first message for each sensor and reading time"
+    before, readings = run_together(spark, messages.count, lambda: warehouse.save("silver_readings", firsts, comment))
+    log.info("sensor_readings: %d rows before deduplication, %d after", before, readings.count())
     return readings
 
 

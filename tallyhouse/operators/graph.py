@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.joins import matching, missing
 from tallyhouse.plans.checkpoints import scratch_folder, written
 
 
@@ -22,15 +23,15 @@ def reachable(edges: DataFrame, start: Column, label: str) -> DataFrame:
     useful = edges.where("source <> target").where(F.col("target") != start)
     links = written(summarize(useful, ["source", "target"], **least_label))
     levels = scratch_folder(edges.sparkSession)
-    entered = links.where(F.col("source") == start).selectExpr("target AS node", label)
-    schema = entered.selectExpr("*", "1 AS depth").schema
+    schema = links.selectExpr("*", "1 AS depth").schema
+    entering = links.where(F.col("source") == start)
     for depth in count(1):
-        level = written(entered, f"{levels}/depth={depth}")
-        found = edges.sparkSession.read.schema(schema).parquet(levels)
+        level = written(entering, f"{levels}/depth={depth}")
+        followed = edges.sparkSession.read.schema(schema).parquet(levels)
         if level.isEmpty():
-            return found.select("node", "depth", label)
-        leaving = links.join(level.selectExpr("node AS source"), "source", "left_semi")
-        entered = summarize(leaving, {"node": "target"}, **least_label).join(found, "node", "left_anti")
+            return summarize(followed, {"node": "target", "depth": "depth"}, **least_label)
+        leaving = matching(links, level.selectExpr("target AS source"), ["source"])
+        entering = missing(leaving, followed, ["target"])
 
 
 def all_distances(edges: DataFrame) -> DataFrame:

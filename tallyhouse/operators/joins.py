@@ -1,19 +1,20 @@
 """Joins between facts and dimensions that hold up when dimensions grow and keys are hot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import quoted
+from tallyhouse.functions.text import literal, quoted
 from tallyhouse.plans.sizes import fits_broadcast
 
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTS = 4096
 GRID_TILES = 16
+INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,37 +37,67 @@ def star_join(
     both sides are shuffled, with the hot keys salted: their facts are spread over all tasks by a hash of
     ``spread_by``, which should tell facts apart, and only their few dimension rows are copied.
     """
-    large = [lookup for lookup in lookups if not fits_broadcast(lookup.rows)]
-    hot = hot_keys(facts, [lookup.key for lookup in large]) if large else {}
-    for lookup in lookups:
-        if lookup not in large:
+    salting = _salting(facts, lookups, spread_by)
+    for lookup in sorted(lookups, key=lambda lookup: lookup.key in salting):
+        if lookup.key in salting:
+            salt, copies = salting[lookup.key]
+            salted = facts.selectExpr("*", salt).join(lookup.rows.selectExpr("*", copies), [lookup.key, "_salt"], how)
+            facts = salted.drop("_salt")
+        else:
             facts = facts.join(F.broadcast(lookup.rows), lookup.key, how)
-    for lookup in large:
-        facts = _salted_join(facts, lookup, hot[lookup.key], spread_by, how)
     return facts
 
 
+def star_join_query(spark: SparkSession, facts: str, lookups: Mapping[str, str], spread_by: Sequence[str]) -> str:
+    """An inner ``star_join`` as SQL for a saved view, from a table's name and a query for each key.
+
+    Sizes and hot keys are those of today. The query forces no broadcast, so it stays right and safe when they
+    change, and Spark splits at run time any partition that has become hot since.
+    """
+    dimensions = [Lookup(spark.sql(dimension), key) for key, dimension in lookups.items()]
+    salting = _salting(spark.table(facts), dimensions, spread_by)
+    query = f"SELECT * FROM {facts}"
+    for key in sorted(lookups, key=lambda key: key in salting):
+        if key in salting:
+            salt, copies = salting[key]
+            query = f"""
+                SELECT * EXCEPT (_salt) FROM (SELECT *, {salt} FROM ({query}))
+                JOIN (SELECT *, {copies} FROM ({lookups[key]})) USING ({quoted(key)}, _salt)
+            """
+        else:
+            query = f"SELECT * FROM ({query}) JOIN ({lookups[key]}) USING ({quoted(key)})"
+    return query
+
+
 def hot_keys(facts: DataFrame, columns: Sequence[str]) -> dict[str, list[Any]]:
     """Per column, at most ``1 / HOT_KEY_SHARE`` values that include those above that share of a sample.
 
     The list decides only where rows are joined, never whether, so a wrong guess cannot change a result.
     """
-    columns = list(dict.fromkeys(columns))
     sample = facts.select(*columns).sample(HOT_KEY_SAMPLE, seed=0)
-    frequent = sample.freqItems(columns, HOT_KEY_SHARE).first()
+    frequent = sample.freqItems(list(columns), HOT_KEY_SHARE).first()
     return {column: [key for key in keys if key is not None] for column, keys in zip(columns, frequent)}
 
 
-def _salted_join(
-    facts: DataFrame, lookup: Lookup, hot: list[Any], spread_by: Sequence[str], how: str
-) -> DataFrame:
+def _salting(facts: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> dict[str, tuple[str, str]]:
+    """For each key whose dimension is too large to broadcast, the ``_salt`` of a fact and of a dimension row."""
+    large = {lookup.key: lookup.rows for lookup in lookups if not fits_broadcast(lookup.rows)}
+    if not large:
+        return {}
     # Salts are hashed to partitions, so it takes several per partition to load them evenly.
     salts = min(8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    is_hot = F.col(lookup.key).isin(hot)
-    salt = F.when(is_hot | F.isnull(lookup.key), F.pmod(F.hash(*spread_by), salts)).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    dimension = lookup.rows.withColumn("_salt", F.explode(copies))
-    return facts.withColumn("_salt", salt).join(dimension, [lookup.key, "_salt"], how).drop("_salt")
+    spread = f"pmod(hash({', '.join(map(quoted, spread_by))}), {salts})"
+    salting = {}
+    for key, values in hot_keys(facts, list(large)).items():
+        types = {dict(side.dtypes)[key] for side in (facts, large[key])}
+        # Both sides must agree on what is hot, which is certain only between integers or between strings.
+        spelling = literal if types == {"string"} else str if types <= INTEGER_TYPES else None
+        is_hot = f"{quoted(key)} IN ({', '.join(map(spelling, values))})" if spelling and values else "false"
+        salting[key] = (
+            f"IF({is_hot} OR {quoted(key)} IS NULL, {spread}, 0) AS _salt",
+            f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt",
+        )
+    return salting
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,8 +111,10 @@ def missing(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def _key_probe(other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
-    # Spark cannot split a hot key on the right of a semi or anti join, so that side is deduplicated first.
-    probe = other.selectExpr(*(f"{quoted(key)} AS _probe{number}" for number, key in enumerate(keys))).distinct()
+    probe = other.selectExpr(*(f"{quoted(key)} AS _probe{number}" for number, key in enumerate(keys)))
+    if not fits_broadcast(probe):
+        # Spark cannot split a hot key on the right of a shuffled semi or anti join.
+        probe = probe.distinct()
     return probe, F.expr(" AND ".join(f"{quoted(key)} <=> _probe{number}" for number, key in enumerate(keys)))
 
 

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import Lookup, star_join
+from tallyhouse.plans.checkpoints import checkpointed
+from tallyhouse.plans.sizes import fits_broadcast
+
 Order = Sequence[Column | str]
 
+SHORTLIST_FACTOR = 10
 BANDS_PER_DOUBLING = 1024
 
 
@@ -19,6 +24,19 @@ def top_rows(rows: DataFrame, count: int, order: Order) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def top_matched_rows(rows: DataFrame, lookup: Lookup, count: int, order: Order, spread_by: Sequence[str]) -> DataFrame:
+    """``top_rows`` of an inner join with a lookup, where ``order`` uses only the columns of ``rows``.
+
+    If the join would shuffle, it is first tried on a shortlist. With ``count`` matches among those, no other row
+    can place; with fewer, all rows are joined after all.
+    """
+    if not fits_broadcast(lookup.rows):
+        shortlist = checkpointed(rows.orderBy(*order).limit(SHORTLIST_FACTOR * count).join(lookup.rows, lookup.key))
+        if shortlist.count() >= count:
+            return top_rows(shortlist, count, order)
+    return top_rows(star_join(rows, [lookup], spread_by), count, order)
+
+
 def qualify(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on the result of a window function, as SQL's QUALIFY does. For ranks use ``top_per_group``."""
     return rows.withColumn("_qualifies", condition).where("_qualifies").drop("_qualifies")
@@ -57,8 +75,9 @@ def ranked_query(query: str, value: str, rank: str) -> str:
     number the range of a DECIMAL bounds, are accumulated in one place.
     """
     band = f"floor(sign(double({value})) * log2(1 + abs(double({value}))) * {BANDS_PER_DOUBLING})"
-    # Mentioning every column keeps both readings of `unranked` identical, so that Spark computes it once.
-    count_rows = "sum(1 + 0 * hash(*))"
+    # This counts every row. It mentions every column so that both readings of `unranked` have the same plan,
+    # which Spark then computes only once.
+    count_rows = "count_if(hash(*) <= 2147483647)"
     return f"""
         WITH unranked AS ({query}),
         ties AS (SELECT {value} AS tied_value, {band} AS band, {count_rows} AS tied FROM unranked GROUP BY ALL),

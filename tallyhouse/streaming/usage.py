@@ -17,7 +17,7 @@ VISIT = (*GROUP, "viewer")
 
 USAGE = Foldable(
     keys=GROUP,
-    sums={"views": "count_if(is_view)", "viewers": "count_if(NOT is_view)"},
+    counts={"views": "is_view", "viewers": "NOT is_view"},
     maxima={"latest": "event_time"},
     results={"view_count": "views", "unique_viewers": "viewers", "last_viewed_at": "latest"},
 )

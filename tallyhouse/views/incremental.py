@@ -5,39 +5,48 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.money import from_halves, halves
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.aggregates import Formulas, named, summarize
 from tallyhouse.operators.joins import matching, missing
 from tallyhouse.operators.merge import MergedTable, require_unique
-from tallyhouse.plans.checkpoints import checkpointed, written
+from tallyhouse.plans.checkpoints import written
 from tallyhouse.sources.stored import StoredTable, empty_frame
 
 
 @dataclass(frozen=True)
 class Foldable:
-    """An aggregate whose state per group can absorb more rows: sums and counts, minima and maxima.
+    """An aggregate whose state per group can absorb more rows.
 
-    ``sums`` are aggregates that add up; ``minima`` and ``maxima`` are row values. The state is kept unrounded,
-    and ``results`` derive means, ratios and rounded figures from it when the view is read.
+    Each part is a formula over one source row: a condition to count, whole units to sum, or a value whose least
+    or greatest is wanted. The state stays exact, and ``results`` derive means, ratios and rounded figures from
+    the parts, by name, when the view is read.
     """
 
     keys: Sequence[str]
-    sums: Formulas
     results: Formulas
+    counts: Formulas = field(default_factory=dict)
+    sums: Formulas = field(default_factory=dict)
     minima: Formulas = field(default_factory=dict)
     maxima: Formulas = field(default_factory=dict)
 
-    def state_of(self, rows: DataFrame) -> DataFrame:
-        """The state of each group in some source rows."""
-        least = {name: f"min({value})" for name, value in self.minima.items()}
-        greatest = {name: f"max({value})" for name, value in self.maxima.items()}
-        return summarize(rows, self.keys, **self.sums, **least, **greatest)
+    def as_states(self, rows: DataFrame) -> DataFrame:
+        """Each source row as the state of a group of one."""
+        parts = {name: f"IF({condition}, 1L, 0L)" for name, condition in self.counts.items()}
+        for name, units in self.sums.items():
+            parts[f"{name}_high"], parts[f"{name}_low"] = halves(units)
+        return rows.selectExpr(*map(quoted, self.keys), *named({**parts, **self.minima, **self.maxima}))
 
     def merged(self, states: DataFrame) -> DataFrame:
         """One state per group, from any number of them."""
-        parts = {"sum": self.sums, "min": self.minima, "max": self.maxima}
-        merges = {name: f"{merge}({quoted(name)})" for merge, names in parts.items() for name in names}
-        return summarize(states, self.keys, **merges)
+        merge = dict.fromkeys(self.minima, "min") | dict.fromkeys(self.maxima, "max")
+        parts = [name for name in states.columns if name not in self.keys]
+        return summarize(states, self.keys, **{name: f"{merge.get(name, 'sum')}({quoted(name)})" for name in parts})
+
+    def finished(self, states: DataFrame) -> DataFrame:
+        """The keys and ``results`` of merged states."""
+        sums = {name: from_halves(f"{name}_high", f"{name}_low") for name in self.sums}
+        return states.selectExpr("*", *named(sums)).selectExpr(*map(quoted, self.keys), *named(self.results))
 
 
 class IncrementalView:
@@ -47,21 +56,19 @@ class IncrementalView:
         """Open the view, or create it empty. Only the schema of ``source`` is used."""
         self.table = table
         self.aggregate = aggregate
-        table.create(aggregate.merged(aggregate.state_of(empty_frame(table.spark, source.schema))).schema)
+        table.create(aggregate.merged(aggregate.as_states(empty_frame(table.spark, source.schema))).schema)
 
     def fold(self, rows: DataFrame, load: int) -> None:
         """Absorb one load, reading only it and the stored state. A load that was absorbed before is ignored."""
         if load in self.table.loads:
             return
-        fresh = self.aggregate.state_of(rows)
-        if self.table.partition_by:
-            fresh = checkpointed(fresh)
+        fresh = self.aggregate.as_states(rows)
         stored = self.table.read_partitions_of(fresh)
         self.table.replace_partitions(self.aggregate.merged(stored.unionByName(fresh)), load=load)
 
     def read(self) -> DataFrame:
         """The view's results as of the last load."""
-        return self.table.read().selectExpr(*map(quoted, self.aggregate.keys), *named(self.aggregate.results))
+        return self.aggregate.finished(self.table.read())
 
 
 class CorrectableView:
@@ -90,9 +97,9 @@ class CorrectableView:
         current, groups = self.source.read(), list(self.keys)
         replaced = matching(current, changes, self.source.keys)
         touched = written(summarize(replaced.unionByName(changes), self.keys))
-        updated = missing(current, changes, self.source.keys).unionByName(changes)
-        members = matching(updated.selectExpr("struct(*) AS _row", *named(self.keys)), touched, groups)
-        recomputed = summarize(members.select("_row.*"), self.keys, **self.measures)
+        members = matching(current.selectExpr("struct(*) AS _row", *named(self.keys)), touched, groups)
+        unchanged = missing(members.select("_row.*"), changes, self.source.keys)
+        recomputed = summarize(unchanged.unionByName(changes), self.keys, **self.measures)
         self.table.replace(missing(self.read(), touched, groups).unionByName(recomputed))
         self.source.merge(changes)
 

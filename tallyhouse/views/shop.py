@@ -21,25 +21,29 @@ DISCOUNTED = line_revenue("quantity", "unit_price", "discount_pct", "percent")
 DAILY_KEYS = ("order_date", "region", "product_category")
 
 # Orders that are not completed add 0, not null, so a group without completed orders shows no revenue.
+EARNED = f"IF({IS_COMPLETED}, {DISCOUNTED}, 0)"
+
 REGIONAL_SUMMARY = Foldable(
     keys=("region", "product_category"),
-    sums={
-        "orders": "count(*)",
-        "completed": f"count_if({IS_COMPLETED})",
-        "revenue": total(f"IF({IS_COMPLETED}, {DISCOUNTED}, 0)", LINE_PLACES),
+    counts={"orders": "true", "completed": IS_COMPLETED},
+    sums={"earned": EARNED},
+    results={
+        "total_orders": "orders",
+        "completed_orders": "completed",
+        "total_revenue": f"round({from_units('earned', LINE_PLACES)}, 2)",
     },
-    results={"total_orders": "orders", "completed_orders": "completed", "total_revenue": "round(revenue, 2)"},
 )
 
 DAILY_AMOUNTS = Foldable(
     keys=DAILY_KEYS,
-    sums={"orders": "count(*)", "priced": f"count({AMOUNT})", "amount": total(AMOUNT)},
+    counts={"orders": "true", "priced": f"{AMOUNT} IS NOT NULL"},
+    sums={"amount": AMOUNT},
     minima={"least": AMOUNT},
     maxima={"greatest": AMOUNT},
     results={
         "order_count": "orders",
-        "total_amount": "amount",
-        "avg_amount": rounded_ratio("amount", "priced"),
+        "total_amount": from_units("amount"),
+        "avg_amount": rounded_ratio(from_units("amount"), "priced"),
         "min_amount": from_units("least"),
         "max_amount": from_units("greatest"),
     },
@@ -84,10 +88,10 @@ def clean_transactions(source: str, first_day: date) -> str:
 
 def regional_summary(source: str) -> str:
     """``REGIONAL_SUMMARY`` as a query, for a view that is recomputed in full."""
-    keys, sums, results = REGIONAL_SUMMARY.keys, REGIONAL_SUMMARY.sums, REGIONAL_SUMMARY.results
     return f"""
-        SELECT {", ".join([*keys, *named(results)])}
-        FROM (SELECT {", ".join([*keys, *named(sums)])} FROM {source} GROUP BY ALL)
+        SELECT region, product_category, count(*) AS total_orders, count_if({IS_COMPLETED}) AS completed_orders,
+            round({total(EARNED, LINE_PLACES)}, 2) AS total_revenue
+        FROM {source} GROUP BY ALL
     """
 
 
