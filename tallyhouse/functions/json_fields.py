@@ -24,21 +24,22 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 def json_object(text: str, keys: Iterable[str]) -> str:
     """A struct with the VARIANT under each top-level key; null unless the text is one well-formed object.
 
-    The text is parsed inside an envelope that ends with a seal, its own hash. The seal is reached intact only
-    if the parser used up the whole text.
+    The text is parsed as the middle item of a list, between two seals that hold its own hash. They come out as
+    its only neighbours just if the whole text is one value.
     """
-    seal = f"xxhash64({text})"
-    envelope = f"""concat('{{"items":[', {text}, '],"seal":', {seal}, '}}')"""
+    seal = f"""'{{"_seal":', hash({text}), '}}'"""
+    envelope = f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
 
-    def parsed(fields: str) -> str:
-        schema = f"items ARRAY<STRUCT<{fields}>>, seal BIGINT, flaw STRING"
+    def parsed(*fields: str) -> str:
+        schema = f"items ARRAY<STRUCT<{', '.join(fields)}>>, flaw STRING"
         return f"from_json({envelope}, {literal(schema)}, {_STRICT})"
 
+    is_sealed = f"size(doc.items) = 3 AND doc.items[0]._seal = hash({text}) AND doc.items[2]._seal = hash({text})"
     # A value that VARIANT cannot hold, such as an object with a repeated key, is also reported as a flaw.
     # Parsing those few payloads again without any field tells them from the ones with broken syntax.
-    sound = f"doc.seal = {seal} AND size(doc.items) = 1 AND (doc.flaw IS NULL OR {parsed('')}.flaw IS NULL)"
-    document = parsed(", ".join(f"{quoted(key)}: VARIANT" for key in dict.fromkeys(keys)))
-    return f"transform(array({document}), doc -> IF({sound}, get(doc.items, 0), NULL))[0]"
+    is_sound = f"{is_sealed} AND (doc.flaw IS NULL OR {parsed()}.flaw IS NULL)"
+    document = parsed("_seal: INT", *(f"{quoted(key)}: VARIANT" for key in dict.fromkeys(keys)))
+    return f"transform(array({document}), doc -> IF({is_sound}, doc.items[1], NULL))[0]"
 
 
 def json_value(variant: str, data_type: str, quoted_integers: bool = False) -> str:

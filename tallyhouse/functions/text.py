@@ -1,5 +1,6 @@
 """Safe spellings of names and constants inside Spark SQL text."""
 
+import re
 from collections.abc import Sequence
 
 
@@ -10,7 +11,8 @@ def quoted(name: str) -> str:
 
 def literal(text: str) -> str:
     """A string constant, for statements such as view definitions that cannot take bound parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would replace ${name} by a setting even inside quotes, so that brace is escaped too.
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
 def bucket(value: str, bounds: Sequence[float], labels: Sequence[str]) -> str:

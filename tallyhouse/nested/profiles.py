@@ -19,6 +19,7 @@ PROFILE_TABLE = """
 """
 
 NESTED_COLUMNS = ("address", "preferences", "tags")
+AUDIENCE_COLUMNS = ("customer_id", "name", "address.city", "preferences.loyalty_tier")
 
 
 def from_customers(customers: DataFrame) -> DataFrame:
@@ -35,9 +36,9 @@ def in_audiences(profiles: DataFrame, audiences: Mapping[str, str]) -> DataFrame
     """One row per named condition and profile that meets it, from a single scan."""
     memberships = ", ".join(f"IF({condition}, {literal(name)}, NULL)" for name, condition in audiences.items())
     members = profiles.where(" OR ".join(f"({condition})" for condition in audiences.values()))
-    return members.selectExpr(
-        f"explode(array({memberships})) AS audience", "customer_id", "name", "address.city", "preferences.loyalty_tier"
-    ).where("audience IS NOT NULL")
+    # Picking the nested fields before the explode lets the scan leave out the other ones.
+    listed = members.selectExpr(*AUDIENCE_COLUMNS, f"array({memberships}) AS audiences")
+    return listed.selectExpr("explode(audiences) AS audience", "* EXCEPT (audiences)").where("audience IS NOT NULL")
 
 
 def as_json(profiles: DataFrame) -> DataFrame:

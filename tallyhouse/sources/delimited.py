@@ -16,6 +16,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    # Left at its default, the NUL character, this makes the reader drop a NUL that stands before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

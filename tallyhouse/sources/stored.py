@@ -24,11 +24,10 @@ class StoredTable(VersionedFolder):
     job that checks ``loads`` first never applies one twice, wherever it was stopped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] | None = None):
+        """Open a table. Writes follow ``partition_by``, or else the table's own partitioning."""
         super().__init__(spark, root)
-        self.partition_by = self.properties.get("partition_by", list(partition_by))
-        if partition_by and list(partition_by) != self.partition_by:
-            raise ValueError(f"{self.root} is partitioned by {self.partition_by}, not by {list(partition_by)}")
+        self.partition_by = self.properties.get("partition_by", []) if partition_by is None else list(partition_by)
 
     @property
     def loads(self) -> list[int]:
@@ -42,7 +41,7 @@ class StoredTable(VersionedFolder):
         schema = StructType.fromJson(self.properties["schema"])
         locations = [self.location(path) for path in (self.version.paths if paths is None else paths)]
         reader = self.spark.read.schema(schema)
-        if self.partition_by and locations:
+        if self.properties["partition_by"] and locations:
             return reader.option("basePath", self.location()).parquet(*locations).select(schema.names)
         return reader.parquet(*locations)
 
@@ -115,6 +114,8 @@ class StoredTable(VersionedFolder):
         stored = StructType.fromJson(self.properties["schema"])
         if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
             raise ValueError(f"{self.root} holds {stored.simpleString()}, not {schema.simpleString()}")
+        if self.properties["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.root} is not partitioned by {self.partition_by}; only `replace` changes that")
 
 
 def partition_of(file: str) -> tuple[str, ...]:

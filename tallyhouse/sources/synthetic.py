@@ -1,0 +1,41 @@
+"""Generated sales for trying out a cluster or a plan at any size, with no input files."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.functions.money import line_revenue, round_to_cents
+
+
+def generate_sales(
+    spark: SparkSession,
+    count: int,
+    seed: int = 0,
+    customers: int = 1000,
+    products: int = 100,
+    regions: int = 10,
+    hot_share: float = 0.0,
+    first_day: date = date(2023, 1, 1),
+    days: int = 731,
+) -> DataFrame:
+    """``count`` rows shaped like ``fact_sales``, of which about ``hot_share`` go to customer 1 on top of its own.
+
+    Every value is a hash of the row number and the seed, so a task that is run again makes the same rows.
+    """
+
+    def draw(column: str, choices: int) -> str:
+        return f"pmod(xxhash64(id, {seed:d}, '{column}'), {choices:d})"
+
+    revenue = round_to_cents(line_revenue("quantity", "unit_price", "discount_pct", "fraction"))
+    sales = spark.range(count).selectExpr(
+        "id AS order_id",
+        f"date_add(DATE '{first_day.isoformat()}', int({draw('day', days)})) AS order_date",
+        f"1 + {draw('product', products)} AS product_id",
+        f"IF({draw('hot', 1000)} < {1000 * hot_share}, 1, 1 + {draw('customer', customers)}) AS customer_id",
+        f"1 + {draw('region', regions)} AS region_id",
+        f"array('online', 'kiosk', 'phone')[int({draw('channel', 3)})] AS channel",
+        f"1 + {draw('quantity', 6)} AS quantity",
+        f"(400 + {draw('price', 30_000)}) / 100 AS unit_price",
+        f"{draw('discount', 4)} * 5 / 100 AS discount_pct",
+    )
+    return sales.selectExpr("*", f"{revenue} / 100 AS net_revenue", "rint(quantity * unit_price * 55) / 100 AS cost")

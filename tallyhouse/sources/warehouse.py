@@ -41,7 +41,7 @@ class Warehouse:
         """The name by which SQL finds a table, view or function of this warehouse."""
         return f"{self.schema}.{_plain(name)}"
 
-    def stored(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+    def stored(self, name: str, partition_by: Sequence[str] | None = None) -> StoredTable:
         """Open a table by its files, whether or not the catalog knows it."""
         return StoredTable(self.spark, self.path(name), partition_by)
 
@@ -62,6 +62,7 @@ class Warehouse:
         The catalog is pointed at the new files only once they are complete, so a failed run costs nothing.
         """
         schema = _documented(rows.schema, column_comments or {})
+        self._require_replaceable(name)
         table = self.stored(name, partition_by)
         table.replace(rows)
         self._register(name, schema.toDDL(), table.location(*table.version.paths), comment, table.partition_by)
@@ -80,6 +81,7 @@ class Warehouse:
     def attach(self, folder: str, *names: str) -> list[str]:
         """Enter source tables in the catalog where they lie, so that views can name them; return the names."""
         for name in names:
+            self._require_replaceable(f"source_{name}")
             self._register(f"source_{name}", SCHEMAS[name], table_path(folder, name), f"Source table {name}")
         return [self.qualified(f"source_{name}") for name in names]
 
@@ -105,15 +107,17 @@ class Warehouse:
         finally:
             catalog.setCurrentDatabase(previous)
 
+    def _require_replaceable(self, name: str) -> None:
+        # Dropping a managed table would delete its files; dropping an external one only forgets them.
+        catalog, table = self.spark.catalog, self.qualified(name)
+        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and was not made by a warehouse")
+
     def _register(
         self, name: str, columns: str, location: str, comment: str, partition_by: Sequence[str] = ()
     ) -> None:
         table = self.qualified(name)
-        if self.spark.catalog.tableExists(table):
-            # Dropping a managed table would delete its files; dropping an external one only forgets them.
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and was not made by a warehouse")
-            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {table} ({columns}) USING parquet {partitions} "

@@ -4,12 +4,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tallyhouse.plans.summary import summarize_plan
 from tallyhouse.registry import all_jobs, equivalent_sql
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, deliver, duckdb_over
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
+UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
+
 # Nothing may be broadcast, so every join takes its large-table path, and the clock is far from UTC.
 UNFAVOURABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -32,7 +35,7 @@ def outcomes(request, spark, sample_tables, tmp_path_factory):
 
     def run(name):
         result = STATED_JOBS[name](session, str(folder))
-        return result.columns, result.collect()
+        return result.columns, result.collect(), summarize_plan(result).operators
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -44,7 +47,8 @@ def outcomes(request, spark, sample_tables, tmp_path_factory):
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_equals_its_sql(outcomes, name):
     database, results = outcomes
-    columns, rows = results[name].result()
+    columns, rows, operators = results[name].result()
     expected = database.sql(equivalent_sql(STATED_JOBS[name]))
     assert columns == expected.columns
     assert_rows(rows, expected.fetchall())
+    assert UNSCALABLE_OPERATORS.isdisjoint(operators)
