@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analysis import customers, shop_orders, wholesale_orders
 from tallyhouse.analysis.shop_orders import Margin
-from tallyhouse.functions.dates import since
+from tallyhouse.functions.dates import in_year, since
 from tallyhouse.functions.money import with_doubles
 from tallyhouse.marts.wholesale import readable_customers, readable_orders
 from tallyhouse.sources.tables import read_table, read_tables
@@ -93,6 +93,19 @@ def completed_revenue_by_customer(spark: SparkSession, sf_dir: str, *, year: int
     return with_doubles(shop_orders.completed_by_customer(history, profiles, year))
 
 
+def region_top_products(
+    spark: SparkSession, sf_dir: str, *, region: str = "North", year: int = 2024, count: int = 10
+) -> DataFrame:
+    """List the products that brought the shop the most revenue in one region and year."""
+    history = read_table(spark, sf_dir, "order_history").where(in_year("order_date", year))
+    return with_doubles(shop_orders.best_products(history.where(F.col("region") == region), count))
+
+
+def channel_category_revenue(spark: SparkSession, sf_dir: str, *, channel: str = "online") -> DataFrame:
+    """Total one channel's shop revenue by category, including the rows that misspell its case or spacing."""
+    return with_doubles(shop_orders.category_revenue_of_channel(read_table(spark, sf_dir, "order_history"), channel))
+
+
 def estimated_profit_by_department(
     spark: SparkSession, sf_dir: str, *, margins: Mapping[str, Margin] = CATEGORY_MARGINS
 ) -> DataFrame:

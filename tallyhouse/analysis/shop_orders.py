@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import in_year
 from tallyhouse.functions.money import gross_cents, rounded_ratio, total
 from tallyhouse.functions.text import literal
 from tallyhouse.operators.aggregates import add_up, summarize
+from tallyhouse.operators.ranking import top_rows
 
 AMOUNT = gross_cents("quantity", "unit_price")
 IS_COMPLETED = "status = 'completed'"
@@ -29,6 +30,18 @@ def completed_by_customer(history: DataFrame, customers: DataFrame, year: int) -
     return add_up(per_customer.join(customers, "customer_id"), ["customer_name", "segment"], "total_revenue")
 
 
+def best_products(history: DataFrame, count: int) -> DataFrame:
+    """The product ids with the most revenue. Rows without a product compete as one."""
+    revenue = summarize(history, ["product_id"], total_revenue=total(AMOUNT))
+    return top_rows(revenue, count, [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_id")])
+
+
+def category_revenue_of_channel(history: DataFrame, channel: str) -> DataFrame:
+    """One channel's rows and revenue per category, however the feed cased or padded the channel's name."""
+    sold_there = history.where(F.lower(F.trim("channel")) == channel.strip(" ").lower())
+    return summarize(sold_there, ["product_category"], order_count="count(*)", total_revenue=total(AMOUNT))
+
+
 def estimated_profit(history: DataFrame, margins: Mapping[str, Margin]) -> DataFrame:
     """Revenue and estimated profit per region and department, over the categories that have a margin."""
     if not margins:

@@ -7,6 +7,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.dashboards import permissions, snapshots
+from tallyhouse.dashboards.canvas import import_canvas
 from tallyhouse.dashboards.definition import Dashboard
 from tallyhouse.dashboards.sales_sources import SalesSources
 from tallyhouse.dashboards.state import Mark, ViewerState
@@ -52,6 +53,15 @@ def dashboard_metric_scorecard(
     return marks(_evaluate(spark, sf_dir, "metric_scorecard", {"viewer": viewer})).select("widget", "label", "value")
 
 
+def dashboard_imported_canvas(
+    spark: SparkSession, sf_dir: str, *, channels: Sequence[str] = ("online", "kiosk")
+) -> DataFrame:
+    """Compute a dashboard that was saved in an editor's canvas format, under its channel filter."""
+    dashboard = import_canvas(_definition_text("channel_report.canvas"))
+    viewers = {"viewer": ViewerState(selections={"channels": channels})}
+    return marks(evaluate(spark, dashboard, SalesSources(spark, sf_dir), viewers)).select("widget", "label", "value")
+
+
 def dashboard_filter_scopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compute a dashboard with dataset, global, page and widget filters, each reaching only its own widgets."""
     charts = marks(_evaluate(spark, sf_dir, "regional_focus"))
@@ -118,8 +128,12 @@ def dashboard_viewer_rows(spark: SparkSession, sf_dir: str, *, publisher: str =
     return with_doubles(totals)
 
 
+def _definition_text(name: str) -> str:
+    return files(__package__).joinpath("definitions", f"{name}.json").read_text(encoding="utf-8")
+
+
 def _definition(name: str) -> Dashboard:
-    return Dashboard.from_json(files(__package__).joinpath("definitions", f"{name}.json").read_text(encoding="utf-8"))
+    return Dashboard.from_json(_definition_text(name))
 
 
 def _evaluate(

@@ -32,7 +32,8 @@ class SalesSources(Mapping):
     @cached_property
     def daily_sales(self) -> DataFrame:
         """``gold_sales`` per day, region, category and channel: several datasets then share one run of its joins."""
-        return checkpointed(summarize(self.gold_sales, ["order_date", "region", "product_category", "channel"], **TOTALS))
+        grain = ["order_date", "region", "product_category", "channel"]
+        return checkpointed(summarize(self.gold_sales, grain, **TOTALS))
 
     @cached_property
     def region_sales(self) -> DataFrame:

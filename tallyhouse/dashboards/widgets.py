@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.dashboards.definition import Dashboard, Dataset, Page, Widget
 from tallyhouse.dashboards.state import ViewerState
-from tallyhouse.functions.selections import all_of, selected
+from tallyhouse.functions.selections import all_of, formula_selected
 from tallyhouse.functions.text import literal, quoted
 from tallyhouse.metrics.model import MetricModel
 from tallyhouse.metrics.terms import Term
@@ -104,7 +104,7 @@ def _answer(dashboard: Dashboard, model: MetricModel, requests: Sequence[_Reques
         groupings[request] = Grouping(
             {name: spelled_out(request, formula) for name, formula in request.widget.dimensions.items()},
             {name: spelled_out(request, formula) for name, formula in request.widget.measures.items()},
-            all_of(selected(F.expr(spelled_out(request, formula)), selection) for formula, selection in tests),
+            all_of(formula_selected(spelled_out(request, formula), selection) for formula, selection in tests),
         )
     rows = model.rows_for(used)
     charts = [request for request in requests if request.widget.aggregated]
@@ -126,9 +126,8 @@ def _answer(dashboard: Dashboard, model: MetricModel, requests: Sequence[_Reques
 def _presented(rows: DataFrame, widget: Widget) -> DataFrame:
     if widget.type == "pie":
         values = {name: F.col(quoted(name)) for name in widget.measures}
-        rows = rows.withColumns(
-            {name: F.try_divide(value.cast("double"), rows.agg(F.sum(value)).scalar()) for name, value in values.items()}
-        )
+        totals = {name: rows.agg(F.sum(value)).scalar() for name, value in values.items()}
+        rows = rows.withColumns({name: F.try_divide(values[name].cast("double"), totals[name]) for name in values})
     if widget.sort:
         rows = rows.orderBy(*(SORT_ORDERS[direction](quoted(name)) for name, direction in widget.sort.items()))
     return rows

@@ -8,9 +8,8 @@ from tallyhouse.discovery import lineage, profiles
 from tallyhouse.discovery.matching import match_terms
 from tallyhouse.discovery.relationships import Link, check_links
 from tallyhouse.functions.dates import quarter_label
-from tallyhouse.functions.text import literal
 from tallyhouse.marts.star import SalesStar
-from tallyhouse.operators.aggregates import stack, summarize
+from tallyhouse.operators.aggregates import stack_labelled, summarize
 from tallyhouse.operators.sampling import sample_rows
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -42,13 +41,10 @@ def approx_column_stats(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store estimated distinct counts for every column of tables too large for exact ones."""
-    statistics = [
-        profiles.approximate_profile(read_table(spark, sf_dir, table)).selectExpr(f"{literal(table)} AS table_name", "*")
-        for table in tables
-    ]
-    return (warehouse or Warehouse.scratch(spark)).save(
-        "column_statistics", stack(statistics), "Rows, nulls and estimated distinct values of each column"
-    )
+    warehouse = warehouse or Warehouse.scratch(spark)
+    statistics = {table: profiles.approximate_profile(read_table(spark, sf_dir, table)) for table in tables}
+    comment = "Rows, nulls and estimated distinct values of each column"
+    return warehouse.save("column_statistics", stack_labelled("table_name", statistics), comment)
 
 
 def profile_data_dictionary(
@@ -105,6 +101,11 @@ def lineage_downstream_impact(spark: SparkSession, sf_dir: str, *, table: str =
     return lineage.downstream_tables(read_table(spark, sf_dir, "lineage_edges"), table)
 
 
+def lineage_upstream_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List for every table all the tables that it is built from, also through flows without column detail."""
+    return lineage.table_dependencies(read_table(spark, sf_dir, "lineage_edges"))
+
+
 def lineage_upstream_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trace every column back through all the columns that feed it, down to its origins."""
     return lineage.upstream_columns(read_table(spark, sf_dir, "lineage_edges"))

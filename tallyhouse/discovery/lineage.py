@@ -27,6 +27,12 @@ def _tables_from(edges: DataFrame, table: str) -> DataFrame:
     return reachable(edges, F.lit(table), "producer").withColumnRenamed("node", "table_name")
 
 
+def table_dependencies(edges: DataFrame) -> DataFrame:
+    """``upstream_tables`` for every table at once: each pair, and the fewest steps between them."""
+    paths = all_distances(edges.selectExpr("source_table AS source", "target_table AS target"))
+    return paths.selectExpr("target AS table_name", "source AS upstream_table", "depth")
+
+
 def upstream_columns(edges: DataFrame) -> DataFrame:
     """Every column with each column that feeds it, the fewest steps between them, and whether that is an origin.
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import literal
+from tallyhouse.operators.aggregates import stack
 from tallyhouse.operators.fuzzy import edit_distance_join
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans.checkpoints import checkpointed
@@ -20,13 +21,12 @@ def match_terms(terms: DataFrame, values: DataFrame, aliases: Mapping[str, str],
     stored = checkpointed(values.selectExpr("column_name", "value AS matched_value", "lower(trim(value)) AS candidate"))
 
     close = edit_distance_join(typed.selectExpr("_plain AS term"), stored, max_distance).join(stored, "candidate")
-    options = close.selectExpr(
-        "term AS _plain", "IF(distance = 0, 'exact', 'spelling') AS match_kind", "column_name", "matched_value", "distance"
-    )
+    kind = "IF(distance = 0, 'exact', 'spelling') AS match_kind"
+    options = close.selectExpr("term AS _plain", kind, "column_name", "matched_value", "distance")
     if aliases:
-        pairs = ", ".join(f"(lower(trim({literal(alias)})), {literal(value)})" for alias, value in aliases.items())
-        meanings = terms.sparkSession.sql(f"SELECT *, 'alias' AS match_kind FROM VALUES {pairs} AS t (_plain, matched_value)")
-        options = options.unionByName(meanings.join(stored, "matched_value").drop("candidate"), allowMissingColumns=True)
+        listed = ", ".join(f"({literal(alias.lower())}, 'alias', {literal(value)})" for alias, value in aliases.items())
+        meanings = terms.sparkSession.sql(f"VALUES {listed} AS aliases (_plain, match_kind, matched_value)")
+        options = stack([options, meanings.join(stored, "matched_value").drop("candidate")])
 
     # An alias has no distance, and ranks between an exact match and a single edit.
     ranked = options.selectExpr("*", "coalesce(distance, 0.5) AS _rank")

@@ -8,19 +8,13 @@ from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
 
 from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch, sketchable
 from tallyhouse.functions.text import literal, quoted
-from tallyhouse.operators.aggregates import named, stack, summarize
+from tallyhouse.operators.aggregates import named, stack, stack_labelled, summarize
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.stored import empty_frame
 
-DICTIONARY_COLUMNS = {
-    "table_name": "STRING",
-    "column_name": "STRING",
-    "position": "INT",
-    "data_type": "STRING",
-    "comment": "STRING",
-    "row_count": "BIGINT",
-    "null_count": "BIGINT",
-}
+DICTIONARY_ENTRY = (
+    "column_name STRING, position INT, data_type STRING, comment STRING, row_count BIGINT, null_count BIGINT"
+)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -61,36 +55,31 @@ def data_dictionary(tables: Mapping[str, DataFrame], search: str = "") -> DataFr
 
     The search runs on the schemas, so only the columns that it finds are read.
     """
-    parts = []
-    for table, rows in tables.items():
-        entries = []
-        for position, column in enumerate(rows.schema, 1):
-            comment = column.metadata.get("comment")
-            if any(search.casefold() in text.casefold() for text in (table, column.name, comment or "")):
-                data_type = column.dataType.simpleString().partition("<")[0].removesuffix("_ntz")
-                entries.append(
-                    f"{literal(table)}, {literal(column.name)}, {position}, {literal(data_type)}, "
-                    f"string({'NULL' if comment is None else literal(comment)}), "
-                    f"count(*), count(*) - count({quoted(column.name)})"
-                )
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in DICTIONARY_COLUMNS.items())
-        parts.append(
-            _row_per_entry(rows, entries, list(DICTIONARY_COLUMNS)) if entries else empty_frame(rows.sparkSession, schema)
-        )
-    return stack(parts)
+    return stack_labelled("table_name", {table: _entries(table, rows, search) for table, rows in tables.items()})
+
+
+def _entries(table: str, rows: DataFrame, search: str) -> DataFrame:
+    entries = []
+    for position, column in enumerate(rows.schema, 1):
+        comment = column.metadata.get("comment")
+        if any(search.casefold() in text.casefold() for text in (table, column.name, comment or "")):
+            data_type = column.dataType.simpleString().partition("<")[0].removesuffix("_ntz")
+            note = "string(NULL)" if comment is None else literal(comment)
+            counts = f"count(*), count(*) - count({quoted(column.name)})"
+            entries.append(f"{literal(column.name)}, {position}, {literal(data_type)}, {note}, {counts}")
+    nothing = empty_frame(rows.sparkSession, DICTIONARY_ENTRY)
+    return _row_per_entry(rows, entries, nothing.columns) if entries else nothing
 
 
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name``, ``column_name``, ``value`` and ``row_count`` for every non-null value of every column."""
-    cells = [
-        rows.select([F.col(quoted(column)).cast("string") for column in rows.columns])
-        .unpivot([], None, "column_name", "value")
-        .selectExpr(f"{literal(table)} AS table_name", "*")
-        for table, rows in tables.items()
-    ]
-    return summarize(
-        stack(cells).where("value IS NOT NULL"), ["table_name", "column_name", "value"], row_count="count(*)"
-    )
+
+    def cells(rows: DataFrame) -> DataFrame:
+        texts = rows.select([F.col(quoted(column)).cast("string") for column in rows.columns])
+        return texts.unpivot([], None, "column_name", "value").where("value IS NOT NULL")
+
+    everything = stack_labelled("table_name", {table: cells(rows) for table, rows in tables.items()})
+    return summarize(everything, everything.columns, row_count="count(*)")
 
 
 def value_dictionary(tables: Mapping[str, DataFrame], count: int) -> DataFrame:

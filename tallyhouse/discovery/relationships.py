@@ -5,8 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.text import literal
-from tallyhouse.operators.aggregates import named, stack, summarize
+from tallyhouse.operators.aggregates import named, stack_labelled, summarize
 
 
 class Link(NamedTuple):
@@ -22,7 +21,7 @@ def check_links(links: Mapping[str, Link]) -> DataFrame:
 
     Both sides are counted per key in one aggregation. No join runs, so hot or repeated keys multiply nothing.
     """
-    return stack([_check(link).selectExpr(f"{literal(name)} AS link", "*") for name, link in links.items()])
+    return stack_labelled("link", {name: _check(link) for name, link in links.items()})
 
 
 def _check(link: Link) -> DataFrame:

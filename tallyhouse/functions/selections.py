@@ -1,7 +1,9 @@
 """What a viewer can pick in a filter. Picked values travel as literals and never become query text."""
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
 from operator import and_, or_
 from typing import Any
@@ -20,6 +22,13 @@ class Between:
 
 Selection = Between | Sequence[Any]
 
+_LONGEST_PERIODS = {"week": 7, "month": 31, "quarter": 92, "year": 366}
+_TRUNCATION = re.compile(
+    r"""\(* (?: trunc\( (?P<day>[\w.`]+), \s* '(?P<period>week|month|quarter|year)' \)
+              | date_trunc\( '(?P<unit>week|month|quarter|year)', \s* (?P<time>[\w.`]+) \) ) \)*""",
+    re.VERBOSE | re.IGNORECASE,
+)
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True when every condition holds, and when there are none."""
@@ -41,6 +50,21 @@ def selected(value: Column, selection: Selection) -> Column:
     return value.isin(values) | value.isNull() if wants_null else value.isin(values)
 
 
+def formula_selected(formula: str, selection: Selection) -> Column:
+    """``selected`` for Spark SQL text.
+
+    A test on a truncated date, such as its month, cannot reach the Parquet scan. For those, the range of days
+    that the chosen periods imply is tested as well, and lets the scan skip the rest.
+    """
+    condition = selected(F.expr(formula), selection)
+    truncation = _TRUNCATION.fullmatch(formula)
+    if truncation and not isinstance(selection, Between) and {type(value) for value in selection} == {date}:
+        day, period = truncation["day"] or truncation["time"], truncation["period"] or truncation["unit"]
+        end = max(selection) + timedelta(_LONGEST_PERIODS[period.lower()])
+        return condition & selected(F.expr(day), Between(min(selection), end))
+    return condition
+
+
 def could_be_selected(least: Column, greatest: Column, nulls: Column, selection: Selection) -> Column:
     """Whether rows known only by their extremes and their number of nulls could hold a selected value."""
     if isinstance(selection, Between):

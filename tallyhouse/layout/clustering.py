@@ -101,7 +101,8 @@ def _arranged(table: StoredTable, files: Sequence[str], file_count: int) -> Data
             number = _slice_number(column, bounds)
             position = position * count + F.abs(position % 2 * (count - 1) - number)
     # Where a row came from ends the order, so that a value with very many rows is spread over several files.
-    keyed = rows.withColumns({"_position": position, "_origin": F.xxhash64("_metadata.file_path", "_metadata.row_index")})
+    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    keyed = rows.withColumns({"_position": position, "_origin": origin})
     spread = keyed.repartitionByRange(file_count, "_position", *columns, "_origin")
     return spread.sortWithinPartitions(*columns).drop("_position", "_origin")
 

@@ -32,7 +32,10 @@ def layout_file_health(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse
     """Tell whether the table that many appends have grown has files small enough to call for compaction."""
     table = _appended_history(spark, sf_dir, warehouse, "order_history")
     return file_health(table).selectExpr(
-        "'order_history' AS table_name", f"{len(table.loads)}L AS append_count", f"{table.read().count()}L AS row_count", "*"
+        "'order_history' AS table_name",
+        f"{len(table.loads)}L AS append_count",
+        f"{table.read().count()}L AS row_count",
+        "*",
     )
 
 
@@ -165,7 +168,7 @@ def _appended_history(spark: SparkSession, sf_dir: str, warehouse: Warehouse | N
 
 def _save_statistics(warehouse: Warehouse, table: StoredTable, columns: Sequence[str]) -> DataFrame:
     per_file = statistics.file_statistics(table, columns)
-    return warehouse.save("order_history_file_stats", per_file, "Least and greatest values in each file of order_history")
+    return warehouse.save("order_history_file_stats", per_file, "Least and greatest values in each file")
 
 
 def _monthly_revenue(history: DataFrame) -> DataFrame:
@@ -174,5 +177,5 @@ def _monthly_revenue(history: DataFrame) -> DataFrame:
 
 
 def _report_layout(table: StoredTable, moment: str) -> None:
-    health = file_health(table).first()
-    log.info("%s: %d files, %d bytes, clustered by %s", moment, health.num_files, health.size_bytes, clustering_columns(table))
+    health, columns = file_health(table).first(), clustering_columns(table)
+    log.info("%s: %d files, %d bytes, clustered by %s", moment, health.num_files, health.size_bytes, columns)

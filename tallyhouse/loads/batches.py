@@ -10,11 +10,6 @@ from tallyhouse.sources.stored import StoredTable
 LOAD = "load_batch"
 
 
-def load_numbers(feed: DataFrame) -> list[int]:
-    """The loads in a feed, oldest first."""
-    return sorted(row[LOAD] for row in feed.select(LOAD).distinct().collect())
-
-
 def split_last_load(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of all earlier loads, and those of the newest."""
     last = F.lit(feed.agg(F.max(LOAD)).first()[0])

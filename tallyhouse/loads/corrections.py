@@ -1,32 +1,27 @@
-"""The wholesale order feed as a stream of corrections: each order has one current version."""
+"""The wholesale order feed as a series of corrections, in which each order has one current version."""
 
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import since
-from tallyhouse.operators.merge import latest_versions, sort_out_conflicts
+from tallyhouse.operators.merge import Deliveries
 from tallyhouse.plans.checkpoints import written
 
 ORDER_KEY = ["o_orderkey"]
 STAMP = "_ingested_at"
 
 
-class OrderChanges(NamedTuple):
-    """Each order's current version before a cut-off and among the later rows, and the rows that conflict."""
+class OrderFeed(Deliveries):
+    """Deliveries of orders, divided by when they arrived."""
 
-    before: DataFrame
-    changes: DataFrame
-    conflicts: DataFrame
+    def __init__(self, raw_orders: DataFrame):
+        super().__init__(raw_orders, ORDER_KEY, STAMP)
 
+    def before(self, cut_off: date) -> DataFrame:
+        """Each order as it stood when that day began."""
+        return self.latest(f"NOT {since(STAMP, cut_off)}")
 
-def split_at(raw_orders: DataFrame, cut_off: date) -> OrderChanges:
-    """Divide the feed by when its rows arrived. The changes are written out, as a merge reads them repeatedly."""
-    versions, conflicts = sort_out_conflicts(raw_orders, ORDER_KEY, STAMP)
-    is_change = since(STAMP, cut_off)
-    return OrderChanges(
-        before=latest_versions(versions.where(f"NOT {is_change}"), ORDER_KEY, STAMP),
-        changes=written(latest_versions(versions.where(is_change), ORDER_KEY, STAMP)),
-        conflicts=conflicts,
-    )
+    def changes_since(self, cut_off: date) -> DataFrame:
+        """Each order's last version from that day on. They are written out, as a merge reads them repeatedly."""
+        return written(self.latest(since(STAMP, cut_off)))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import with_doubles
 from tallyhouse.functions.text import literal
-from tallyhouse.loads import corrections, exports, restating
+from tallyhouse.loads import exports, restating
 from tallyhouse.loads.batches import split_last_load
+from tallyhouse.loads.corrections import ORDER_KEY, OrderFeed
 from tallyhouse.operators.aggregates import stack
 from tallyhouse.operators.merge import MergedTable
 from tallyhouse.session import run_together
@@ -26,14 +27,15 @@ def orders_merge_upsert(
     Deliveries that contradict each other go to a quarantine table and change nothing.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    feed = corrections.split_at(read_table(spark, sf_dir, "raw_orders"), cut_off)
-    orders = MergedTable(warehouse.stored("current_orders"), corrections.ORDER_KEY)
-    run_together(
+    feed = OrderFeed(read_table(spark, sf_dir, "raw_orders"))
+    orders = MergedTable(warehouse.stored("current_orders"), ORDER_KEY)
+    changes, *_ = run_together(
         spark,
-        lambda: orders.replace(feed.before),
-        lambda: warehouse.save("quarantined_orders", feed.conflicts, "Deliveries of one order and stamp that disagree"),
+        lambda: feed.changes_since(cut_off),
+        lambda: orders.replace(feed.before(cut_off)),
+        lambda: warehouse.save("quarantined_orders", feed.conflicts(), "Deliveries that contradict each other"),
     )
-    orders.merge(feed.changes)
+    orders.merge(changes)
     return orders.read_with_actions()
 
 

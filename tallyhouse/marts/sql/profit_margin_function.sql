@@ -3,8 +3,8 @@ WITH sales AS (
     FROM fact_sales
 )
 SELECT category AS product_category, sum(revenue)::DOUBLE AS total_revenue, sum(spent)::DOUBLE AS total_cost,
-    round((((sum(revenue) - sum(spent)) * 10000000)::BIGINT // nullif(sum(revenue) * 100, 0)::BIGINT) * 0.001, 2)::DOUBLE
-        AS profit_margin_pct
+    round((((sum(revenue) - sum(spent)) * 10000000)::BIGINT
+        // nullif(sum(revenue) * 100, 0)::BIGINT) * 0.001, 2)::DOUBLE AS profit_margin_pct
 FROM sales
 JOIN dim_product USING (product_id)
 GROUP BY ALL

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import since
 from tallyhouse.functions.money import with_doubles
-from tallyhouse.functions.text import literal
 from tallyhouse.medallion import layers, quality, tables
-from tallyhouse.operators.aggregates import stack
+from tallyhouse.operators.aggregates import stack_labelled
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.session import run_together
 from tallyhouse.sources.tables import read_table, read_tables
@@ -56,9 +55,7 @@ def bronze_order_landing(
     With ``loaded_at=None`` the stamp is the time of the run.
     """
     orders = read_table(spark, sf_dir, "orders").where(since("o_orderdate", first_day))
-    return (warehouse or Warehouse.scratch(spark)).save(
-        "bronze_orders", layers.stamped(orders, loaded_at), "Orders as the wholesale system holds them"
-    )
+    return tables.land_orders(warehouse or Warehouse.scratch(spark), orders, loaded_at)
 
 
 def silver_orders(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -101,11 +98,7 @@ def quality_layer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how many rows of each raw feed repeat its business key."""
-    return stack(
-        [
-            quality.duplicate_report(read_table(spark, sf_dir, name), keys).selectExpr(
-                f"{literal(name)} AS table_name", "*"
-            )
-            for name, keys in BUSINESS_KEYS.items()
-        ]
-    )
+    reports = {
+        name: quality.duplicate_report(read_table(spark, sf_dir, name), keys) for name, keys in BUSINESS_KEYS.items()
+    }
+    return stack_labelled("table_name", reports)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -58,6 +59,11 @@ GOLD_TABLES = {
 }
 
 
+def land_orders(warehouse: Warehouse, orders: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Replace ``bronze_orders`` with the rows as they are, stamped with ``loaded_at`` or the time of the run."""
+    return warehouse.save("bronze_orders", layers.stamped(orders, loaded_at), "Orders as their source holds them")
+
+
 def save_silver_orders(warehouse: Warehouse, raw_orders: DataFrame) -> DataFrame:
     """Replace ``silver_orders`` and return it."""
     return warehouse.save("silver_orders", layers.clean_orders(raw_orders), "Wholesale orders without repeats")

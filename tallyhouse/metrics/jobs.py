@@ -116,9 +116,8 @@ def metric_synonym_request(
 ) -> DataFrame:
     """Answer top requests that are phrased in synonyms and display names."""
     model = sales_model(spark, sf_dir)
-    return stack(
-        [answer(model, request).selectExpr(f"{number} AS request_no", "*") for number, request in enumerate(requests, 1)]
-    )
+    answers = (answer(model, request) for request in requests)
+    return stack([best.selectExpr(f"{number} AS request_no", "*") for number, best in enumerate(answers, 1)])
 
 
 def metric_model_validation(spark: SparkSession, sf_dir: str) -> DataFrame:

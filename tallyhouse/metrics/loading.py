@@ -13,7 +13,7 @@ from tallyhouse.metrics.terms import Term
 from tallyhouse.sources.relations import relation
 from tallyhouse.sources.tables import read_table
 
-SECTIONS = {"version", "comment", "source", "row_key", "joins", "fields", "dimensions", "measures", "filters", "defaults"}
+SECTIONS = set("version comment source row_key joins fields dimensions measures filters defaults".split())
 
 
 def model_from_yaml(spark: SparkSession, text: str, frames: Mapping[str, DataFrame] | None = None) -> MetricModel:

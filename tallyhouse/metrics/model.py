@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.discovery.relationships import Link, check_links
-from tallyhouse.functions.selections import Selection, all_of, selected
+from tallyhouse.functions.selections import Selection, all_of, formula_selected
 from tallyhouse.functions.text import quoted
 from tallyhouse.metrics.formats import formatted
 from tallyhouse.metrics.terms import Term, TermError, resolve
@@ -185,7 +185,7 @@ class MetricModel:
         where = where or {}
         tested = self._formulas({word: resolve(word, self.fields, "field") for word in where})
         rules = self._formulas(_chosen(filters, self.filters, "filter")).values()
-        conditions = [*(selected(F.expr(tested[word]), where[word]) for word in where), *map(F.expr, rules)]
+        conditions = [*(formula_selected(tested[word], where[word]) for word in where), *map(F.expr, rules)]
         return self.rows_for([*formulas, *tested.values(), *rules]).where(all_of(conditions))
 
 

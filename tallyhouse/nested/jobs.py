@@ -54,7 +54,8 @@ def customers_parse_join_dates(
 ) -> DataFrame:
     """Store customers with a real date in place of the join date that was typed."""
     dated = profiles.join_dates(read_table(spark, sf_dir, "dim_customer"), year_end)
-    return (warehouse or Warehouse.scratch(spark)).save("customer_join_dates", dated, "When each retail customer joined")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return warehouse.save("customer_join_dates", dated, "When each retail customer joined")
 
 
 def _profiles(spark: SparkSession, sf_dir: str) -> DataFrame:

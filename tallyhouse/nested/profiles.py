@@ -53,8 +53,8 @@ def tag_frequency(profiles: DataFrame) -> DataFrame:
     A customer has one row, so its distinct tags are found within that row. Only counts per tag are shuffled,
     where COUNT(DISTINCT customer_id) would shuffle every pair of tag and customer.
     """
-    uses = profiles.selectExpr("array_size(tags) AS listed", "posexplode(tags || array_distinct(tags)) AS (position, tag)")
-    return summarize(uses, ["tag"], use_count="count_if(position < listed)", customer_count="count_if(position >= listed)")
+    both = profiles.selectExpr("array_size(tags) AS uses", "posexplode(tags || array_distinct(tags)) AS (place, tag)")
+    return summarize(both, ["tag"], use_count="count_if(place < uses)", customer_count="count_if(place >= uses)")
 
 
 def join_dates(customers: DataFrame, year_end: date) -> DataFrame:

@@ -24,6 +24,11 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``stack``, with each frame's name in a new first column."""
+    return stack([rows.selectExpr(*named({column: literal(name)}), "*") for name, rows in frames.items()])
+
+
 def summarize(rows: DataFrame, keys: Sequence[str] | Formulas, /, **measures: str) -> DataFrame:
     """One row per key with the named aggregates; without keys, always exactly one row.
 
@@ -84,7 +89,7 @@ def summarize_together(rows: DataFrame, groupings: Sequence[Grouping]) -> list[D
 def at_grains(rows: DataFrame, grains: Mapping[str, Formulas], measures: Formulas) -> DataFrame:
     """The same measures under several named sets of keys, in one scan. Keys outside a row's ``grain`` are null."""
     answers = summarize_together(rows, [Grouping(keys, measures) for keys in grains.values()])
-    levels = stack([answer.selectExpr(f"{literal(grain)} AS grain", "*") for grain, answer in zip(grains, answers)])
+    levels = stack_labelled("grain", dict(zip(grains, answers)))
     keys = dict.fromkeys(key for keys in grains.values() for key in keys)
     return levels.selectExpr(*map(quoted, ["grain", *keys, *measures]))
 

@@ -9,9 +9,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import summarize
+from tallyhouse.operators.aggregates import stack, summarize
 from tallyhouse.operators.joins import matching, missing
+from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans.checkpoints import scratch_folder, written
+from tallyhouse.plans.sizes import fits_broadcast
+
+HOPS_IN_SMALL_GRAPHS = 4
 
 
 def reachable(edges: DataFrame, start: Column, label: str) -> DataFrame:
@@ -19,19 +23,29 @@ def reachable(edges: DataFrame, start: Column, label: str) -> DataFrame:
 
     The label is the least among the edges that enter a node from the level before.
     """
-    least_label = {label: f"min({label})"}
     useful = edges.where("source <> target").where(F.col("target") != start)
-    links = written(summarize(useful, ["source", "target"], **least_label))
-    levels = scratch_folder(edges.sparkSession)
-    schema = links.selectExpr("*", "1 AS depth").schema
-    entering = links.where(F.col("source") == start)
-    for depth in count(1):
-        level = written(entering, f"{levels}/depth={depth}")
-        followed = edges.sparkSession.read.schema(schema).parquet(levels)
-        if level.isEmpty():
-            return summarize(followed, {"node": "target", "depth": "depth"}, **least_label)
-        leaving = matching(links, level.selectExpr("target AS source"), ["source"])
-        entering = missing(leaving, followed, ["target"])
+    links = written(summarize(useful, ["source", "target"], **{label: f"min({label})"}))
+    # Only a written level has a known size. A large graph needs that after every hop, or it would be shuffled
+    # even for a small level; a graph that can be broadcast whole saves the writes.
+    hops_per_step = HOPS_IN_SMALL_GRAPHS if fits_broadcast(links) else 1
+    steps, found = scratch_folder(edges.sparkSession), None
+    leaving = links.where(F.col("source") == start)
+    for reach in count(hops_per_step, hops_per_step):
+        arrivals = []
+        for depth in range(reach - hops_per_step + 1, reach + 1):
+            arrivals.append(leaving.selectExpr("target AS node", f"{depth} AS depth", label))
+            leaving = _leaving(links, arrivals[-1])
+        fresh = stack(arrivals) if found is None else missing(stack(arrivals), found, ["node"])
+        nearest = written(first_per_key(fresh, ["node"], ["depth", F.asc_nulls_last(label)]), f"{steps}/{reach}")
+        found = edges.sparkSession.read.schema(nearest.schema).parquet(steps, recursiveFileLookup=True)
+        frontier = nearest.where(F.col("depth") == reach)
+        if frontier.isEmpty():
+            return found
+        leaving = _leaving(links, frontier)
+
+
+def _leaving(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    return matching(links, nodes.selectExpr("node AS source"), ["source"])
 
 
 def all_distances(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Applying a feed of corrected rows to a table that holds one current row per key."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,34 +8,33 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import matching, side_by_side
 from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.plans.checkpoints import checkpointed
+from tallyhouse.plans.checkpoints import checkpointed, written
 from tallyhouse.sources.stored import StoredTable
 
 
-class SortedDeliveries(NamedTuple):
-    """A feed's usable versions, one per key and stamp, and the delivered rows that contradict each other."""
-
-    versions: DataFrame
-    conflicts: DataFrame
-
-
-def sort_out_conflicts(feed: DataFrame, keys: Sequence[str], stamp: str) -> SortedDeliveries:
-    """Collapse exact copies, and set aside rows that share a key and stamp but differ: none of them can win.
+class Deliveries:
+    """A feed in which rows that share a key and stamp but differ contradict each other: none of them can win.
 
     Comparing a group's least and greatest row finds disagreement without ever gathering the group.
     """
-    identity = [*keys, stamp]
-    extremes = summarize(feed, identity, least="min(struct(*))", greatest="max(struct(*))")
-    verdicts = checkpointed(extremes.selectExpr("least.*", "least <=> greatest AS _agreed"))
-    return SortedDeliveries(
-        versions=verdicts.where("_agreed").drop("_agreed"),
-        conflicts=matching(feed, verdicts.where("NOT _agreed"), identity),
-    )
 
+    def __init__(self, feed: DataFrame, keys: Sequence[str], stamp: str):
+        self._feed = feed
+        self._keys = list(keys)
+        self._stamp = stamp
+        extremes = summarize(feed, [*keys, stamp], least="min(struct(*))", greatest="max(struct(*))")
+        self._verdicts = checkpointed(extremes.selectExpr("least.*", "least <=> greatest AS _agreed"))
 
-def latest_versions(versions: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
-    """The row with the latest stamp for each key."""
-    return first_per_key(versions, keys, [F.desc(stamp)])
+    def latest(self, among: str = "true") -> DataFrame:
+        """For each key, the undisputed row with the latest stamp among those that pass a condition."""
+        versions = self._verdicts.where("_agreed").where(among).drop("_agreed")
+        return first_per_key(versions, self._keys, [F.desc(self._stamp)])
+
+    def conflicts(self) -> DataFrame:
+        """The delivered rows that are disputed, copies included."""
+        identity = [*self._keys, self._stamp]
+        # Once written, the few disputed keys have a known size, and the feed need not be shuffled to meet them.
+        return matching(self._feed, written(self._verdicts.where("NOT _agreed").select(*identity)), identity)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -69,12 +67,16 @@ class MergedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert ``changes``. A key that stands twice among them is an error, and the table stays as it was."""
+        self.table.swap(*self.stage_merge(changes))
+
+    def stage_merge(self, changes: DataFrame) -> tuple[list[str], str]:
+        """All of ``merge`` but its last step: the files that hold a changed key, and the folder to replace them."""
         require_unique(changes, self.keys)
         located = self.table.read().select(*self.keys, "_metadata.file_path")
-        hit = matching(located, changes, self.keys).select("file_path").distinct()
-        files = [self.table.relative(row.file_path) for row in hit.collect()]
+        holders = matching(located, changes, self.keys).select("file_path").distinct()
+        files = [self.table.relative(row.file_path) for row in holders.collect()]
         merged = upsert(self.table.read(files).drop("merge_action", "_written_in"), changes, self.keys)
-        self.table.swap(files, self.table.stage(self._laid_out(merged)))
+        return files, self.table.stage(self._laid_out(merged))
 
     def read(self) -> DataFrame:
         """The current row of every key."""

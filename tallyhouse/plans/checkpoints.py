@@ -1,6 +1,7 @@
 """Intermediate results that outlive a lost executor, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str | None = None) -> DataFrame:
+def written(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: later joins see the true size and read only their columns."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark reports only mean block sizes, which would hide hot partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing rather than sorting once every partition of one side is known to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Refreshes and graph searches repeat their plans; the default of 100 evicts compiled code too early.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -90,6 +90,10 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {literal(comment)} AS {query}")
         return self.read(name)
 
+    def drop_view(self, name: str) -> None:
+        """Take a view out of the catalog, if it is there."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+
     def save_function(self, name: str, returns: str, query: str, comment: str) -> None:
         """Create or replace a lasting SQL table function without arguments."""
         self.spark.sql(

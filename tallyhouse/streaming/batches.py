@@ -1,23 +1,39 @@
 """Running a function over the batches of a stream, and the deduplicating write that several sinks share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.layout.compaction import compact
 from tallyhouse.operators.joins import matching, missing
 from tallyhouse.sources.stored import StoredTable
 
+BATCHES_PER_COMPACTION = 50
+
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, every: timedelta | None = None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    progress: str,
+    every: timedelta | None = None,
+    appends_to: Iterable[StoredTable] = (),
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number, resuming from the ``progress`` folder.
 
     With ``every`` the query runs on and starts one batch per interval. Without, it ends once it has caught up.
+    Now and then, the small files that the batches have left in the tables ``appends_to`` are compacted.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
+    tables = list(appends_to)
+
+    def run(rows: DataFrame, batch: int) -> None:
+        handle(rows, batch)
+        if (batch + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in tables:
+                compact(table)
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", progress)
     if every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()

@@ -36,7 +36,7 @@ class EventRouter:
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Catch up and end, or with ``every`` keep running."""
-        return batches.start(self._events, self.apply, self._progress, every)
+        return batches.start(self._events, self.apply, self._progress, every, self.tables.values())
 
     def apply(self, events: DataFrame, batch: int) -> None:
         """Parse one batch once, and append its new events to their tables."""

@@ -27,7 +27,7 @@ class SilverOrderStream:
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Catch up and end, or with ``every`` keep running."""
-        return batches.start(self._raw_orders, self.apply, self._progress, every)
+        return batches.start(self._raw_orders, self.apply, self._progress, every, [self.bronze, self.silver])
 
     def apply(self, deliveries: DataFrame, batch: int) -> None:
         """Store one batch in both layers."""

@@ -42,11 +42,12 @@ class DashboardUsageStream:
         self._progress = warehouse.path("dashboard_usage_progress")
         self.visits = warehouse.stored("dashboard_visits", partition_by=["event_week"])
         self.visits.create(self._views.select(*VISIT).schema)
-        self.usage = IncrementalView(warehouse.stored("dashboard_usage", partition_by=["event_week"]), USAGE, self._views)
+        usage = warehouse.stored("dashboard_usage", partition_by=["event_week"])
+        self.usage = IncrementalView(usage, USAGE, self._views)
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Catch up and end, or with ``every`` keep running."""
-        return batches.start(self._views, self.apply, self._progress, every)
+        return batches.start(self._views, self.apply, self._progress, every, [self.visits])
 
     def apply(self, views: DataFrame, batch: int) -> None:
         """Count one batch. Its visits are published last, so that a replay finds the same ones to be new."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.functions.text import literal
-from tallyhouse.operators.aggregates import Grouping, stack, summarize, summarize_together
+from tallyhouse.operators.aggregates import Grouping, stack_labelled, summarize, summarize_together
 from tallyhouse.operators.ranking import top_rows
 
 # The log's names for actions, and where its events keep their details.
@@ -28,7 +28,8 @@ def most_viewed(log: DataFrame, count: int) -> DataFrame:
 
 def creations(log: DataFrame) -> DataFrame:
     """Dashboards created per day and creator."""
-    return summarize(log.where(IS_CREATION), {"event_date": "event_date", "creator": USER}, dashboards_created="count(*)")
+    keys = {"event_date": "event_date", "creator": USER}
+    return summarize(log.where(IS_CREATION), keys, dashboards_created="count(*)")
 
 
 def latest_views(log: DataFrame, dashboard_id: str, count: int) -> DataFrame:
@@ -85,9 +86,8 @@ def monitoring_datasets(log: DataFrame, top: int) -> DataFrame:
         "active_users": users.selectExpr("NULL AS label", "count(`user`) AS value"),
         "creation_trend": weeks,
     }
-    return stack(
-        [rows.selectExpr(f"{literal(name)} AS dataset", "string(label) AS label", "value") for name, rows in datasets.items()]
-    )
+    charts = {name: rows.selectExpr("string(label) AS label", "value") for name, rows in datasets.items()}
+    return stack_labelled("dataset", charts)
 
 
 def _whole_number(key: str) -> str:

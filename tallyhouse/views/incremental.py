@@ -1,16 +1,18 @@
 """Stored aggregates that are refreshed from what changed, instead of from the whole source."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import from_halves, halves
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.aggregates import Formulas, named, summarize
 from tallyhouse.operators.joins import matching, missing
-from tallyhouse.operators.merge import MergedTable, require_unique
+from tallyhouse.operators.merge import MergedTable
 from tallyhouse.plans.checkpoints import written
+from tallyhouse.session import run_together
 from tallyhouse.sources.stored import StoredTable, empty_frame
 
 
@@ -60,16 +62,29 @@ class IncrementalView:
 
     def fold(self, rows: DataFrame, load: int) -> None:
         """Absorb one load, reading only it and the stored state. A load that was absorbed before is ignored."""
-        if load in self.table.loads:
-            return
-        fresh = self.aggregate.as_states(rows)
-        stored = self.table.read_partitions_of(fresh)
-        self.table.replace_partitions(self.aggregate.merged(stored.unionByName(fresh)), load=load)
+        if load not in self.table.loads:
+            self._absorb(self.aggregate.as_states(rows), load)
+
+    def catch_up(self, feed: DataFrame, load_column: str) -> None:
+        """``fold`` each load of a feed that the view lacks, oldest first, storing the view after every one.
+
+        Picking the loads out one by one would scan the feed once for each. So a single scan puts the states of
+        each load in a folder of its own, and a refresh reads only that folder and the stored view.
+        """
+        pending = feed.where(~F.col(load_column).isin(self.table.loads))
+        by_load = replace(self.aggregate, keys=[*self.aggregate.keys, load_column])
+        states = written(by_load.merged(by_load.as_states(pending)), partition_by=[load_column])
+        for (load,) in sorted(states.select(load_column).distinct().collect()):
+            self._absorb(states.where(F.col(load_column) == load).drop(load_column), load)
 
     def read(self) -> DataFrame:
         """The view's results as of the last load."""
         return self.aggregate.finished(self.table.read())
 
+    def _absorb(self, states: DataFrame, load: int) -> None:
+        stored = self.table.read_partitions_of(states)
+        self.table.replace_partitions(self.aggregate.merged(stored.unionByName(states)), load)
+
 
 class CorrectableView:
     """Any aggregate over a ``MergedTable``, whose rows may be replaced and so move between groups.
@@ -89,20 +104,25 @@ class CorrectableView:
         self.table.replace(summarize(self.source.read(), self.keys, **self.measures))
 
     def apply(self, changes: DataFrame) -> None:
-        """Bring the view, and then its source, up to date with ``changes``.
+        """Bring the view and its source up to date with ``changes``.
 
-        In this order, a run that stops in between still finds the replaced versions when it is repeated.
+        The view is published first, so a run that stops in between still finds the replaced versions next time.
         """
-        require_unique(changes, self.source.keys)
+        merge, refreshed = run_together(
+            self.table.spark, lambda: self.source.stage_merge(changes), lambda: self.table.stage(self._with(changes))
+        )
+        self.table.swap(self.table.file_names(), refreshed)
+        self.source.table.swap(*merge)
+
+    def read(self) -> DataFrame:
+        """The stored result."""
+        return self.table.read()
+
+    def _with(self, changes: DataFrame) -> DataFrame:
         current, groups = self.source.read(), list(self.keys)
         replaced = matching(current, changes, self.source.keys)
         touched = written(summarize(replaced.unionByName(changes), self.keys))
         members = matching(current.selectExpr("struct(*) AS _row", *named(self.keys)), touched, groups)
         unchanged = missing(members.select("_row.*"), changes, self.source.keys)
         recomputed = summarize(unchanged.unionByName(changes), self.keys, **self.measures)
-        self.table.replace(missing(self.read(), touched, groups).unionByName(recomputed))
-        self.source.merge(changes)
-
-    def read(self) -> DataFrame:
-        """The stored result."""
-        return self.table.read()
+        return missing(self.read(), touched, groups).unionByName(recomputed)

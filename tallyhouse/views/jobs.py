@@ -3,13 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, since
 from tallyhouse.functions.money import cents, total, with_doubles
-from tallyhouse.loads import corrections
-from tallyhouse.loads.batches import LOAD, load_numbers, split_last_load
+from tallyhouse.loads.batches import LOAD, split_last_load
+from tallyhouse.loads.corrections import ORDER_KEY, OrderFeed
+from tallyhouse.operators.aggregates import stack_labelled
 from tallyhouse.operators.merge import MergedTable
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.views import shop, sketched
@@ -60,17 +61,16 @@ def mv_regional_summary(spark: SparkSession, sf_dir: str, *, warehouse: Warehous
     view = MaterializedView(warehouse.stored("regional_summary"))
     view.define(shop.regional_summary(_save_shop_orders(warehouse, earlier)))
     warehouse.insert("shop_orders", newest)
-    stale = view.read().selectExpr("'stale' AS stage", "*")
+    stale = view.read()
     view.refresh()
-    return with_doubles(stale.union(view.read().selectExpr("'refreshed' AS stage", "*")))
+    return with_doubles(stack_labelled("stage", {"stale": stale, "refreshed": view.read()}))
 
 
 def mv_refresh_incremental(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Fold every load that the view of daily amounts has not seen into it, one at a time, and read the view."""
     history = read_table(spark, sf_dir, "order_history")
     view = IncrementalView((warehouse or Warehouse.scratch(spark)).stored("daily_amounts"), shop.DAILY_AMOUNTS, history)
-    for load in load_numbers(history):
-        view.fold(history.where(F.col(LOAD) == load), load)
+    view.catch_up(history, LOAD)
     return with_doubles(view.read())
 
 
@@ -79,9 +79,9 @@ def mv_refresh_changed_rows(
 ) -> DataFrame:
     """Materialize orders per month and status as of a cut-off, then refresh the groups that later rows change."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    feed = corrections.split_at(read_table(spark, sf_dir, "raw_orders"), cut_off)
-    orders = MergedTable(warehouse.stored("monthly_status_orders"), corrections.ORDER_KEY)
-    orders.replace(feed.before)
+    feed = OrderFeed(read_table(spark, sf_dir, "raw_orders"))
+    orders = MergedTable(warehouse.stored("monthly_status_orders"), ORDER_KEY)
+    changes, _ = run_together(spark, lambda: feed.changes_since(cut_off), lambda: orders.replace(feed.before(cut_off)))
     view = CorrectableView(
         warehouse.stored("monthly_status"),
         orders,
@@ -93,7 +93,7 @@ def mv_refresh_changed_rows(
         },
     )
     view.rebuild()
-    view.apply(feed.changes)
+    view.apply(changes)
     return with_doubles(view.read())
 
 

@@ -13,6 +13,7 @@ REGIONS = ["Northeast", "Northeast", "North", "West", "west", "Zeta", "Côte"]
 CATEGORIES = ["Clothing", "Clothing", "Hardware", "Café Supplies", "Crafts", "clothing"]
 SEGMENTS = ["Corporate", "Corporate", "Enterprise", "Enterprise", " corporate", "Home"]
 CHANNELS = ["online", "online", "Online", "kiosk"]
+NATION_KEYS = [0, 1, 2, 3, 99]
 USERS = ["publisher@corp.example", "ann@corp.example", "Ann@corp.example", "bo@corp.example"]
 AMOUNTS = [0.0, -0.0, 0.01, -0.01, 0.05, 1.15, -1.15, 2.5, 99.99, 100.0, -100.0, 499.99, 500.0, 25_000.0, 1_234_567.89]
 SALE_DAYS = [
@@ -99,6 +100,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         details = one(range(1, 17)), one("FOP"), one(AMOUNTS), one(SALE_DAYS[:6]), one("12"), one(TEXTS), one([0])
         return random.randrange(40), *details, random.choice(STAMPS)
 
+    def wholesaler(key):
+        contact = one(TEXTS), one(TEXTS), one(NATION_KEYS), one(TEXTS)
+        return key, *contact, one(AMOUNTS), one(SEGMENTS), one(TEXTS), STAMPS[1]
+
     def shop_order():
         where = one(SALE_DAYS), one(range(1, 22)), one(REGIONS), one(range(1, 14)), one(CATEGORIES), one(CHANNELS)
         status = one(["completed", "completed", "Completed", "completed ", "voided"])
@@ -118,33 +123,35 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     deliveries = [delivery() for _ in range(90)]
     deliveries += [(*row[:-1], random.choice(STAMPS)) for row in deliveries[:20]]
     event_types = ["purchase", "page_view", "signup", "Purchase", "other", "quarantine"]
-    nation_keys = [0, 1, 2, 3, 99]
     return {
         "fact_sales": [sale(order_id) for order_id in range(500)],
         "dim_customer": [profile(customer_id) for customer_id in range(1, 21)],
         "dim_product": [(key, one(TEXTS[:9]), one(CATEGORIES), one(["s"]), one(TEXTS)) for key in range(1, 13)],
-        "dim_region": [(key, name, one(["Seaboard", "Frontier"]), several(USERS)) for key, name in enumerate([*REGIONS, None], 1)],
+        "dim_region": [
+            (key, name, one(["Seaboard", "Frontier"]), several(USERS)) for key, name in enumerate([*REGIONS, None], 1)
+        ],
         "sales_targets": with_copies(
             [(one(REGIONS), one([2023, 2024]), one(["Q1", "Q3", "q1"]), one(AMOUNTS), one([1, 2])) for _ in range(30)]
         ),
         "raw_orders": with_copies(deliveries),
-        "raw_customers": [
-            (key, one(TEXTS), one(TEXTS), one(nation_keys), one(TEXTS), one(AMOUNTS), one(SEGMENTS), one(TEXTS), STAMPS[1])
-            for key in range(1, 16)
-        ],
+        "raw_customers": [wholesaler(key) for key in range(1, 16)],
         "order_history": with_copies([shop_order() for _ in range(240)]),
         "raw_events": with_copies([(key, one(event_types), one(STAMPS), payload()) for key in range(400)]),
-        "sensor_readings": [(key * 37 % 101, one(TEXTS[:3]), one(STAMPS), one(AMOUNTS), one(AMOUNTS)) for key in range(80)],
+        "sensor_readings": [
+            (key * 37 % 101, one(TEXTS[:3]), one(STAMPS), one(AMOUNTS), one(AMOUNTS)) for key in range(80)
+        ],
         "audit_log": [audit_event(event_id) for event_id in range(700)],
         "lineage_edges": with_copies([edge() for _ in range(40)]),
-        "orders": [(key, one(range(1, 32)), one("FOf"), one(AMOUNTS), one(ORDER_TIMES), one("12")) for key in range(120)],
+        "orders": [
+            (key, one(range(1, 32)), one("FOf"), one(AMOUNTS), one(ORDER_TIMES), one("12")) for key in range(120)
+        ],
         "lineitem": with_copies(
             [
                 (random.randrange(130), 1, 1, 1, one([1.0]), one(AMOUNTS), one([0.0, 0.1, 0.5]), 0.0, "N", "O", None)
                 for _ in range(150)
             ]
         ),
-        "customer": [(key, one(TEXTS), one(nation_keys), one(AMOUNTS), one(SEGMENTS)) for key in range(2, 130)],
+        "customer": [(key, one(TEXTS), one(NATION_KEYS), one(AMOUNTS), one(SEGMENTS)) for key in range(2, 130)],
         "nation": [(key, f"NATION_{key}", key % 2) for key in range(5)],
         "region": [(0, "AFRICA"), (1, "ASIA")],
     }

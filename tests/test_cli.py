@@ -22,7 +22,8 @@ def test_options_reach_the_job_and_the_result_is_written(spark, sample_tables, t
 
 def test_tables_go_to_the_named_warehouse(spark, sample_tables, tmp_path, capsys):
     main(["run", "mart_date_dimension", sample_tables, "--warehouse", str(tmp_path), "--schema", "by_cli", "--explain"])
-    assert Warehouse(spark, str(tmp_path)).stored("dim_date").read().count() == spark.table("by_cli.dim_date").count() > 0
+    stored = Warehouse(spark, str(tmp_path)).stored("dim_date").read()
+    assert stored.count() == spark.table("by_cli.dim_date").count() > 0
     assert "week_of_year" in capsys.readouterr().out
 
 

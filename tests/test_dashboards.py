@@ -131,11 +131,12 @@ def test_a_canvas_export_over_catalog_tables_is_imported(spark, sources, warehou
         look = {"widgetType": kind, "encodings": dict(encodings)}
         return {"widget": {"name": name, "queries": [{"query": query}], "spec": look}}
 
+    seats_axis = {"fieldName": "seats", "scale": {"type": "quantitative"}}
     layout = [
         {"widget": {"name": "heading"}},
         placed("towns", "filter-multi-select", ["`town`"], True),
         placed("kinds", "bar", ["`kind`", "SUM(`price`)"], False),
-        placed("each", "bar", ["`seats`", "`kind`"], True, {"y": {"fieldName": "seats", "scale": {"type": "quantitative"}}}),
+        placed("each", "bar", ["`seats`", "`kind`"], True, {"y": seats_axis}),
     ]
     datasets = [{"name": "sold", "query": f"SELECT * FROM {warehouse.qualified('tickets')}"}]
     dashboard = import_canvas(json.dumps({"datasets": datasets, "pages": [{"name": "only", "layout": layout}]}))
@@ -169,16 +170,18 @@ def test_a_snapshot_equals_the_live_dashboard_and_outlives_a_failed_refresh(spar
 
 def test_an_empty_region_selection_keeps_every_region(spark, sample_tables):
     charts = jobs.dashboard_sales_overview(spark, sample_tables, regions=[]).collect()
-    regions = {widget: {row.label for row in charts if row.widget == widget} for widget in ("region_revenue", "region_options")}
-    assert regions["region_revenue"] == regions["region_options"]
+    offered = {row.label for row in charts if row.widget == "region_options"}
+    assert {row.label for row in charts if row.widget == "region_revenue"} == offered
 
 
 def test_a_viewer_gets_the_publishers_rows_or_their_own(frame, sources):
-    towns = frame("town STRING, readers ARRAY<STRING>", ("Ely", ["pat", "kim", "kim"]), ("Rye", ["pat", None]), ("Hay", None))
+    readers = {"Ely": ["pat", "kim", "kim"], "Rye": ["pat", None], "Hay": None}
+    towns = frame("town STRING, readers ARRAY<STRING>", *readers.items())
     grants = permissions.grants_from_lists(towns, "town", "readers")
 
     def prices(viewer, mode):
-        return sorted(row.price for row in permissions.visible_rows(sources["tickets"], grants, "town", viewer, "pat", mode).collect())
+        visible = permissions.visible_rows(sources["tickets"], grants, "town", viewer, "pat", mode)
+        return sorted(row.price for row in visible.collect())
 
     assert prices("kim", "individual") == [10, 20]
     assert prices("kim", "shared") == [10, 20, 30]

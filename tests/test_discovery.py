@@ -27,7 +27,8 @@ def edits(left: str, right: str) -> int:
 
 def best_match(term, candidates, aliases):
     plain = term.strip(" ").lower()
-    distance, column, value = min((edits(plain, value.strip(" ").lower()), column, value) for column, value in candidates)
+    scored = [(edits(plain, value.strip(" ").lower()), column, value) for column, value in candidates]
+    distance, column, value = min(scored)
     meant = sorted(candidate for candidate in candidates if candidate[1] == aliases.get(plain))
     if distance == 0:
         return "exact", column, value, 0
@@ -52,7 +53,9 @@ def test_all_distances_equal_a_search_from_every_node(frame):
     assert_rows(all_distances(frame("source INT, target INT", *edges)), expected)
 
 
-def test_table_lineage_in_both_directions(frame):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_table_lineage_in_both_directions(frame, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     edges = frame(
         "source_table STRING, target_table STRING, producer STRING",
         ("raw", "clean", "load"),
@@ -69,6 +72,13 @@ def test_table_lineage_in_both_directions(frame):
     assert_rows(lineage.downstream_tables(edges, "unknown"), [])
 
 
+def test_a_long_flow_with_edges_back_is_followed_to_its_end(frame):
+    onward = [(f"t{step}", f"t{step + 1}", f"job {step + 1}") for step in range(9)]
+    back = [(f"t{step}", f"t{step // 2}", "a feedback job") for step in range(9)]
+    edges = frame("source_table STRING, target_table STRING, producer STRING", *onward, *back)
+    assert_rows(lineage.downstream_tables(edges, "t0"), [(f"t{step}", step, f"job {step}") for step in range(1, 10)])
+
+
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
 def test_the_edit_distance_join_finds_every_close_pair(frame, max_distance):
     random = Random(max_distance)
@@ -85,9 +95,8 @@ def test_terms_match_exactly_then_by_alias_then_by_spelling(frame):
     candidates += [("category", "Vest"), ("region", "Côte"), ("category", "Toys")]
     aliases = {"b2b": "Corporate", "clothes": "Clothing", "toys": "West"}
     terms = [" CORPORATE ", "B2B", "clothes", "toys", "best", "wst", "cote", "corprt", "", "it's"]
-    matches = match_terms(
-        frame("term STRING", *[(term,) for term in terms]), frame("column_name STRING, value STRING", *candidates), aliases
-    )
+    stored = frame("column_name STRING, value STRING", *candidates)
+    matches = match_terms(frame("term STRING", *[(term,) for term in terms]), stored, aliases)
     assert_rows(matches, [(term, *best_match(term, candidates, aliases)) for term in terms])
 
 
@@ -98,17 +107,21 @@ def test_the_looked_up_terms_match_as_by_brute_force(spark, sample_tables):
         for table, [column] in jobs.ENTITY_COLUMNS.items()
         for (value,) in database.sql(f"SELECT DISTINCT {column} FROM {table} WHERE {column} IS NOT NULL").fetchall()
     ]
-    uses = database.sql("SELECT request_params['term'], count(*) FROM audit_log WHERE action_name = 'lookUpTerm' GROUP BY 1")
-    expected = [
-        (term, count, *best_match(term, candidates, jobs.ENTITY_ALIASES)) for term, count in uses.fetchall() if term is not None
-    ]
+    uses = database.sql(
+        """SELECT request_params['term'] AS term, count(*) FROM audit_log
+        WHERE action_name = 'lookUpTerm' AND term IS NOT NULL GROUP BY term"""
+    )
+    expected = [(term, count, *best_match(term, candidates, jobs.ENTITY_ALIASES)) for term, count in uses.fetchall()]
     assert expected
     assert_rows(jobs.profile_entity_match(spark, sample_tables), expected)
 
 
 def test_profiles_take_any_column_name_and_type(frame):
     rows = frame(
-        "`unit price` DOUBLE, n INT, tags ARRAY<STRING>, value STRING", (-0.0, 9, ["a"], None), (1e7, 10, ["a"], None), (0.0, None, [], None)
+        "`unit price` DOUBLE, n INT, tags ARRAY<STRING>, value STRING",
+        (-0.0, 9, ["a"], None),
+        (1e7, 10, ["a"], None),
+        (0.0, None, [], None),
     )
     assert_rows(
         profiles.column_profile(rows),
@@ -141,7 +154,8 @@ def test_stored_estimates_are_close_to_exact(spark, sample_tables, warehouse):
     jobs.approx_column_stats(spark, sample_tables, warehouse=warehouse)
     stored = warehouse.read("column_statistics").collect()
     for table in ("fact_sales", "order_history"):
-        assert_close_to_exact([row for row in stored if row.table_name == table], read_table(spark, sample_tables, table))
+        estimates = [row for row in stored if row.table_name == table]
+        assert_close_to_exact(estimates, read_table(spark, sample_tables, table))
 
 
 def test_the_dictionary_search_covers_comments_in_any_case(spark, sample_tables):
@@ -151,12 +165,14 @@ def test_the_dictionary_search_covers_comments_in_any_case(spark, sample_tables)
 
 
 def test_the_value_dictionary_scans_each_table_once(spark, sample_tables):
-    assert executed_plan(jobs.profile_value_dictionary(spark, sample_tables)).count("FileScan") == len(jobs.FILTER_COLUMNS)
+    plan = executed_plan(jobs.profile_value_dictionary(spark, sample_tables))
+    assert plan.count("FileScan") == len(jobs.FILTER_COLUMNS)
 
 
 def test_the_preview_is_a_fair_sample_of_real_rows(spark, sample_tables):
     preview = jobs.profile_sample_rows(spark, sample_tables)
-    drawn, everything = preview.collect(), read_table(spark, sample_tables, "fact_sales").select(preview.columns).collect()
+    drawn = preview.collect()
+    everything = read_table(spark, sample_tables, "fact_sales").select(preview.columns).collect()
     assert len(set(drawn)) == len(drawn) == 1000
     assert bag(drawn) <= bag(everything)
     for group in (lambda row: row.channel, lambda row: row.order_date and row.order_date.year):

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, money
 from tallyhouse.functions.json_fields import json_object, json_value
-from tallyhouse.functions.selections import Between, could_be_selected, selected
+from tallyhouse.functions.selections import Between, could_be_selected, formula_selected, selected
 from tallyhouse.functions.text import bucket, literal, quoted
+from tests.support import assert_rows
 
 
 def values(rows, formula):
@@ -107,13 +108,30 @@ def test_only_the_three_typed_forms_are_dates(frame):
 
 @pytest.mark.parametrize(
     ("selection", "passing"),
-    [([], [1, 2, 3, None]), ([2], [2]), ([None], [None]), ([1, None], [1, None]), (Between(2), [2, 3]), (Between(1, 2), [1, 2])],
+    [
+        ([], [1, 2, 3, None]),
+        ([2], [2]),
+        ([None], [None]),
+        ([1, None], [1, None]),
+        (Between(2), [2, 3]),
+        (Between(1, 2), [1, 2]),
+    ],
 )
 def test_selections(frame, selection, passing):
     rows = frame("n INT", (1,), (2,), (3,), (None,))
     assert values(rows.where(selected(F.col("n"), selection)), "n") == passing
 
 
+@pytest.mark.parametrize("period", ["week", "month", "quarter", "year"])
+@pytest.mark.parametrize("truncated", ["trunc(at, '{}')", "(DATE_TRUNC('{}', `at`))"])
+def test_the_range_added_to_a_selected_period_drops_none_of_its_rows(spark, period, truncated):
+    hours = spark.range(-100, 9000).selectExpr("timestampadd(HOUR, id, TIMESTAMP '2024-01-01 00:59:00') AS at")
+    formula, chosen = truncated.format(period), [date(2024, 1, 1)]
+    bounded = formula_selected(formula, chosen)
+    assert ">=" in str(bounded)
+    assert_rows(hours.where(bounded), hours.where(selected(F.expr(formula), chosen)))
+
+
 def test_a_bare_string_is_not_a_selection(spark):
     with pytest.raises(TypeError):
         selected(F.col("region"), "North")

@@ -126,7 +126,10 @@ def test_a_query_reads_only_the_lookups_and_columns_that_it_needs(spark, sample_
     ("style", "labels"),
     [
         ({"type": "currency"}, ["$1,234.50", "-$0.75", "$0.00", "$1.01", None]),
-        ({"type": "currency", "currency_code": "CHF", "decimal_places": 0}, ["CHF 1,235", "-CHF 1", "CHF 0", "CHF 1", None]),
+        (
+            {"type": "currency", "currency_code": "CHF", "decimal_places": 0},
+            ["CHF 1,235", "-CHF 1", "CHF 0", "CHF 1", None],
+        ),
         ({"type": "percentage", "decimal_places": {"places": 1}}, ["123450.0%", "-75.0%", "0.0%", "100.5%", None]),
         ({"type": "number", "decimal_places": 1}, ["1,234.5", "-0.8", "0.0", "1.0", None]),
     ],
@@ -137,6 +140,7 @@ def test_display_formats(frame, style, labels):
 
 
 def test_every_exact_half_of_a_percentage_rounds_away_from_zero(spark):
-    halves = spark.range(-9995, 10_000, 10).selectExpr("id", formatted("id / 10000", {"type": "percentage", "decimal_places": 1}))
+    style = {"type": "percentage", "decimal_places": 1}
+    halves = spark.range(-9995, 10_000, 10).selectExpr("id", formatted("id / 10000", style))
     for half, label in halves.collect():
         assert Decimal(label.removesuffix("%")) * 100 == half + (5 if half > 0 else -5)

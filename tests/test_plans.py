@@ -21,6 +21,7 @@ def result(spark, sample_tables, settings):
         ("star_quarter_revenue", "fact_sales", "LessThan(order_date,2024-10-01)", "net_revenue"),
         ("daily_vs_region_average", "fact_sales", "LessThan(order_date,2024-01-15)", "customer_id"),
         ("gold_view_top_products", "fact_sales", "EqualTo(channel,online)", "cost"),
+        ("dashboard_drill_through", "fact_sales", "GreaterThanOrEqual(order_date,2024-03-01)", "cost"),
         ("region_order_lookup", "dim_region", "EqualTo(region_name,West)", "readers"),
         ("metric_b2b_size_tiers", "dim_customer", "EqualTo(segment,Corporate)", "address"),
         ("customers_active_in_year", "orders", "GreaterThanOrEqual(o_orderdate,1997-01-01", "o_totalprice"),
@@ -38,7 +39,12 @@ def test_filters_and_column_choices_reach_the_scan(result, job, table, pushed, u
 
 @pytest.mark.parametrize(
     ("job", "shuffles"),
-    [("events_page_views", 0), ("region_order_lookup", 0), ("star_quarter_revenue", 1), ("customer_year_comparison", 1)],
+    [
+        ("events_page_views", 0),
+        ("region_order_lookup", 0),
+        ("star_quarter_revenue", 1),
+        ("customer_year_comparison", 1),
+    ],
 )
 def test_jobs_shuffle_no_more_than_they_must(result, job, shuffles):
     assert summarize_plan(result(job)).shuffles == shuffles

@@ -73,7 +73,8 @@ def test_groupings_in_one_scan_equal_separate_ones(spark):
         Grouping({}, counts, F.col("region_id") < 0),
     ]
     for grouping, answer in zip(groupings, summarize_together(sales, groupings), strict=True):
-        alone = summarize(sales if grouping.where is None else sales.where(grouping.where), grouping.keys, **grouping.measures)
+        passing = sales if grouping.where is None else sales.where(grouping.where)
+        alone = summarize(passing, grouping.keys, **grouping.measures)
         assert answer.dtypes == alone.dtypes
         assert_rows(answer, alone)
 
@@ -83,7 +84,8 @@ def test_a_total_exists_even_without_rows(frame):
 
 
 def test_series_frames_count_rows_across_gaps(frame):
-    days = [(date(2024, 1, day), Decimal(amount)) for day, amount in [(1, "0.00"), (2, "0.01"), (20, "-4.00"), (21, "1")]]
+    amounts = {1: "0.00", 2: "0.01", 20: "-4.00", 21: "1.00"}
+    days = [(date(2024, 1, day), Decimal(amount)) for day, amount in amounts.items()]
     series = Series("amount", "day")
     windows = frame("day DATE, amount DECIMAL(18, 2)", *days).selectExpr(
         series.rolling_mean(2), series.running_total(), series.growth_pct(), series.gap_to_mean()

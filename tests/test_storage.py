@@ -81,11 +81,13 @@ def test_superseded_files_are_listed_and_never_removed(spark, warehouse):
 
 def test_saving_again_replaces_rows_columns_and_comments(spark, warehouse):
     warehouse.save("numbers", spark.range(3), "First")
-    saved = warehouse.save("numbers", spark.range(2).selectExpr("id % 2 AS odd", "id"), "It's new", {"id": "A 'key'"}, ["odd"])
+    rows = spark.range(2).selectExpr("id % 2 AS odd", "id")
+    saved = warehouse.save("numbers", rows, "It's new", {"id": "A 'key'"}, ["odd"])
     name = warehouse.qualified("numbers")
     assert_rows(saved, [(0, 0), (1, 1)])
     assert spark.catalog.getTable(name).description == "It's new"
-    assert {column.name: column.description for column in spark.catalog.listColumns(name)} == {"id": "A 'key'", "odd": None}
+    comments = {column.name: column.description for column in spark.catalog.listColumns(name)}
+    assert comments == {"id": "A 'key'", "odd": None}
 
 
 def test_analyzing_a_table_records_its_row_count(spark, warehouse):
@@ -109,7 +111,7 @@ def test_a_warehouse_touches_only_its_own_tables(spark, sample_tables, warehouse
 
 @pytest.mark.parametrize("file_format", SEPARATORS)
 def test_delimited_files_lose_nothing(spark, frame, tmp_path, file_format):
-    pieces = ["", '"', "\\", ",", "\t", "\n", "\r", " ", "#", "\0", "﻿", "é🙂"]
+    pieces = ["", '"', "\\", ",", "\t", "\n", "\r", " ", "#", "\0", "\ufeff", "é🙂"]
     texts = [None, "NULL", "\\N", "x" * 100_000, *sorted({"".join(parts) for parts in product(pieces, repeat=3)})]
     moment = datetime(2025, 1, 2, 3, 4, 5, 678901)
     rows = frame(

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.registry import equivalent_sql
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.sources.versions import VersionedFolder
-from tallyhouse.streaming import jobs
+from tallyhouse.streaming import batches, jobs
 from tallyhouse.streaming.orders import RegionalSummaryStream, SilverOrderStream
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, deliver, duckdb_over
@@ -53,15 +53,16 @@ def test_late_files_and_restarts_lose_and_double_nothing(
     assert_rows(run(), duckdb_over(tmp_path).sql(equivalent_sql(job)).fetchall())
 
 
-def test_bronze_keeps_every_delivery_when_a_backlog_is_taken_file_by_file(spark, warehouse, tmp_path):
-    deliveries = TABLES["raw_orders"][:30]
-    for _ in range(2):
+def test_a_backlog_is_taken_file_by_file_and_compacted_on_the_way(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+    files = [TABLES["raw_orders"][:30], TABLES["raw_orders"][20:60], TABLES["raw_orders"][:30]]
+    for deliveries in files:
         deliver(tmp_path, "raw_orders", deliveries)
     orders = SilverOrderStream(warehouse, stream_table(spark, str(tmp_path), "raw_orders", max_batch_bytes=1))
     orders.start().awaitTermination()
-    assert orders.bronze.loads == [0, 1]
-    assert_rows(orders.bronze.read(), deliveries * 2)
-    assert_rows(orders.read(), {row[:-1] for row in deliveries})
+    assert orders.bronze.loads == [0, 1, 2] and len(orders.bronze.file_names()) == 2
+    assert_rows(orders.bronze.read(), [row for deliveries in files for row in deliveries])
+    assert_rows(orders.read(), {row[:-1] for row in TABLES["raw_orders"][:60]})
 
 
 def test_known_events_are_stored_typed_and_the_rest_raw(spark, warehouse, tmp_path):

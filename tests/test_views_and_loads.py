@@ -9,7 +9,7 @@ from tallyhouse.loads import exports, restating
 from tallyhouse.loads import jobs as load_jobs
 from tallyhouse.loads.batches import append_loads, split_last_load
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.merge import MergedTable, sort_out_conflicts
+from tallyhouse.operators.merge import Deliveries, MergedTable
 from tallyhouse.registry import equivalent_sql
 from tallyhouse.sources.synthetic import generate_sales
 from tallyhouse.sources.tables import SCHEMAS
@@ -34,6 +34,8 @@ def test_the_completed_orders_view_stores_nothing_and_hides_addresses(spark, sam
     assert "customer_email" not in warehouse.read("completed_orders").columns
     assert spark.newSession().catalog.getTable(warehouse.qualified("completed_daily_revenue")).tableType == "VIEW"
     assert not list(Path(warehouse.root).rglob("*.parquet"))
+    warehouse.drop_view("completed_daily_revenue")
+    assert not spark.catalog.tableExists(warehouse.qualified("completed_daily_revenue"))
 
 
 def test_a_temporary_view_belongs_to_its_session(spark, sample_tables):
@@ -80,9 +82,10 @@ def test_the_incremental_job_resumes_without_the_loads_that_it_has_applied(spark
 def test_rows_conflict_only_if_they_differ_under_one_key_and_stamp(frame):
     rivals = [(2, 1, "a"), (2, 1, "a"), (2, 1, None)]
     feed = frame("id INT, stamp INT, status STRING", (1, 1, None), (1, 1, None), (1, 2, "b"), (2, 0, "c"), *rivals)
-    versions, conflicts = sort_out_conflicts(feed, ["id"], "stamp")
-    assert_rows(versions, [(1, 1, None), (1, 2, "b"), (2, 0, "c")])
-    assert_rows(conflicts, rivals)
+    deliveries = Deliveries(feed, ["id"], "stamp")
+    assert_rows(deliveries.latest(), [(1, 2, "b"), (2, 0, "c")])
+    assert_rows(deliveries.latest("stamp < 2"), [(1, 1, None), (2, 0, "c")])
+    assert_rows(deliveries.conflicts(), rivals)
 
 
 def test_a_merge_rewrites_only_the_files_with_changed_keys_and_can_be_repeated(frame, warehouse, settings):
@@ -93,7 +96,8 @@ def test_a_merge_rewrites_only_the_files_with_changed_keys_and_can_be_repeated(f
     changes = frame(ORDERS, (3, None, None), (100, "open", 1))
     orders.merge(changes)
     assert len(before) > 1 and len(before - set(orders.table.file_names())) == 1
-    assert_rows(orders.read_with_actions().where("merge_action <> 'kept'"), [(3, None, None, "updated"), (100, "open", 1, "inserted")])
+    altered = orders.read_with_actions().where("merge_action <> 'kept'")
+    assert_rows(altered, [(3, None, None, "updated"), (100, "open", 1, "inserted")])
 
     merged = bag(orders.read())
     orders.merge(changes)

@@ -12,7 +12,6 @@ from tallyhouse.marts.star import REVENUE, STAR_TABLES, SalesStar
 from tallyhouse.medallion import jobs as medallion
 from tallyhouse.medallion import layers
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, bag, deliver
 
@@ -28,7 +27,8 @@ def test_refining_again_after_a_redelivery_changes_only_bronze(spark, warehouse,
 
     assert_rows(warehouse.read("bronze_raw_orders"), tables["raw_orders"] * 2)
     versions = {row[:-1] for row in tables["raw_orders"]}
-    assert f"silver_orders holds {len(versions)} rows for {len({row[0] for row in versions})} order ids" in caplog.messages
+    order_ids = {row[0] for row in versions}
+    assert f"silver_orders holds {len(versions)} rows for {len(order_ids)} order ids" in caplog.messages
     gold = warehouse.qualified("gold_daily_revenue")
     assert spark.catalog.getTable(gold).description
     assert all(column.description for column in spark.catalog.listColumns(gold))
