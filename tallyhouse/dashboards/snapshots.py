@@ -1,6 +1,7 @@
 """Widget data computed ahead of time for each audience, so that opening a dashboard reads no facts."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 from typing import Any
 from urllib.parse import quote
@@ -28,8 +29,10 @@ def refresh_snapshot(
     def store(data: WidgetData) -> dict[str, Any]:
         names = {"audience": data.viewer, "page": data.page, "widget": data.widget}
         path = "/".join([staged, *(f"{level}={quote(name, safe='')}" for level, name in names.items())])
-        write_delimited(written(data.rows, folder.location(f"{path}/rows")), folder.location(f"{path}/attachment"))
-        return names | {"dimensions": data.dimensions, "path": path, "schema": data.rows.schema.jsonValue()}
+        stored = replace(data, rows=written(data.rows, folder.location(f"{path}/rows")))
+        write_delimited(stored.in_order(), folder.location(f"{path}/attachment"))
+        shape = {"dimensions": data.dimensions, "sort": dict(data.sort), "schema": data.rows.schema.jsonValue()}
+        return names | shape | {"path": path}
 
     results = evaluate(folder.spark, dashboard.without("options"), sources, audiences)
     folder.publish([staged], {"widgets": run_together(folder.spark, *(partial(store, data) for data in results))})
@@ -37,18 +40,13 @@ def refresh_snapshot(
 
 def read_snapshot(folder: VersionedFolder, audience: str) -> list[WidgetData]:
     """One audience's stored widget data."""
-    return [
-        WidgetData(
-            audience,
-            entry["page"],
-            entry["widget"],
-            entry["dimensions"],
-            folder.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(
-                folder.location(f"{entry['path']}/rows")
-            ),
-        )
-        for entry in _entries(folder, audience)
-    ]
+
+    def load(entry: Mapping[str, Any]) -> WidgetData:
+        reader = folder.spark.read.schema(StructType.fromJson(entry["schema"]))
+        rows = reader.parquet(folder.location(f"{entry['path']}/rows"))
+        return WidgetData(audience, entry["page"], entry["widget"], entry["dimensions"], rows, entry["sort"])
+
+    return [load(entry) for entry in _entries(folder, audience)]
 
 
 def attachments(folder: VersionedFolder, audience: str) -> dict[tuple[str, str], str]:

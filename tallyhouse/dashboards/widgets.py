@@ -1,7 +1,7 @@
 """Computing the data of a dashboard's widgets.
 
 Each widget is evaluated in a fixed order: parameters, the dataset's query, calculated dimensions, filters and
-clicks, grouping, sorting. All charts on one dataset share one scan of it, whatever their filters and for however
+clicks, then grouping. All charts on one dataset share one scan of it, whatever their filters and for however
 many viewers, so another chart does not mean another pass over the facts.
 """
 
@@ -36,6 +36,12 @@ class WidgetData:
     widget: str
     dimensions: int
     rows: DataFrame
+    sort: Mapping[str, str]
+
+    def in_order(self) -> DataFrame:
+        """The rows in the widget's display order."""
+        order = [SORT_ORDERS[direction](quoted(column)) for column, direction in self.sort.items()]
+        return self.rows.orderBy(*order) if order else self.rows
 
 
 @dataclass(frozen=True, eq=False)
@@ -117,20 +123,17 @@ def _answer(dashboard: Dashboard, model: MetricModel, requests: Sequence[_Reques
             shown = grouped[request]
         else:
             shown = rows.where(grouping.where).selectExpr(*named(grouping.keys), *named(grouping.measures))
-        results.append(
-            WidgetData(request.viewer, request.page.name, widget.name, len(grouping.keys), _presented(shown, widget))
-        )
+        if widget.type == "pie":
+            shown = _as_shares(shown, list(widget.measures))
+        place = request.viewer, request.page.name, widget.name
+        results.append(WidgetData(*place, len(grouping.keys), shown, widget.sort))
     return results
 
 
-def _presented(rows: DataFrame, widget: Widget) -> DataFrame:
-    if widget.type == "pie":
-        values = {name: F.col(quoted(name)) for name in widget.measures}
-        totals = {name: rows.agg(F.sum(value)).scalar() for name, value in values.items()}
-        rows = rows.withColumns({name: F.try_divide(values[name].cast("double"), totals[name]) for name in values})
-    if widget.sort:
-        rows = rows.orderBy(*(SORT_ORDERS[direction](quoted(name)) for name, direction in widget.sort.items()))
-    return rows
+def _as_shares(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    values = {name: F.col(quoted(name)) for name in measures}
+    totals = {name: rows.agg(F.sum(value)).scalar() for name, value in values.items()}
+    return rows.withColumns({name: F.try_divide(values[name].cast("double"), totals[name]) for name in measures})
 
 
 def _marks_of(result: WidgetData) -> DataFrame:

@@ -39,6 +39,11 @@ def in_quarter(day: str, year: int, quarter: int) -> str:
     return in_period(day, date(year, 3 * quarter - 2, 1), end)
 
 
+def in_month(day: str, first: date) -> str:
+    """True within the month that begins on ``first``."""
+    return f"({since(day, first)} AND {day} < add_months(DATE '{first.isoformat()}', 1))"
+
+
 def in_last_days(day: str, days: int, as_of: date | None = None) -> str:
     """True from ``days`` before ``as_of`` (today by default) on, with no upper bound."""
     if as_of is None:

@@ -18,28 +18,16 @@ _ACCEPTED_KINDS = {
     "double": "LIKE ANY ('BIGINT', 'DOUBLE', 'DECIMAL%')",
 }
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_flaw'"
 
 
 def json_object(text: str, keys: Iterable[str]) -> str:
-    """A struct with the VARIANT under each top-level key; null unless the text is one well-formed object.
-
-    The text is parsed as the middle item of a list, between two seals that hold its own hash. They come out as
-    its only neighbours just if the whole text is one value.
-    """
-    seal = f"""'{{"_seal":', hash({text}), '}}'"""
-    envelope = f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
-
-    def parsed(*fields: str) -> str:
-        schema = f"items ARRAY<STRUCT<{', '.join(fields)}>>, flaw STRING"
-        return f"from_json({envelope}, {literal(schema)}, {_STRICT})"
-
-    is_sealed = f"size(doc.items) = 3 AND doc.items[0]._seal = hash({text}) AND doc.items[2]._seal = hash({text})"
-    # A value that VARIANT cannot hold, such as an object with a repeated key, is also reported as a flaw.
-    # Parsing those few payloads again without any field tells them from the ones with broken syntax.
-    is_sound = f"{is_sealed} AND (doc.flaw IS NULL OR {parsed()}.flaw IS NULL)"
-    document = parsed("_seal: INT", *(f"{quoted(key)}: VARIANT" for key in dict.fromkeys(keys)))
-    return f"transform(array({document}), doc -> IF({is_sound}, doc.items[1], NULL))[0]"
+    """A struct with the VARIANT under each top-level key; null unless the text is one well-formed object."""
+    document = _parsed(text, ", ".join(f"{quoted(key)} VARIANT" for key in dict.fromkeys(keys)))
+    # Most payloads parse cleanly and end with their only closing brace, so nothing can follow the object. The
+    # others are checked in full: a flaw may also be a sound value that VARIANT cannot hold.
+    is_plain = f"doc._flaw IS NULL AND {text} <> '' AND instr({text}, '}}') = length({text})"
+    return f"transform(array({document}), doc -> IF({is_plain} OR {_is_one_object(text)}, doc, NULL))[0]"
 
 
 def json_value(variant: str, data_type: str, quoted_integers: bool = False) -> str:
@@ -51,6 +39,20 @@ def json_value(variant: str, data_type: str, quoted_integers: bool = False) -> s
         raise ValueError(f"JSON fields can be read as {', '.join(_ACCEPTED_KINDS)}, not as {data_type!r}")
     kind = f"schema_of_variant({variant})"
     accepted = f"{kind} {_ACCEPTED_KINDS[data_type]}"
-    if quoted_integers:
+    if quoted_integers and data_type not in ("string", "boolean"):
         accepted += rf" OR ({kind} = 'STRING' AND string({variant}) RLIKE r'\A-?[0-9]+\z')"
     return f"CASE WHEN {accepted} THEN try_cast({variant} AS {data_type}) END"
+
+
+def _parsed(text: str, fields: str) -> str:
+    return f"from_json({text}, {literal(f'{fields}, _flaw STRING')}, map({_STRICT}))"
+
+
+def _is_one_object(text: str) -> str:
+    """Parse the text in a list between two seals that hold its hash. Only one whole value leaves them in place."""
+    stamp = f"string(hash({text}))"
+    seal = f"""'{{"seal":', {stamp}, '}}'"""
+    envelope = f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    intact = f"size(e.items) = 3 AND e.items[0].seal = {stamp} AND e.items[2].seal = {stamp}"
+    parsed = _parsed(envelope, "items ARRAY<STRUCT<seal: STRING>>")
+    return f"exists(array({parsed}), e -> e._flaw IS NULL AND {intact} AND e.items[1] IS NOT NULL)"

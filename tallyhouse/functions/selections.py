@@ -47,7 +47,8 @@ def selected(value: Column, selection: Selection) -> Column:
     values, wants_null = _listed(selection)
     if not selection:
         return F.lit(True)
-    return value.isin(values) | value.isNull() if wants_null else value.isin(values)
+    is_listed = value.isin([_constant(listed) for listed in values])
+    return is_listed | value.isNull() if wants_null else is_listed
 
 
 def formula_selected(formula: str, selection: Selection) -> Column:
@@ -76,6 +77,11 @@ def could_be_selected(least: Column, greatest: Column, nulls: Column, selection:
     return in_range | (nulls > 0) if wants_null else in_range
 
 
+def _constant(value: Any) -> Column:
+    # On its way to the JVM a date passes through an older calendar, which bends days before 1583.
+    return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)
+
+
 def _listed(selection: Sequence[Any]) -> tuple[list[Any], bool]:
     if isinstance(selection, str):
         raise TypeError(f"a selection is a list of values; write [{selection!r}]")
@@ -85,7 +91,7 @@ def _listed(selection: Sequence[Any]) -> tuple[list[Any], bool]:
 def _overlaps(least: Column, greatest: Column, span: Between) -> Column:
     conditions = [least.isNotNull()]
     if span.low is not None:
-        conditions.append(greatest >= F.lit(span.low))
+        conditions.append(greatest >= _constant(span.low))
     if span.high is not None:
-        conditions.append(least <= F.lit(span.high))
+        conditions.append(least <= _constant(span.high))
     return all_of(conditions)

@@ -1,11 +1,9 @@
 """A gold table of daily shop revenue, stored by month, in which a load restates only the months it touches."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.analysis.shop_orders import AMOUNT
-from tallyhouse.functions.dates import in_period, month_start
+from tallyhouse.functions.dates import in_month, month_start
 from tallyhouse.functions.money import total
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.sources.stored import StoredTable
@@ -26,9 +24,7 @@ def daily_revenue(history: DataFrame, write_no: int) -> DataFrame:
 def restate_months(gold: StoredTable, history: DataFrame, load: DataFrame, write_no: int) -> None:
     """Recompute from the whole ``history`` each month in which ``load`` has a row, however late that came."""
     months = sorted(row.month for row in summarize(load, {"month": MONTH}).dropna().collect())
-    if not months:
-        return
-    # The plain range lets the scan skip files; the list then drops any untouched month within it.
-    span = in_period("order_date", months[0], months[-1] + timedelta(days=31))
-    restated = daily_revenue(history.where(span), write_no)
-    gold.replace_partitions(restated.where(restated.order_month.isin(months)))
+    if months:
+        # Ranges of days let the scan skip files, which a test on the month would not.
+        touched = " OR ".join(in_month("order_date", month) for month in months)
+        gold.replace_partitions(daily_revenue(history.where(touched), write_no))

@@ -10,6 +10,7 @@ from tallyhouse.functions.money import with_doubles
 from tallyhouse.medallion import layers, quality, tables
 from tallyhouse.operators.aggregates import stack_labelled
 from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.plans.checkpoints import checkpointed
 from tallyhouse.session import run_together
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -89,7 +90,8 @@ def sensor_dedup(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse | Non
 def quality_layer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Put the row counts of the bronze, silver and gold order tables side by side."""
     raw_orders, *customer_feeds = read_tables(spark, sf_dir, *FEEDS)
-    orders = layers.clean_orders(raw_orders)
+    # Silver is both counted and aggregated, so it is deduplicated once and kept with just the columns for gold.
+    orders = checkpointed(layers.clean_orders(raw_orders).select("customer_id", "order_date", "total_price"))
     revenue = layers.daily_revenue(orders, layers.clean_customers(*customer_feeds))
     return quality.layer_counts(
         {("bronze", "raw_orders"): raw_orders, ("silver", "orders"): orders, ("gold", "daily_revenue"): revenue}

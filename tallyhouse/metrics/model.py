@@ -41,12 +41,13 @@ class Join:
     on: str
 
     @property
-    def keys(self) -> tuple[str, str] | None:
-        """The source's column and the lookup's, if the condition is just their equality."""
-        if equality := re.fullmatch(r"\s*(\w+)\.(\w+)\s*=\s*(\w+)\.(\w+)\s*", self.on):
-            sides = {equality[1].lower(): equality[2], equality[3].lower(): equality[4]}
-            if sides.keys() == {"source", self.name.lower()}:
-                return sides["source"], sides[self.name.lower()]
+    def equality(self) -> tuple[str, str] | None:
+        """What is looked up, such as ``source.product_id``, and in which column, if that is the whole condition."""
+        if sides := re.fullmatch(r"\s*(\w+\.\w+)\s*=\s*(\w+\.\w+)\s*", self.on):
+            for own, other in (sides.groups(), reversed(sides.groups())):
+                owner, column = own.split(".")
+                if owner.lower() == self.name.lower():
+                    return other, column
         return None
 
     def columns_in(self, formulas: Iterable[str]) -> list[str]:
@@ -55,10 +56,14 @@ class Join:
         mentioned = {name.strip("`").lower() for formula in formulas for name in mention.findall(formula)}
         return [column for column in self.rows.columns if column.lower() in mentioned]
 
+    def packed(self, formulas: Iterable[str]) -> str:
+        """Those columns as one struct that bears the lookup's name."""
+        return f"struct({', '.join(map(quoted, self.columns_in(formulas)))}) AS {quoted(self.name)}"
+
 
 @dataclass(frozen=True, eq=False)
 class MetricModel:
-    """See the module's description. ``row_key`` names source columns that tell its rows apart."""
+    """Terms over a source and its lookups. ``row_key`` names columns that tell source rows apart, for salting."""
 
     source: DataFrame
     fields: Sequence[Term] = ()
@@ -131,9 +136,15 @@ class MetricModel:
         return at_grains(self._filtered(used, where, filters), keys, values)
 
     def validate(self) -> DataFrame:
-        """Check the lookups by key against the data. A repeated key would multiply rows and inflate measures."""
-        keyed = [(join, *join.keys) for join in self.joins if join.keys]
-        return check_links({join.name: Link(self.source, join.rows, {ours: theirs}) for join, ours, theirs in keyed})
+        """Check the lookups on an equality against the data. A repeated key would inflate the measures."""
+        links = {}
+        for join in self.joins:
+            if join.equality:
+                looked_up, column = join.equality
+                links[join.name] = Link(self.rows_for([looked_up]), join.rows, {looked_up: column})
+        if not links:
+            raise ValueError("the model has no lookup on an equality to check")
+        return check_links(links)
 
     def expand(self, text: str, within: Sequence[Term] = ()) -> str:
         """Plain Spark SQL for an expression that may use the model's shorthands."""
@@ -158,19 +169,19 @@ class MetricModel:
         struct column, which leaves a bare column name to mean the source's.
         """
         formulas = list(formulas)
-        rows, by_key, by_condition = self.source, [], []
+        rows, by_key, by_condition = self.source.alias("source"), [], []
+        # A lookup's condition may need an earlier lookup, so they are considered last to first.
         for join in reversed(self.joins):
             if not join.columns_in(formulas):
                 continue
-            is_keyed = bool(join.keys and self.row_key)
-            formulas += [] if is_keyed else [join.on]
-            packed = f"struct({', '.join(map(quoted, join.columns_in(formulas)))}) AS {quoted(join.name)}"
-            if is_keyed:
-                (ours, theirs), key = join.keys, f"_{join.name}_key"
-                rows = rows.withColumn(key, F.col(ours))
-                by_key.append(Lookup(join.rows.selectExpr(f"{quoted(theirs)} AS {key}", packed), key))
+            looked_up, column = join.equality or ("", "")
+            if self.row_key and looked_up.lower().startswith("source."):
+                key = f"_{join.name}_key"
+                rows = rows.withColumn(key, F.expr(looked_up))
+                by_key.append(Lookup(join.rows.selectExpr(f"{column} AS {key}", join.packed(formulas)), key))
             else:
-                by_condition.insert(0, (join.rows.selectExpr(packed), join.on))
+                formulas.append(join.on)
+                by_condition.insert(0, (join.rows.selectExpr(join.packed(formulas)), join.on))
         rows = star_join(rows, by_key, self.row_key, "left").alias("source")
         for lookup, condition in by_condition:
             rows = rows.join(lookup, F.expr(condition), "left")

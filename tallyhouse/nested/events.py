@@ -1,12 +1,14 @@
 """Typed columns from the JSON payloads of web events."""
 
+import re
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_fields import json_object, json_value
-from tallyhouse.functions.text import quoted
+from tallyhouse.functions.text import literal, quoted
 from tallyhouse.operators.aggregates import named
 
 PAYLOAD_SCHEMAS = {
@@ -22,24 +24,49 @@ PAYLOAD_SCHEMAS = {
 }
 
 
-def typed_fields(parsed: str, schema: Mapping[str, str], quoted_integers: bool = False) -> list[str]:
+class Pick(NamedTuple):
+    """A path into a payload, such as ``context.flags[0]``, and the type to read what it finds as."""
+
+    path: str
+    data_type: str = "string"
+
+
+def typed_fields(parsed: str, schema: Mapping[str, str]) -> list[str]:
     """Select-list items for the keys of ``schema``, from a column made by ``json_object``."""
-    return named({key: json_value(f"{parsed}.{quoted(key)}", kind, quoted_integers) for key, kind in schema.items()})
+    return named({key: json_value(f"{parsed}.{quoted(key)}", data_type) for key, data_type in schema.items()})
 
 
-def with_payload_fields(events: DataFrame, schema: Mapping[str, str], quoted_integers: bool = False) -> DataFrame:
-    """``event_id`` and some top-level keys of the payload. Every event stays, with null for what is unusable."""
+def with_declared_fields(events: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    """``event_id`` and the payload's top-level keys. Every event stays, with null for what breaks the schema."""
     parsed = events.selectExpr("event_id", f"{json_object('payload', schema)} AS parsed")
-    return parsed.selectExpr("event_id", *typed_fields("parsed", schema, quoted_integers))
+    return parsed.selectExpr("event_id", *typed_fields("parsed", schema))
+
+
+def with_picked_fields(events: DataFrame, **picks: Pick) -> DataFrame:
+    """``event_id`` and single values from payloads of any shape. A string of digits counts as a number."""
+    keys, values = [], {}
+    for name, pick in picks.items():
+        key, inner_path = re.fullmatch(r"([^.\[]*)(.*)", pick.path).groups()
+        found = f"parsed.{quoted(key)}"
+        if inner_path:
+            found = f"try_variant_get({found}, {literal('$' + inner_path)})"
+        keys.append(key)
+        values[name] = json_value(found, pick.data_type, quoted_integers=True)
+    parsed = events.selectExpr("event_id", f"{json_object('payload', keys)} AS parsed")
+    return parsed.selectExpr("event_id", *named(values))
 
 
 def purchase_lines(events: DataFrame) -> DataFrame:
     """Purchases read against their declared schema, each valued in its own currency."""
-    purchases = with_payload_fields(events.where("event_type = 'purchase'"), PAYLOAD_SCHEMAS["purchase"])
+    purchases = with_declared_fields(events.where("event_type = 'purchase'"), PAYLOAD_SCHEMAS["purchase"])
     return purchases.withColumn("total_line_value", F.col("amount") * F.col("quantity"))
 
 
 def page_views(events: DataFrame) -> DataFrame:
-    """Page views, with each field picked out and cast. Browsers send some durations as strings; those count."""
-    fields = {"page": "string", "referrer": "string", "duration_seconds": "int"}
-    return with_payload_fields(events.where("event_type = 'page_view'"), fields, quoted_integers=True)
+    """Page views with their page, referrer and duration, which some browsers send as a string."""
+    return with_picked_fields(
+        events.where("event_type = 'page_view'"),
+        page=Pick("page"),
+        referrer=Pick("referrer"),
+        duration_seconds=Pick("duration_seconds", "int"),
+    )

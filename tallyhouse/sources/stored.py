@@ -59,18 +59,21 @@ class StoredTable(VersionedFolder):
         if not self.exists:
             self.publish([], self._shape(schema))
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows to a new folder that readers do not see yet, and return its name."""
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> str:
+        """Write rows to a new folder that readers do not see yet, and return its name.
+
+        Rebalancing costs a partitioned table a shuffle. It gathers a small partition into one file and spreads
+        a large one over many tasks; without it, every task writes a file to each partition that it meets.
+        """
         folder = self.new_folder()
-        if self.partition_by:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self.location(folder))
         return folder
 
-    def replace(self, rows: DataFrame, **properties: Any) -> None:
+    def replace(self, rows: DataFrame, rebalance: bool = True, **properties: Any) -> None:
         """Make ``rows`` the whole table. Earlier properties go with the earlier rows."""
-        self.publish([self.stage(rows)], self._shape(rows.schema) | properties)
+        self.publish([self.stage(rows, rebalance)], self._shape(rows.schema) | properties)
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add rows without touching the existing files."""

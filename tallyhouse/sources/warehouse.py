@@ -60,11 +60,12 @@ class Warehouse:
         """Create or replace a documented catalog table, and return its rows as stored.
 
         The catalog is pointed at the new files only once they are complete, so a failed run costs nothing.
+        Rows are not shuffled for ``partition_by``, so choose columns with few values.
         """
         schema = _documented(rows.schema, column_comments or {})
         self._require_replaceable(name)
         table = self.stored(name, partition_by)
-        table.replace(rows)
+        table.replace(rows, rebalance=False)
         self._register(name, schema.toDDL(), table.location(*table.version.paths), comment, table.partition_by)
         return self.read(name).selectExpr(*map(quoted, schema.names))
 

@@ -49,7 +49,7 @@ def sources(frame):
 @pytest.fixture
 def shown(spark, sources):
     def widgets(state, dashboard=TICKETS):
-        return {data.widget: data.rows for data in evaluate(spark, dashboard, sources, {"viewer": state})}
+        return {data.widget: data.in_order() for data in evaluate(spark, dashboard, sources, {"viewer": state})}
 
     return widgets
 

@@ -155,16 +155,22 @@ def test_extremes_rule_out_only_what_cannot_match(frame):
     [
         (' {"n": 1, "s": "\\u00e9 "}\n', (1, "é ")),
         ("{}", (None, None)),
+        ('{"s": "}"}', (None, "}")),
         ('{"n": "1", "s": 1}', (None, None)),
         ('{"n": 1.0, "s": "x"}', (None, "x")),
         ('{"n": 2147483648, "s": "x"}', (None, "x")),
         ('{"N": 1, "inner": {"n": 1, "s": "x"}}', (None, None)),
         ('{"n": 1, "n": 1, "s": "x"}', (1, "x")),
         ('{"n": {"k": 1, "k": 2}, "s": "x"}', (None, "x")),
-        ('{"n": 1, "_seal": "x", "items": [], "flaw": "x"}', (1, None)),
+        ('{"n": 1, "seal": {}, "items": [], "_flaw": "x"}', (1, None)),
         ('{"n": 1} trailing', None),
         ('{"n": 1}]', None),
-        ('{"n": 1},{"_seal":0}]}', None),
+        ('{"n": 1},{"seal":0}]}', None),
+        ('{"n": 1}}', None),
+        ('{"s": "}', None),
+        ("null}", None),
+        ('""}', None),
+        ("[]}", None),
         ('{"n": 1}],"more":[2', None),
         ('{"n": 1}],"items":[{},{"n": 2}', None),
         ('{"n": 1},{"n": 2}', None),

@@ -109,7 +109,7 @@ def test_circular_measures_and_unknown_sections_are_rejected(spark, frames):
 def test_validation_finds_a_lookup_whose_key_repeats(spark, frames):
     doubled = frames | {"venues": frames["venues"].union(frames["venues"])}
     findings = model_from_yaml(spark, DEFINITION, doubled).validate()
-    assert_rows(findings.where("link = 'venue'"), [("venue", 5, 1, 1, 2, False)])
+    assert_rows(findings, [("venue", 5, 1, 1, 2, False), ("town", 8, 2, 2, 0, True)])
 
 
 def test_a_query_reads_only_the_lookups_and_columns_that_it_needs(spark, sample_tables):

@@ -142,6 +142,15 @@ def test_restating_replaces_only_the_touched_months_and_can_be_repeated(history,
         assert_rows(gold.read().drop("write_no"), restating.daily_revenue(history.union(late), 0).drop("write_no"))
 
 
+def test_months_at_the_ends_of_the_calendar_can_be_restated(frame, warehouse):
+    days = [date.min, date(1582, 10, 10), date.max]
+    orders = frame("order_date DATE", *[(day,) for day in days])
+    orders = orders.selectExpr("*", "'North' AS region", "1L AS quantity", "2D AS unit_price")
+    gold = warehouse.stored("gold", partition_by=["order_month"])
+    restating.restate_months(gold, orders, orders, write_no=1)
+    assert_rows(gold.read_partitions_of(gold.read()).select("order_date"), [(day,) for day in days])
+
+
 def test_loads_are_appended_once_and_in_files_of_their_own(history, warehouse):
     table = warehouse.stored("history")
     append_loads(table, history.where("load_batch < 10"))
