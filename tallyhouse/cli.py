@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("--master", help="Spark master, if spark-submit has not set one")
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _list_jobs()
+        print(_job_list())
     else:
         _run_job(run, arguments)
 
@@ -44,11 +44,11 @@ def _option(text: str) -> tuple[str, Any]:
     return name, yaml.safe_load(value)
 
 
-def _list_jobs() -> None:
+def _job_list() -> str:
+    lines = []
     for area in AREAS:
-        print(area)
-        for name, job in jobs_of(area).items():
-            print(f"  {name:32}{job.__doc__.splitlines()[0]}")
+        lines += [area, *(f"  {name:32}{job.__doc__.splitlines()[0]}" for name, job in jobs_of(area).items())]
+    return "\n".join(lines)
 
 
 def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:

@@ -35,7 +35,7 @@ def set_clustering(table: StoredTable, columns: Sequence[str]) -> None:
     """Record the columns for later runs of ``cluster``, or none to stop clustering. No file is rewritten."""
     if table.partition_by:
         raise ValueError("a table is either partitioned or clustered")
-    if unknown := sorted(set(columns) - set(table.read([]).columns)):
+    if unknown := sorted(set(columns) - set(table.schema.names)):
         raise ValueError(f"the table has no columns {unknown}")
     if list(columns) != clustering_columns(table):
         table.publish(table.version.paths, table.properties | {"cluster_by": list(columns), "placed": []})

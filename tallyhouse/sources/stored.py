@@ -14,7 +14,8 @@ from tallyhouse.sources.versions import VersionedFolder
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, under the given schema."""
-    return spark.read.schema(schema).parquet()
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select().to(columns.toNullable())
 
 
 class StoredTable(VersionedFolder):
@@ -34,11 +35,16 @@ class StoredTable(VersionedFolder):
         """The loads that have been applied, in that order."""
         return self.properties.get("loads", [])
 
-    def read(self, paths: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those in some of the table's files. Later changes leave the result as it is."""
+    @property
+    def schema(self) -> StructType:
+        """The table's columns."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.root}")
-        schema = StructType.fromJson(self.properties["schema"])
+        return StructType.fromJson(self.properties["schema"])
+
+    def read(self, paths: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or those in some of the table's files. Later changes leave the result as it is."""
+        schema = self.schema
         locations = [self.location(path) for path in (self.version.paths if paths is None else paths)]
         reader = self.spark.read.schema(schema)
         if self.properties["partition_by"] and locations:
@@ -114,7 +120,7 @@ class StoredTable(VersionedFolder):
 
     def _expect(self, schema: StructType) -> None:
         self.create(schema)
-        stored = StructType.fromJson(self.properties["schema"])
+        stored = self.schema
         if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
             raise ValueError(f"{self.root} holds {stored.simpleString()}, not {schema.simpleString()}")
         if self.properties["partition_by"] != self.partition_by:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
+
 SCHEMAS = {
     # The sales star
     "fact_sales": """order_id BIGINT, order_date DATE, product_id BIGINT, customer_id BIGINT, region_id BIGINT,
@@ -50,6 +52,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def require_table(spark: SparkSession, folder: str, name: str) -> str:
+    """A source table's absolute path, for readers that would take a missing table for an empty one."""
+    table = Folder(spark, table_path(folder, name))
+    if not table.holds("."):
+        raise FileNotFoundError(table.path)
+    return table.path
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a source table. The declared schema saves the job that would otherwise infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
@@ -62,6 +72,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """Follow a source table as a file stream, optionally taking a backlog in batches of bounded size."""
+    require_table(spark, folder, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)

@@ -17,6 +17,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version after this one had opened the folder."""
@@ -37,9 +39,8 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._storage = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
         self.version = self._latest()
 
     @property
@@ -75,15 +76,10 @@ class VersionedFolder:
         """Make ``paths`` the current content, in one step."""
         version = Version(self.version.number + 1, list(paths), dict(properties), time.time())
         content = json.dumps(asdict(version)).encode()
-        draft = self._hadoop_path(f"{self.root}/versions/draft-{uuid4().hex}")
-        stream = self._storage.create(draft, False)
         try:
-            stream.write(content)
-        finally:
-            stream.close()
-        record = self._record(version.number)
-        if self._storage.exists(record) or not self._storage.rename(draft, record):
-            raise ConcurrentWriteError(f"{self.root} changed after version {self.version.number} was read")
+            self._folder.create(_record(version.number), content)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.root} changed after version {self.version.number} was read") from error
         self.version = Version(**json.loads(content))
 
     def files(self, paths: Iterable[str] | None = None) -> DataFrame:
@@ -94,26 +90,21 @@ class VersionedFolder:
 
     def superseded_files(self) -> DataFrame:
         """The data files that the current version does not use: old versions' and those of unfinished writes."""
-        if not self._storage.exists(self._hadoop_path(self.location())):
+        if not self._folder.holds("data"):
             return self.files([])
         return self.files([""]).join(self.files(), "file", "left_anti")
 
-    def _record(self, number: int):
-        return self._hadoop_path(f"{self.root}/versions/{number:010d}.json")
-
     def _latest(self) -> Version:
         def is_free(number: int) -> bool:
-            return not self._storage.exists(self._record(number))
+            return not self._folder.holds(_record(number))
 
         # Numbers are consecutive, so a few probes find the last one without listing them all.
         free = 1
         while not is_free(free):
             free *= 2
         number = bisect_left(range(1, free), True, key=is_free)
-        if number == 0:
-            return Version()
-        stream = self._storage.open(self._record(number))
-        try:
-            return Version(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
+        return Version(**json.loads(self._folder.read(_record(number)))) if number else Version()
+
+
+def _record(number: int) -> str:
+    return f"versions/{number:010d}.json"

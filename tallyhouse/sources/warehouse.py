@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.text import literal, quoted
 from tallyhouse.plans.checkpoints import scratch_folder
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.tables import SCHEMAS, table_path
+from tallyhouse.sources.tables import SCHEMAS, require_table
 
 
 class Warehouse:
@@ -19,20 +19,15 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, schema: str = "tallyhouse"):
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._schema_name = _plain(schema)
+        self.root = Folder(spark, root).path
+        self.schema = _plain(schema)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(self.root)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder, for a run that names none."""
         return cls(spark, scratch_folder(spark), f"tallyhouse_{uuid4().hex[:12]}")
 
-    @cached_property
-    def schema(self) -> str:
-        """The catalog schema, created on first use."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_name} LOCATION {literal(self.root)}")
-        return self._schema_name
-
     def path(self, name: str) -> str:
         """The folder of one table, export or stream."""
         return f"{self.root}/{_plain(name)}"
@@ -83,7 +78,7 @@ class Warehouse:
         """Enter source tables in the catalog where they lie, so that views can name them; return the names."""
         for name in names:
             self._require_replaceable(f"source_{name}")
-            self._register(f"source_{name}", SCHEMAS[name], table_path(folder, name), f"Source table {name}")
+            self._register(f"source_{name}", SCHEMAS[name], require_table(self.spark, folder, name), "A source table")
         return [self.qualified(f"source_{name}") for name in names]
 
     def save_view(self, name: str, query: str, comment: str) -> DataFrame:

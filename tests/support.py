@@ -40,6 +40,11 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def on_disk(location: str) -> Path:
+    """The existing file or folder behind a ``file:`` location."""
+    return Path(location.removeprefix("file:")).resolve(strict=True)
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

@@ -2,7 +2,6 @@
 
 import json
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
@@ -13,7 +12,7 @@ from tallyhouse.dashboards.state import Mark, ViewerState
 from tallyhouse.dashboards.widgets import evaluate, marks
 from tallyhouse.functions.selections import Between
 from tallyhouse.sources.versions import VersionedFolder
-from tests.support import assert_rows
+from tests.support import assert_rows, on_disk
 
 TAKINGS = {"takings": "sum(price)"}
 
@@ -160,7 +159,7 @@ def test_a_snapshot_equals_the_live_dashboard_and_outlives_a_failed_refresh(spar
     for audience, state in audiences.items():
         [stored] = snapshots.read_snapshot(opened(), audience)
         assert_rows(stored.rows, shown(state, dashboard)["list"])
-    attachment = Path(snapshots.attachments(opened(), "Ely/Fen [1]")["details", "list"])
+    attachment = on_disk(snapshots.attachments(opened(), "Ely/Fen [1]")["details", "list"])
     assert {line for file in attachment.glob("part-*") for line in file.read_text().split()} == {"price", "10", "20"}
 
     snapshots.refresh_snapshot(opened(), dashboard, sources, {"all staff": ViewerState()})

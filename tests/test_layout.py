@@ -1,7 +1,6 @@
 """Compaction and clustering change files and never rows. Small target sizes stand in for large tables."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -13,7 +12,7 @@ from tallyhouse.layout.health import file_health, file_sizes
 from tallyhouse.layout.rewriting import Rewrite, RowsChangedError, publish_rewrite, same_rows
 from tallyhouse.sources.synthetic import generate_sales
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_rows, bag, deliver
+from tests.support import assert_rows, bag, deliver, on_disk
 
 
 @pytest.fixture
@@ -155,7 +154,7 @@ def history(request, spark, tmp_path):
 
 def test_the_health_job_measures_the_files_in_storage(spark, history, warehouse, tmp_path):
     health = jobs.layout_file_health(spark, str(tmp_path), warehouse=warehouse)
-    sizes = [file.stat().st_size for file in Path(warehouse.root).rglob("part-*.parquet")]
+    sizes = [file.stat().st_size for file in on_disk(warehouse.root).rglob("part-*.parquet")]
     mean = sum(sizes) / max(len(sizes), 1) / 2**20
     loads = {row[-1] for row in history}
     assert_rows(health, [("order_history", len(loads), len(history), len(sizes), sum(sizes), mean, True)])

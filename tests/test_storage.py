@@ -1,9 +1,9 @@
 """Stored tables, the catalog, delimited files and the shared folder."""
 
 import csv
+import os
 from datetime import date, datetime
 from itertools import product
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,8 +11,10 @@ import pytest
 from tallyhouse.plans.checkpoints import scratch_folder, shared_folder
 from tallyhouse.sources.delimited import SEPARATORS, read_delimited, write_delimited
 from tallyhouse.sources.relations import relation
+from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.sources.versions import ConcurrentWriteError
-from tests.support import assert_rows
+from tallyhouse.sources.warehouse import Warehouse
+from tests.support import assert_rows, on_disk
 
 
 def test_readers_keep_the_version_that_they_opened(spark, warehouse):
@@ -76,7 +78,7 @@ def test_superseded_files_are_listed_and_never_removed(spark, warehouse):
     old_files = table.file_names()
     table.replace(spark.range(5))
     assert sorted(table.relative(row.file) for row in table.superseded_files().collect()) == old_files
-    assert all(Path(table.location(file)).exists() for file in old_files)
+    assert all(on_disk(table.location(file)).exists() for file in old_files)
 
 
 def test_saving_again_replaces_rows_columns_and_comments(spark, warehouse):
@@ -109,6 +111,20 @@ def test_a_warehouse_touches_only_its_own_tables(spark, sample_tables, warehouse
         warehouse.stored("../elsewhere")
 
 
+def test_relative_paths_mean_the_same_to_the_catalog(spark, sample_tables, tmp_path):
+    nearby = Warehouse(spark, os.path.relpath(tmp_path), "nearby")
+    assert nearby.save("numbers", spark.range(3), "Numbers").count() == 3
+    [regions] = nearby.attach(os.path.relpath(sample_tables), "region")
+    assert_rows(spark.table(regions), read_table(spark, sample_tables, "region"))
+
+
+def test_a_missing_source_is_an_error_and_not_an_empty_table(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse.attach(str(tmp_path), "region")
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "region")
+
+
 @pytest.mark.parametrize("file_format", SEPARATORS)
 def test_delimited_files_lose_nothing(spark, frame, tmp_path, file_format):
     pieces = ["", '"', "\\", ",", "\t", "\n", "\r", " ", "#", "\0", "\ufeff", "é🙂"]

@@ -1,7 +1,6 @@
 """Views stay live, stored results stay put, and every way of refreshing can be repeated or stopped."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -18,7 +17,7 @@ from tallyhouse.views import jobs, shop, sketched
 from tallyhouse.views.incremental import CorrectableView, IncrementalView
 from tallyhouse.views.materialized import MaterializedView
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_rows, bag, deliver, duckdb_over
+from tests.support import assert_rows, bag, deliver, duckdb_over, on_disk
 
 ORDERS = "id INT, status STRING, price INT"
 
@@ -33,7 +32,7 @@ def test_the_completed_orders_view_stores_nothing_and_hides_addresses(spark, sam
         jobs.view_daily_revenue_layered(spark, sample_tables, warehouse=warehouse)
     assert "customer_email" not in warehouse.read("completed_orders").columns
     assert spark.newSession().catalog.getTable(warehouse.qualified("completed_daily_revenue")).tableType == "VIEW"
-    assert not list(Path(warehouse.root).rglob("*.parquet"))
+    assert not list(on_disk(warehouse.root).rglob("*.parquet"))
     warehouse.drop_view("completed_daily_revenue")
     assert not spark.catalog.tableExists(warehouse.qualified("completed_daily_revenue"))
 
