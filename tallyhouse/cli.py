@@ -10,8 +10,9 @@ import yaml
 
 from tallyhouse.plans.summary import summarize_plan
 from tallyhouse.registry import AREAS, all_jobs, jobs_of
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, size_shuffles
 from tallyhouse.sources.delimited import SEPARATORS, write_delimited
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -61,6 +62,7 @@ def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) ->
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(arguments.master)
+    size_shuffles(spark, Folder(spark, arguments.source).size_bytes())
     if arguments.warehouse and "warehouse" in accepted:
         options["warehouse"] = Warehouse(spark, arguments.warehouse, arguments.schema)
     result = job(spark, arguments.source, **options)

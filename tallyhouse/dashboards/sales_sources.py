@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import month_start
 from tallyhouse.marts.star import COST, PROFIT, REVENUE, SalesStar
 from tallyhouse.metrics.loading import sales_model
 from tallyhouse.metrics.model import MetricModel
@@ -18,7 +19,7 @@ TOTALS = {"orders": "count(*)"} | {name: f"sum({formula})" for name, formula in
 class SalesSources(Mapping):
     """The sources by name. Each is built when a dataset first asks for it."""
 
-    NAMES = ("gold_sales", "daily_sales", "region_sales", "sales_model")
+    NAMES = ("gold_sales", "monthly_sales", "region_sales", "sales_model")
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -30,10 +31,10 @@ class SalesSources(Mapping):
         return self._star.where("order_date IS NOT NULL").flat().selectExpr("*", *named(CENTS))
 
     @cached_property
-    def daily_sales(self) -> DataFrame:
-        """``gold_sales`` per day, region, category and channel: several datasets then share one run of its joins."""
-        grain = ["order_date", "region", "product_category", "channel"]
-        return checkpointed(summarize(self.gold_sales, grain, **TOTALS))
+    def monthly_sales(self) -> DataFrame:
+        """``gold_sales`` per month, region, category and channel. Datasets over it share one run of the joins."""
+        sales = self.gold_sales.selectExpr("*", f"{month_start('order_date')} AS order_month")
+        return checkpointed(summarize(sales, ["order_month", "region", "product_category", "channel"], **TOTALS))
 
     @cached_property
     def region_sales(self) -> DataFrame:

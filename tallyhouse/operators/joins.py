@@ -12,7 +12,7 @@ from tallyhouse.plans.sizes import fits_broadcast
 
 HOT_KEY_SHARE = 0.01
 HOT_KEY_SAMPLE = 0.01
-MAX_SALTS = 4096
+MAX_SALTS = 65_536
 GRID_TILES = 16
 INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 

@@ -27,6 +27,10 @@ SETTINGS = {
 
 MAX_CONCURRENT_STEPS = 8
 
+# Parquet grows several times over when its rows are shuffled, so this much of it makes a comfortable task.
+SOURCE_BYTES_PER_PARTITION = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The jobs give the same results on any session; these settings add speed."""
@@ -34,6 +38,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
+    """Give shuffles enough partitions for that much input, unless the number has been set.
+
+    Spark merges partitions that turn out small, but does not divide those of an aggregation or a sort, so too
+    many is the safer error.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        wanted = min(source_bytes // SOURCE_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", max(wanted, spark.sparkContext.defaultParallelism))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in the order given.
 

@@ -18,6 +18,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._storage.exists(self._child(name))
 
+    def size_bytes(self) -> int:
+        """The size of everything in the folder."""
+        return self._storage.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read(self, name: str) -> bytes:
         """A whole file."""
         stream = self._storage.open(self._child(name))
