@@ -12,6 +12,8 @@ from tallyhouse.operators.aggregates import named, stack, stack_labelled, summar
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.stored import empty_frame
 
+SKETCH_MERGERS = 1024
+
 DICTIONARY_ENTRY = (
     "column_name STRING, position INT, data_type STRING, comment STRING, row_count BIGINT, null_count BIGINT"
 )
@@ -40,14 +42,21 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
-    """Per column: exact rows and nulls, and an estimate of the distinct values that shuffles only sketches."""
-    hashes = rows.selectExpr(*named({column.name: sketchable(_comparable(column)) for column in rows.schema}))
-    entries = []
-    for name in rows.columns:
-        filled = f"count({quoted(name)})"
-        distinct = distinct_estimate(distinct_sketch(quoted(name)), at_most=filled)
-        entries.append(f"{literal(name)}, count(*), count(*) - {filled}, {distinct}")
-    return _row_per_entry(hashes, entries, ["column_name", "row_count", "null_count", "approx_distinct"])
+    """Per column: exact rows and nulls, and an estimate of the distinct values that shuffles only sketches.
+
+    The sketches of a large scan's many tasks would swamp a single reducer, so they are merged in two levels.
+    """
+    slots = {column.name: f"column{number}" for number, column in enumerate(rows.schema)}
+    hashes = {slots[column.name]: sketchable(_comparable(column)) for column in rows.schema}
+    partials, entries = {"scanned": "count(*)"}, []
+    for name, slot in slots.items():
+        partials |= {f"{slot}_filled": f"count({slot})", f"{slot}_sketch": distinct_sketch(slot)}
+        scanned, filled = "coalesce(sum(scanned), 0)", f"coalesce(sum({slot}_filled), 0)"
+        distinct = distinct_estimate(merged_sketch(f"{slot}_sketch"), at_most=filled)
+        entries.append(f"{literal(name)}, {scanned}, {scanned} - {filled}, {distinct}")
+    shares = rows.selectExpr(*named(hashes), f"spark_partition_id() % {SKETCH_MERGERS} AS share")
+    names = ["column_name", "row_count", "null_count", "approx_distinct"]
+    return _row_per_entry(summarize(shares, ["share"], **partials), entries, names)
 
 
 def data_dictionary(tables: Mapping[str, DataFrame], search: str = "") -> DataFrame:

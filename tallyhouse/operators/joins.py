@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import literal, quoted
-from tallyhouse.plans.sizes import fits_broadcast
+from tallyhouse.plans.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
 HOT_KEY_SHARE = 0.01
-HOT_KEY_SAMPLE = 0.01
+HOT_KEY_SAMPLE_BYTES = 1 << 20
+HOT_KEY_SAMPLE_FRACTIONS = (1e-7, 0.05)
 MAX_SALTS = 65_536
-GRID_TILES = 16
 INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
 
@@ -74,8 +74,10 @@ def hot_keys(facts: DataFrame, columns: Sequence[str]) -> dict[str, list[Any]]:
 
     The list decides only where rows are joined, never whether, so a wrong guess cannot change a result.
     """
-    sample = facts.select(*columns).sample(HOT_KEY_SAMPLE, seed=0)
-    frequent = sample.freqItems(list(columns), HOT_KEY_SHARE).first()
+    keys = facts.select(*columns)
+    least, most = HOT_KEY_SAMPLE_FRACTIONS
+    fraction = min(max(HOT_KEY_SAMPLE_BYTES / max(estimated_bytes(keys), 1), least), most)
+    frequent = keys.sample(fraction, seed=0).freqItems(list(columns), HOT_KEY_SHARE).first()
     return {column: [key for key in keys if key is not None] for column, keys in zip(columns, frequent)}
 
 
@@ -85,7 +87,7 @@ def _salting(facts: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[st
     if not large:
         return {}
     # Salts are hashed to partitions, so it takes several per partition to load them evenly.
-    salts = min(8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    salts = min(8 * shuffle_partitions(facts), MAX_SALTS)
     spread = f"pmod(hash({', '.join(map(quoted, spread_by))}), {salts})"
     salting = {}
     for key, values in hot_keys(facts, list(large)).items():
@@ -132,12 +134,13 @@ def side_by_side(keys: Sequence[str], /, **sides: DataFrame) -> DataFrame:
     return pairs.selectExpr(*(f"coalesce({left}.{key}, {right}.{key}) AS {key}" for key in columns), left, right)
 
 
-def grid(long_axis: DataFrame, short_axis: DataFrame, tiles: int = GRID_TILES) -> DataFrame:
+def grid(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:
     """One row per cell of a report whose axes must show in full, even where there is nothing to count.
 
     The long axis is cut into tiles and each tile meets a copy of the short one in an equi-join, so neither
     axis has to fit in memory and the work is that of writing the cells.
     """
+    tiles = shuffle_partitions(long_axis)
     tiled = long_axis.selectExpr("*", f"pmod(hash(*), {tiles}) AS _tile")
     copied = short_axis.selectExpr("*", f"explode(sequence(0, {tiles - 1})) AS _tile")
     return tiled.join(copied, "_tile").drop("_tile")

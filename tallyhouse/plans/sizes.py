@@ -1,4 +1,4 @@
-"""The size check that stands before every broadcast."""
+"""How large things are, and the size check that stands before every broadcast."""
 
 from pyspark.sql import DataFrame
 
@@ -12,3 +12,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of these rows starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

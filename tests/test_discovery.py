@@ -135,6 +135,10 @@ def test_profiles_take_any_column_name_and_type(frame):
     assert_rows(profiles.approximate_profile(rows), profiles.column_profile(rows).drop("min_value", "max_value"))
 
 
+def test_an_empty_table_is_estimated_as_empty(frame):
+    assert_rows(profiles.approximate_profile(frame("n INT")), [("n", 0, 0, 0)])
+
+
 def assert_close_to_exact(estimates, rows):
     exact = {row.column_name: row for row in profiles.column_profile(rows).collect()}
     assert len(estimates) == len(exact)
