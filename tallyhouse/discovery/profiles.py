@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType, StructField
 
-from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch, sketchable
+from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch, sketchable
 from tallyhouse.functions.text import literal, quoted
 from tallyhouse.operators.aggregates import named, stack, stack_labelled, summarize
 from tallyhouse.operators.ranking import top_per_group
