@@ -43,7 +43,8 @@ class Widget:
 
     Three types are special: 'text' has no data, 'options' lists a field's values under no filter at all, and
     'pie' shows each measure as a share of its total. ``filters`` and ``parameters`` are fixed by the author.
-    An expression may hold ``${name}`` for the field that a variable currently stands for.
+    An expression may hold ``${name}`` for the field that a variable currently stands for. ``formats`` turn
+    result columns into display text, in the styles of a metric model, once per group rather than per row.
     """
 
     name: str
@@ -55,6 +56,7 @@ class Widget:
     filters: Mapping[str, Selection] = field(default_factory=dict)
     parameters: Mapping[str, Any] = field(default_factory=dict)
     sort: Mapping[str, str] = field(default_factory=dict)
+    formats: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     text: str | None = None
 
 

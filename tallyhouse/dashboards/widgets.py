@@ -17,6 +17,7 @@ from tallyhouse.dashboards.definition import Dashboard, Dataset, Page, Widget
 from tallyhouse.dashboards.state import ViewerState
 from tallyhouse.functions.selections import all_of, formula_selected
 from tallyhouse.functions.text import literal, quoted
+from tallyhouse.metrics.formats import formatted
 from tallyhouse.metrics.model import MetricModel
 from tallyhouse.metrics.terms import Term
 from tallyhouse.operators.aggregates import Grouping, named, stack, summarize_together
@@ -123,17 +124,17 @@ def _answer(dashboard: Dashboard, model: MetricModel, requests: Sequence[_Reques
             shown = grouped[request]
         else:
             shown = rows.where(grouping.where).selectExpr(*named(grouping.keys), *named(grouping.measures))
-        if widget.type == "pie":
-            shown = _as_shares(shown, list(widget.measures))
         place = request.viewer, request.page.name, widget.name
-        results.append(WidgetData(*place, len(grouping.keys), shown, widget.sort))
+        results.append(WidgetData(*place, len(grouping.keys), _presented(shown, widget), widget.sort))
     return results
 
 
-def _as_shares(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    values = {name: F.col(quoted(name)) for name in measures}
-    totals = {name: rows.agg(F.sum(value)).scalar() for name, value in values.items()}
-    return rows.withColumns({name: F.try_divide(values[name].cast("double"), totals[name]) for name in measures})
+def _presented(rows: DataFrame, widget: Widget) -> DataFrame:
+    if widget.type == "pie":
+        values = {name: F.col(quoted(name)) for name in widget.measures}
+        totals = {name: rows.agg(F.sum(value)).scalar() for name, value in values.items()}
+        rows = rows.withColumns({name: F.try_divide(values[name].cast("double"), totals[name]) for name in values})
+    return rows.withColumns({name: F.expr(formatted(quoted(name), style)) for name, style in widget.formats.items()})
 
 
 def _marks_of(result: WidgetData) -> DataFrame:

@@ -11,6 +11,7 @@ CURRENCY_SYMBOLS = {"USD": "$", "EUR": "€", "GBP": "£", "JPY": "¥"}
 DATE_PATTERNS = {
     "locale_short_month": "MMM yyyy",
     "locale_long_month": "MMMM yyyy",
+    "year_month": "yyyy-MM",
     "year_month_day": "yyyy-MM-dd",
 }
 
