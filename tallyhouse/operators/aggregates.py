@@ -65,15 +65,11 @@ def summarize_together(rows: DataFrame, groupings: Sequence[Grouping]) -> list[D
     if len(groupings) < 2:
         return [summarize(rows.where(*filters), only.keys, **only.measures) for only in groupings]
 
-    key_slots = _slots("_key", [grouping.keys for grouping in groupings])
-    measure_slots = _slots("_measure", [grouping.measures for grouping in groupings])
+    key_slots, keys = _slots("_key", [grouping.keys for grouping in groupings])
+    measure_slots, measures = _slots("_measure", [grouping.measures for grouping in groupings])
     tags = F.array(*(F.when(passes, tag) for tag, passes in enumerate(filters)))
     tagged = rows.where(any_of(filters)).withColumn("_tag", F.explode(tags)).where("_tag IS NOT NULL")
-    keys = {"_tag": "_tag"}
-    for formula, slot in key_slots.items():
-        users = ", ".join(str(tag) for tag, user in enumerate(groupings) if formula in user.keys.values())
-        keys[slot] = f"CASE WHEN _tag IN ({users}) THEN {formula} END"
-    groups = checkpointed(summarize(tagged, keys, **{slot: formula for formula, slot in measure_slots.items()}))
+    groups = checkpointed(summarize(tagged, {"_tag": "_tag", **keys}, **measures))
 
     answers = []
     for tag, grouping in enumerate(groupings):
@@ -94,6 +90,11 @@ def at_grains(rows: DataFrame, grains: Mapping[str, Formulas], measures: Formula
     return levels.selectExpr(*map(quoted, ["grain", *keys, *measures]))
 
 
-def _slots(prefix: str, wanted: Sequence[Formulas]) -> dict[str, str]:
-    distinct = dict.fromkeys(formula for formulas in wanted for formula in formulas.values())
-    return {formula: f"{prefix}{number}" for number, formula in enumerate(distinct)}
+def _slots(prefix: str, wanted: Sequence[Formulas]) -> tuple[dict[str, str], dict[str, str]]:
+    """A column name for each distinct formula, and under that name the formula, for the tags that want it."""
+    slots, guarded = {}, {}
+    for formula in dict.fromkeys(formula for formulas in wanted for formula in formulas.values()):
+        tags = ", ".join(str(tag) for tag, formulas in enumerate(wanted) if formula in formulas.values())
+        slots[formula] = f"{prefix}{len(slots)}"
+        guarded[slots[formula]] = f"CASE WHEN _tag IN ({tags}) THEN {formula} END"
+    return slots, guarded

@@ -11,6 +11,7 @@ from tallyhouse.functions.text import literal, quoted
 from tallyhouse.plans.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
 HOT_KEY_SHARE = 0.01
+# The sample covers about this much of the keys, but no smaller or larger a fraction than these.
 HOT_KEY_SAMPLE_BYTES = 1 << 20
 HOT_KEY_SAMPLE_FRACTIONS = (1e-7, 0.05)
 MAX_SALTS = 65_536

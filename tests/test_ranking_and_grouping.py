@@ -79,6 +79,12 @@ def test_groupings_in_one_scan_equal_separate_ones(spark):
         assert_rows(answer, alone)
 
 
+def test_a_ratio_is_not_taken_over_the_groups_of_another_grouping(frame):
+    rows = frame("k INT, n INT", (1, 0), (2, 4))
+    overall, per_key = Grouping({}, {"ratio": "2 / sum(n)"}), Grouping({"k": "k"}, {"n": "sum(n)"})
+    assert [bag(answer) for answer in summarize_together(rows, [overall, per_key])] == [bag([(0.5,)]), bag(rows)]
+
+
 def test_a_total_exists_even_without_rows(frame):
     assert_rows(at_grains(frame("k INT"), {"key": {"k": "k"}, "total": {}}, {"n": "count(*)"}), [("total", None, 0)])
 
