@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import Any
 
 import yaml
@@ -24,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("source", help="folder that holds the source tables")
-    run.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help="job options, with YAML values")
+    run.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help="the job's keyword arguments")
     run.add_argument("--warehouse", help="folder for the tables that the job stores; by default a new scratch folder")
     run.add_argument("--schema", default="tallyhouse", help="catalog schema of that warehouse")
     run.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
@@ -38,11 +39,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run_job(run, arguments)
 
 
-def _option(text: str) -> tuple[str, Any]:
+def _option(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
-    return name, yaml.safe_load(value)
+    return name, value
+
+
+def _typed(text: str, annotation: Any) -> Any:
+    """Text stays as it is, a duration is given in seconds, and numbers, dates, lists and null are read as YAML."""
+    if annotation is str:
+        return text
+    return timedelta(seconds=float(text)) if annotation is timedelta else yaml.safe_load(text)
 
 
 def _job_list() -> str:
@@ -53,11 +61,12 @@ def _job_list() -> str:
 
 
 def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
-    job, options = all_jobs()[arguments.job], dict(arguments.options)
+    job, given = all_jobs()[arguments.job], dict(arguments.options)
     accepted = inspect.getfullargspec(job).kwonlyargs
     settable = [name for name in accepted if name != "warehouse"]
-    if unknown := sorted(options.keys() - settable):
+    if unknown := sorted(given.keys() - settable):
         parser.error(f"{arguments.job} has no option {', '.join(unknown)}; it has {', '.join(settable) or 'none'}")
+    options = {name: _typed(text, job.__annotations__[name]) for name, text in given.items()}
 
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

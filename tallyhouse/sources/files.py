@@ -18,6 +18,11 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._storage.exists(self._child(name))
 
+    def last_match(self, pattern: str) -> str | None:
+        """Of the files that match a glob pattern, the one whose name sorts last."""
+        matches = self._storage.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().toString().removeprefix(f"{self.path}/") if matches else None
+
     def size_bytes(self) -> int:
         """The size of everything in the folder."""
         return self._storage.getContentSummary(self._hadoop_path(self.path)).getLength()

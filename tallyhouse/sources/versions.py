@@ -7,7 +7,6 @@ deleted; ``superseded_files`` lists what a retention policy may remove.
 
 import json
 import time
-from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -41,7 +40,8 @@ class VersionedFolder:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        self.version = self._latest()
+        latest = self._folder.last_match("versions/*.json")
+        self.version = Version(**json.loads(self._folder.read(latest))) if latest else Version()
 
     @property
     def exists(self) -> bool:
@@ -77,7 +77,7 @@ class VersionedFolder:
         version = Version(self.version.number + 1, list(paths), dict(properties), time.time())
         content = json.dumps(asdict(version)).encode()
         try:
-            self._folder.create(_record(version.number), content)
+            self._folder.create(f"versions/{version.number:010d}.json", content)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed after version {self.version.number} was read") from error
         self.version = Version(**json.loads(content))
@@ -89,22 +89,7 @@ class VersionedFolder:
         return listing.selectExpr("_metadata.file_path AS file", "length AS size_bytes")
 
     def superseded_files(self) -> DataFrame:
-        """The data files that the current version does not use: old versions' and those of unfinished writes."""
+        """The data files that the current version does not use: old versions' and those never published."""
         if not self._folder.holds("data"):
             return self.files([])
         return self.files([""]).join(self.files(), "file", "left_anti")
-
-    def _latest(self) -> Version:
-        def is_free(number: int) -> bool:
-            return not self._folder.holds(_record(number))
-
-        # Numbers are consecutive, so a few probes find the last one without listing them all.
-        free = 1
-        while not is_free(free):
-            free *= 2
-        number = bisect_left(range(1, free), True, key=is_free)
-        return Version(**json.loads(self._folder.read(_record(number)))) if number else Version()
-
-
-def _record(number: int) -> str:
-    return f"versions/{number:010d}.json"

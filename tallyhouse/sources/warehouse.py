@@ -65,7 +65,11 @@ class Warehouse:
         return self.read(name).selectExpr(*map(quoted, schema.names))
 
     def insert(self, name: str, rows: DataFrame) -> None:
-        """Add rows, matched by column position, to a table made by ``save``. Its views show them at once."""
+        """Add rows, matched by column position, to a table made by ``save``. Its views show them at once.
+
+        This is Spark's own INSERT INTO, which adds files to the current folder. Where an append must be all or
+        nothing, use ``StoredTable.append``.
+        """
         if not self.stored(name).exists:
             raise ValueError(f"{name} is not one of this warehouse's own tables")
         rows.write.insertInto(self.qualified(name))

@@ -1,5 +1,6 @@
 """Streams of orders: from bronze to silver, and into the regional summary."""
 
+import logging
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from tallyhouse.streaming import batches
 from tallyhouse.views.incremental import IncrementalView
 from tallyhouse.views.shop import REGIONAL_SUMMARY
 
+log = logging.getLogger(__name__)
+
 
 class SilverOrderStream:
     """Appends every delivery of the wholesale feed to bronze, and what has not been seen before to silver."""
@@ -61,7 +64,7 @@ class RegionalSummaryStream:
         self.view = IncrementalView(warehouse.stored("streamed_regional_summary"), REGIONAL_SUMMARY, self._orders)
 
     def start(self) -> StreamingQuery:
-        """Keep running, with one refresh in each interval in which orders arrived."""
+        """Refresh now and keep running, with at most one more refresh each time the clock completes an interval."""
         return batches.start(self._orders, self.apply, self._progress, self._interval)
 
     def refresh_if_due(self) -> None:
@@ -69,6 +72,8 @@ class RegionalSummaryStream:
         table = self.view.table
         if not table.loads or datetime.now(UTC) - table.published_at >= self._interval:
             batches.start(self._orders, self.apply, self._progress).awaitTermination()
+        else:
+            log.info("the regional summary is not due before %s", table.published_at + self._interval)
 
     def apply(self, orders: DataFrame, batch: int) -> None:
         """Refresh the view with one batch, if it has any rows."""

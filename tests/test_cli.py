@@ -27,6 +27,11 @@ def test_tables_go_to_the_named_warehouse(spark, sample_tables, tmp_path, capsys
     assert "week_of_year" in capsys.readouterr().out
 
 
+def test_text_options_stay_text(spark, sample_tables, capsys):
+    main(["run", "profile_data_dictionary", sample_tables, "search=on"])
+    assert "region_id" in capsys.readouterr().out
+
+
 def test_an_unknown_option_is_named(sample_tables, capsys):
     with pytest.raises(SystemExit):
         main(["run", "weekly_growth", sample_tables, "colour=red"])

@@ -34,10 +34,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(warehouse.stored("numbers").read(), spark.range(3))
 
 
-def test_the_latest_of_any_number_of_versions_is_found(warehouse):
-    for number in range(1, 10):
+def test_the_latest_version_is_found_also_when_old_records_have_expired(warehouse):
+    for number in range(1, 13):
         warehouse.stored("notes").publish([], {"number": number})
         assert warehouse.stored("notes").properties == {"number": number}
+    min(on_disk(warehouse.path("notes")).glob("versions/*.json")).unlink()
+    assert warehouse.stored("notes").properties == {"number": 12}
 
 
 def test_a_writer_that_missed_a_change_is_refused(spark, warehouse):
