@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.dashboards.definition import Dashboard, Dataset, Page, Widget
 from tallyhouse.dashboards.state import ViewerState
-from tallyhouse.functions.selections import all_of, formula_selected
+from tallyhouse.functions.selections import Selection, all_of, formula_selected
 from tallyhouse.functions.text import literal, quoted
 from tallyhouse.metrics.formats import formatted
 from tallyhouse.metrics.model import MetricModel
@@ -47,11 +47,37 @@ class WidgetData:
 
 @dataclass(frozen=True, eq=False)
 class _Request:
+    """One widget as one viewer sees it."""
+
+    dashboard: Dashboard
     viewer: str
     state: ViewerState
     page: Page
     widget: Widget
 
+    @property
+    def parameters(self) -> dict[str, Any]:
+        return self.state.parameters_for(self.dashboard, self.widget)
+
+    @property
+    def filters(self) -> list[tuple[str, Selection]]:
+        return self.state.filters_for(self.dashboard, self.page, self.widget)
+
+    def formulas(self, model: MetricModel) -> list[str]:
+        """Everything that is shown or tested, which decides the lookups that the model joins."""
+        shown = [*self.widget.dimensions.values(), *self.widget.measures.values()]
+        return [self._sql(model, formula) for formula in (*shown, *(formula for formula, _ in self.filters))]
+
+    def grouping(self, model: MetricModel) -> Grouping:
+        return Grouping(
+            {name: self._sql(model, formula) for name, formula in self.widget.dimensions.items()},
+            {name: self._sql(model, formula) for name, formula in self.widget.measures.items()},
+            all_of(formula_selected(self._sql(model, formula), selection) for formula, selection in self.filters),
+        )
+
+    def _sql(self, model: MetricModel, formula: str) -> str:
+        return model.expand(self.state.with_variables(self.dashboard, formula))
+
 
 def evaluate(
     spark: SparkSession,
@@ -70,13 +96,12 @@ def evaluate(
         for page in dashboard.pages if pages is None else map(dashboard.page, pages):
             for widget in page.widgets:
                 if widget.type != "text":
-                    binding = repr(sorted(state.parameters_for(dashboard, widget).items()))
-                    by_dataset[widget.dataset, binding].append(_Request(viewer, state, page, widget))
+                    request = _Request(dashboard, viewer, state, page, widget)
+                    by_dataset[widget.dataset, repr(sorted(request.parameters.items()))].append(request)
 
     results = []
     for (name, _), requests in by_dataset.items():
-        parameters = requests[0].state.parameters_for(dashboard, requests[0].widget)
-        results += _answer(dashboard, _as_model(spark, dashboard.datasets[name], sources, parameters), requests)
+        results += _answer(_as_model(spark, dashboard.datasets[name], sources, requests[0].parameters), requests)
     return results
 
 
@@ -98,22 +123,9 @@ def _as_model(spark: SparkSession, dataset: Dataset, sources: Sources, parameter
     return MetricModel(rows.selectExpr("*", *named(dataset.calculated_dimensions)), measures=measures)
 
 
-def _answer(dashboard: Dashboard, model: MetricModel, requests: Sequence[_Request]) -> list[WidgetData]:
-    used = []
-
-    def spelled_out(request: _Request, formula: str) -> str:
-        used.append(model.expand(request.state.with_variables(dashboard, formula)))
-        return used[-1]
-
-    groupings = {}
-    for request in requests:
-        tests = request.state.filters_for(dashboard, request.page, request.widget)
-        groupings[request] = Grouping(
-            {name: spelled_out(request, formula) for name, formula in request.widget.dimensions.items()},
-            {name: spelled_out(request, formula) for name, formula in request.widget.measures.items()},
-            all_of(formula_selected(spelled_out(request, formula), selection) for formula, selection in tests),
-        )
-    rows = model.rows_for(used)
+def _answer(model: MetricModel, requests: Sequence[_Request]) -> list[WidgetData]:
+    rows = model.rows_for(formula for request in requests for formula in request.formulas(model))
+    groupings = {request: request.grouping(model) for request in requests}
     charts = [request for request in requests if request.widget.aggregated]
     grouped = dict(zip(charts, summarize_together(rows, [groupings[chart] for chart in charts])))
 

@@ -7,6 +7,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.selections import Between, selected
 from tallyhouse.functions.text import literal, quoted
 from tallyhouse.plans.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
@@ -113,6 +114,20 @@ def missing(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(*_key_probe(other, keys), "left_anti")
 
 
+def within_key_ranges(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that could be ``matching``, by the least and greatest of each integer or date key in ``other``.
+
+    Unlike the join, these bounds reach the scan. A batch of recent keys then skips most of a large table.
+    """
+    ranged = [quoted(name) for name, kind in other.dtypes if name in keys and kind in {*INTEGER_TYPES, "date"}]
+    if ranged:
+        bounds = other.selectExpr(*(f"struct(min({key}), max({key}), any({key} IS NULL))" for key in ranged)).first()
+        for key, (least, greatest, has_null) in zip(map(F.col, ranged), bounds):
+            in_range = F.lit(False) if least is None else selected(key, Between(least, greatest))
+            rows = rows.where(in_range | key.isNull() if has_null else in_range)
+    return rows
+
+
 def _key_probe(other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
     probe = other.selectExpr(*(f"{quoted(key)} AS _probe{number}" for number, key in enumerate(keys)))
     if not fits_broadcast(probe):

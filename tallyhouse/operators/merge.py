@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.joins import matching, side_by_side
+from tallyhouse.operators.joins import matching, side_by_side, within_key_ranges
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans.checkpoints import checkpointed, written
 from tallyhouse.sources.stored import StoredTable
@@ -72,7 +72,7 @@ class MergedTable:
     def stage_merge(self, changes: DataFrame) -> tuple[list[str], str]:
         """All of ``merge`` but its last step: the files that hold a changed key, and the folder to replace them."""
         require_unique(changes, self.keys)
-        located = self.table.read().select(*self.keys, "_metadata.file_path")
+        located = within_key_ranges(self.table.read(), changes, self.keys).select(*self.keys, "_metadata.file_path")
         holders = matching(located, changes, self.keys).select("file_path").distinct()
         files = [self.table.relative(row.file_path) for row in holders.collect()]
         merged = upsert(self.table.read(files).drop("merge_action", "_written_in"), changes, self.keys)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.layout.compaction import compact
-from tallyhouse.operators.joins import matching, missing
+from tallyhouse.operators.joins import matching, missing, within_key_ranges
 from tallyhouse.sources.stored import StoredTable
 
 BATCHES_PER_COMPACTION = 50
@@ -47,7 +47,8 @@ def unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> DataFram
     """
     if not table.version.paths:
         return rows
-    return missing(rows, matching(table.read_partitions_of(rows), rows, keys), keys)
+    stored = within_key_ranges(table.read_partitions_of(rows), rows, keys)
+    return missing(rows, matching(stored, rows, keys), keys)
 
 
 def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: int) -> None:

@@ -2,7 +2,16 @@
 
 import pytest
 
-from tallyhouse.operators.joins import Lookup, grid, matching, missing, side_by_side, star_join, star_join_query
+from tallyhouse.operators.joins import (
+    Lookup,
+    grid,
+    matching,
+    missing,
+    side_by_side,
+    star_join,
+    star_join_query,
+    within_key_ranges,
+)
 from tallyhouse.plans.summary import summarize_plan
 from tallyhouse.sources.synthetic import generate_sales
 from tests.support import assert_rows, largest_partition_share
@@ -64,6 +73,16 @@ def test_existence_joins_split_the_rows_and_match_null_keys(frame, settings, ses
     assert_rows(missing(rows, other, ["a", "b c"]), [(1, None), (2, "x")])
 
 
+@pytest.mark.parametrize(
+    ("batch", "kept"), [([2, 4], [2, 3, 4]), ([5, None], [5, None]), ([None], [None]), ([], [])]
+)
+def test_key_ranges_keep_every_row_that_could_match(frame, batch, kept):
+    def keyed(keys):
+        return frame("k INT, name STRING", *[(key, "a") for key in keys])
+
+    assert_rows(within_key_ranges(keyed([1, 2, 3, 4, 5, None]), keyed(batch), ["k", "name"]), keyed(kept))
+
+
 def test_side_by_side_tells_a_missing_row_from_a_row_of_nulls(frame):
     old, new = frame("k INT, v INT", (None, None), (1, 5)), frame("k INT, v INT", (None, 7), (2, None))
     pairs = side_by_side(["k"], old=old, new=new)
