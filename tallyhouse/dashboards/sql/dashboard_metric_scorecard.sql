@@ -5,7 +5,7 @@ WITH sales AS (
     SELECT * FROM sales JOIN dim_region USING (region_id) WHERE territory IN ('Seaboard', 'Uplands')
 )
 SELECT 'margin_by_region' AS widget, region_name AS label,
-    sum(profit)::DOUBLE / nullif(sum(revenue), 0) AS value
+    (100 * sum(profit))::BIGINT / nullif(100 * sum(revenue), 0)::BIGINT AS value
 FROM shown GROUP BY ALL
 UNION ALL
 SELECT 'customers_by_channel', channel, count(DISTINCT customer_id) FROM shown GROUP BY ALL

@@ -12,6 +12,6 @@ WITH gold AS (
     SELECT 'Northeast', * FROM gold WHERE region_name = 'Northeast'
 )
 SELECT selected_region, category AS product_category, sum(revenue)::DOUBLE AS total_revenue,
-    count(*) AS order_count, sum(profit)::DOUBLE / nullif(sum(revenue), 0) AS profit_margin
+    count(*) AS order_count, (100 * sum(profit))::BIGINT / nullif(100 * sum(revenue), 0)::BIGINT AS profit_margin
 FROM shown
 GROUP BY ALL

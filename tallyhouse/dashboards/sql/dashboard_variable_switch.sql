@@ -9,4 +9,4 @@ WITH sales AS (
 )
 SELECT 'total_orders' AS choice, territory, avg(orders) AS value FROM regions GROUP BY ALL
 UNION ALL
-SELECT 'total_profit', territory, avg(profit) FROM regions GROUP BY ALL
+SELECT 'total_profit', territory, sum(profit)::DOUBLE / nullif(count(profit), 0) FROM regions GROUP BY ALL

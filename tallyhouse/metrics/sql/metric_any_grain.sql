@@ -14,8 +14,9 @@ SELECT
         ELSE 'total'
     END AS grain,
     territory, region_name AS region, segment, sum(revenue)::DOUBLE AS total_revenue, count(*) AS order_count,
-    total_revenue / nullif(order_count, 0) AS avg_order_value,
-    sum(profit)::DOUBLE / nullif(total_revenue, 0) AS profit_margin,
-    avg(discount_pct::DECIMAL(18, 2)) AS avg_discount, count(DISTINCT customer_id) AS unique_customers
+    (100 * sum(revenue))::BIGINT / nullif(100 * order_count, 0) AS avg_order_value,
+    (100 * sum(profit))::BIGINT / nullif(100 * sum(revenue), 0)::BIGINT AS profit_margin,
+    sum(round(100 * discount_pct)) / nullif(100 * count(discount_pct), 0) AS avg_discount,
+    count(DISTINCT customer_id) AS unique_customers
 FROM model
 GROUP BY GROUPING SETS ((territory, region_name), (territory), (segment), ())

@@ -7,7 +7,7 @@ WITH model AS (
     LEFT JOIN dim_region r ON r.region_id = f.region_id
 )
 SELECT category AS product_category, channel, sum(revenue)::DOUBLE AS total_revenue,
-    100 * (sum(revenue) - sum(spent))::DOUBLE / nullif(total_revenue, 0) AS profit_margin_pct
+    100 * ((100 * (sum(revenue) - sum(spent)))::BIGINT / nullif(100 * sum(revenue), 0)::BIGINT) AS profit_margin_pct
 FROM model
 WHERE region_name = 'Northeast' AND order_date >= DATE '2024-07-01'
 GROUP BY category, channel

@@ -4,7 +4,8 @@ WITH sales AS (
 )
 SELECT sum(revenue)::DOUBLE AS total_revenue, sum(profit)::DOUBLE AS total_profit,
     count(*) AS order_count, sum(quantity)::BIGINT AS total_quantity,
-    total_revenue / nullif(order_count, 0) AS avg_order_value,
-    total_profit / nullif(total_revenue, 0) AS profit_margin,
-    avg(discount_pct::DECIMAL(18, 2)) AS avg_discount, count(DISTINCT customer_id) AS unique_customers
+    (100 * sum(revenue))::BIGINT / nullif(100 * order_count, 0) AS avg_order_value,
+    (100 * sum(profit))::BIGINT / nullif(100 * sum(revenue), 0)::BIGINT AS profit_margin,
+    sum(round(100 * discount_pct)) / nullif(100 * count(discount_pct), 0) AS avg_discount,
+    count(DISTINCT customer_id) AS unique_customers
 FROM sales

@@ -13,7 +13,7 @@ WITH model AS (
     GROUP BY ALL
 )
 SELECT order_month, channel, revenue::DOUBLE AS total_revenue,
-    profit::DOUBLE / nullif(total_revenue, 0) AS profit_margin,
+    (100 * profit)::BIGINT / nullif(100 * revenue, 0)::BIGINT AS profit_margin,
     strftime(order_month, '%b %Y') AS month_label,
     if(revenue < 0, '-$', '$') || format('{:,.2f}', abs(total_revenue)) AS revenue_label,
     round(((profit * 1000000)::BIGINT // nullif(revenue * 100, 0)::BIGINT) * 0.01, 1) || '%' AS margin_label

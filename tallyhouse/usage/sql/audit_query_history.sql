@@ -7,7 +7,7 @@ WITH runs AS (
     WHERE action_name = 'runQuery'
 )
 SELECT user_email, count(*) AS run_count, count(*) FILTER (status = 'Failed') AS failed_count,
-    sum(duration)::BIGINT AS total_duration_ms, avg(duration) AS avg_duration_ms,
+    sum(duration)::BIGINT AS total_duration_ms, sum(duration) / nullif(count(duration), 0) AS avg_duration_ms,
     max(duration) AS max_duration_ms,
     100 * sum(pruned) FILTER (files IS NOT NULL) / nullif(sum(files) FILTER (pruned IS NOT NULL), 0) AS pruned_pct
 FROM runs

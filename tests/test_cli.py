@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.cli import main
@@ -13,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(name in listing and job.__doc__.splitlines()[0] in listing for name, job in all_jobs().items())
 
 
+def test_the_job_overview_is_complete():
+    overview = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- `(\w+)`", overview, re.MULTILINE) == list(all_jobs())
+
+
 def test_options_reach_the_job_and_the_result_is_written(spark, sample_tables, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "top_orders_with_customer", sample_tables, "count=3", "first_day=2000-01-01", "--output", output])
