@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import from_halves, halves
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.aggregates import Formulas, named, summarize
-from tallyhouse.operators.joins import matching, missing
+from tallyhouse.operators.joins import matching, missing, within_key_ranges
 from tallyhouse.operators.merge import MergedTable
 from tallyhouse.plans.checkpoints import written
 from tallyhouse.session import run_together
@@ -120,7 +120,7 @@ class CorrectableView:
 
     def _with(self, changes: DataFrame) -> DataFrame:
         current, groups = self.source.read(), list(self.keys)
-        replaced = matching(current, changes, self.source.keys)
+        replaced = matching(within_key_ranges(current, changes, self.source.keys), changes, self.source.keys)
         touched = written(summarize(replaced.unionByName(changes), self.keys))
         members = matching(current.selectExpr("struct(*) AS _row", *named(self.keys)), touched, groups)
         unchanged = missing(members.select("_row.*"), changes, self.source.keys)

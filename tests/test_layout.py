@@ -1,6 +1,7 @@
 """Compaction and clustering change files and never rows. Small target sizes stand in for large tables."""
 
-from datetime import date
+from datetime import date, timedelta
+from statistics import fmean
 
 import pytest
 
@@ -31,9 +32,11 @@ def target_for(table, file_count):
     return sum(file_sizes(table).values()) // file_count + 1
 
 
-def skipped_share(table, conditions):
-    per_file = statistics.file_statistics(table, list(conditions)).select(statistics.skippable(conditions)).collect()
-    return sum(row[0] for row in per_file) / len(per_file)
+def skipped_shares(table, column, selections):
+    """For each selection on a column, the share of the files that it can skip."""
+    verdicts = [statistics.skippable({column: selection}) for selection in selections]
+    per_file = statistics.file_statistics(table, [column]).select(verdicts).collect()
+    return [fmean(skips) for skips in zip(*per_file)]
 
 
 def test_compaction_fills_files_to_the_target_and_then_rests(sales, fragmented):
@@ -93,11 +96,15 @@ def test_the_row_check_sees_moved_nulls_and_lost_copies(frame):
 def test_clustering_lets_filters_on_either_column_skip_most_files(sales, warehouse):
     table = warehouse.stored("sales")
     table.append(sales.repartition(4))
-    one_week, one_region = {"order_date": Between(date(2024, 3, 4), date(2024, 3, 10))}, {"region_id": [4]}
-    assert skipped_share(table, one_week) == skipped_share(table, one_region) == 0
+    weeks = [Between(day, day + timedelta(6)) for day in (date(2023, 1, 2) + timedelta(7 * n) for n in range(104))]
+    filters = {"order_date": weeks, "region_id": [[region] for region in range(1, 11)]}
+    assert not any(share for column in filters for share in skipped_shares(table, column, filters[column]))
     set_clustering(table, ["order_date", "region_id"])
     assert cluster(table, target_for(table, 25)) == Rewrite(4, 25)
-    assert skipped_share(table, one_week) > 0.6 and skipped_share(table, one_region) > 0.6
+    for column, selections in filters.items():
+        shares = skipped_shares(table, column, selections)
+        # A selection on the border between two of the five slices has to read both.
+        assert fmean(shares) > 0.6 and min(shares) > 0.5
     assert clustering_columns(warehouse.stored("sales")) == ["order_date", "region_id"]
     assert_rows(table.read(), sales)
 
@@ -123,7 +130,7 @@ def test_later_runs_rewrite_only_new_or_badly_placed_files(sales, fragmented):
     set_clustering(fragmented, ["region_id"])
     cluster(fragmented, target)
     assert by_date.isdisjoint(fragmented.file_names())
-    assert skipped_share(fragmented, {"region_id": [4]}) > 0.8
+    assert fmean(skipped_shares(fragmented, "region_id", [[region] for region in range(1, 11)])) > 0.8
     assert_rows(fragmented.read(), sales.union(late))
 
 
