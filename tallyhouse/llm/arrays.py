@@ -73,6 +73,15 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def window_hashes(hashes: np.ndarray, window: int, covered: int = 1) -> np.ndarray:
+    """From hashes of all runs of ``covered`` items, those of all runs of ``window``, by repeated doubling."""
+    while covered < window:
+        step = min(covered, window - covered)
+        hashes = scrambled(hashes[:-step] + np.uint64(covered)) + hashes[step:]
+        covered += step
+    return hashes
+
+
 def fingerprints_of(hashes: np.ndarray) -> np.ndarray:
     """The leading bits of unsigned 64-bit hashes, as signed integers that are never negative."""
     return (hashes >> np.uint64(64 - FINGERPRINT_BITS)).view(np.int64)

@@ -134,7 +134,7 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 def domain_of(origin: Column) -> Column:
     """The host of a URL or bare name in lower case, without user, port, ``www.`` or ``m.``; null if it has none."""
-    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:(?:www|m)\.(?=[^/?#.]+\.))?([^/?#:\s]*)"
+    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:(?:www|m)\.(?=[^/?#.]+\.\w))?([^/?#:\s]*)"
     return F.nullif(F.rtrim(F.regexp_extract(F.lower(origin.cast("string")), pattern, 1), F.lit(".")), F.lit(""))
 
 

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import eight_bytes, runs_of, sums_between
 from tallyhouse.llm.columns import text_or_empty, with_fields
+from tallyhouse.llm.shipping import broadcast_model
 from tallyhouse.llm.texts import Texts, portions
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
-_LETTER = r"\p{L}"
+LETTER = r"\p{L}"
 _ROOT = 1
 _PORTION_BYTES = 2 << 20
 
@@ -87,7 +88,7 @@ class LanguageModel:
         """The columns that ``identify_language`` adds."""
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
         least = bits.min(axis=1)
-        judged = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & bool(self.trees)
+        judged = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False) & bool(self.trees)
         names = pa.array([UNDETERMINED, *self.trees]).take(np.where(judged, bits.argmin(axis=1) + 1, 0))
         posterior = np.where(judged, 1 / np.exp2(least[:, None] - bits).sum(axis=1), 0)
         fields = [names, pa.array(posterior), pa.array(least, mask=~judged)]
@@ -134,7 +135,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``code_bits``, the text's length under it. Of tied languages the first by name wins. A text that is null or has
     no letter, and any text if the model knows no language, is ``und`` with score 0 and null bits.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(documents.sparkSession, model)
 
     @F.arrow_udf("lang_pred STRING, lang_score DOUBLE, code_bits DOUBLE")
     def predict(texts: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +29,30 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     with releasing_shuffles(spark):
         rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def bucketed_table(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> Iterator[str]:
+    """A passing catalog name for a folder of Parquet files bucketed by ``key``, which is read without a shuffle.
+
+    The files stay when the name goes, and so does a DataFrame that was read from it.
+    """
+    name = f"bucketed_{uuid4().hex}"
+    layout = f"USING parquet OPTIONS (compression 'zstd') CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION :path", {"path": path})
+    try:
+        with releasing_shuffles(spark):
+            yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, which is removed when the block ends."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

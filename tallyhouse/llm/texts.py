@@ -49,6 +49,11 @@ class Texts:
         """The text that holds each byte."""
         return np.searchsorted(self.offsets, positions, "right") - 1
 
+    def slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The bytes of each half-open span."""
+        data = self.data.tobytes()
+        return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of each text outside the ordered, disjoint spans, none of which leaves its text. Null stays."""
         stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self.data))

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import offsets_of, ranges, slices_of, sums_between
 from tallyhouse.llm.columns import text_or_empty
+from tallyhouse.llm.shipping import broadcast_model
 from tallyhouse.llm.texts import Texts, Words, binary_array, list_array, portions
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -104,7 +105,7 @@ def tokenize_pieces(
     if max_tokens < 1:
         raise ValueError("a piece needs room for a token")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    coder = documents.sparkSession.sparkContext.broadcast(WordCoder(path.read_text(encoding="utf-8")))
+    coder = broadcast_model(documents.sparkSession, WordCoder(path.read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
