@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -43,5 +43,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """A DuckDB statement of what a job returns by default, where SQL can state it. The tests compare the two."""
-    path = files(job.__module__.rpartition(".")[0]).joinpath("sql", f"{job.__name__}.sql")
+    path = Path(inspect.getfile(job)).with_name("sql") / f"{job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None
