@@ -32,7 +32,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.blocks import BLOCK_BYTES, Blocks
 from tallyhouse.llm.suffix_sort import repeated_windows
-from tallyhouse.llm.texts import SPANS, Texts, list_array, spans_by_text
+from tallyhouse.llm.texts import SPANS, Texts, binary_array, list_array, spans_by_text
 
 _WINDOWS_AT_ONCE = 1 << 15
 _DIGEST = "S16"
@@ -170,11 +170,17 @@ def _shard_parcels(segments: Segments, shared: np.ndarray, crowded: np.ndarray,
 
 
 def _equal_suffixes(segments: pa.Table, length: int) -> np.ndarray:
-    """Rows of block, start and end for the runs of strings that the shard's suffix array shows to be repeated."""
+    """Rows of block, start and end for the runs of strings that the shard's suffix array shows to be repeated.
+
+    Copies of a segment enter the array once, and each of its suffixes then stands for as many occurrences.
+    """
     sizes = parcels.unwrap(segments, "strings")
-    stretches = np.column_stack([sizes, np.full_like(sizes, length - 1)]).ravel()
-    starts_string = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-    repeated = repeated_windows(Texts(segments["bytes"]).data, starts_string, length)[starts_string]
+    encoded = binary_array(Texts(segments["bytes"]).data, sizes + length - 1).dictionary_encode()
+    distinct, originals = Texts(encoded.dictionary), encoded.indices.to_numpy()
+    occurrences = np.zeros(len(distinct.data), np.uint8)
+    strings = distinct.lengths - length + 1
+    occurrences[ranges(distinct.offsets[:-1], strings)] = np.repeat(np.minimum(np.bincount(originals), 2), strings)
+    repeated = repeated_windows(distinct.data, occurrences, length)[ranges(distinct.offsets[originals], sizes)]
 
     owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     firsts, counts = runs_of(np.where(repeated, owners, -1))

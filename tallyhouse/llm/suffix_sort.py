@@ -38,9 +38,10 @@ class SuffixSorter:
         """
         prefixes = np.ndarray(self._size, ">u2", self._words.base, strides=(1,)).astype(np.uint16)
         before = offsets_of(np.bincount(prefixes[wanted], minlength=1 << 16))
-        lowest = np.flatnonzero(opens_run(before[:-1] // bucket_size)).tolist()
-        for low, high in zip(lowest, [*lowest[1:], 1 << 16]):
-            waiting = [np.flatnonzero(wanted & (prefixes >= low) & (prefixes <= high - 1))]
+        numbers = np.cumsum(opens_run(before[:-1] // bucket_size))
+        labels = numbers.astype(np.min_scalar_type(numbers[-1]))[prefixes] * wanted
+        for label in range(1, numbers[-1] + 1):
+            waiting = [np.flatnonzero(labels == label)]
             while waiting:
                 bucket = waiting.pop()
                 if len(bucket) > 2 * bucket_size:
@@ -95,19 +96,20 @@ class SuffixSorter:
         return np.where(positions < self._size, ranks, self._size - 1 - positions)
 
 
-def repeated_windows(data: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
-    """Of the positions marked in ``wanted``, mark those where the same ``length`` bytes start as at another.
+def repeated_windows(data: np.ndarray, occurrences: np.ndarray, length: int) -> np.ndarray:
+    """Mark the positions whose ``length`` bytes occur twice or more, given how many ``occurrences`` each stands for.
 
-    Such suffixes are neighbours in the suffix array. Each wanted position must have that many bytes left.
+    Suffixes that start with the same bytes are neighbours in the suffix array. A position that stands for any
+    occurrence must have that many bytes left.
     """
-    repeated = np.zeros(len(data), bool)
+    repeated, suffixes = occurrences > 1, np.empty(0, np.int64)
     windows = np.ndarray(max(len(data) - length + 1, 0), f"V{length}", data, strides=(1,))
-    suffixes = np.empty(0, np.int64)
-    for bucket in SuffixSorter(data).buckets(wanted):
+    for bucket in SuffixSorter(data).buckets(occurrences > 0):
         suffixes = np.concatenate([suffixes[-1:], bucket])
-        starts = windows[suffixes]
-        equal = starts[1:] == starts[:-1]
-        repeated[suffixes[1:][equal]] = repeated[suffixes[:-1][equal]] = True
+        end_alike = np.flatnonzero(~opens_run(data[suffixes + length - 1]))
+        firsts, seconds = suffixes[end_alike - 1], suffixes[end_alike]
+        equal = windows[firsts] == windows[seconds]
+        repeated[firsts[equal]] = repeated[seconds[equal]] = True
     return repeated
 
 
