@@ -38,8 +38,9 @@ PRIOR_COEFFICIENTS = (-3.0, 5.0, 4.0, 2.0)
 PRIOR_VARIANCE = 4.0
 
 STEM_LETTERS = range(4, 9)
-_TOKEN = re.compile(rf"\w+(?:[@$*!]\w+)*|[{QUOTATION_MARKS}]")
-_TERMS_PER_DOCUMENT = 2
+_TOKEN = re.compile(rf"\w++(?:[@$*!]\w++)*+|[{QUOTATION_MARKS}]")
+# Each chosen term in a toxic text leaves this share of it to be explained.
+_UNEXPLAINED = 0.7
 _PORTION_BYTES = 2 << 20
 _REMEMBERED_WORDS = 400_000
 
@@ -58,9 +59,10 @@ class Matcher:
             tokenised = [tokens_of(text) for text in texts[portion].to_pylist()]
             hits = self._distances(set(chain.from_iterable(tokenised)))
             for total, tokens in zip(totals[portion], tokenised):
-                places = [place for place, token in enumerate(tokens) if token in hits]
-                np.add.at(total, [hits[tokens[place]] for place in places], context_scores(tokens, places))
-                words.append(sorted({tokens[place] for place in places}))
+                words.append(sorted(hits.keys() & tokens))
+                if words[-1]:
+                    places = [place for place, token in enumerate(tokens) if token in hits]
+                    np.add.at(total, [hits[tokens[place]] for place in places], context_scores(tokens, places))
         return totals, words
 
     def _distances(self, words: set[str]) -> dict[str, int]:
@@ -94,7 +96,7 @@ def tokens_of(text: str) -> list[str]:
 
 def context_scores(tokens: Sequence[str], places: Sequence[int]) -> list[float]:
     """What the hit at each place counts for, judged by the ``CONTEXT_WINDOW`` tokens on either side."""
-    marks = [place for place, token in enumerate(tokens) if token in QUOTATION_MARKS] if places else []
+    marks = [place for place, token in enumerate(tokens) if token in QUOTATION_MARKS]
     scores = []
     for place, marks_before in zip(places, np.searchsorted(marks, places)):
         before, after = tokens[max(place - CONTEXT_WINDOW, 0) : place], tokens[place + 1 : place + 1 + CONTEXT_WINDOW]
@@ -185,7 +187,7 @@ def _candidates(counts: DataFrame, min_documents: int, max_words: int) -> dict[s
 
 
 def _covering_terms(sample: DataFrame, clean_uses: dict[str, int], min_gain: int) -> list[str]:
-    """Greedily take the candidate that explains the most toxic texts still short of terms, less its clean uses.
+    """Greedily take the candidate that explains the most of the toxic texts, less its clean uses.
 
     Ordinary words that happen to occur in a few toxic texts, or in near copies of one, lose their gain once the
     real terms in those texts have been taken.
@@ -205,8 +207,8 @@ def _covering_terms(sample: DataFrame, clean_uses: dict[str, int], min_gain: int
         for term in terms:
             holders[term].append(text)
 
-    def rank(term: str) -> tuple[int, bool, int, str]:
-        gain = sum(terms_found[text] < _TERMS_PER_DOCUMENT for text in holders[term]) - clean_uses[term]
+    def rank(term: str) -> tuple[float, bool, int, str]:
+        gain = sum(_UNEXPLAINED ** terms_found[text] for text in holders[term]) - clean_uses[term]
         return -gain, term.endswith(STEM_MARK), -len(term), term
 
     chosen, queue = [], sorted(map(rank, holders))
