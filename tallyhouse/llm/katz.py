@@ -225,7 +225,8 @@ class _Evidence:
         freed, covered = np.zeros((2, len(self.counts)))
         for length in range(2, self.summary.order + 1):
             counts, contexts = self.counts[self.entries[length][self.tokens]], self.entries[length - 1][self.tokens - 1]
-            freed += np.bincount(contexts, self.summary.discounts(length).take(counts, mode="clip") / counts, len(freed))
+            discounts = self.summary.discounts(length).take(counts, mode="clip")
+            freed += np.bincount(contexts, discounts / counts, len(freed))
             covered += np.bincount(contexts, self.seen_probability(length - 1, self.tokens) / counts, len(freed))
         used = np.flatnonzero(freed)
         rows = parcels.senders(self.answers)[used] * self.summary.key_range + parcels.unwrap(self.answers, "row")[used]
@@ -281,7 +282,8 @@ def _distinct_ngrams(corpus: DataFrame, summary: Summary, counted: bool, wave: i
                 due = keys[keys // summary.key_range & (waves - 1) == wave] if waves > 1 else keys
                 distinct, counts = np.unique(due, return_counts=True)
                 columns = {"count": counts} if counted else {}
-                yield from parcels.scatter(block["block"][0].as_py(), distinct, summary.key_range, **columns).to_batches()
+                sent = parcels.scatter(block["block"][0].as_py(), distinct, summary.key_range, **columns)
+                yield from sent.to_batches()
 
     schema = parcels.schema("key", "count") if counted else parcels.schema("key")
     return corpus.select("block", "slots", "hashes", "ids").mapInArrow(scatter, schema)

@@ -102,7 +102,8 @@ def scan_licenses(
     """
     if catalogue is None:
         catalogue = standard_licenses(documents.sparkSession)
-    known = stored(catalogue.select(_whole_digest(_canonical_lines()).alias("digest"), "license_id").dropna().distinct())
+    entries = catalogue.select(_whole_digest(_canonical_lines()).alias("digest"), "license_id")
+    known = stored(entries.dropna().distinct())
     size = known.agg(F.sum(F.octet_length("license_id") + _DIGEST_ROW_BYTES)).first()[0]
     if (size or 0) <= max_broadcast_bytes:
         known = F.broadcast(known)
@@ -113,9 +114,10 @@ def scan_licenses(
 
     digests = F.posexplode(given(_canonical_lines(), whole_then_lines)).alias("place", "digest")
     whole = F.col("place") == 0
-    looked_up = documents.select(document_key().alias("key"), "text").select("key", digests).join(known, "digest", "left")
+    candidates = documents.select(document_key().alias("key"), "text").select("key", digests)
     findings = (
-        looked_up.where(whole | F.col("license_id").isNotNull())
+        candidates.join(known, "digest", "left")
+        .where(whole | F.col("license_id").isNotNull())
         .groupBy("key")
         .agg(
             F.min(F.when(whole, F.col("digest"))).alias("text_digest"),

@@ -36,6 +36,7 @@ from tallyhouse.llm.texts import SPANS, Texts, binary_array, list_array, spans_b
 
 _WINDOWS_AT_ONCE = 1 << 15
 _DIGEST = "S16"
+_SHARD_PARCELS = parcels.schema("start", "strings", "bytes") + ", digested BOOLEAN"
 
 
 class Segments:
@@ -92,8 +93,8 @@ def remove_repeated_bytes(documents: DataFrame, *, length: int = 200, block_byte
         return _shard_parcels(segments, (counts > 1) & (counts <= crowd), counts > crowd, length, n_shards)
 
     def sort_shard(sent: pa.Table) -> pa.Table:
-        digests = pc.field("digested")
-        spans = np.hstack([_equal_suffixes(sent.filter(~digests), length), _equal_digests(sent.filter(digests), length)])
+        segments, digests = sent.filter(~pc.field("digested")), sent.filter(pc.field("digested"))
+        spans = np.hstack([_equal_suffixes(segments, length), _equal_digests(digests, length)])
         homes, starts, ends = spans[:, np.argsort(spans[0])]
         return parcels.wrap(sent["receiver"][0].as_py(), homes, start=starts, end=ends)
 
@@ -112,7 +113,7 @@ def remove_repeated_bytes(documents: DataFrame, *, length: int = 200, block_byte
 
     directory = blocks.each(enter_anchors, parcels.schema("key", "count"))
     counted = directory.groupBy("receiver").applyInArrow(count_anchors, parcels.schema("count"))
-    shards = blocks.each_with(counted, send_segments, parcels.schema("start", "strings", "bytes") + ", digested BOOLEAN")
+    shards = blocks.each_with(counted, send_segments, _SHARD_PARCELS)
     repeats = shards.groupBy("receiver").applyInArrow(sort_shard, parcels.schema("start", "end"))
     return blocks.rewrite(repeats, cut, f"text STRING, n_bytes BIGINT, removed_spans {SPANS}, kept_bytes BINARY")
 
@@ -150,7 +151,7 @@ def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
 def _shard_parcels(segments: Segments, shared: np.ndarray, crowded: np.ndarray, length: int, n_shards: int) -> pa.Table:
     """Shared segments for their anchor's shard; crowded ones for the block's own, and their strings' digests."""
 
-    def addressed(shards: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: pa.Array, digested: bool) -> pa.Table:
+    def address(shards: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: pa.Array, digested: bool) -> pa.Table:
         order = np.argsort(shards, kind="stable")
         sent = parcels.wrap(segments.block, shards[order], start=starts[order], strings=sizes[order])
         joined = pc.binary_join(list_array(data.take(order), sent["size"].to_numpy()), b"")
@@ -159,14 +160,14 @@ def _shard_parcels(segments: Segments, shared: np.ndarray, crowded: np.ndarray,
     at_home, home_ends = merged_spans(segments.starts[crowded], (segments.starts + segments.sizes)[crowded], True)
     shards = np.append(segments.anchors[shared] % n_shards, np.full(len(at_home), segments.block))
     starts, sizes = np.append(segments.starts[shared], at_home), np.append(segments.sizes[shared], home_ends - at_home)
-    whole = addressed(shards, starts, sizes, segments.texts.slices(starts, starts + sizes + length - 1), False)
+    whole = address(shards, starts, sizes, segments.texts.slices(starts, starts + sizes + length - 1), False)
 
     data, starts = segments.texts.data.data, ranges(at_home, home_ends - at_home)
     digests = np.fromiter((xxhash.xxh3_128_digest(data[at : at + length]) for at in starts), _DIGEST, len(starts))
     distinct, firsts = np.unique(digests, return_index=True)
     values = pa.array(distinct, pa.binary(distinct.itemsize)).cast(pa.binary())
     shards = distinct.view(np.int64)[::2] % n_shards
-    return pa.concat_tables([whole, addressed(shards, starts[firsts], np.ones_like(firsts), values, True)])
+    return pa.concat_tables([whole, address(shards, starts[firsts], np.ones_like(firsts), values, True)])
 
 
 def _equal_suffixes(segments: pa.Table, length: int) -> np.ndarray:

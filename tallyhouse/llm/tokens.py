@@ -55,7 +55,8 @@ class WordCoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32) for text in texts]
+        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate(ids), np.array([len(own) for own in ids])
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

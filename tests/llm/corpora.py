@@ -29,4 +29,5 @@ def overlapping_documents(seed: int, count: int = 60) -> list[tuple[int | None,
         texts.append(text)
     texts += [*ODD_TEXTS, texts[3], texts[3], "ab " * 400, "ab " * 90, "z" * 900]
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
-    return [*rows, rows[5], (rows[6][0], texts[7]), (None, texts[8]), (None, None), (2**63 - 1, texts[9]), (-(2**63), "a")]
+    odd_ids = [(rows[6][0], texts[7]), (None, texts[8]), (None, None), (2**63 - 1, texts[9]), (-(2**63), texts[10])]
+    return [*rows, rows[5], *odd_ids]

@@ -26,8 +26,8 @@ def measures(text):
 
 
 def test_measures_match_plain_python(documents, collected):
-    tricky = ["a b\n\n \na b\na b \n# <*>", "a b c a b c1 a b c 1", "x y z\x01 x y z x y z!", prose(random.Random(1), 90_000)]
-    rows = [*overlapping_documents(1), *enumerate(tricky)]
+    tricky = ["a b\n\n \na b\na b \n# <*>", "a b c a b c1 a b c 1", "x y z\x01 x y z x y z!"]
+    rows = [*overlapping_documents(1), *enumerate(tricky), (9, prose(random.Random(1), 90_000))]
     result = collected(measure_quality(documents(*rows)))
     found = [(r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in result]
     assert found == [measures(text) for _, text in rows]
@@ -47,7 +47,8 @@ def test_a_large_bad_host_is_rejected_and_a_small_one_is_not(documents, collecte
 
 
 def test_each_rule_names_its_failure(documents):
-    texts = [None, "one two three " * 30, SOUND.replace(" ", " # "), SOUND + "\nsame" * 3, SOUND.replace("word", "w" * 12)]
+    texts = [None, "one two three " * 30, SOUND.replace(" ", " # "), SOUND + "\nsame" * 3]
+    texts.append(SOUND.replace("word", "w" * 12))
     judged = judge_by_host(measure_quality(documents(*enumerate(texts)).withColumn("source", F.lit("a"))))
     assert [row.failed_rules for row in judged.orderBy("doc_id").collect()] == [
         ["too_short"],

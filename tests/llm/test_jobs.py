@@ -66,8 +66,9 @@ def test_backoff_predicts_held_out_documents_better_than_unigrams(spark, sample_
 def test_each_stage_of_the_pipeline_takes_effect(spark, folder_of):
     chance = random.Random(1)
     clean, long, passage, leak, *own = (prose(chance, words, 5000) for words in (200, 4000, 60, 20, 80, 80, 80))
-    texts = {1: clean, 2: "12 34", 3: None, 4: long, 5: long + "more", 6: f"{own[0]}<{passage}", 7: f"{passage}>{own[1]}"}
-    folder = folder_of(texts | {8: own[2] + leak, 9: passage}, [leak])
+    texts = {1: clean, 2: "12 34", 3: None, 4: long, 5: long + "more"}
+    texts |= {6: f"{own[0]}<{passage}", 7: f"{passage}>{own[1]}", 8: own[2] + leak, 9: passage}
+    folder = folder_of(texts, [leak])
 
     docs, kept = spark.read.parquet(table_path(folder, "documents")), []
     for _, stage in corpus_pipeline.STAGES[:-1]:

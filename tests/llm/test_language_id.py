@@ -41,7 +41,8 @@ def coded_bits(training, text, order):
 
 @pytest.mark.parametrize("order", [0, 2, 4, 6])
 def test_code_lengths_are_exact(frame, order):
-    model = train_language_model(frame(LABELLED, *ROWS, *ROWS, (None, "ignored"), ("fr", None), ("fr", "")), order=order)
+    useless = [(None, "ignored"), ("fr", None), ("fr", "")]
+    model = train_language_model(frame(LABELLED, *ROWS, *ROWS, *useless), order=order)
     texts = ["The dog is with the Kinder.", "über", *filter(None, ODD_TEXTS), ""]
     expected = [[coded_bits(training, text, order) for training in SENTENCES.values()] for text in texts]
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))

@@ -28,7 +28,9 @@ def outcome(row):
     return row.doc_id, row.n_words, gone, tuple((row.text or "").encode().split())
 
 
-@pytest.mark.parametrize(("seed", "window", "block_bytes"), [(1, 13, 3000), (2, 13, 1 << 20), (3, 4, 700), (4, 1, 5000)])
+@pytest.mark.parametrize(
+    ("seed", "window", "block_bytes"), [(1, 13, 3000), (2, 13, 1 << 20), (3, 4, 700), (4, 1, 5000)]
+)
 def test_matches_brute_force_whatever_the_blocks(documents, collected, seed, window, block_bytes):
     rows = overlapping_documents(seed)
     result = remove_earlier_passages(documents(*rows), window=window, block_bytes=block_bytes)

@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD_TEXTS
 from tests.support import executed_plan
 
 CATALOGUE = "license_id STRING, text STRING"
-MIT, BSD = (files("tallyhouse.llm").joinpath(f"license_texts/{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+LICENSE_TEXTS = files("tallyhouse.llm") / "license_texts"
+MIT, BSD = ((LICENSE_TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
 
 
 def findings(rows):
@@ -55,7 +56,8 @@ def test_lines_name_licences(documents):
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_an_own_catalogue_with_ties_and_gaps(frame, documents, settings, max_broadcast_bytes):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    catalogue = frame(CATALOGUE, ("B", "Use it."), ("A", "use IT"), ("A", "use it"), ("C", "..."), ("D", None), (None, "x"))
+    gaps = [("C", "..."), ("D", None), (None, "x")]
+    catalogue = frame(CATALOGUE, ("B", "Use it."), ("A", "use IT"), ("A", "use it"), *gaps)
     rows = [(None, "Use\nit"), (None, "x"), (1, "")]
     result = scan_licenses(documents(*rows), catalogue, max_broadcast_bytes=max_broadcast_bytes)
     found = {row.text: (row.license_id, row.licenses, row.text_digest is None) for row in result.collect()}

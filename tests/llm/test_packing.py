@@ -38,7 +38,8 @@ def test_the_word_cache_changes_no_id(name):
 
 
 def test_sequences_hold_every_document_whole(documents):
-    rows = [*overlapping_documents(1, count=25), (1000, "a " * 63), (1001, "a " * 64), (1002, prose(random.Random(1), 9000))]
+    rows = [*overlapping_documents(1, count=25), (1000, "a " * 63), (1001, "a " * 64)]
+    rows.append((1002, prose(random.Random(1), 9000)))
     packed = pack_pieces(tokenize_pieces(documents(*rows), max_tokens=64), Capacity(64), pieces_per_task=200)
     found = Counter()
     for sequence in assemble_sequences(packed).collect():

@@ -75,7 +75,8 @@ def test_components_of_a_graph_that_spans_many_tasks(frame):
 
 def test_one_row_of_each_group_stays(documents, collected):
     first, second, third = (prose(random.Random(seed), 3000) for seed in range(3))
-    rows = [(5, first), (4, first + " more"), (None, first), (4, second), (4, second), (None, third), (8, None), (7, " ")]
+    rows = [(5, first), (4, first + " more"), (None, first), (4, second), (4, second), (None, third)]
+    rows += [(8, None), (7, " ")]
     kept = [(row.doc_id, row.text) for row in collected(drop_near_duplicates(documents(*rows)))]
     assert len(kept) == 4 and set(kept) == {(4, first + " more"), (4, second), (None, third), (7, " ")}
 

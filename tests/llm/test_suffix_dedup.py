@@ -12,7 +12,8 @@ from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm.corpora import overlapping_documents, prose
 
-REPETITIVE = st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0c", b"abaab"]), st.integers(1, 90)), max_size=8)
+UNITS = st.sampled_from([b"\0", b"a", b"ab", b"\xff\0c", b"abaab"])
+REPETITIVE = st.lists(st.tuples(UNITS, st.integers(1, 90)), max_size=8)
 
 
 def brute_force(rows, length):

@@ -13,6 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, prose
 LABELS = "doc_id BIGINT, toxic INT"
 INSULTS = ["blorgface", "snerd", "quaffwit"]
 SPELLINGS = st.text("abé", min_size=1, max_size=11)
+TERMS = SPELLINGS | SPELLINGS.map("{}*".format)
 
 
 def edit_distance(first, second):
@@ -25,7 +26,7 @@ def edit_distance(first, second):
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(SPELLINGS | SPELLINGS.map("{}*".format), max_size=6), st.lists(st.text("abéx", max_size=16), max_size=30))
+@given(st.lists(TERMS, max_size=6), st.lists(st.text("abéx", max_size=16), max_size=30))
 def test_the_automata_agree_with_edit_distance(terms, words):
     def distance(word, term):
         beginnings = [word[:end] for end in range(len(word) + 1)] if term.endswith("*") else [word]
@@ -37,7 +38,7 @@ def test_the_automata_agree_with_edit_distance(terms, words):
 
 
 def test_context_separates_quotation_from_abuse(documents):
-    texts = ["You are a snerd.", "What a snerd.", 'The sign read "snerd" there.', 'They said "you snerd" to me.', "Hello."]
+    texts = ["You are a snerd.", "What a snerd.", 'The sign read "snerd" there.', 'They said "you snerd".', "Hi."]
     scored = score_toxicity(documents(*enumerate(texts)), ToxicityModel(Matcher(Lexicon(INSULTS))))
     aimed, plain, quoted, reported, clean = (row.toxicity for row in scored.collect())
     assert aimed > plain > 0.3 > quoted > reported > clean
