@@ -48,7 +48,7 @@ def _option(text: str) -> tuple[str, str]:
 
 def _typed(text: str, annotation: Any) -> Any:
     """Text stays as it is, a duration is given in seconds, and numbers, dates, lists and null are read as YAML."""
-    if annotation is str:
+    if annotation in (str, str | None):
         return text
     return timedelta(seconds=float(text)) if annotation is timedelta else yaml.safe_load(text)
 
@@ -66,6 +66,8 @@ def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) ->
     settable = [name for name in accepted if name != "warehouse"]
     if unknown := sorted(given.keys() - settable):
         parser.error(f"{arguments.job} has no option {', '.join(unknown)}; it has {', '.join(settable) or 'none'}")
+    if lacking := sorted(set(settable) - given.keys() - (job.__kwdefaults__ or {}).keys()):
+        parser.error(f"{arguments.job} needs a value for {', '.join(lacking)}")
     options = {name: _typed(text, job.__annotations__[name]) for name, text in given.items()}
 
     logging.basicConfig(format="%(name)s: %(message)s")

@@ -4,23 +4,27 @@ Positions, chart styles and display names say nothing about the data and are lef
 """
 
 import json
-import re
+from collections.abc import Mapping
 from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyhouse.dashboards.definition import Dashboard, Dataset, Filter, Page, Widget
+from tallyhouse.sources.relations import relation
 
-# The aggregates that a chart can apply to a field.
-_AGGREGATE = re.compile(r"\b(sum|count|avg|min|max|median|stddev|variance|measure|agg)\s*\(", re.IGNORECASE)
 
+def import_canvas(spark: SparkSession, text: str, frames: Mapping[str, DataFrame] | None = None) -> Dashboard:
+    """The dashboard that a canvas describes. A filter widget becomes a page filter of the same name.
 
-def import_canvas(text: str) -> Dashboard:
-    """The dashboard that a canvas describes. A filter widget becomes a page filter of the same name."""
+    The datasets are resolved against ``frames`` and the catalog, so that Spark can tell measures from dimensions.
+    """
     canvas = json.loads(text)
     datasets = {entry["name"]: Dataset(query=entry["query"]) for entry in canvas["datasets"]}
-    return Dashboard(datasets, [_page(entry) for entry in canvas["pages"]])
+    empty = {name: relation(spark, dataset.query, frames or {}).limit(0) for name, dataset in datasets.items()}
+    return Dashboard(datasets, [_page(entry, empty) for entry in canvas["pages"]])
 
 
-def _page(entry: dict[str, Any]) -> Page:
+def _page(entry: dict[str, Any], empty_datasets: Mapping[str, DataFrame]) -> Page:
     widgets, filters = [], []
     for placed in entry.get("layout", []):
         name, look = placed["widget"]["name"], placed["widget"].get("spec", {})
@@ -31,18 +35,22 @@ def _page(entry: dict[str, Any]) -> Page:
             filters.append(Filter(name, {query["datasetName"]: query["fields"][0]["expression"] for query in queries}))
             widgets.append(Widget(name, "options", queries[0]["datasetName"], _formulas(queries[0]["fields"][:1])))
         else:
-            widgets.append(_chart(name, look, queries[0]))
+            widgets.append(_chart(name, look, queries[0], empty_datasets[queries[0]["datasetName"]]))
     return Page(entry["name"], widgets, filters)
 
 
-def _chart(name: str, look: dict[str, Any], query: dict[str, Any]) -> Widget:
+def _chart(name: str, look: dict[str, Any], query: dict[str, Any], no_rows: DataFrame) -> Widget:
     aggregated = not query.get("disaggregated", False)
     formulas = _formulas(query["fields"])
     if aggregated:
-        measured = {field for field, text in formulas.items() if _AGGREGATE.search(re.sub("`[^`]*`|'[^']*'", "", text))}
+        # Only an aggregate makes a row out of none.
+        measured = {field for field, text in formulas.items() if not no_rows.selectExpr(text).isEmpty()}
     else:
-        axes = [axis for axis in look.get("encodings", {}).values() if isinstance(axis, dict)]
-        measured = {axis.get("fieldName") for axis in axes if axis.get("scale", {}).get("type") == "quantitative"}
+        measured = {
+            axis.get("fieldName")
+            for role, axis in look.get("encodings", {}).items()
+            if isinstance(axis, dict) and (role == "value" or axis.get("scale", {}).get("type") == "quantitative")
+        }
     return Widget(
         name,
         look.get("widgetType", "table"),

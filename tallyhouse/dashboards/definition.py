@@ -37,12 +37,25 @@ class Filter:
     default: Selection = ()
 
 
+@dataclass(frozen=True)
+class Dropdown:
+    """A control that sets a parameter. ``parameters`` names the one it sets in each dataset it is bound to.
+
+    ``choices`` is a list of values, or the name of a dataset whose first column lists them.
+    """
+
+    name: str
+    parameters: Mapping[str, str]
+    choices: str | Sequence[Any]
+    default: Any
+
+
 @dataclass(frozen=True)
 class Widget:
     """The ``measures`` per combination of ``dimensions``, or if not ``aggregated`` the dataset's own rows.
 
     Three types are special: 'text' has no data, 'options' lists a field's values under no filter at all, and
-    'pie' shows each measure as a share of its total. ``filters`` and ``parameters`` are fixed by the author.
+    'pie' adds its first measure's share of the total. ``filters`` and ``parameters`` are fixed by the author.
     An expression may hold ``${name}`` for the field that a variable currently stands for. ``formats`` turn
     result columns into display text, in the styles of a metric model, once per group rather than per row.
     """
@@ -75,16 +88,20 @@ class Page:
 
 @dataclass(frozen=True)
 class Dashboard:
-    """Datasets and pages. ``filters`` reach every page; each variable lists its fields, the default first."""
+    """Datasets and pages.
+
+    ``filters`` and ``dropdowns`` reach every page. Each variable lists its fields, the default first.
+    """
 
     datasets: Mapping[str, Dataset]
     pages: Sequence[Page]
     filters: Sequence[Filter] = ()
     variables: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    dropdowns: Sequence[Dropdown] = ()
 
     def __post_init__(self) -> None:
         _require_distinct(self.pages, "page")
-        _require_distinct(self.controls, "filter")
+        _require_distinct([*self.controls, *self.dropdowns], "filter or dropdown")
         for name, dataset in self.datasets.items():
             if (dataset.query is None) == (dataset.model is None):
                 raise DefinitionError(f"dataset {name!r} needs either a query or a model")
@@ -92,6 +109,9 @@ class Dashboard:
         for page in self.pages:
             _require_distinct(page.widgets, "widget")
             uses += [(f"widget {widget.name!r}", widget.dataset) for widget in page.widgets if widget.type != "text"]
+        for dropdown in self.dropdowns:
+            listing = [dropdown.choices] if isinstance(dropdown.choices, str) else []
+            uses += [(f"dropdown {dropdown.name!r}", dataset) for dataset in (*dropdown.parameters, *listing)]
         for user, dataset in uses:
             if dataset not in self.datasets:
                 raise DefinitionError(f"{user} uses the undefined dataset {dataset!r}")
@@ -103,7 +123,9 @@ class Dashboard:
         try:
             datasets = {name: _dataset(dataset) for name, dataset in entry["datasets"].items()}
             pages = [_page(page) for page in entry["pages"]]
-            return cls(**entry | {"datasets": datasets, "pages": pages, "filters": _filters(entry)})
+            dropdowns = [Dropdown(**dropdown) for dropdown in entry.get("dropdowns", [])]
+            controls = {"filters": _filters(entry), "dropdowns": dropdowns}
+            return cls(**entry | {"datasets": datasets, "pages": pages} | controls)
         except (KeyError, TypeError) as error:
             raise DefinitionError(f"an entry is missing or unknown: {error}") from error
 

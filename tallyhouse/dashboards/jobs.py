@@ -11,8 +11,10 @@ from tallyhouse.dashboards.canvas import import_canvas
 from tallyhouse.dashboards.definition import Dashboard
 from tallyhouse.dashboards.sales_sources import SalesSources
 from tallyhouse.dashboards.state import Mark, ViewerState
-from tallyhouse.dashboards.widgets import WidgetData, evaluate, marks
+from tallyhouse.dashboards.widgets import SHARE, WidgetData, evaluate, marks
+from tallyhouse.functions.dates import in_month
 from tallyhouse.functions.money import total, with_doubles
+from tallyhouse.functions.text import literal
 from tallyhouse.marts.star import REVENUE
 from tallyhouse.operators.aggregates import stack
 from tallyhouse.sources.tables import read_tables
@@ -21,6 +23,11 @@ from tallyhouse.sources.warehouse import Warehouse
 
 AUDIENCES = {"executive": ViewerState(), "regional": ViewerState(selections={"region": ["Northeast"]})}
 
+CONTROL_STATES = {
+    "default": ViewerState(),
+    "selected": ViewerState(dropdowns={"category": "Toys & Games"}, selections={"region": ["Northeast", "West"]}),
+}
+
 CLICKS = {
     "region": Mark("overview", "by_region", {"region": "Northeast"}),
     "channel": Mark("overview", "by_channel", {"channel": None}),
@@ -42,7 +49,8 @@ def dashboard_published_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dashboard_retail_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compute the performance page: counters, bars, pie shares, lines with several series and a customer table."""
-    return marks(_evaluate(spark, sf_dir, "retail_performance")).select("widget", "label", "series", "value")
+    charts = marks(_evaluate(spark, sf_dir, "retail_performance"))
+    return charts.selectExpr("widget", "label", "series", "IF(widget = 'channel_pie', share, value) AS value")
 
 
 def dashboard_metric_scorecard(
@@ -57,9 +65,10 @@ def dashboard_imported_canvas(
     spark: SparkSession, sf_dir: str, *, channels: Sequence[str] = ("online", "kiosk")
 ) -> DataFrame:
     """Compute a dashboard that was saved in an editor's canvas format, under its channel filter."""
-    dashboard = import_canvas(_definition_text("channel_report.canvas"))
+    sources = SalesSources(spark, sf_dir)
+    dashboard = import_canvas(spark, _definition_text("channel_report.canvas"), sources)
     viewers = {"viewer": ViewerState(selections={"channels": channels})}
-    return marks(evaluate(spark, dashboard, SalesSources(spark, sf_dir), viewers)).select("widget", "label", "value")
+    return marks(evaluate(spark, dashboard, sources, viewers)).select("widget", "label", "value")
 
 
 def dashboard_filter_scopes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,6 +82,17 @@ def dashboard_parameter_binding(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stack([data.rows for data in _evaluate(spark, sf_dir, "category_comparison")])
 
 
+def dashboard_parameter_control(
+    spark: SparkSession, sf_dir: str, *, states: Mapping[str, ViewerState] = CONTROL_STATES
+) -> DataFrame:
+    """Compute a bar chart whose category a dropdown sets, beside a pie under a region filter, in each viewer state."""
+    widgets = [
+        data.rows.selectExpr(f"{literal(data.viewer)} AS state", f"{literal(data.widget)} AS widget", "*")
+        for data in _evaluate(spark, sf_dir, "category_picker", states)
+    ]
+    return with_doubles(stack(widgets)).withColumnRenamed(SHARE, "share")
+
+
 def dashboard_variable_switch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compute the chart of territory averages for each field that its variable offers."""
     choices = _definition("territory_averages").variables["averaged"]
@@ -93,8 +113,10 @@ def dashboard_drill_through(
 ) -> DataFrame:
     """List the sales behind the mark for one month and region, as the details page shows them."""
     mark = Mark("trend", "monthly_revenue", {"month": month.replace(day=1), "region": region})
-    viewer = ViewerState().drilled(_definition("sales_details"), mark, "details")
-    [listing] = _evaluate(spark, sf_dir, "sales_details", {"viewer": viewer}, pages=["details"])
+    dashboard = _definition("sales_details")
+    viewer = ViewerState().drilled(dashboard, mark, "details")
+    sources = SalesSources(spark, sf_dir, only=in_month("order_date", mark.values["month"]))
+    [listing] = evaluate(spark, dashboard, sources, {"viewer": viewer}, pages=["details"])
     return listing.rows
 
 
@@ -137,10 +159,6 @@ def _definition(name: str) -> Dashboard:
 
 
 def _evaluate(
-    spark: SparkSession,
-    sf_dir: str,
-    name: str,
-    viewers: Mapping[str, ViewerState] | None = None,
-    pages: Sequence[str] | None = None,
+    spark: SparkSession, sf_dir: str, name: str, viewers: Mapping[str, ViewerState] | None = None
 ) -> list[WidgetData]:
-    return evaluate(spark, _definition(name), SalesSources(spark, sf_dir), viewers, pages)
+    return evaluate(spark, _definition(name), SalesSources(spark, sf_dir), viewers)

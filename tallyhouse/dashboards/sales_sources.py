@@ -13,17 +13,23 @@ from tallyhouse.operators.aggregates import named, summarize
 from tallyhouse.plans.checkpoints import checkpointed
 
 CENTS = {"revenue_cents": REVENUE, "cost_cents": COST, "profit_cents": PROFIT}
-TOTALS = {"orders": "count(*)"} | {name: f"sum({formula})" for name, formula in CENTS.items()}
+COUNTS = {"orders": "count(*)", "priced_orders": "count(net_revenue)"}
+TOTALS = COUNTS | {name: f"sum({formula})" for name, formula in CENTS.items()}
 
 
 class SalesSources(Mapping):
-    """The sources by name. Each is built when a dataset first asks for it."""
+    """The sources by name. Each is built when a dataset first asks for it.
 
-    NAMES = ("gold_sales", "monthly_sales", "region_sales", "sales_model")
+    ``only`` is a condition on the sales that all widgets to be shown imply. Joins with large dimensions then look
+    for hot keys among those sales alone.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    NAMES = ("gold_sales", "monthly_sales", "region_sales", "products", "sales_model")
+
+    def __init__(self, spark: SparkSession, folder: str, only: str = "true"):
         self._spark = spark
         self._folder = folder
+        self._only = only
 
     @cached_property
     def gold_sales(self) -> DataFrame:
@@ -41,6 +47,11 @@ class SalesSources(Mapping):
         """Every sale of a known region, with the region's name and territory."""
         return self._star.flat(["region", "territory"]).selectExpr("*", *named(CENTS))
 
+    @property
+    def products(self) -> DataFrame:
+        """The product dimension."""
+        return self._star.products
+
     @cached_property
     def sales_model(self) -> MetricModel:
         """The shared metric model."""
@@ -48,7 +59,7 @@ class SalesSources(Mapping):
 
     @cached_property
     def _star(self) -> SalesStar:
-        return SalesStar.read(self._spark, self._folder)
+        return SalesStar.read(self._spark, self._folder).where(self._only)
 
     def __getitem__(self, name: str) -> DataFrame | MetricModel:
         if name not in self:

@@ -21,7 +21,7 @@ class Mark:
 
 @dataclass(frozen=True)
 class ViewerState:
-    """Choices by the name of their filter, parameter or variable; whatever is not named has its default.
+    """Choices by the name of their filter, parameter, variable or dropdown; what is not named has its default.
 
     ``click`` narrows the other widgets on its page and dataset. ``carried`` holds, per target page, what a
     drill-through brought along that no filter of that page could take.
@@ -32,13 +32,16 @@ class ViewerState:
     variables: Mapping[str, str] = field(default_factory=dict)
     click: Mark | None = None
     carried: Mapping[str, Mark] = field(default_factory=dict)
+    dropdowns: Mapping[str, Any] = field(default_factory=dict)
 
     def check(self, dashboard: Dashboard) -> None:
         """Reject choices that the dashboard does not offer; ignoring one would show more than was asked for."""
         parameters = {name for dataset in dashboard.datasets.values() for name in dataset.parameters}
+        parameters -= {name for dropdown in dashboard.dropdowns for name in dropdown.parameters.values()}
         unknown = [
             *(self.selections.keys() - {control.name for control in dashboard.controls}),
             *(self.parameters.keys() - parameters),
+            *(self.dropdowns.keys() - {dropdown.name for dropdown in dashboard.dropdowns}),
             *(choice for name, choice in self.variables.items() if choice not in dashboard.variables.get(name, ())),
         ]
         for mark in filter(None, [self.click, *self.carried.values()]):
@@ -70,9 +73,13 @@ class ViewerState:
         return re.sub(r"\$\{(\w+)\}", chosen, formula)
 
     def parameters_for(self, dashboard: Dashboard, widget: Widget) -> dict[str, Any]:
-        """The values for a widget's dataset: the widget's own, else the viewer's, else the defaults."""
+        """The values for a widget's dataset: the widget's own, else a dropdown's or the viewer's, else the defaults."""
         defaults = dashboard.datasets[widget.dataset].parameters
-        return {name: self.parameters.get(name, default) for name, default in defaults.items()} | widget.parameters
+        values = {name: self.parameters.get(name, default) for name, default in defaults.items()}
+        for dropdown in dashboard.dropdowns:
+            if widget.dataset in dropdown.parameters:
+                values[dropdown.parameters[widget.dataset]] = self.dropdowns.get(dropdown.name, dropdown.default)
+        return values | widget.parameters
 
     def filters_for(self, dashboard: Dashboard, page: Page, widget: Widget) -> list[tuple[str, Selection]]:
         """Every expression that is tested for a widget, with its selection. All of them must hold."""

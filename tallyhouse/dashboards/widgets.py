@@ -1,8 +1,8 @@
 """Computing the data of a dashboard's widgets.
 
 Each widget is evaluated in a fixed order: parameters, the dataset's query, calculated dimensions, filters and
-clicks, then grouping. All charts on one dataset share one scan of it, whatever their filters and for however
-many viewers, so another chart does not mean another pass over the facts.
+clicks, then grouping. Charts on one dataset share a scan of it wherever that cannot change what each shows alone,
+also across viewers, so another chart seldom means another pass over the facts.
 """
 
 from collections import defaultdict
@@ -10,12 +10,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.dashboards.definition import Dashboard, Dataset, Page, Widget
+from tallyhouse.dashboards.definition import Dashboard, Dataset, DefinitionError, Dropdown, Page, Widget
 from tallyhouse.dashboards.state import ViewerState
-from tallyhouse.functions.selections import Selection, all_of, formula_selected
+from tallyhouse.functions.selections import Selection, all_of, any_of, formula_selected, selected
 from tallyhouse.functions.text import literal, quoted
 from tallyhouse.metrics.formats import formatted
 from tallyhouse.metrics.model import MetricModel
@@ -27,6 +27,9 @@ Sources = Mapping[str, DataFrame | MetricModel]
 
 SORT_ORDERS = {"ascending": F.asc_nulls_last, "descending": F.desc_nulls_last}
 
+# The column that a pie has after its measures.
+SHARE = "share_of_total"
+
 
 @dataclass(frozen=True, eq=False)
 class WidgetData:
@@ -75,6 +78,11 @@ class _Request:
             all_of(formula_selected(self._sql(model, formula), selection) for formula, selection in self.filters),
         )
 
+    def source_filter(self, model: MetricModel) -> Column:
+        """Those of the filters that need no lookup."""
+        tests = [(self._sql(model, formula), selection) for formula, selection in self.filters]
+        return all_of(formula_selected(*test) for test in tests if not model.needs_lookup(test[0]))
+
     def _sql(self, model: MetricModel, formula: str) -> str:
         return model.expand(self.state.with_variables(self.dashboard, formula))
 
@@ -93,6 +101,8 @@ def evaluate(
     by_dataset = defaultdict(list)
     for viewer, state in (viewers or {"default": ViewerState()}).items():
         state.check(dashboard)
+        for dropdown in dashboard.dropdowns:
+            _require_choice(spark, dashboard, sources, dropdown, state.dropdowns.get(dropdown.name, dropdown.default))
         for page in dashboard.pages if pages is None else map(dashboard.page, pages):
             for widget in page.widgets:
                 if widget.type != "text":
@@ -106,13 +116,27 @@ def evaluate(
 
 
 def marks(results: Sequence[WidgetData]) -> DataFrame:
-    """Charts in one long table: ``viewer``, ``page``, ``widget``, ``label``, ``series`` and ``value``.
+    """Charts in one long table: ``viewer``, ``page``, ``widget``, ``label``, ``series``, ``value`` and ``share``.
 
     The label is a chart's first dimension. The series is its second, or the measure's name if it has several.
+    Only the slices of a pie have a share.
     """
     return stack([_marks_of(result) for result in results])
 
 
+def _require_choice(spark: SparkSession, dashboard: Dashboard, sources: Sources, control: Dropdown, value: Any) -> None:
+    if value == control.default:
+        return
+    if isinstance(control.choices, str):
+        dataset = dashboard.datasets[control.choices]
+        listing = _as_model(spark, dataset, sources, dataset.parameters).source
+        offered = [row[0] for row in listing.where(selected(listing[0], [value])).take(1)]
+    else:
+        offered = control.choices
+    if value not in offered:
+        raise DefinitionError(f"dropdown {control.name!r} does not offer {value!r}")
+
+
 def _as_model(spark: SparkSession, dataset: Dataset, sources: Sources, parameters: Mapping[str, Any]) -> MetricModel:
     """Any dataset as a metric model, so that filters always apply before a measure is taken."""
     measures = [Term(name, formula) for name, formula in dataset.calculated_measures.items()]
@@ -124,7 +148,8 @@ def _as_model(spark: SparkSession, dataset: Dataset, sources: Sources, parameter
 
 
 def _answer(model: MetricModel, requests: Sequence[_Request]) -> list[WidgetData]:
-    rows = model.rows_for(formula for request in requests for formula in request.formulas(model))
+    formulas = [formula for request in requests for formula in request.formulas(model)]
+    rows = model.rows_for(formulas, any_of(request.source_filter(model) for request in requests))
     groupings = {request: request.grouping(model) for request in requests}
     charts = [request for request in requests if request.widget.aggregated]
     grouped = dict(zip(charts, summarize_together(rows, [groupings[chart] for chart in charts])))
@@ -142,15 +167,15 @@ def _answer(model: MetricModel, requests: Sequence[_Request]) -> list[WidgetData
 
 
 def _presented(rows: DataFrame, widget: Widget) -> DataFrame:
-    if widget.type == "pie":
-        values = {name: F.col(quoted(name)) for name in widget.measures}
-        totals = {name: rows.agg(F.sum(value)).scalar() for name, value in values.items()}
-        rows = rows.withColumns({name: F.try_divide(values[name].cast("double"), totals[name]) for name in values})
+    if widget.type == "pie" and widget.measures:
+        size = F.col(quoted(next(iter(widget.measures))))
+        rows = rows.withColumn(SHARE, F.try_divide(size.cast("double"), rows.agg(F.sum(size)).scalar()))
     return rows.withColumns({name: F.expr(formatted(quoted(name), style)) for name, style in widget.formats.items()})
 
 
 def _marks_of(result: WidgetData) -> DataFrame:
-    dimensions, measures = result.rows.columns[: result.dimensions], result.rows.columns[result.dimensions :]
+    shown = [column for column in result.rows.columns if column != SHARE]
+    dimensions, measures = shown[: result.dimensions], shown[result.dimensions :]
     if len(dimensions) + (len(measures) > 1) > 2:
         raise ValueError(f"widget {result.widget!r} has more than a label and a series; read its rows instead")
     label, series, *_ = [*map(quoted, dimensions), "NULL", "NULL"]
@@ -158,8 +183,10 @@ def _marks_of(result: WidgetData) -> DataFrame:
         points = [f"{literal(name)}, double({quoted(name)})" for name in measures]
     else:
         points = [f"string({series}), double({quoted(*measures) if measures else 'NULL'})"]
+    shares = [SHARE if SHARE in result.rows.columns else "double(NULL)", *["double(NULL)"] * len(points)]
+    points = [f"{point}, {share}" for point, share in zip(points, shares)]
     return result.rows.selectExpr(
         *named({"viewer": literal(result.viewer), "page": literal(result.page), "widget": literal(result.widget)}),
         f"string({label}) AS label",
-        f"stack({len(points)}, {', '.join(points)}) AS (series, value)",
+        f"stack({len(points)}, {', '.join(points)}) AS (series, value, share)",
     )

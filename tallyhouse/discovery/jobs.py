@@ -101,9 +101,21 @@ def lineage_downstream_impact(spark: SparkSession, sf_dir: str, *, table: str =
     return lineage.downstream_tables(read_table(spark, sf_dir, "lineage_edges"), table)
 
 
-def lineage_upstream_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List for every table all the tables that it is built from, also through flows without column detail."""
-    return lineage.table_dependencies(read_table(spark, sf_dir, "lineage_edges"))
+def lineage_upstream_tables(spark: SparkSession, sf_dir: str, *, table: str | None = None) -> DataFrame:
+    """List all tables that one table is built from; by default for the table with the most direct sources."""
+    edges = read_table(spark, sf_dir, "lineage_edges")
+    return lineage.upstream_tables(edges, lineage.most_fed_table(edges) if table is None else table)
+
+
+def lineage_table_graph(
+    spark: SparkSession, sf_dir: str, *, table: str | None = None, column: str = "account_ref"
+) -> DataFrame:
+    """Show how one table is built: its upstream column mappings and producers, marking those that feed a column.
+
+    By default that is the table with the most direct sources. An unknown table gives no rows.
+    """
+    edges = read_table(spark, sf_dir, "lineage_edges")
+    return lineage.table_graph(edges, lineage.most_fed_table(edges) if table is None else table, column)
 
 
 def lineage_upstream_columns(spark: SparkSession, sf_dir: str) -> DataFrame:

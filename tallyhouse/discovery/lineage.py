@@ -7,6 +7,7 @@ from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.graph import all_distances, reachable
 from tallyhouse.operators.joins import Lookup, star_join
 from tallyhouse.plans.checkpoints import checkpointed, written
+from tallyhouse.session import run_together
 
 ENDS = ["source", "target"]
 COLUMN_EDGE = ["source_table", "source_column", "target_table", "target_column"]
@@ -27,10 +28,39 @@ def _tables_from(edges: DataFrame, table: str) -> DataFrame:
     return reachable(edges, F.lit(table), "producer").withColumnRenamed("node", "table_name")
 
 
-def table_dependencies(edges: DataFrame) -> DataFrame:
-    """``upstream_tables`` for every table at once: each pair, and the fewest steps between them."""
-    paths = all_distances(edges.selectExpr("source_table AS source", "target_table AS target"))
-    return paths.selectExpr("target AS table_name", "source AS upstream_table", "depth")
+def most_fed_table(edges: DataFrame) -> str | None:
+    """The table with the most distinct sources other than itself, the first by name of several; None without edges."""
+    ends = edges.select("source_table", "target_table").dropna().distinct()
+    fed = summarize(ends, ["target_table"], sources="count_if(source_table <> target_table)")
+    best = fed.orderBy(F.desc("sources"), "target_table").first()
+    return best and best.target_table
+
+
+def table_graph(edges: DataFrame, table: str, column: str) -> DataFrame:
+    """The distinct mappings that lead to ``table``, each with its ``depth`` and first ``producer`` by name.
+
+    ``feeds_column`` marks those that lead to one of the table's columns through mappings with both their columns.
+    """
+    whole = edges.dropna(subset=["source_table", "target_table"])
+    mappings = written(summarize(whole, COLUMN_EDGE, producer="min(producer)"))
+    source, target = (f"to_json(array({end}_table, {end}_column))" for end in ENDS)
+    start = F.to_json(F.array(F.lit(table).cast("string"), F.lit(column)))
+    backwards = mappings.dropna(subset=COLUMN_EDGE).selectExpr(f"{target} AS source", f"{source} AS target", "producer")
+    tables, columns = run_together(
+        edges.sparkSession, lambda: upstream_tables(mappings, table), lambda: reachable(backwards, start, "producer")
+    )
+    lookups = [
+        Lookup(tables.selectExpr("table_name AS target_table", "depth AS distance"), "target_table"),
+        Lookup(columns.selectExpr("node AS target", "true AS leads_on"), "target"),
+    ]
+    traced = star_join(mappings.selectExpr("*", f"{target} AS target"), lookups, COLUMN_EDGE, "left")
+    is_mapped = F.col("source_column").isNotNull() & F.col("target_column").isNotNull()
+    return traced.where(F.col("distance").isNotNull() | (F.col("target_table") == table)).select(
+        *COLUMN_EDGE,
+        F.expr("1 + coalesce(distance, 0) AS depth"),
+        (is_mapped & (F.col("leads_on").isNotNull() | (F.col("target") == start))).alias("feeds_column"),
+        "producer",
+    )
 
 
 def upstream_columns(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 from operator import and_, or_
+from types import NoneType
 from typing import Any
 
 from pyspark.sql import Column
@@ -23,8 +24,9 @@ class Between:
 Selection = Between | Sequence[Any]
 
 _LONGEST_PERIODS = {"week": 7, "month": 31, "quarter": 92, "year": 366}
+_YEAR = re.compile(r"\(*year\(+(?P<day>[\w.`]+)\)+", re.IGNORECASE)
 _TRUNCATION = re.compile(
-    r"""\(* (?: trunc\( (?P<day>[\w.`]+), \s* '(?P<period>week|month|quarter|year)' \)
+    r"""\(* (?: trunc\( (?:date\()? (?P<day>[\w.`]+) \)?, \s* '(?P<period>week|month|quarter|year)' \)
               | date_trunc\( '(?P<unit>week|month|quarter|year)', \s* (?P<time>[\w.`]+) \) ) \)*""",
     re.VERBOSE | re.IGNORECASE,
 )
@@ -54,16 +56,25 @@ def selected(value: Column, selection: Selection) -> Column:
 def formula_selected(formula: str, selection: Selection) -> Column:
     """``selected`` for Spark SQL text.
 
-    A test on a truncated date, such as its month, cannot reach the Parquet scan. For those, the range of days
-    that the chosen periods imply is tested as well, and lets the scan skip the rest.
+    A test on a date's year, or on a truncation of it, cannot reach the Parquet scan. For those, the ranges of days
+    that the chosen periods imply are tested as well, and let the scan skip the rest.
     """
     condition = selected(F.expr(formula), selection)
+    if (year := _YEAR.fullmatch(formula)) and not isinstance(selection, Between) and selection:
+        if all(type(value) is int and date.min.year <= value < date.max.year for value in selection):
+            days = Between(date(min(selection), 1, 1), date(max(selection) + 1, 1, 1))
+            return condition & selected(F.expr(year["day"]), days)
     truncation = _TRUNCATION.fullmatch(formula)
-    if truncation and not isinstance(selection, Between) and {type(value) for value in selection} == {date}:
-        day, period = truncation["day"] or truncation["time"], truncation["period"] or truncation["unit"]
-        end = max(selection) + timedelta(_LONGEST_PERIODS[period.lower()])
-        return condition & selected(F.expr(day), Between(min(selection), end))
-    return condition
+    if not truncation or isinstance(selection, Between) or {type(value) for value in selection} - {NoneType} != {date}:
+        return condition
+    day = F.expr(truncation["day"] or truncation["time"])
+    length = timedelta(_LONGEST_PERIODS[(truncation["period"] or truncation["unit"]).lower()])
+    stretches = []
+    for first in sorted(filter(None, selection)):
+        start = stretches.pop().low if stretches and first <= (stretches[-1].high or first) else first
+        stretches.append(Between(start, first + length if first < date.max - length else None))
+    nulls = [day.isNull()] if None in selection else []
+    return condition & any_of([*(selected(day, stretch) for stretch in stretches), *nulls])
 
 
 def could_be_selected(least: Column, greatest: Column, nulls: Column, selection: Selection) -> Column:

@@ -1,5 +1,4 @@
 """Keeping the files of a stored table fast to read: their sizes, their order and their statistics.
 
-Rows only ever move between executors. What to rewrite is decided from one line per file, which is the same
-listing that Spark holds to plan any scan of the table.
+Whole folders are rewritten. Which ones is decided from totals per folder, so no list of files is gathered or kept.
 """

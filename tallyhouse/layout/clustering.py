@@ -5,18 +5,15 @@ and the rows follow a path that snakes through the resulting grid, so that neigh
 every column. Cutting that path into equal pieces gives the files.
 """
 
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from math import ceil
-from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
-from tallyhouse.layout.health import TARGET_FILE_BYTES, file_sizes, is_small
+from tallyhouse.layout.health import TARGET_FILE_BYTES, Extent, data_files, folder_extents, per_folder
 from tallyhouse.layout.rewriting import Rewrite, publish_rewrite
 from tallyhouse.layout.statistics import file_statistics
 from tallyhouse.sources.stored import StoredTable
@@ -42,63 +39,54 @@ def set_clustering(table: StoredTable, columns: Sequence[str]) -> None:
 
 
 def cluster(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> Rewrite:
-    """Rewrite the files that are new or badly placed. Running again at once rewrites nothing.
+    """Rewrite the folders that are new and badly placed. Running again at once rewrites nothing.
 
-    Files that arrived since the last run, or all of them after a change of columns, stay if they are large and
-    narrow already. The output of an earlier run is looked at again only once as much new data has come, so a
-    row is rewritten a logarithmic number of times however many loads follow it.
+    Folders that arrived since the last run, or all of them after a change of columns, stay if their files are
+    large and narrow already. The output of an earlier run is looked at again only once as much new data has come,
+    so a row is rewritten a logarithmic number of times however many loads follow it.
     """
-    sizes = file_sizes(table) if clustering_columns(table) else {}
-    placed = set(table.properties.get("placed", []))
-    fresh = [file for file in sizes if dirname(file) not in placed]
-    if not fresh:
+    fresh = [folder for folder in table.version.paths if folder not in table.properties.get("placed", [])]
+    if not fresh or not clustering_columns(table):
         return Rewrite()
+    extents = folder_extents(table)
+    chosen = _badly_placed(table, fresh, extents, target_bytes)
+    for folder in sorted(extents.keys() - fresh, key=lambda folder: extents[folder].size_bytes):
+        if extents[folder].size_bytes <= Extent.of(map(extents.get, chosen)).size_bytes:
+            chosen += _badly_placed(table, [folder], extents, target_bytes)
 
-    def bytes_of(files: Sequence[str]) -> int:
-        return sum(sizes[file] for file in files)
-
-    earlier_runs = defaultdict(list)
-    for file in sizes.keys() - fresh:
-        earlier_runs[dirname(file)].append(file)
-    chosen = _badly_placed(table, fresh, sizes, target_bytes)
-    for run in sorted(earlier_runs.values(), key=bytes_of):
-        if bytes_of(run) <= bytes_of(chosen):
-            chosen += _badly_placed(table, run, sizes, target_bytes)
-
-    settled = sorted({dirname(file) for file in sizes.keys() - chosen})
+    settled = sorted(extents.keys() - chosen)
     if not chosen:
-        table.publish(table.version.paths, table.properties | {"placed": settled})
+        table.swap([], [], placed=settled)
         return Rewrite()
-    staged = table.stage(_arranged(table, chosen, ceil(bytes_of(chosen) / target_bytes)))
-    return publish_rewrite(table, chosen, staged, placed=[*settled, staged])
+    staged = table.stage(_arranged(table, chosen, Extent.of(map(extents.get, chosen)).files_needed(target_bytes)))
+    return publish_rewrite(table, chosen, staged, placed=[*settled, *staged])
 
 
-def _badly_placed(table: StoredTable, files: Sequence[str], sizes: Mapping[str, int], target_bytes: int) -> list[str]:
-    """The files that are small, or that span over twice as much of a column as a full rewrite would give them."""
-    small = [file for file in files if is_small(sizes[file], target_bytes)]
-    large = [file for file in files if not is_small(sizes[file], target_bytes)]
+def _badly_placed(
+    table: StoredTable, folders: Sequence[str], extents: Mapping[str, Extent], target_bytes: int
+) -> list[str]:
+    """The folders whose mean file is small, or spans over twice as much of a column as after a full rewrite."""
+    small = [folder for folder in folders if extents[folder].is_fragmented(target_bytes)]
+    large = [folder for folder in folders if folder not in small]
     if not large:
         return small
     columns = clustering_columns(table)
-    sample = _sample(table, list(sizes))
-    widest = min(2 / _slices(ceil(sum(sizes.values()) / target_bytes), len(columns)), 0.5)
-    return small + [
-        table.relative(row.file)
-        for row in file_statistics(table, columns, large).collect()
-        if any(_span(sample[column], row[f"min_{column}"], row[f"max_{column}"]) > widest for column in columns)
-    ]
-
-
-def _arranged(table: StoredTable, files: Sequence[str], file_count: int) -> DataFrame:
-    """The rows of ``files`` in ``file_count`` sorted partitions along the path."""
-    rows, columns = table.read(files), [F.col(quoted(column)) for column in clustering_columns(table)]
+    widest = min(2 / _slices(Extent.of(extents.values()).files_needed(target_bytes), len(columns)), 0.5)
+    spans = {f"span{n}": _span(*sampled) for n, sampled in enumerate(_sample(table, list(extents)).items())}
+    by_file = file_statistics(table, columns, large).withColumns(spans)
+    verdicts = per_folder(by_file, is_wide=" OR ".join(f"avg({span}) > {widest}" for span in spans))
+    return small + [folder for folder, verdict in verdicts.items() if verdict.is_wide]
+
+
+def _arranged(table: StoredTable, folders: Sequence[str], file_count: int) -> DataFrame:
+    """The rows of ``folders`` in ``file_count`` sorted partitions along the path."""
+    rows, columns = table.read(folders), [F.col(quoted(column)) for column in clustering_columns(table)]
     position = F.lit(0).cast("bigint")
     if file_count > 1 and len(columns) > 1:
         # The last column is cut as finely as possible, since a file may end anywhere along it.
         counts = [_slices(file_count, len(columns))] * (len(columns) - 1) + [MAX_SLICES]
-        for column, values, count in zip(columns, _sample(table, files).values(), counts):
-            bounds = [values[len(values) * step // count] for step in range(1, count)] if values else []
-            number = _slice_number(column, bounds)
+        for column, values, count in zip(columns, _sample(table, folders).values(), counts):
+            number = _slice_number(column, _bounds(values, count))
             position = position * count + F.abs(position % 2 * (count - 1) - number)
     # Where a row came from ends the order, so that a value with very many rows is spread over several files.
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
@@ -111,6 +99,11 @@ def _slices(file_count: int, column_count: int) -> int:
     return min(ceil(file_count ** (1 / column_count)), MAX_SLICES)
 
 
+def _bounds(values: Sequence[Any], slices: int) -> list[Any]:
+    """The values that cut a sorted sample into equal slices."""
+    return [values[len(values) * step // slices] for step in range(1, slices)] if values else []
+
+
 def _slice_number(value: Column, bounds: Sequence[Any], first: int = 0) -> Column:
     """How many of the ascending bounds a value has reached, by binary search. Null has reached none."""
     if not bounds:
@@ -120,20 +113,17 @@ def _slice_number(value: Column, bounds: Sequence[Any], first: int = 0) -> Colum
     return F.when(value >= F.lit(bounds[middle]), above).otherwise(_slice_number(value, bounds[:middle], first))
 
 
-def _sample(table: StoredTable, files: Sequence[str]) -> dict[str, list[Any]]:
+def _sample(table: StoredTable, folders: Sequence[str]) -> dict[str, list[Any]]:
     """Sorted non-null values of each clustering column, from a bounded sample. It steers layout, not content."""
-    columns = clustering_columns(table)
-    keys = table.read(sorted(files)[:: ceil(len(files) / SAMPLE_FILES)]).selectExpr(*map(quoted, columns))
+    columns, one_in = clustering_columns(table), ceil(data_files(table, folders).count() / SAMPLE_FILES)
+    some_files = table.read(folders).where(F.pmod(F.xxhash64("_metadata.file_path"), one_in) == 0)
+    keys = some_files.selectExpr(*map(quoted, columns))
     drawn = keys.sample(min(SAMPLE_ROWS / max(keys.count(), 1), 1.0), seed=0).take(2 * SAMPLE_ROWS)
     return {column: sorted(row[column] for row in drawn if row[column] is not None) for column in columns}
 
 
-def _span(values: Sequence[Any], least: Any, greatest: Any) -> float:
-    """How much of a sorted sample lies between two values: 0 for a single value, however common, 1 for all."""
-    if least is None or not values or values[0] == values[-1]:
-        return 0.0
-
-    def rank(value: Any) -> int:
-        return bisect_left(values, value) + bisect_right(values, value)
-
-    return (rank(greatest) - rank(least)) / (rank(values[-1]) - rank(values[0]))
+def _span(column: str, values: Sequence[Any]) -> Column:
+    """Over a file's statistics, the share of a column's slices that it crosses: 0 for one value, however common."""
+    bounds = [bound for bound in _bounds(values, MAX_SLICES) if bound != values[0]]
+    first, last = (_slice_number(F.col(quoted(f"{end}_{column}")), bounds) for end in ("min", "max"))
+    return (last - first) / max(len(bounds), 1)

@@ -1,66 +1,59 @@
 """Rewriting many small files into few large ones."""
 
 from collections import defaultdict
-from collections.abc import Mapping
-from math import ceil
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 
-from tallyhouse.layout.health import TARGET_FILE_BYTES, file_sizes, is_small
+from tallyhouse.layout.health import TARGET_FILE_BYTES, Extent, folder_extents, per_folder
 from tallyhouse.layout.rewriting import Rewrite, publish_rewrite
-from tallyhouse.sources.stored import StoredTable, partition_of
+from tallyhouse.session import side_session
+from tallyhouse.sources.stored import StoredTable
 
 
 def compact(table: StoredTable, where: Column | str | None = None, target_bytes: int = TARGET_FILE_BYTES) -> Rewrite:
-    """Merge the small files into files of about ``target_bytes``. Running again at once rewrites nothing.
+    """Merge the folders of small files into files of about ``target_bytes``. Running again rewrites nothing.
 
-    With ``where``, only files that hold a row passing it are considered. They are rewritten whole.
+    With ``where``, only folders that hold a row passing it are considered. They are rewritten whole.
     """
-    sizes = {file: size for file, size in file_sizes(table).items() if size < target_bytes}
+    last_output = table.properties.get("compacted", [])
+    if set(table.version.paths) <= set(last_output):
+        return Rewrite()
+    extents = folder_extents(table)
     if where is not None:
-        holders = table.read(sizes).where(where).select("_metadata.file_path").distinct().collect()
-        sizes = {file: sizes[file] for file in (table.relative(row.file_path) for row in holders)}
+        holders = per_folder(table.read().where(where).selectExpr("_metadata.file_path AS file"))
+        extents = {folder: extents[folder] for folder in holders}
 
     partitions = defaultdict(dict)
-    for file, size in sizes.items():
-        partitions[partition_of(file) if table.partition_by else ()][file] = size
-    last_output = table.properties.get("compacted")
-    chosen = [file for files in partitions.values() for file in worth_merging(files, target_bytes, last_output)]
+    for folder, extent in extents.items():
+        partitions[table.partition_of(folder)][folder] = extent
+    chosen = [folder for own in partitions.values() for folder in worth_merging(own, target_bytes, last_output)]
     if not chosen:
         return Rewrite()
 
-    packing = StoredTable(_packing_session(table.spark, target_bytes), table.root)
-    staged = packing.stage(packing.read(chosen))
-    return publish_rewrite(table, chosen, staged, compacted=staged)
-
-
-def worth_merging(sizes: Mapping[str, int], target_bytes: int, last_output: str | None = None) -> list[str]:
-    """The small files, or a lone one with the next larger, if they would become fewer.
-
-    What the last compaction wrote into ``last_output`` is left alone until other small files join it.
-    """
-    by_size = sorted(sizes, key=sizes.get)
-    small = [file for file in by_size if is_small(sizes[file], target_bytes)]
-    if all(file.startswith(f"{last_output}/") for file in small):
-        return []
-    files = by_size[: max(len(small), 2)]
-    return files if ceil(sum(map(sizes.get, files)) / target_bytes) < len(files) else []
-
-
-def _packing_session(spark: SparkSession, target_bytes: int) -> SparkSession:
-    """A session of its own whose scans give each task one target file's worth of input.
-
-    Each task then writes one file, and an unpartitioned table is compacted without any shuffle.
-    """
-    session = spark.newSession()
+    # Scans give each task one target file's worth of input, so an unpartitioned table needs no shuffle.
     packing = {
         "spark.sql.files.maxPartitionBytes": target_bytes,
         "spark.sql.files.openCostInBytes": 0,
         "spark.sql.files.minPartitionNum": 1,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_bytes,
     }
-    inherited = session.conf.getAll
-    for name, value in (spark.conf.getAll | packing).items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    return session
+    packer = StoredTable(side_session(table.spark, packing), table.root)
+    staged = packer.stage(packer.read(chosen))
+    return publish_rewrite(table, chosen, staged, compacted=staged)
+
+
+def worth_merging(extents: Mapping[str, Extent], target_bytes: int, last_output: Collection[str] = ()) -> list[str]:
+    """The folders of small files, with the next smallest if need be, provided that their files would become fewer.
+
+    What the last compaction wrote is left alone until other small files join it.
+    """
+    fragmented = [folder for folder, extent in extents.items() if extent.is_fragmented(target_bytes)]
+    if all(folder in last_output for folder in fragmented):
+        return []
+    others = sorted(extents.keys() - fragmented, key=lambda folder: extents[folder].size_bytes)
+    for folders in (fragmented, fragmented + others[:1]):
+        together = Extent.of(extents[folder] for folder in folders)
+        if together.is_fragmented(target_bytes) and together.files_needed(target_bytes) < together.files:
+            return folders
+    return []

@@ -1,30 +1,61 @@
 """Measuring a table's files as they lie in storage. Nothing here changes a file."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallyhouse.operators.aggregates import summarize
+from tallyhouse.sources.files import list_files
 from tallyhouse.sources.stored import StoredTable
 
 MEGABYTE = 1 << 20
 TARGET_FILE_BYTES = 128 * MEGABYTE
 
 
-def is_small(size_bytes: int, target_bytes: int) -> bool:
-    """Whether a file is under half the target size."""
-    return size_bytes < target_bytes / 2
+class Extent(NamedTuple):
+    """How many files some folders hold, and how large they are together."""
+
+    files: int
+    size_bytes: int
+
+    @classmethod
+    def of(cls, parts: Iterable["Extent"]) -> "Extent":
+        """The sum of several extents."""
+        return cls(*map(sum, zip((0, 0), *parts)))
+
+    def is_fragmented(self, target_bytes: int) -> bool:
+        """Whether the mean file is under half the target size."""
+        return self.size_bytes < self.files * target_bytes / 2
+
+    def files_needed(self, target_bytes: int) -> int:
+        """How many files of the target size would hold the same."""
+        return -(-self.size_bytes // target_bytes)
+
+
+def data_files(table: StoredTable, folders: Iterable[str] | None = None) -> DataFrame:
+    """``file`` and ``size_bytes`` of each data file in the current or given folders. No file is opened."""
+    locations = map(table.location, table.version.paths if folders is None else folders)
+    return list_files(table.spark, locations).select("file", "size_bytes")
 
 
 def file_health(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """One row: the data files, their total and mean size, and whether the mean is under half the target."""
-    totals = summarize(table.files(), [], num_files="count(*)", size_bytes="coalesce(sum(size_bytes), 0)")
+    totals = summarize(data_files(table), [], num_files="count(*)", size_bytes="coalesce(sum(size_bytes), 0)")
     mean_bytes = "size_bytes / greatest(num_files, 1)"
     return totals.selectExpr(
         "*", f"{mean_bytes} / {MEGABYTE} AS avg_file_mb", f"{mean_bytes} < {target_bytes} / 2 AS needs_compaction"
     )
 
 
-def file_sizes(table: StoredTable, paths: Iterable[str] | None = None) -> dict[str, int]:
-    """The size in bytes of each data file, by the name under which the table knows it."""
-    return {table.relative(row.file): row.size_bytes for row in table.files(paths).collect()}
+def per_folder(by_file: DataFrame, **measures: str) -> dict[str, Row]:
+    """Aggregate rows that name a ``file`` of a stored table to one row for each of its folders."""
+    folders = summarize(by_file, {"folder": "regexp_extract(file, '.*/data/(write=.*)/', 1)"}, **measures)
+    return {unquote(row.folder): row for row in folders.collect()}
+
+
+def folder_extents(table: StoredTable) -> dict[str, Extent]:
+    """The files and bytes in each current folder."""
+    totals = per_folder(data_files(table), files="count(*)", size_bytes="sum(size_bytes)")
+    return {folder: Extent(row.files, row.size_bytes) for folder, row in sorted(totals.items())}

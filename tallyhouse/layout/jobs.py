@@ -14,7 +14,7 @@ from tallyhouse.functions.text import literal
 from tallyhouse.layout import statistics
 from tallyhouse.layout.clustering import cluster, clustering_columns, set_clustering
 from tallyhouse.layout.compaction import compact
-from tallyhouse.layout.health import TARGET_FILE_BYTES, file_health
+from tallyhouse.layout.health import TARGET_FILE_BYTES, data_files, file_health
 from tallyhouse.loads.batches import LOAD, append_loads, split_last_load
 from tallyhouse.operators.aggregates import stack, summarize
 from tallyhouse.sources.stored import StoredTable
@@ -49,7 +49,7 @@ def layout_compact(
 ) -> DataFrame:
     """Compact the table twice, and measure it before, after and again: the same rows, in fewer files.
 
-    With ``first_day``, only files that hold an order from that day on are rewritten.
+    With ``first_day``, only loads that hold an order from that day on are rewritten.
     """
     table = _appended_history(spark, sf_dir, warehouse, "compacted_history")
 
@@ -59,8 +59,7 @@ def layout_compact(
             "count(*) AS row_count",
             "count(DISTINCT order_id) AS distinct_orders",
             "sum(quantity) AS total_quantity",
-            f"{len(table.file_names())}L AS num_files",
-        )
+        ).withColumn("num_files", data_files(table).selectExpr("count(*)").scalar())
 
     stages = [measured("before")]
     for stage in ("after", "again"):
@@ -105,7 +104,7 @@ def layout_cluster_incremental(
 
     def maintain(trigger: str, cluster_by: Sequence[str]) -> None:
         set_clustering(table, cluster_by)
-        files_before = len(table.file_names())
+        files_before = data_files(table).count()
         rewrite = cluster(table, target_bytes)
         runs.append(
             table.read().selectExpr(
@@ -139,8 +138,9 @@ def layout_file_stats(
     """Store the least and greatest values of the filter columns for every file, and return them per load."""
     warehouse = warehouse or Warehouse.scratch(spark)
     table = _appended_history(spark, sf_dir, warehouse, "order_history")
-    per_file = _save_statistics(warehouse, table, [*columns, LOAD])
-    return statistics.combined(per_file, {LOAD: f"min_{LOAD}"}, columns)
+    per_file = statistics.file_statistics(table, [*columns, LOAD])
+    saved = warehouse.save("order_history_file_stats", per_file, "Least and greatest values in each file")
+    return statistics.combined(saved, {LOAD: f"min_{LOAD}"}, columns)
 
 
 def layout_skipping_report(
@@ -151,13 +151,10 @@ def layout_skipping_report(
 
 
 def layout_skipping_revenue(
-    spark: SparkSession, sf_dir: str, *, conditions: statistics.Conditions = RECENT, warehouse: Warehouse | None = None
+    spark: SparkSession, sf_dir: str, *, conditions: statistics.Conditions = RECENT
 ) -> DataFrame:
-    """Serve monthly revenue under a filter, opening only the files that the stored statistics cannot rule out."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    table = _appended_history(spark, sf_dir, warehouse, "order_history")
-    per_file = _save_statistics(warehouse, table, list(conditions))
-    return _monthly_revenue(statistics.read_matching(table, per_file, conditions))
+    """Serve monthly revenue under a filter that reaches the scan, where Parquet's own statistics skip row groups."""
+    return _monthly_revenue(read_table(spark, sf_dir, "order_history").where(statistics.passes(conditions)))
 
 
 def _appended_history(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None, name: str) -> StoredTable:
@@ -166,11 +163,6 @@ def _appended_history(spark: SparkSession, sf_dir: str, warehouse: Warehouse | N
     return table
 
 
-def _save_statistics(warehouse: Warehouse, table: StoredTable, columns: Sequence[str]) -> DataFrame:
-    per_file = statistics.file_statistics(table, columns)
-    return warehouse.save("order_history_file_stats", per_file, "Least and greatest values in each file")
-
-
 def _monthly_revenue(history: DataFrame) -> DataFrame:
     keys = {"order_month": month_start("order_date"), "region": "region"}
     return with_doubles(summarize(history, keys, row_count="count(*)", total_revenue=total(AMOUNT)))

@@ -1,4 +1,4 @@
-"""Replacing files with others that hold exactly the same rows."""
+"""Replacing folders with others that hold exactly the same rows."""
 
 from collections.abc import Sequence
 from typing import Any, NamedTuple
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import quoted
+from tallyhouse.layout.health import data_files
+from tallyhouse.session import run_together
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -21,13 +23,18 @@ class Rewrite(NamedTuple):
     files_added: int = 0
 
 
-def publish_rewrite(table: StoredTable, old_files: Sequence[str], staged: str, **properties: Any) -> Rewrite:
-    """Put a staged folder in the place of ``old_files``, once it is known to hold the same rows."""
-    if not same_rows(table.read(old_files), table.read([staged])):
-        raise RowsChangedError(f"{table.location(staged)} differs from the files that it was to replace")
-    added = len(table.file_names([staged]))
-    table.swap(old_files, staged, **properties)
-    return Rewrite(len(old_files), added)
+def publish_rewrite(table: StoredTable, retired: Sequence[str], staged: Sequence[str], **properties: Any) -> Rewrite:
+    """Put staged folders in the place of the ``retired`` ones, once they are known to hold the same rows."""
+    unchanged, *file_counts = run_together(
+        table.spark,
+        lambda: same_rows(table.read(retired), table.read(staged)),
+        data_files(table, retired).count,
+        data_files(table, staged).count,
+    )
+    if not unchanged:
+        raise RowsChangedError(f"new folders in {table.root} differ from those that they were to replace")
+    table.swap(retired, staged, **properties)
+    return Rewrite(*file_counts)
 
 
 def same_rows(before: DataFrame, after: DataFrame) -> bool:

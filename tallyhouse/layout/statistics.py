@@ -8,6 +8,7 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from tallyhouse.functions.selections import Selection, all_of, could_be_selected, selected
 from tallyhouse.functions.text import quoted
+from tallyhouse.layout.health import data_files
 from tallyhouse.operators.aggregates import Formulas, named, summarize
 from tallyhouse.sources.stored import StoredTable
 
@@ -18,14 +19,14 @@ DEFAULT_COLUMN_COUNT = 32
 
 
 def file_statistics(
-    table: StoredTable, columns: Sequence[str] | None = None, paths: Iterable[str] | None = None
+    table: StoredTable, columns: Sequence[str] | None = None, folders: Iterable[str] | None = None
 ) -> DataFrame:
     """Per data file: ``size_bytes``, ``row_count``, and ``min_``, ``max_`` and ``nulls_`` of each column.
 
     Unless some are named, the columns are those of the first 32 whose values have an order.
     """
-    paths = None if paths is None else list(paths)
-    rows = table.read(paths)
+    folders = None if folders is None else list(folders)
+    rows = table.read(folders)
     if columns is None:
         columns = [
             column.name
@@ -34,7 +35,7 @@ def file_statistics(
         ]
     measured = summarize(rows.select("*", "_metadata"), {"file": "_metadata.file_path"}, **_ranges(columns))
     counts = ["row_count", *(f"nulls_{column}" for column in columns)]
-    return table.files(paths).join(measured, "file", "left").fillna(0, [quoted(count) for count in counts])
+    return data_files(table, folders).join(measured, "file", "left").fillna(0, [quoted(count) for count in counts])
 
 
 def combined(statistics: DataFrame, keys: Formulas, columns: Sequence[str]) -> DataFrame:
@@ -45,6 +46,11 @@ def combined(statistics: DataFrame, keys: Formulas, columns: Sequence[str]) -> D
     return summarize(statistics.where("row_count > 0"), keys, row_count="sum(row_count)", **extremes)
 
 
+def passes(conditions: Conditions) -> Column:
+    """Over a row of the table: whether it meets every condition."""
+    return all_of(selected(F.col(quoted(column)), selection) for column, selection in conditions.items())
+
+
 def skippable(conditions: Conditions) -> Column:
     """Over a statistics row: whether none of the rows that it describes can pass."""
     possible = all_of(
@@ -57,7 +63,7 @@ def skippable(conditions: Conditions) -> Column:
 def skipping_report(rows: DataFrame, unit: str, filters: Mapping[str, Conditions]) -> DataFrame:
     """For each named filter and value of ``unit``: could it be skipped, and how many of its rows do pass."""
     columns = list(dict.fromkeys(column for conditions in filters.values() for column in conditions))
-    matches = F.array(*(F.count_if(_passes(conditions)) for conditions in filters.values()))
+    matches = F.array(*(F.count_if(passes(conditions)) for conditions in filters.values()))
     units = rows.groupBy(unit).agg(matches.alias("_matches"), *map(F.expr, named(_ranges(columns))))
     verdicts = [
         F.struct(
@@ -71,12 +77,6 @@ def skipping_report(rows: DataFrame, unit: str, filters: Mapping[str, Conditions
     return report.select("filter_name", unit, "skippable", "row_count", "matching_rows")
 
 
-def read_matching(table: StoredTable, statistics: DataFrame, conditions: Conditions) -> DataFrame:
-    """The rows that pass, without opening the files that stored statistics rule out. Newer files are read."""
-    skipped = {table.relative(row.file) for row in statistics.where(skippable(conditions)).select("file").collect()}
-    return table.read(file for file in table.file_names() if file not in skipped).where(_passes(conditions))
-
-
 def _ranges(columns: Sequence[str]) -> dict[str, str]:
     measures = {"row_count": "count(*)"}
     for column in columns:
@@ -85,7 +85,3 @@ def _ranges(columns: Sequence[str]) -> dict[str, str]:
         measures[f"max_{column}"] = f"max({value})"
         measures[f"nulls_{column}"] = f"count_if({value} IS NULL)"
     return measures
-
-
-def _passes(conditions: Conditions) -> Column:
-    return all_of(selected(F.col(quoted(column)), selection) for column, selection in conditions.items())

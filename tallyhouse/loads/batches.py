@@ -1,10 +1,13 @@
 """Feeds whose rows carry the number of the load that brought them."""
 
-from pathlib import PurePosixPath
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import matching, missing, within_key_ranges
+from tallyhouse.plans.checkpoints import written
+from tallyhouse.sources.steps import Load, Step
 from tallyhouse.sources.stored import StoredTable
 
 LOAD = "load_batch"
@@ -16,15 +19,52 @@ def split_last_load(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feed.where(F.col(LOAD) < last), feed.where(F.col(LOAD) == last)
 
 
+def loads_in(feed: DataFrame, load_column: str = LOAD) -> list[Load]:
+    """The loads of a feed with their sizes, oldest first."""
+    sizes = dict(feed.groupBy(load_column).count().collect())
+    if None in sizes:
+        raise ValueError(f"{sizes[None]} rows have no {load_column}")
+    return [Load(number, sizes[number]) for number in sorted(sizes)]
+
+
+def pending_loads(table: StoredTable, feed: DataFrame, load_column: str = LOAD) -> list[Load]:
+    """The loads that the table lacks. One that it took at another size, as when a file came late, is an error."""
+    return [load for load in loads_in(feed, load_column) if not table.has_applied(load)]
+
+
+def rows_of(feed: DataFrame, loads: Iterable[Load], load_column: str = LOAD) -> DataFrame:
+    """The rows that some loads brought."""
+    return feed.where(F.col(load_column).isin([load.number for load in loads]))
+
+
 def append_loads(table: StoredTable, feed: DataFrame) -> None:
-    """Append each load that the table lacks, oldest first and in files of its own.
+    """Append each of the ``pending_loads``, oldest first and in a folder of its own.
 
-    The feed is scanned once for all of them; each load is then published as an append by itself.
+    One write serves all of them; each load is then published as an append by itself.
     """
     table.create(feed.schema)
-    staged = table.new_folder()
-    pending = feed.where(~F.col(LOAD).isin(table.loads))
-    pending.withColumn("load", F.col(LOAD)).write.partitionBy("load").parquet(table.location(staged))
-    folders = {PurePosixPath(file).parent.name for file in table.file_names([staged])}
-    for load in sorted(int(folder.removeprefix("load=")) for folder in folders):
-        table.swap([], f"{staged}/load={load}", load=load)
+    if pending := pending_loads(table, feed):
+        staged = table.new_folder()
+        by_load = rows_of(feed, pending).withColumn("load", F.col(LOAD)).hint("rebalance", "load")
+        by_load.write.partitionBy("load").parquet(table.location(staged))
+        for load in pending:
+            table.swap([], [f"{staged}/load={load.number}"], load)
+
+
+def unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the table lacks. Rows with equal keys must fall into the same partition.
+
+    The new rows are computed once. In each partition that they fall into, only their range of keys is read, so a
+    few late rows do not widen the scan. Within the broadcast threshold they filter the stored rows where they lie.
+    """
+    if not table.version.paths:
+        return rows
+    rows = written(rows)
+    stored = within_key_ranges(table.read(), rows, keys, per=table.partition_by)
+    return missing(rows, matching(stored, rows, keys), keys)
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str], step: Step) -> None:
+    """Append the ``unseen`` rows of a load or batch that holds each key once, unless it is applied already."""
+    if not table.has_applied(step):
+        table.append(unseen(table, rows, keys), step)

@@ -48,7 +48,7 @@ def segment_channel_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_doubles(sales_reports.segment_channel_margins(SalesStar.read(spark, sf_dir)))
 
 
-def region_order_lookup(spark: SparkSession, sf_dir: str, *, region: str = "West") -> DataFrame:
+def region_order_lookup(spark: SparkSession, sf_dir: str, *, region: str) -> DataFrame:
     """List all sales of one region with customer, product and profit."""
     return with_doubles(sales_reports.orders_of_region(SalesStar.read(spark, sf_dir), region))
 
@@ -97,6 +97,12 @@ def gold_view_top_products(
     return with_doubles(sales_reports.best_products(flat_sales, segment, channel, year, quarter, count))
 
 
+def mart_hot_keys(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Refresh the table of hot keys by which the saved sales views spread their joins, without touching the views."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return sales_views.save_hot_keys(warehouse, *warehouse.attach(sf_dir, "fact_sales"))
+
+
 def profit_margin_function(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Register the trusted margin calculation as a SQL table function, and call it by name."""
     warehouse = warehouse or Warehouse.scratch(spark)

@@ -4,17 +4,27 @@ They store no rows, so they are SQL text. Where a result is per product, the sal
 first, which removes hot keys before the join.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import cents, mean, percent, rounded_ratio, total
-from tallyhouse.marts.star import COST, PROFIT, REVENUE
-from tallyhouse.operators.joins import star_join_query
+from tallyhouse.marts.star import ATTRIBUTES, COST, PROFIT, REVENUE
+from tallyhouse.operators.joins import hot_keys, star_join_query
 from tallyhouse.operators.ranking import ranked_query
+from tallyhouse.plans.sizes import fits_broadcast
 from tallyhouse.sources.warehouse import Warehouse
 
 DISCOUNT = cents("discount_pct")
 MARGIN_FUNCTION = "profit_margin_by_category"
+HOT_KEYS = "sales_hot_keys"
+
+
+def save_hot_keys(warehouse: Warehouse, sales: str) -> DataFrame:
+    """Count anew which regions, products and customers hold so many sales that the views must spread them."""
+    found = hot_keys(warehouse.spark.table(sales), list(ATTRIBUTES))
+    return warehouse.save(HOT_KEYS, found, "Keys of the sales that joins spread over several tasks")
 
 
 def save_flat_sales(warehouse: Warehouse, sales: str, products: str, customers: str, regions: str) -> DataFrame:
@@ -28,7 +38,7 @@ def save_flat_sales(warehouse: Warehouse, sales: str, products: str, customers:
         SELECT order_id, order_date, year(order_date) AS sale_year, quarter(order_date) AS sale_quarter,
             region, territory, product_name, product_category, brand, customer_name, customer_segment,
             channel, quantity, net_revenue, cost
-        FROM ({star_join_query(warehouse.spark, sales, lookups, ["order_id"])})
+        FROM ({_joined(warehouse, sales, lookups)})
     """
     return warehouse.save_view("flat_sales", query, "Sales with the names of their region, product and customer")
 
@@ -43,7 +53,7 @@ def save_monthly_revenue(warehouse: Warehouse, sales: str, products: str, region
         SELECT {month_start("order_date")} AS order_month, region, product_category,
             count(*) AS order_count, {total(REVENUE)} AS total_revenue, {total(PROFIT)} AS total_profit,
             {mean(REVENUE)} AS avg_order_value
-        FROM ({star_join_query(warehouse.spark, sales, lookups, ["order_id"])})
+        FROM ({_joined(warehouse, sales, lookups)})
         GROUP BY ALL
     """
     return warehouse.save_view("monthly_revenue", query, "Sales per month, region and product category")
@@ -57,7 +67,7 @@ def save_region_scorecard(warehouse: Warehouse, sales: str, regions: str) -> Dat
             SELECT region_name, territory, count(DISTINCT customer_id) AS unique_customers,
                 count(*) AS total_orders, {total(REVENUE)} AS total_revenue, {total(PROFIT)} AS total_profit,
                 {percent(total(DISCOUNT), f"count({DISCOUNT})", 1)} AS avg_discount_pct
-            FROM ({star_join_query(warehouse.spark, sales, lookups, ["order_id"])})
+            FROM ({_joined(warehouse, sales, lookups)})
             GROUP BY ALL
         )
         SELECT *, {rounded_ratio("total_revenue", "unique_customers")} AS revenue_per_customer FROM totals
@@ -92,6 +102,23 @@ def save_profit_margin_function(warehouse: Warehouse, sales: str, products: str)
     )
 
 
+def category_sales(sales: str, products: str) -> str:
+    """A query for the orders and revenue of each product category."""
+    return f"""
+        SELECT category AS product_category, sum(lines) AS total_orders, sum(revenue) AS total_revenue
+        FROM {_per_product(sales, products)}
+        GROUP BY category
+    """
+
+
+def _joined(warehouse: Warehouse, sales: str, lookups: Mapping[str, str]) -> str:
+    spark, table = warehouse.spark, warehouse.qualified(HOT_KEYS)
+    salted = {key: table for key, dimension in lookups.items() if not fits_broadcast(spark.sql(dimension))}
+    if salted and not warehouse.stored(HOT_KEYS).exists:
+        save_hot_keys(warehouse, sales)
+    return star_join_query(sales, lookups, ["order_id"], salted)
+
+
 def _per_product(sales: str, products: str) -> str:
     return f"""(
         SELECT product_id, count(*) AS lines, {total(REVENUE)} AS revenue, {total(COST)} AS cost,

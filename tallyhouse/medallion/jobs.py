@@ -1,13 +1,16 @@
 """Jobs that land, clean and aggregate the raw feeds."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import since
 from tallyhouse.functions.money import with_doubles
 from tallyhouse.medallion import layers, quality, tables
+from tallyhouse.medallion.incremental import GOLD_GRAINS, IncrementalLayers
 from tallyhouse.operators.aggregates import stack_labelled
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans.checkpoints import checkpointed
@@ -43,18 +46,38 @@ def medallion_customer_spending(
     return with_doubles(gold["gold_customer_spending"])
 
 
-def bronze_order_landing(
+def medallion_incremental_load(
     spark: SparkSession,
     sf_dir: str,
     *,
-    first_day: date = date(1995, 1, 1),
-    loaded_at: datetime | None = datetime(2025, 1, 2, 6),
+    load_starts: Sequence[date] = (date(2024, 12, 1), date(2025, 1, 1)),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Land the wholesale system's orders untouched, stamped with the load time.
+    """Apply each load of raw orders that the stored layers lack, and return both gold tables.
 
-    With ``loaded_at=None`` the stamp is the time of the run.
+    Load 1 is what was ingested before the first of ``load_starts``, and each of those days begins the next load.
     """
+    raw_orders, *customer_feeds = read_tables(spark, sf_dir, *FEEDS)
+    stored = IncrementalLayers(warehouse or Warehouse.scratch(spark), layers.clean_customers(*customer_feeds))
+    begun = ["true", *(since("_ingested_at", day) for day in sorted(load_starts)), "false"]
+    for number, (this_load, next_load) in enumerate(pairwise(begun), 1):
+        deliveries = raw_orders.where(f"{this_load} AND NOT {next_load}")
+        if not deliveries.isEmpty():
+            stored.apply(deliveries, number)
+    gold = stack_labelled("gold_table", {name: view.read() for name, view in stored.gold.items()})
+    leading = ["gold_table", *GOLD_GRAINS.values()]
+    return with_doubles(gold.select(*leading, *gold.drop(*leading).columns))
+
+
+def bronze_order_landing(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    first_day: date = date(1995, 1, 1),
+    loaded_at: datetime | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Land the wholesale system's orders untouched, stamped with the load time, by default that of the run."""
     orders = read_table(spark, sf_dir, "orders").where(since("o_orderdate", first_day))
     return tables.land_orders(warehouse or Warehouse.scratch(spark), orders, loaded_at)
 

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.selections import Between
-from tallyhouse.metrics.loading import sales_model
+from tallyhouse.marts.sales_views import save_flat_sales
+from tallyhouse.marts.star import STAR_TABLES
+from tallyhouse.metrics.loading import load_model, packaged_definition, sales_model, save_model
 from tallyhouse.metrics.questions import TopRequest, answer, period_selection
-from tallyhouse.metrics.terms import Term
-from tallyhouse.operators.aggregates import stack
+from tallyhouse.metrics.terms import Formula, Term
+from tallyhouse.operators.aggregates import stack, stack_labelled
+from tallyhouse.sources.warehouse import Warehouse
 
 # Result column -> the model's name for it.
 MEASURES = {
@@ -120,6 +123,28 @@ def metric_synonym_request(
     return stack([best.selectExpr(f"{number} AS request_no", "*") for number, best in enumerate(answers, 1)])
 
 
+def metric_saved_model(
+    spark: SparkSession, sf_dir: str, *, year: int = 2024, top: int = 5, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Save a flat view and a named model over it, then ask that model by fields and by expressions over fields."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    save_flat_sales(warehouse, *warehouse.attach(sf_dir, *STAR_TABLES))
+    definition = f"source: {warehouse.qualified('flat_sales')}\n{packaged_definition('flat_sales')}"
+    name = save_model(warehouse, "flat_sales_metrics", definition)
+
+    month = {"order_month": Formula("trunc(`order_date`, 'month')")}
+    best_first = [F.desc_nulls_last("total_revenue"), F.asc_nulls_last("order_month")]
+    requests = {
+        "total": {"fields": []},
+        "segment": {"fields": ["customer_segment"]},
+        "monthly": {"fields": month | {"channel": "channel"}, "where": {Formula("year(`order_date`)"): [year]}},
+        "top_months": {"fields": month, "order_by": best_first, "limit": top},
+    }
+    measures = ["total_revenue", "order_count", "avg_order_value", "total_units"]
+    answers = {label: load_model(spark, name).query(measures=measures, **asked) for label, asked in requests.items()}
+    return stack_labelled("request", answers).select("request", "customer_segment", "order_month", "channel", *measures)
+
+
 def metric_model_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check that each join of the sales model is many-to-one, and count the sales that it cannot look up."""
     return sales_model(spark, sf_dir).validate()

@@ -1,4 +1,4 @@
-"""Reading a metric model from its YAML definition."""
+"""Reading a metric model from its YAML definition, and keeping that definition in the catalog under a name."""
 
 from collections.abc import Mapping
 from importlib.resources import files
@@ -7,17 +7,25 @@ from typing import Any
 import yaml
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.text import literal
 from tallyhouse.marts.star import STAR_TABLES
 from tallyhouse.metrics.model import Join, MetricModel
-from tallyhouse.metrics.terms import Term
+from tallyhouse.metrics.terms import Term, TermError
 from tallyhouse.sources.relations import relation
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.warehouse import Warehouse
 
-SECTIONS = set("version comment source row_key joins fields dimensions measures filters defaults".split())
+SECTIONS = set(
+    "version comment source row_key joins columns_as_fields fields dimensions measures filters defaults".split()
+)
+_DEFINITION = "metric_model_yaml"
 
 
 def model_from_yaml(spark: SparkSession, text: str, frames: Mapping[str, DataFrame] | None = None) -> MetricModel:
-    """Build a model. Each ``source`` is a table, a view or a query; ``dimensions`` is another word for ``fields``."""
+    """Build a model. Each ``source`` is a table, a view or a query; ``dimensions`` is another word for ``fields``.
+
+    With ``columns_as_fields: true``, every column of the source is a field as well.
+    """
     definition, frames = yaml.safe_load(text), frames or {}
     if unknown := sorted(map(str, definition.keys() - SECTIONS)):
         raise ValueError(f"unknown sections in the metric model: {', '.join(unknown)}")
@@ -30,9 +38,11 @@ def model_from_yaml(spark: SparkSession, text: str, frames: Mapping[str, DataFra
         condition = entry["on"] if "on" in entry else entry[True]
         return Join(entry["name"], relation(spark, entry["source"], frames), condition)
 
+    source = relation(spark, definition["source"], frames)
+    columns = MetricModel.from_table(source).fields if definition.get("columns_as_fields") else []
     return MetricModel(
-        source=relation(spark, definition["source"], frames),
-        fields=terms("fields", "dimensions"),
+        source=source,
+        fields=[*columns, *terms("fields", "dimensions")],
         measures=terms("measures"),
         filters=terms("filters"),
         joins=[join(entry) for entry in definition.get("joins") or []],
@@ -41,7 +51,26 @@ def model_from_yaml(spark: SparkSession, text: str, frames: Mapping[str, DataFra
     )
 
 
+def save_model(warehouse: Warehouse, name: str, text: str) -> str:
+    """Check a definition over catalog tables or views and keep it in the catalog; return the name to load it by."""
+    model_from_yaml(warehouse.spark, text)
+    warehouse.save_view(name, f"SELECT {literal(text)} AS {_DEFINITION}", "The definition of a metric model")
+    return warehouse.qualified(name)
+
+
+def load_model(spark: SparkSession, name: str) -> MetricModel:
+    """A saved model, over its sources as they are now. Any session on the same catalog finds it."""
+    if not spark.catalog.tableExists(name) or spark.table(name).columns != [_DEFINITION]:
+        raise TermError(f"unknown metric model {name!r}")
+    return model_from_yaml(spark, spark.table(name).first()[0])
+
+
+def packaged_definition(name: str) -> str:
+    """The text of a model in ``definitions``."""
+    return files(__package__).joinpath("definitions", f"{name}.yaml").read_text(encoding="utf-8")
+
+
 def sales_model(spark: SparkSession, folder: str) -> MetricModel:
     """The shared model of the sales star, over the tables in a source folder."""
-    text = files(__package__).joinpath("definitions", "sales.yaml").read_text(encoding="utf-8")
-    return model_from_yaml(spark, text, {name: read_table(spark, folder, name) for name in STAR_TABLES})
+    tables = {name: read_table(spark, folder, name) for name in STAR_TABLES}
+    return model_from_yaml(spark, packaged_definition("sales"), tables)

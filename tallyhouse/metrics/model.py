@@ -17,12 +17,13 @@ from tallyhouse.discovery.relationships import Link, check_links
 from tallyhouse.functions.selections import Selection, all_of, formula_selected
 from tallyhouse.functions.text import quoted
 from tallyhouse.metrics.formats import formatted
-from tallyhouse.metrics.terms import Term, TermError, resolve
+from tallyhouse.metrics.terms import Formula, Term, TermError, resolve
 from tallyhouse.operators.aggregates import at_grains, named, summarize
 from tallyhouse.operators.joins import Lookup, star_join
 
 # Terms to show: a list keeps the model's names as column names, a mapping gives column name -> term.
-Choice = Sequence[str] | Mapping[str, str]
+Choice = Sequence[str | Formula] | Mapping[str, str | Formula]
+Where = Mapping[str | Formula, Selection]
 
 _SHORTHAND = re.compile(
     r"""  '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | \.`[^`]+` | `[^`]+`(?=\.)
@@ -63,7 +64,11 @@ class Join:
 
 @dataclass(frozen=True, eq=False)
 class MetricModel:
-    """Terms over a source and its lookups. ``row_key`` names columns that tell source rows apart, for salting."""
+    """Terms over a source and its lookups.
+
+    ``row_key`` names columns that tell source rows apart, by which hot keys are spread. Without it, the source
+    columns that a query reads anyway serve for that.
+    """
 
     source: DataFrame
     fields: Sequence[Term] = ()
@@ -99,18 +104,22 @@ class MetricModel:
         self,
         fields: Choice,
         measures: Choice,
-        where: Mapping[str, Selection] | None = None,
+        where: Where | None = None,
         filters: Sequence[str] = (),
         having: Column | str | None = None,
         labels: Mapping[str, str] | None = None,
+        order_by: Sequence[Column | str] = (),
+        limit: int | None = None,
     ) -> DataFrame:
         """The measures per combination of the fields; without fields, the grand total.
 
         ``where`` selects values of any field, shown or not, and ``filters`` names filters of the model. Both
         apply before anything is measured, ``having`` afterwards. ``labels`` adds, under each of its keys, a
-        result column written in its term's display format.
+        result column written in its term's display format. ``order_by`` and ``limit`` apply to the result's
+        columns. A ``Formula`` may stand wherever a field or measure is named.
         """
-        keys, values = _chosen(fields, self.fields, "field"), _chosen(measures, self.measures, "measure")
+        keys = self._chosen(fields, self.fields, "field")
+        values = self._chosen(measures, self.measures, "measure")
         if not keys and not values:
             raise ValueError("choose at least one field or measure")
         key_formulas, value_formulas = self._formulas(keys), self._formulas(values)
@@ -120,18 +129,20 @@ class MetricModel:
             result = result.where(having)
         shown = keys | values
         texts = {label: formatted(quoted(column), shown[column].format) for label, column in (labels or {}).items()}
-        return result.selectExpr("*", *named(texts))
+        result = result.selectExpr("*", *named(texts))
+        result = result.orderBy(*order_by) if order_by else result
+        return result if limit is None else result.limit(limit)
 
     def query_grains(
         self,
         grains: Mapping[str, Choice],
         measures: Choice,
-        where: Mapping[str, Selection] | None = None,
+        where: Where | None = None,
         filters: Sequence[str] = (),
     ) -> DataFrame:
         """``query`` at several grains in one scan. The column ``grain`` names each; fields outside it are null."""
-        values = self._formulas(_chosen(measures, self.measures, "measure"))
-        keys = {grain: self._formulas(_chosen(fields, self.fields, "field")) for grain, fields in grains.items()}
+        values = self._formulas(self._chosen(measures, self.measures, "measure"))
+        keys = {grain: self._formulas(self._chosen(fields, self.fields, "field")) for grain, fields in grains.items()}
         used = [formula for formulas in (*keys.values(), values) for formula in formulas.values()]
         return at_grains(self._filtered(used, where, filters), keys, values)
 
@@ -162,45 +173,67 @@ class MetricModel:
 
         return _SHORTHAND.sub(spelled_out, text)
 
-    def rows_for(self, formulas: Iterable[str]) -> DataFrame:
+    def rows_for(self, formulas: Iterable[str], source_filter: Column | None = None) -> DataFrame:
         """The source rows, joined to only those lookups and columns that the expanded formulas mention.
 
         Lookups are left joins, so showing one more field never changes a total. Each arrives as a single
-        struct column, which leaves a bare column name to mean the source's.
+        struct column, which leaves a bare column name to mean the source's. ``source_filter`` applies before the
+        joins, so that it also narrows their search for hot keys.
         """
         formulas = list(formulas)
         rows, by_key, by_condition = self.source.alias("source"), [], []
+        if source_filter is not None:
+            rows = rows.where(source_filter)
         # A lookup's condition may need an earlier lookup, so they are considered last to first.
         for join in reversed(self.joins):
             if not join.columns_in(formulas):
                 continue
             looked_up, column = join.equality or ("", "")
-            if self.row_key and looked_up.lower().startswith("source."):
+            if looked_up.lower().startswith("source."):
                 key = f"_{join.name}_key"
                 rows = rows.withColumn(key, F.expr(looked_up))
                 by_key.append(Lookup(join.rows.selectExpr(f"{column} AS {key}", join.packed(formulas)), key))
             else:
                 formulas.append(join.on)
                 by_condition.insert(0, (join.rows.selectExpr(join.packed(formulas)), join.on))
-        rows = star_join(rows, by_key, self.row_key, "left").alias("source")
+        rows = star_join(rows, by_key, self.row_key or self._telling_columns(formulas), "left").alias("source")
         for lookup, condition in by_condition:
             rows = rows.join(lookup, F.expr(condition), "left")
         return rows
 
+    def needs_lookup(self, formula: str) -> bool:
+        """Whether an expanded formula mentions a column of a lookup."""
+        return any(join.columns_in([formula]) for join in self.joins)
+
+    def _telling_columns(self, formulas: Iterable[str]) -> list[str]:
+        """The source's first column, which is most often its id, and those that the formulas read anyway."""
+        words = {word.strip("`") for formula in formulas for word in re.findall(r"`[^`]+`|\w+", formula.lower())}
+        hashable = [name for name, kind in self.source.dtypes if "map<" not in kind and "variant" not in kind]
+        return [name for name in hashable if name == hashable[0] or name.lower() in words]
+
     def _formulas(self, terms: Mapping[str, Term]) -> dict[str, str]:
         return {column: self.expand(term.expr, [term]) for column, term in terms.items()}
 
-    def _filtered(
-        self, formulas: Sequence[str], where: Mapping[str, Selection] | None, filters: Sequence[str]
-    ) -> DataFrame:
+    def _filtered(self, formulas: Sequence[str], where: Where | None, filters: Sequence[str]) -> DataFrame:
         where = where or {}
-        tested = self._formulas({word: resolve(word, self.fields, "field") for word in where})
-        rules = self._formulas(_chosen(filters, self.filters, "filter")).values()
-        conditions = [*(formula_selected(tested[word], where[word]) for word in where), *map(F.expr, rules)]
-        return self.rows_for([*formulas, *tested.values(), *rules]).where(all_of(conditions))
-
-
-def _chosen(choice: Choice, terms: Sequence[Term], kind: str) -> dict[str, Term]:
-    if isinstance(choice, Mapping):
-        return {column: resolve(word, terms, kind) for column, word in choice.items()}
-    return {term.name: term for term in (resolve(word, terms, kind) for word in choice)}
+        tested = self._formulas({word: self._term(word, self.fields, "field") for word in where})
+        conditions = [(formula, formula_selected(formula, where[word])) for word, formula in tested.items()]
+        rules = self._formulas(self._chosen(filters, self.filters, "filter")).values()
+        conditions += [(rule, F.expr(rule)) for rule in rules]
+        early = all_of(condition for formula, condition in conditions if not self.needs_lookup(formula))
+        late = all_of(condition for formula, condition in conditions if self.needs_lookup(formula))
+        return self.rows_for([*formulas, *tested.values(), *rules], early).where(late)
+
+    def _chosen(self, choice: Choice, terms: Sequence[Term], kind: str) -> dict[str, Term]:
+        if isinstance(choice, Mapping):
+            return {column: self._term(word, terms, kind) for column, word in choice.items()}
+        return {term.name: term for term in (self._term(word, terms, kind) for word in choice)}
+
+    def _term(self, word: str | Formula, terms: Sequence[Term], kind: str) -> Term:
+        if not isinstance(word, Formula):
+            return resolve(word, terms, kind)
+
+        def by_its_own_name(mention: re.Match) -> str:
+            return quoted(resolve(mention["field"], self.fields, "field").name) if mention["field"] else mention[0]
+
+        return Term(word.text, _SHORTHAND.sub(by_its_own_name, word.text))

@@ -21,6 +21,13 @@ class Term:
     format: Mapping[str, Any] | None = None
 
 
+@dataclass(frozen=True)
+class Formula:
+    """An expression in a request, in place of a term. It names fields in backticks, as in ``year(`Order Date`)``."""
+
+    text: str
+
+
 def resolve(word: str, terms: Sequence[Term], kind: str) -> Term:
     """Find a term by its name, else its display name, else a synonym, ignoring case."""
     wanted = word.strip().casefold()

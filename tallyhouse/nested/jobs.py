@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.nested import events, profiles
 from tallyhouse.sources.stored import empty_frame
@@ -34,6 +35,14 @@ def profiles_typed_load(spark: SparkSession, sf_dir: str, *, warehouse: Warehous
     return profiles.flattened(warehouse.read("customer_profiles"))
 
 
+def profiles_nested_build(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build nested profiles of shoppers from their flat order rows, store them, and serve them flat again."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    shoppers = profiles.from_orders(read_table(spark, sf_dir, "order_history"))
+    declared = shoppers.to(StructType.fromDDL(profiles.SHOPPER_TABLE))
+    return profiles.by_category(warehouse.save("shopper_profiles", declared, "What each shop customer buys, and when"))
+
+
 def profiles_audiences(spark: SparkSession, sf_dir: str, *, audiences: Mapping[str, str] = AUDIENCES) -> DataFrame:
     """Select customer audiences by nested profile fields and by tag."""
     return profiles.in_audiences(_profiles(spark, sf_dir), audiences)

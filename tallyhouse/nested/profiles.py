@@ -18,6 +18,13 @@ PROFILE_TABLE = """
     tags ARRAY<STRING>
 """
 
+SHOPPER_TABLE = """
+    customer_id BIGINT,
+    preferences STRUCT<favorite_category: STRING, favorite_channel: STRING>,
+    activity STRUCT<order_count: BIGINT, first_order_date: DATE, last_order_date: DATE>,
+    categories ARRAY<STRING>
+"""
+
 NESTED_COLUMNS = ("address", "preferences", "tags")
 AUDIENCE_COLUMNS = ("customer_id", "name", "address.city", "preferences.loyalty_tier")
 
@@ -27,6 +34,42 @@ def from_customers(customers: DataFrame) -> DataFrame:
     return customers.selectExpr("customer_id", "customer_name AS name", *NESTED_COLUMNS)
 
 
+def from_orders(history: DataFrame) -> DataFrame:
+    """The columns of ``SHOPPER_TABLE`` for each customer who has shop orders. Of tied favourites the smaller wins.
+
+    Rows are first counted per customer and value, so a customer with very many orders gathers only those counts.
+    """
+    orders = history.where("customer_id IS NOT NULL")
+    choices = orders.unpivot("customer_id", ["product_category", "channel"], "kind", "value").dropna()
+    counted = summarize(choices, ["customer_id", "kind", "value"], uses="count(*)")
+    tastes = summarize(
+        counted,
+        ["customer_id"],
+        favorite_category="min(IF(kind = 'product_category', struct(-uses, value), NULL)).value",
+        favorite_channel="min(IF(kind = 'channel', struct(-uses, value), NULL)).value",
+        categories="sort_array(collect_list(IF(kind = 'product_category', value, NULL)))",
+    )
+    activity = summarize(
+        orders,
+        ["customer_id"],
+        order_count="count(DISTINCT order_id)",
+        first_order_date="min(order_date)",
+        last_order_date="max(order_date)",
+    )
+    return activity.join(tastes, "customer_id", "left").selectExpr(
+        "customer_id",
+        "struct(favorite_category, favorite_channel) AS preferences",
+        "struct(order_count, first_order_date, last_order_date) AS activity",
+        "coalesce(categories, array()) AS categories",
+    )
+
+
+def by_category(shoppers: DataFrame) -> DataFrame:
+    """Rows of ``SHOPPER_TABLE`` made flat: one for each listed category, from ``position`` 1, or one without any."""
+    listed = shoppers.selectExpr("customer_id", "preferences.*", "activity.*", "posexplode_outer(categories)")
+    return listed.selectExpr("* EXCEPT (pos, col)", "pos + 1 AS position", "col AS category")
+
+
 def flattened(profiles: DataFrame) -> DataFrame:
     """One plain column per struct field, and the length of the tag list."""
     return profiles.selectExpr("customer_id", "name", "address.*", "preferences.*", "array_size(tags) AS tag_count")

@@ -1,5 +1,6 @@
 """Grouping by named formulas, one grouping at a time or many in a single scan."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -55,11 +56,25 @@ class Grouping:
 
 
 def summarize_together(rows: DataFrame, groupings: Sequence[Grouping]) -> list[DataFrame]:
-    """Answer several groupings with one scan of ``rows``, and one run of any joins behind them.
+    """Answer several groupings with few scans of ``rows``, and few runs of any joins behind them.
 
-    This is GROUPING SETS with a filter per set: each row is tagged with the groupings it belongs to and is
-    aggregated under each tag before anything is shuffled. The groups are computed now and checkpointed, so
-    that reading one answer does not compute the others again.
+    A shared scan evaluates all its measures on all its rows. So groupings share one only if they have the same
+    filter, or if their filters ask for the same measures: a measure never meets a row that it was to be spared.
+    """
+    by_filter, scans = defaultdict(list), defaultdict(list)
+    for grouping in groupings:
+        by_filter[str(grouping.where)].append(grouping)
+    for alike in by_filter.values():
+        scans[frozenset(formula for grouping in alike for formula in grouping.measures.values())] += alike
+    answers = {grouping: answer for scan in scans.values() for grouping, answer in zip(scan, _in_one_scan(rows, scan))}
+    return [answers[grouping] for grouping in groupings]
+
+
+def _in_one_scan(rows: DataFrame, groupings: Sequence[Grouping]) -> list[DataFrame]:
+    """GROUPING SETS with a filter per set.
+
+    Each row is tagged with the groupings it belongs to and is aggregated under each tag before anything is
+    shuffled. The groups are checkpointed now, so that reading one answer does not compute the others again.
     """
     filters = [F.lit(True) if grouping.where is None else grouping.where for grouping in groupings]
     if len(groupings) < 2:

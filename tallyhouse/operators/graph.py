@@ -9,13 +9,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import stack, summarize
+from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.joins import matching, missing
-from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.plans.checkpoints import scratch_folder, written
-from tallyhouse.plans.sizes import fits_broadcast
+from tallyhouse.plans.sizes import shuffle_partitions
 
-HOPS_IN_SMALL_GRAPHS = 4
+# The paths through a hub are joined in tiles of this many arriving by this many leaving ones.
+TILE_EDGES = 1000
 
 
 def reachable(edges: DataFrame, start: Column, label: str) -> DataFrame:
@@ -23,29 +23,38 @@ def reachable(edges: DataFrame, start: Column, label: str) -> DataFrame:
 
     The label is the least among the edges that enter a node from the level before.
     """
+    least_label = {label: f"min({label})"}
     useful = edges.where("source <> target").where(F.col("target") != start)
-    links = written(summarize(useful, ["source", "target"], **{label: f"min({label})"}))
-    # Only a written level has a known size. A large graph needs that after every hop, or it would be shuffled
-    # even for a small level; a graph that can be broadcast whole saves the writes.
-    hops_per_step = HOPS_IN_SMALL_GRAPHS if fits_broadcast(links) else 1
-    steps, found = scratch_folder(edges.sparkSession), None
-    leaving = links.where(F.col("source") == start)
-    for reach in count(hops_per_step, hops_per_step):
-        arrivals = []
-        for depth in range(reach - hops_per_step + 1, reach + 1):
-            arrivals.append(leaving.selectExpr("target AS node", f"{depth} AS depth", label))
-            leaving = _leaving(links, arrivals[-1])
-        fresh = stack(arrivals) if found is None else missing(stack(arrivals), found, ["node"])
-        nearest = written(first_per_key(fresh, ["node"], ["depth", F.asc_nulls_last(label)]), f"{steps}/{reach}")
-        found = edges.sparkSession.read.schema(nearest.schema).parquet(steps, recursiveFileLookup=True)
-        frontier = nearest.where(F.col("depth") == reach)
-        if frontier.isEmpty():
+    links = written(summarize(useful, ["source", "target"], **least_label))
+    levels, arriving = scratch_folder(edges.sparkSession), links.where(F.col("source") == start)
+    for depth in count(1):
+        nodes = summarize(arriving, {"node": "target"}, **least_label)
+        level = written(nodes.selectExpr("node", f"{depth} AS depth", label), f"{levels}/{depth}")
+        found = edges.sparkSession.read.schema(level.schema).parquet(levels, recursiveFileLookup=True)
+        if level.isEmpty():
             return found
-        leaving = _leaving(links, frontier)
+        leaving = matching(links, level.selectExpr("node AS source"), ["source"])
+        arriving = missing(leaving, found.selectExpr("node AS target"), ["target"])
 
 
-def _leaving(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    return matching(links, nodes.selectExpr("node AS source"), ["source"])
+def joined_paths(arriving: DataFrame, leaving: DataFrame, tile_edges: int = TILE_EDGES) -> DataFrame:
+    """Each path (``source``, ``via``) followed by each path (``via``, ``target``).
+
+    A hub yields its arrivals times its departures, from too little input for Spark to see the skew. So both are
+    cut into strips, and each pair of strips is joined by itself.
+    """
+    ends = arriving.selectExpr("via", "true AS arrives").union(leaving.selectExpr("via", "false"))
+    rows, columns = (f"ceil(count_if({test}) / {tile_edges})" for test in ("arrives", "NOT arrives"))
+    hubs = written(summarize(ends, ["via"], _rows=rows, _columns=columns).where("_rows * _columns > 1"))
+    tile, partitions = ["via", "_row", "_column"], shuffle_partitions(hubs)
+
+    def tiled(paths: DataFrame, end: str, own: str, other: str) -> DataFrame:
+        strip = f"pmod(hash({end}), coalesce({own}s, 1)) AS {own}"
+        copies = f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}"
+        return paths.join(hubs, "via", "left").selectExpr(*paths.columns, strip, copies).repartition(partitions, *tile)
+
+    joined = tiled(arriving, "source", "_row", "_column").join(tiled(leaving, "target", "_column", "_row"), tile)
+    return joined.drop("_row", "_column")
 
 
 def all_distances(edges: DataFrame) -> DataFrame:
@@ -61,7 +70,7 @@ def all_distances(edges: DataFrame) -> DataFrame:
     reach = 1
     while not (longest := newest.where(f"depth = {reach}")).isEmpty():
         onward = known.selectExpr("source AS via", "target", "depth")
-        paths = longest.selectExpr("source", "target AS via").join(onward, "via").where("source <> target")
+        paths = joined_paths(longest.selectExpr("source", "target AS via"), onward).where("source <> target")
         shortest = summarize(paths, ["source", "target"], depth=f"{reach} + min(depth)")
         newest = written(shortest.join(known, ["source", "target"], "left_anti"))
         known = known.union(newest)

@@ -2,20 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, Literal
+from math import ceil
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.selections import Between, selected
+from tallyhouse.functions.selections import Between, all_of, any_of, selected
 from tallyhouse.functions.text import literal, quoted
+from tallyhouse.plans.checkpoints import checkpointed
 from tallyhouse.plans.sizes import estimated_bytes, fits_broadcast, shuffle_partitions
 
-HOT_KEY_SHARE = 0.01
-# The sample covers about this much of the keys, but no smaller or larger a fraction than these.
-HOT_KEY_SAMPLE_BYTES = 1 << 20
-HOT_KEY_SAMPLE_FRACTIONS = (1e-7, 0.05)
-MAX_SALTS = 65_536
+MAX_HOT_KEYS = 10_000
+# The sample covers about this much of the keys for each shuffle partition, and at most that fraction of them.
+SAMPLE_BYTES_PER_PARTITION = 16 << 10
+MAX_SAMPLE_FRACTION = 0.05
+MIN_SIGHTINGS = 20
+# Salts are hashed to partitions, so it takes several per partition to load them evenly.
+SALTS_PER_PARTITION = 16
+GRID_TILE_ROWS = 10_000
+MAX_KEY_RANGES = 128
 INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
 
@@ -36,72 +42,83 @@ def star_join(
     """Add each dimension's columns to the facts.
 
     A dimension that passes the size check is broadcast, and the facts stay where they are. For a larger one
-    both sides are shuffled, with the hot keys salted: their facts are spread over all tasks by a hash of
-    ``spread_by``, which should tell facts apart, and only their few dimension rows are copied.
+    both sides are shuffled, with the ``hot_keys`` salted: their facts are spread by a hash of ``spread_by``, which
+    should tell facts apart, and only their few dimension rows are copied. Filter the facts first, since finding
+    those keys scans them.
     """
-    salting = _salting(facts, lookups, spread_by)
-    for lookup in sorted(lookups, key=lambda lookup: lookup.key in salting):
-        if lookup.key in salting:
-            salt, copies = salting[lookup.key]
-            salted = facts.selectExpr("*", salt).join(lookup.rows.selectExpr("*", copies), [lookup.key, "_salt"], how)
-            facts = salted.drop("_salt")
-        else:
+    large = {lookup.key: lookup.rows for lookup in lookups if not fits_broadcast(lookup.rows)}
+    hot = hot_keys(facts, list(large)).collect() if large else []
+    for lookup in lookups:
+        if lookup.key not in large:
             facts = facts.join(F.broadcast(lookup.rows), lookup.key, how)
+    for key, dimension in large.items():
+        # Both sides must spell a key alike, which is certain only within one type or between integers.
+        types = {dict(side.dtypes)[key] for side in (facts, dimension)}
+        own = [row for row in hot if row.key_column == key] if len(types) == 1 or types <= INTEGER_TYPES else []
+        salt, copies = _salting(key, _salt_count(key, own), spread_by)
+        facts = facts.selectExpr("*", salt).join(dimension.selectExpr("*", copies), [key, "_salt"], how).drop("_salt")
     return facts
 
 
-def star_join_query(spark: SparkSession, facts: str, lookups: Mapping[str, str], spread_by: Sequence[str]) -> str:
+def star_join_query(
+    facts: str, lookups: Mapping[str, str], spread_by: Sequence[str], salted: Mapping[str, str] | None = None
+) -> str:
     """An inner ``star_join`` as SQL for a saved view, from a table's name and a query for each key.
 
-    Sizes and hot keys are those of today. The query forces no broadcast, so it stays right and safe when they
-    change, and Spark splits at run time any partition that has become hot since.
+    ``salted`` names, for each key with a large dimension, a table that holds the facts' ``hot_keys``. The view
+    joins that table, so refreshing it keeps the salting current. Its content never affects the view's rows.
     """
-    dimensions = [Lookup(spark.sql(dimension), key) for key, dimension in lookups.items()]
-    salting = _salting(spark.table(facts), dimensions, spread_by)
-    query = f"SELECT * FROM {facts}"
-    for key in sorted(lookups, key=lambda key: key in salting):
-        if key in salting:
-            salt, copies = salting[key]
-            query = f"""
-                SELECT * EXCEPT (_salt) FROM (SELECT *, {salt} FROM ({query}))
-                JOIN (SELECT *, {copies} FROM ({lookups[key]})) USING ({quoted(key)}, _salt)
-            """
-        else:
+    query, salted = f"SELECT * FROM {facts}", salted or {}
+    for key in sorted(lookups, key=lambda key: key in salted):
+        if key not in salted:
             query = f"SELECT * FROM ({query}) JOIN ({lookups[key]}) USING ({quoted(key)})"
+            continue
+        salted_facts, copied_dimension = (
+            f"""SELECT /*+ BROADCAST(hot) */ side.*, {salt} FROM ({side}) side
+                LEFT JOIN {salted[key]} hot ON hot.key_column = {literal(key)} AND hot.key_hash = {_key_hash(key)}"""
+            for side, salt in zip((query, lookups[key]), _salting(key, "coalesce(hot.salts, 1)", spread_by))
+        )
+        query = f"SELECT * EXCEPT (_salt) FROM ({salted_facts}) JOIN ({copied_dimension}) USING ({quoted(key)}, _salt)"
     return query
 
 
-def hot_keys(facts: DataFrame, columns: Sequence[str]) -> dict[str, list[Any]]:
-    """Per column, at most ``1 / HOT_KEY_SHARE`` values that include those above that share of a sample.
+def hot_keys(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The at most ``MAX_HOT_KEYS`` values that, counted in a sample, would fill over half a shuffle partition.
 
-    The list decides only where rows are joined, never whether, so a wrong guess cannot change a result.
+    Each has its ``key_column``, its ``key_hash`` and a number of ``salts`` in proportion to its share. They decide
+    only where rows are joined, never whether, so a wrong guess cannot change a result.
     """
-    keys = facts.select(*columns)
-    least, most = HOT_KEY_SAMPLE_FRACTIONS
-    fraction = min(max(HOT_KEY_SAMPLE_BYTES / max(estimated_bytes(keys), 1), least), most)
-    frequent = keys.sample(fraction, seed=0).freqItems(list(columns), HOT_KEY_SHARE).first()
-    return {column: [key for key in keys if key is not None] for column, keys in zip(columns, frequent)}
-
-
-def _salting(facts: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> dict[str, tuple[str, str]]:
-    """For each key whose dimension is too large to broadcast, the ``_salt`` of a fact and of a dimension row."""
-    large = {lookup.key: lookup.rows for lookup in lookups if not fits_broadcast(lookup.rows)}
-    if not large:
-        return {}
-    # Salts are hashed to partitions, so it takes several per partition to load them evenly.
-    salts = min(8 * shuffle_partitions(facts), MAX_SALTS)
-    spread = f"pmod(hash({', '.join(map(quoted, spread_by))}), {salts})"
-    salting = {}
-    for key, values in hot_keys(facts, list(large)).items():
-        types = {dict(side.dtypes)[key] for side in (facts, large[key])}
-        # Both sides must agree on what is hot, which is certain only between integers or between strings.
-        spelling = literal if types == {"string"} else str if types <= INTEGER_TYPES else None
-        is_hot = f"{quoted(key)} IN ({', '.join(map(spelling, values))})" if spelling and values else "false"
-        salting[key] = (
-            f"IF({is_hot} OR {quoted(key)} IS NULL, {spread}, 0) AS _salt",
-            f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt",
-        )
-    return salting
+    keys, partitions = facts.selectExpr(*map(quoted, columns)), shuffle_partitions(facts)
+    fraction = min(SAMPLE_BYTES_PER_PARTITION * partitions / max(estimated_bytes(keys), 1), MAX_SAMPLE_FRACTION)
+    cells = ", ".join(f"{literal(column)}, {_key_hash(column)}" for column in columns)
+    sightings = keys.sample(max(fraction, 1e-6), seed=0).selectExpr(f"stack({len(columns)}, {cells})")
+    counts = sightings.toDF("key_column", "key_hash").groupBy("key_column", "key_hash").count()
+    filled = F.col("count") * partitions * len(columns) / counts.agg(F.sum("count")).scalar()
+    hot = counts.withColumn("filled", filled).where(f"filled > 0.5 AND count >= {MIN_SIGHTINGS}")
+    salts = f"shiftleft(1, int(ceil(log2(filled * {SALTS_PER_PARTITION})))) AS salts"
+    return hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr("key_column", "key_hash", salts)
+
+
+def _key_hash(key: str) -> str:
+    return f"xxhash64(string({quoted(key)}))"
+
+
+def _salt_count(key: str, hot: Sequence[Row]) -> str:
+    """A formula for a row's number of salts. They are powers of two, so it tests only a few sets."""
+    cases = [
+        f"WHEN {_key_hash(key)} IN ({', '.join(f'{row.key_hash}L' for row in hot if row.salts == salts)}) THEN {salts}"
+        for salts in sorted({row.salts for row in hot})
+    ]
+    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
+
+
+def _salting(key: str, salts: str, spread_by: Sequence[str]) -> tuple[str, str]:
+    """The ``_salt`` of a fact and those of a dimension row. Facts without a key match nothing, and go anywhere."""
+    spread = f"hash({', '.join(map(quoted, spread_by))})"
+    return (
+        f"IF({quoted(key)} IS NULL, {spread}, pmod({spread}, {salts})) AS _salt",
+        f"explode(sequence(0, {salts} - 1)) AS _salt",
+    )
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -114,18 +131,27 @@ def missing(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(*_key_probe(other, keys), "left_anti")
 
 
-def within_key_ranges(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def within_key_ranges(rows: DataFrame, other: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """The rows that could be ``matching``, by the least and greatest of each integer or date key in ``other``.
 
-    Unlike the join, these bounds reach the scan. A batch of recent keys then skips most of a large table.
+    Unlike the join, these bounds reach the scan. A batch of recent keys then skips most of a large table. With
+    ``per``, partition columns in which matching rows agree, each partition gets bounds of its own; where those are
+    more than ``MAX_KEY_RANGES``, all share one.
     """
     ranged = [quoted(name) for name, kind in other.dtypes if name in keys and kind in {*INTEGER_TYPES, "date"}]
-    if ranged:
-        bounds = other.selectExpr(*(f"struct(min({key}), max({key}), any({key} IS NULL))" for key in ranged)).first()
-        for key, (least, greatest, has_null) in zip(map(F.col, ranged), bounds):
+    extremes = [F.expr(f"struct(min({key}), max({key}), any({key} IS NULL))") for key in ranged]
+    groups = other.groupBy(*per).agg(F.count("*"), *extremes).take(MAX_KEY_RANGES + 1)
+    if len(groups) > MAX_KEY_RANGES:
+        return within_key_ranges(rows, other, keys)
+
+    def within(group: Row) -> Column:
+        tests = [selected(F.col(column), [value]) for column, value in zip(per, group)]
+        for key, (least, greatest, has_null) in zip(map(F.col, ranged), group[len(per) + 1 :]):
             in_range = F.lit(False) if least is None else selected(key, Between(least, greatest))
-            rows = rows.where(in_range | key.isNull() if has_null else in_range)
-    return rows
+            tests.append(in_range | key.isNull() if has_null else in_range)
+        return all_of(tests)
+
+    return rows.where(any_of(map(within, groups)))
 
 
 def _key_probe(other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
@@ -153,10 +179,11 @@ def side_by_side(keys: Sequence[str], /, **sides: DataFrame) -> DataFrame:
 def grid(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:
     """One row per cell of a report whose axes must show in full, even where there is nothing to count.
 
-    The long axis is cut into tiles and each tile meets a copy of the short one in an equi-join, so neither
-    axis has to fit in memory and the work is that of writing the cells.
+    The result is the product of the axes. The long one is cut into tiles of ``GRID_TILE_ROWS``, each of which
+    meets a copy of the short one, so neither has to fit in memory and the work is that of writing the cells.
     """
-    tiles = shuffle_partitions(long_axis)
+    long_axis = checkpointed(long_axis)
+    tiles = max(ceil(long_axis.count() / GRID_TILE_ROWS), 1)
     tiled = long_axis.selectExpr("*", f"pmod(hash(*), {tiles}) AS _tile")
     copied = short_axis.selectExpr("*", f"explode(sequence(0, {tiles - 1})) AS _tile")
     return tiled.join(copied, "_tile").drop("_tile")

@@ -5,36 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted
 from tallyhouse.operators.aggregates import summarize
-from tallyhouse.operators.joins import matching, side_by_side, within_key_ranges
+from tallyhouse.operators.joins import INTEGER_TYPES, matching, missing, side_by_side
 from tallyhouse.operators.ranking import first_per_key
-from tallyhouse.plans.checkpoints import checkpointed, written
+from tallyhouse.plans.checkpoints import written
 from tallyhouse.sources.stored import StoredTable
 
+MAX_BLOCKS = 1024
+_BOOKKEEPING = ("merge_action", "written_in", "key_block")
 
-class Deliveries:
-    """A feed in which rows that share a key and stamp but differ contradict each other: none of them can win.
 
-    Comparing a group's least and greatest row finds disagreement without ever gathering the group.
-    """
+class Deliveries:
+    """A feed in which rows that share a key and stamp but differ contradict each other: none of them can win."""
 
     def __init__(self, feed: DataFrame, keys: Sequence[str], stamp: str):
         self._feed = feed
         self._keys = list(keys)
         self._stamp = stamp
-        extremes = summarize(feed, [*keys, stamp], least="min(struct(*))", greatest="max(struct(*))")
-        self._verdicts = checkpointed(extremes.selectExpr("least.*", "least <=> greatest AS _agreed"))
+        self._identity = [*keys, stamp]
+        self._versions = written(feed.distinct())
+        # Once written, the few disputed keys have a known size, and nothing need be shuffled to meet them.
+        rivals = summarize(self._versions, self._identity, _versions="count(*)")
+        self._disputed = written(rivals.where("_versions > 1"))
 
     def latest(self, among: str = "true") -> DataFrame:
         """For each key, the undisputed row with the latest stamp among those that pass a condition."""
-        versions = self._verdicts.where("_agreed").where(among).drop("_agreed")
-        return first_per_key(versions, self._keys, [F.desc(self._stamp)])
+        undisputed = missing(self._versions.where(among), self._disputed, self._identity)
+        return first_per_key(undisputed, self._keys, [F.desc(self._stamp)])
 
     def conflicts(self) -> DataFrame:
         """The delivered rows that are disputed, copies included."""
-        identity = [*self._keys, self._stamp]
-        # Once written, the few disputed keys have a known size, and the feed need not be shuffled to meet them.
-        return matching(self._feed, written(self._verdicts.where("NOT _agreed").select(*identity)), identity)
+        return matching(self._feed, self._disputed, self._identity)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -55,39 +57,48 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 class MergedTable:
-    """A stored table with one row per key, kept current by merges that rewrite only the files they affect."""
+    """A stored table with one row per key, kept current by merges that rewrite only the partitions they affect.
 
-    def __init__(self, table: StoredTable, keys: Sequence[str]):
+    Corrections cluster in recent keys, so where the first key is an integer, runs of ``keys_per_block``
+    neighbouring values share a partition. Other keys are hashed. There are at most ``MAX_BLOCKS`` partitions.
+    """
+
+    def __init__(self, table: StoredTable, keys: Sequence[str], keys_per_block: int = 1 << 24):
         self.table = table
         self.keys = list(keys)
+        self._keys_per_block = table.properties.get("keys_per_block", keys_per_block)
+        table.partition_by = ["key_block"]
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with ``rows``, which hold each key once."""
-        self.table.replace(self._laid_out(rows.selectExpr("*", "'inserted' AS merge_action")))
+        inserted = self._laid_out(rows.selectExpr("*", "'inserted' AS merge_action"))
+        self.table.replace(inserted, keys_per_block=self._keys_per_block)
 
     def merge(self, changes: DataFrame) -> None:
         """Upsert ``changes``. A key that stands twice among them is an error, and the table stays as it was."""
-        self.table.swap(*self.stage_merge(changes))
+        self.table.swap_partitions(self.stage_merge(changes))
 
-    def stage_merge(self, changes: DataFrame) -> tuple[list[str], str]:
-        """All of ``merge`` but its last step: the files that hold a changed key, and the folder to replace them."""
+    def stage_merge(self, changes: DataFrame) -> list[str]:
+        """All of ``merge`` but its last step: new folders for the partitions that hold a changed key."""
         require_unique(changes, self.keys)
-        located = within_key_ranges(self.table.read(), changes, self.keys).select(*self.keys, "_metadata.file_path")
-        holders = matching(located, changes, self.keys).select("file_path").distinct()
-        files = [self.table.relative(row.file_path) for row in holders.collect()]
-        merged = upsert(self.table.read(files).drop("merge_action", "_written_in"), changes, self.keys)
-        return files, self.table.stage(self._laid_out(merged))
+        return self.table.stage(self._laid_out(upsert(self.read_near(changes), changes, self.keys)))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.table.read().drop("merge_action", "_written_in")
+        return self.table.read().drop(*_BOOKKEEPING)
+
+    def read_near(self, changes: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``changes`` fall into."""
+        return self.table.read_partitions_of(self._laid_out(changes)).drop(*_BOOKKEEPING)
 
     def read_with_actions(self) -> DataFrame:
         """The current rows with ``merge_action``: what the latest change to the table did to each."""
-        action = F.expr(f"IF(_written_in = {self.table.version.number}, merge_action, 'kept')")
-        return self.table.read().withColumn("merge_action", action).drop("_written_in")
+        action = F.expr(f"IF(written_in = {self.table.version.number}, merge_action, 'kept')")
+        return self.table.read().withColumn("merge_action", action).drop("written_in", "key_block")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Corrections cluster in recent keys. With neighbouring keys in one file, they leave most files alone.
-        stamped = rows.withColumn("_written_in", F.lit(self.table.version.number + 1))
-        return stamped.orderBy(*self.keys)
+        key = quoted(self.keys[0])
+        is_integer = dict(rows.dtypes)[self.keys[0]] in INTEGER_TYPES
+        block = f"{key} DIV {self._keys_per_block}" if is_integer else f"hash({key})"
+        stamp = self.table.version.number + 1
+        return rows.selectExpr("*", f"{stamp} AS written_in", f"int(pmod({block}, {MAX_BLOCKS})) AS key_block")

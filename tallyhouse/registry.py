@@ -7,6 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import presets
+
 Job = Callable[..., DataFrame]
 
 AREAS = (
@@ -41,7 +43,12 @@ def all_jobs() -> dict[str, Job]:
     return {name: job for area in AREAS for name, job in jobs_of(area).items()}
 
 
+def repeatable_jobs() -> dict[str, Job]:
+    """Every job, with its preset in its place if it needs a choice or reads the clock."""
+    return {name: getattr(presets, name, job) for name, job in all_jobs().items()}
+
+
 def equivalent_sql(job: Job) -> str | None:
-    """A DuckDB statement of what a job returns by default, where SQL can state it. The tests compare the two."""
-    path = Path(inspect.getfile(job)).with_name("sql") / f"{job.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.is_file() else None
+    """A DuckDB statement of what a job or its preset returns, where SQL can state it. The tests compare the two."""
+    path = next(Path(__file__).parent.glob(f"*/sql/{job.__name__}.sql"), None)
+    return path and path.read_text(encoding="utf-8")

@@ -49,6 +49,16 @@ def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", max(wanted, spark.sparkContext.defaultParallelism))
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, Any] | None = None) -> SparkSession:
+    """A session with the caller's settings and some more, for work that must not change the caller's own."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **(settings or {})}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in the order given.
 

@@ -1,8 +1,15 @@
 """The few file operations that Spark's Python API lacks, on any file system that Hadoop can reach."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
+    """``file``, ``size_bytes`` and ``modified_at`` of each data file under some paths. No file is opened."""
+    listing = spark.read.option("recursiveFileLookup", True).load(list(locations), format="binaryFile")
+    return listing.selectExpr("_metadata.file_path AS file", "length AS size_bytes", "modificationTime AS modified_at")
 
 
 class Folder:
@@ -18,10 +25,14 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._storage.exists(self._child(name))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The files and folders that match a glob pattern, in order of their names."""
+        return [self._name(status) for status in self._storage.globStatus(self._child(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
         """Of the files that match a glob pattern, the one whose name sorts last."""
         matches = self._storage.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().toString().removeprefix(f"{self.path}/") if matches else None
+        return self._name(matches[len(matches) - 1]) if matches else None
 
     def size_bytes(self) -> int:
         """The size of everything in the folder."""
@@ -46,5 +57,8 @@ class Folder:
         if self.holds(name) or not self._storage.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _name(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.path}/")
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,7 +1,6 @@
-"""A Parquet table whose every change appears at once, and which can be rewritten from its own rows."""
+"""A Parquet table kept as whole folders, one for each write and partition, whose every change appears at once."""
 
-from collections.abc import Iterable, Sequence
-from pathlib import PurePosixPath
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.selections import selected
+from tallyhouse.sources import catalog
+from tallyhouse.sources.steps import Step
 from tallyhouse.sources.versions import VersionedFolder
 
 
@@ -19,21 +20,24 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class StoredTable(VersionedFolder):
-    """Ordinary Spark reads and writes over the paths of a ``VersionedFolder``.
+    """Ordinary Spark reads and writes over the folders of a ``VersionedFolder``, which SQL reads as ``name``.
 
-    A change may name the ``load`` that it applies. The number is published in the same step as the rows, so a
-    job that checks ``loads`` first never applies one twice, wherever it was stopped.
+    A change may name the load or batch that it applies. That is published together with the rows, so a job that
+    asks ``has_applied`` first never applies one twice, wherever it was stopped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, partition_by: Sequence[str] | None = None, name: str | None = None
+    ):
         """Open a table. Writes follow ``partition_by``, or else the table's own partitioning."""
         super().__init__(spark, root)
+        self.name = name
         self.partition_by = self.properties.get("partition_by", []) if partition_by is None else list(partition_by)
 
     @property
     def loads(self) -> list[int]:
-        """The loads that have been applied, in that order."""
-        return self.properties.get("loads", [])
+        """The numbers of the loads that have been applied, in that order."""
+        return list(map(int, self.properties.get("loads", {})))
 
     @property
     def schema(self) -> StructType:
@@ -42,10 +46,14 @@ class StoredTable(VersionedFolder):
             raise FileNotFoundError(f"no table has been published at {self.root}")
         return StructType.fromJson(self.properties["schema"])
 
-    def read(self, paths: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those in some of the table's files. Later changes leave the result as it is."""
+    def has_applied(self, step: Step) -> bool:
+        """Whether the table holds a load or batch. Raises ResumeError for one that does not fit what it holds."""
+        return step.is_noted_in(self.properties)
+
+    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or those in some of the table's folders. Later changes leave the result as it is."""
         schema = self.schema
-        locations = [self.location(path) for path in (self.version.paths if paths is None else paths)]
+        locations = [self.location(path) for path in (self.version.paths if folders is None else folders)]
         reader = self.spark.read.schema(schema)
         if self.properties["partition_by"] and locations:
             return reader.option("basePath", self.location()).parquet(*locations).select(schema.names)
@@ -60,13 +68,17 @@ class StoredTable(VersionedFolder):
                 stored = stored.where(selected(F.col(column), values) if values else F.lit(False))
         return stored
 
+    def partition_of(self, folder: str) -> str:
+        """The ``column=value`` part of a folder's name; empty in a table without partition columns."""
+        return folder.partition("/")[2] if self.partition_by else ""
+
     def create(self, schema: StructType) -> None:
         """Publish an empty table unless there is one already."""
         if not self.exists:
             self.publish([], self._shape(schema))
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> str:
-        """Write rows to a new folder that readers do not see yet, and return its name.
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
+        """Write rows to new folders that readers do not see yet, one for each partition, and return their names.
 
         Rebalancing costs a partitioned table a shuffle. It gathers a small partition into one file and spreads
         a large one over many tasks; without it, every task writes a file to each partition that it meets.
@@ -75,45 +87,52 @@ class StoredTable(VersionedFolder):
         if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self.location(folder))
-        return folder
+        return self.subfolders(folder, len(self.partition_by))
 
     def replace(self, rows: DataFrame, rebalance: bool = True, **properties: Any) -> None:
         """Make ``rows`` the whole table. Earlier properties go with the earlier rows."""
-        self.publish([self.stage(rows, rebalance)], self._shape(rows.schema) | properties)
+        self.publish(self.stage(rows, rebalance), self._shape(rows.schema) | properties)
 
-    def append(self, rows: DataFrame, load: int | None = None) -> None:
-        """Add rows without touching the existing files."""
+    def append(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Add rows without touching the existing folders."""
         self._expect(rows.schema)
-        self.swap([], self.stage(rows), load)
+        self.swap([], self.stage(rows), step)
 
-    def replace_partitions(self, rows: DataFrame, load: int | None = None) -> None:
-        """Overwrite the partitions that ``rows`` fall into and leave the files of all others untouched.
+    def replace_partitions(self, rows: DataFrame, step: Step | None = None) -> None:
+        """Overwrite the partitions that ``rows`` fall into and leave the folders of all others untouched.
 
         A table without partition columns is a single partition.
         """
         self._expect(rows.schema)
-        staged = self.stage(rows)
-        if not self.partition_by:
-            self.publish([staged], self._noting(load))
+        self.swap_partitions(self.stage(rows), step)
+
+    def swap_partitions(self, staged: Sequence[str], step: Step | None = None) -> None:
+        """Publish staged folders in place of the current ones of the same partitions."""
+        touched = set(map(self.partition_of, staged))
+        self.swap([folder for folder in self.version.paths if self.partition_of(folder) in touched], staged, step)
+
+    def swap(self, retired: Iterable[str], staged: Sequence[str], step: Step | None = None, **properties: Any) -> None:
+        """Publish staged folders in place of some of the current ones."""
+        retired = set(retired)
+        kept = [folder for folder in self.version.paths if folder not in retired]
+        self.publish([*kept, *staged], (step.noted_in(self.properties) if step else self.properties) | properties)
+
+    def publish(self, paths: Iterable[str], properties: Mapping[str, Any]) -> None:
+        """Make the folders current, for readers of the pointer and then for readers of the SQL name."""
+        super().publish(paths, properties)
+        self.register()
+
+    def register(self) -> None:
+        """Point the SQL name at the current folders. A table that is saved whole is a plain table, others a view."""
+        if not (self.name and self.exists):
             return
-        touched = {partition_of(file) for file in self.file_names([staged])}
-        self.swap([file for file in self.file_names() if partition_of(file) in touched], staged, load)
-
-    def swap(self, retired_files: Iterable[str], staged: str, load: int | None = None, **properties: Any) -> None:
-        """Publish a staged folder in place of some of the current files."""
-        retired = set(retired_files)
-        touched = retired | {str(folder) for file in retired for folder in PurePosixPath(file).parents}
-        intact = [path for path in self.version.paths if path not in touched]
-        affected = [path for path in self.version.paths if path in touched]
-        survivors = [file for file in self.file_names(affected) if file not in retired] if affected else []
-        self.publish([*intact, *survivors, staged], self._noting(load) | properties)
-
-    def file_names(self, paths: Iterable[str] | None = None) -> list[str]:
-        """The data files under the current or given paths, from the listing that Spark makes for any scan."""
-        return sorted(self.relative(uri) for uri in self.read(paths).inputFiles())
-
-    def _noting(self, load: int | None) -> dict[str, Any]:
-        return self.properties | ({} if load is None else {"loads": [*self.loads, load]})
+        schema, folders, notes = self.schema.toNullable(), self.version.paths, self.properties
+        if "comment" in notes and len(folders) == 1 and not notes["partition_by"]:
+            catalog.point_at_folder(self.spark, self.name, schema, self.location(*folders), notes["comment"])
+        else:
+            catalog.point_at_folders(
+                self.spark, self.name, schema, notes["partition_by"], self.location(), folders, notes.get("comment")
+            )
 
     def _shape(self, schema: StructType) -> dict[str, Any]:
         return {"schema": schema.jsonValue(), "partition_by": self.partition_by}
@@ -125,8 +144,3 @@ class StoredTable(VersionedFolder):
             raise ValueError(f"{self.root} holds {stored.simpleString()}, not {schema.simpleString()}")
         if self.properties["partition_by"] != self.partition_by:
             raise ValueError(f"{self.root} is not partitioned by {self.partition_by}; only `replace` changes that")
-
-
-def partition_of(file: str) -> tuple[str, ...]:
-    """The ``column=value`` folders that a file of a partitioned table lies in."""
-    return PurePosixPath(file).parts[1:-1]

@@ -1,8 +1,7 @@
-"""Publishing files so that readers see the whole of a change or none of it.
+"""A pointer to the folders that are current, so that readers see the whole of a change or none of it.
 
-A job writes into a new folder and then adds a small numbered record of which paths are current. Until that
-record exists, readers get the version before, so a job may stop at any point. Nothing is changed in place or
-deleted; ``superseded_files`` lists what a retention policy may remove.
+A job writes a new folder and then adds a small record that points to it. Until that record exists, readers follow
+the one before, so a job may stop at any point. Records name folders, never files, and nothing is deleted.
 """
 
 import json
@@ -11,10 +10,9 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyhouse.sources.files import Folder
 
@@ -25,7 +23,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The current paths, relative to the data folder, and what their writer noted. Number 0 is 'nothing yet'."""
+    """The current folders, relative to the data folder, and what their writer noted. Number 0 is 'nothing yet'."""
 
     number: int = 0
     paths: list[str] = field(default_factory=list)
@@ -59,7 +57,7 @@ class VersionedFolder:
         return datetime.fromtimestamp(self.version.timestamp, UTC)
 
     def location(self, path: str = "") -> str:
-        """The full path of a file or folder that a version lists."""
+        """The full path of a folder that a version lists."""
         return f"{self.root}/data/{path}"
 
     @staticmethod
@@ -67,13 +65,12 @@ class VersionedFolder:
         """An unused name to write under."""
         return f"write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
-    @staticmethod
-    def relative(uri: str) -> str:
-        """A file's URI, as Spark reports it, in the form that versions list."""
-        return unquote(uri[uri.rindex("/data/write=") + len("/data/") :])
+    def subfolders(self, path: str, depth: int = 1) -> list[str]:
+        """The ``name=value`` folders that lie ``depth`` levels below a written one."""
+        return [match.removeprefix("data/") for match in self._folder.matches(f"data/{path}{'/*=*' * depth}")]
 
     def publish(self, paths: Iterable[str], properties: Mapping[str, Any]) -> None:
-        """Make ``paths`` the current content, in one step."""
+        """Make the folders ``paths`` the current content, in one step."""
         version = Version(self.version.number + 1, list(paths), dict(properties), time.time())
         content = json.dumps(asdict(version)).encode()
         try:
@@ -82,14 +79,7 @@ class VersionedFolder:
             raise ConcurrentWriteError(f"{self.root} changed after version {self.version.number} was read") from error
         self.version = Version(**json.loads(content))
 
-    def files(self, paths: Iterable[str] | None = None) -> DataFrame:
-        """``file`` and ``size_bytes`` of each current data file as it lies in storage. No file is opened."""
-        locations = [self.location(path) for path in (self.version.paths if paths is None else paths)]
-        listing = self.spark.read.option("recursiveFileLookup", True).load(locations, format="binaryFile")
-        return listing.selectExpr("_metadata.file_path AS file", "length AS size_bytes")
-
-    def superseded_files(self) -> DataFrame:
-        """The data files that the current version does not use: old versions' and those never published."""
-        if not self._folder.holds("data"):
-            return self.files([])
-        return self.files([""]).join(self.files(), "file", "left_anti")
+    def superseded_folders(self) -> list[str]:
+        """The written folders of which the current version uses nothing. A retention policy may remove them."""
+        in_use = {f"data/{path.partition('/')[0]}" for path in self.version.paths}
+        return [f"{self.root}/{folder}" for folder in self._folder.matches("data/write=*") if folder not in in_use]

@@ -1,5 +1,6 @@
 """Where jobs put their results: a folder for the files and a catalog schema for SQL users."""
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
@@ -7,9 +8,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.functions.text import literal, quoted
+from tallyhouse.functions.text import literal
 from tallyhouse.plans.checkpoints import scratch_folder
-from tallyhouse.sources.files import Folder
+from tallyhouse.session import side_session
+from tallyhouse.sources import catalog
+from tallyhouse.sources.files import Folder, list_files
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, require_table
 
@@ -37,8 +40,25 @@ class Warehouse:
         return f"{self.schema}.{_plain(name)}"
 
     def stored(self, name: str, partition_by: Sequence[str] | None = None) -> StoredTable:
-        """Open a table by its files, whether or not the catalog knows it."""
-        return StoredTable(self.spark, self.path(name), partition_by)
+        """Open a table, and point its SQL name at it in case the catalog is new or a run stopped before that."""
+        table = self._opened(name, partition_by)
+        table.register()
+        return table
+
+    def stored_with(self, note: str) -> list[str]:
+        """The names of the tables whose properties have an entry ``note``."""
+        names = (match.partition("/")[0] for match in Folder(self.spark, self.root).matches("*/versions"))
+        return [name for name in names if note in self._opened(name).properties]
+
+    def signature(self, name: str) -> str:
+        """A short text that changes whenever a stored or attached table gains, loses or alters a file."""
+        table = self.stored(name)
+        if table.exists:
+            locations = map(table.location, table.version.paths)
+        else:
+            details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
+            locations = [json.loads(details)["location"]]
+        return list_files(self.spark, locations).selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(*)))").first()[0]
 
     def read(self, name: str) -> DataFrame:
         """Read a catalog table or view."""
@@ -58,11 +78,9 @@ class Warehouse:
         Rows are not shuffled for ``partition_by``, so choose columns with few values.
         """
         schema = _documented(rows.schema, column_comments or {})
-        self._require_replaceable(name)
-        table = self.stored(name, partition_by)
-        table.replace(rows, rebalance=False)
-        self._register(name, schema.toDDL(), table.location(*table.version.paths), comment, table.partition_by)
-        return self.read(name).selectExpr(*map(quoted, schema.names))
+        catalog.entry_kind(self.spark, self.qualified(name))
+        self._opened(name, partition_by).replace(rows, rebalance=False, schema=schema.jsonValue(), comment=comment)
+        return self.read(name)
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Add rows, matched by column position, to a table made by ``save``. Its views show them at once.
@@ -70,7 +88,7 @@ class Warehouse:
         This is Spark's own INSERT INTO, which adds files to the current folder. Where an append must be all or
         nothing, use ``StoredTable.append``.
         """
-        if not self.stored(name).exists:
+        if not self._opened(name).exists:
             raise ValueError(f"{name} is not one of this warehouse's own tables")
         rows.write.insertInto(self.qualified(name))
 
@@ -81,8 +99,8 @@ class Warehouse:
     def attach(self, folder: str, *names: str) -> list[str]:
         """Enter source tables in the catalog where they lie, so that views can name them; return the names."""
         for name in names:
-            self._require_replaceable(f"source_{name}")
-            self._register(f"source_{name}", SCHEMAS[name], require_table(self.spark, folder, name), "A source table")
+            schema, location = StructType.fromDDL(SCHEMAS[name]), require_table(self.spark, folder, name)
+            catalog.point_at_folder(self.spark, self.qualified(f"source_{name}"), schema, location, "A source table")
         return [self.qualified(f"source_{name}") for name in names]
 
     def save_view(self, name: str, query: str, comment: str) -> DataFrame:
@@ -102,33 +120,13 @@ class Warehouse:
         )
 
     def call(self, name: str) -> DataFrame:
-        """Call a table function. Spark finds one only in the current schema, which is switched for the moment."""
-        catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.schema)
-        try:
-            return self.spark.sql(f"SELECT * FROM {_plain(name)}()")
-        finally:
-            catalog.setCurrentDatabase(previous)
-
-    def _require_replaceable(self, name: str) -> None:
-        # Dropping a managed table would delete its files; dropping an external one only forgets them.
-        catalog, table = self.spark.catalog, self.qualified(name)
-        if catalog.tableExists(table) and catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and was not made by a warehouse")
-
-    def _register(
-        self, name: str, columns: str, location: str, comment: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        table = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet {partitions} "
-            f"COMMENT {literal(comment)} LOCATION {literal(location)}"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
+        """Call a table function. Spark finds one only in the current schema, so that takes a session of its own."""
+        session = side_session(self.spark)
+        session.catalog.setCurrentDatabase(self.schema)
+        return session.sql(f"SELECT * FROM {_plain(name)}()")
+
+    def _opened(self, name: str, partition_by: Sequence[str] | None = None) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), partition_by, self.qualified(name))
 
 
 def _plain(name: str) -> str:

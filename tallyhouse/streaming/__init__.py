@@ -2,6 +2,6 @@
 
 Repeats and late rows may come years after the original, so no watermark would be safe, and a state store would
 have to hold every row forever. The stored tables are the state instead: a batch reads only the partitions that
-it falls into. Each table notes the number of a batch in the step that publishes its rows, so a batch that is
-replayed after a stop changes nothing.
+it falls into. Each table notes a batch in the step that publishes its rows, so a batch that is replayed after a
+stop changes nothing. A stream whose progress folder was lost or replaced stops with an error.
 """

@@ -1,13 +1,15 @@
-"""Running a function over the batches of a stream, and the deduplicating write that several sinks share."""
+"""Running a function over the batches of a stream."""
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.layout.compaction import compact
-from tallyhouse.operators.joins import matching, missing, within_key_ranges
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.steps import Batch
 from tallyhouse.sources.stored import StoredTable
 
 BATCHES_PER_COMPACTION = 50
@@ -15,21 +17,22 @@ BATCHES_PER_COMPACTION = 50
 
 def start(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, Batch], None],
     progress: str,
     every: timedelta | None = None,
     appends_to: Iterable[StoredTable] = (),
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its number, resuming from the ``progress`` folder.
+    """Call ``handle`` with each batch's rows and identity, resuming from the ``progress`` folder.
 
     With ``every`` the query runs on and starts one batch per interval. Without, it ends once it has caught up.
     Now and then, the small files that the batches have left in the tables ``appends_to`` are compacted.
     """
     tables = list(appends_to)
 
-    def run(rows: DataFrame, batch: int) -> None:
-        handle(rows, batch)
-        if (batch + 1) % BATCHES_PER_COMPACTION == 0:
+    def run(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(Folder(stream.sparkSession, progress).read("metadata"))["id"]
+        handle(rows, Batch(stream_id, number))
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
             for table in tables:
                 compact(table)
 
@@ -37,21 +40,3 @@ def start(
     if every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
-
-
-def unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key the table lacks. Rows with equal keys must fall into the same partition.
-
-    The stored rows are first cut down to those that the batch repeats. A batch within the broadcast threshold
-    then filters them where they lie, and the table is never shuffled.
-    """
-    if not table.version.paths:
-        return rows
-    stored = within_key_ranges(table.read_partitions_of(rows), rows, keys)
-    return missing(rows, matching(stored, rows, keys), keys)
-
-
-def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: int) -> None:
-    """Append the ``unseen`` rows of a batch that holds each key once, unless that batch is applied already."""
-    if batch not in table.loads:
-        table.append(unseen(table, rows, keys), load=batch)

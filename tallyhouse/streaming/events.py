@@ -10,9 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.json_fields import json_object
 from tallyhouse.functions.text import literal
+from tallyhouse.loads.batches import append_unseen
 from tallyhouse.nested.events import PAYLOAD_SCHEMAS, typed_fields
 from tallyhouse.operators.aggregates import stack
+from tallyhouse.plans.checkpoints import checkpointed
 from tallyhouse.session import run_together
+from tallyhouse.sources.steps import Batch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import batches
 
@@ -38,17 +41,14 @@ class EventRouter:
         """Catch up and end, or with ``every`` keep running."""
         return batches.start(self._events, self.apply, self._progress, every, self.tables.values())
 
-    def apply(self, events: DataFrame, batch: int) -> None:
+    def apply(self, events: DataFrame, batch: Batch) -> None:
         """Parse one batch once, and append its new events to their tables."""
-        routed = _routed(events.dropDuplicates(["event_id"])).persist()
+        routed = checkpointed(_routed(events.dropDuplicates(["event_id"])))
         appends = [
-            partial(batches.append_unseen, table, _bound_for(routed, name), ["event_id"], batch)
+            partial(append_unseen, table, _bound_for(routed, name), ["event_id"], batch)
             for name, table in self.tables.items()
         ]
-        try:
-            run_together(events.sparkSession, *appends)
-        finally:
-            routed.unpersist()
+        run_together(events.sparkSession, *appends)
 
     def read(self) -> DataFrame:
         """All stored events with their ``destination``; the columns of other destinations are null."""

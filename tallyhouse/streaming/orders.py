@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.loads.batches import append_unseen
 from tallyhouse.medallion.layers import ORDER_COLUMNS, clean_orders
 from tallyhouse.session import run_together
+from tallyhouse.sources.steps import Batch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import batches
 from tallyhouse.views.incremental import IncrementalView
@@ -32,15 +34,15 @@ class SilverOrderStream:
         """Catch up and end, or with ``every`` keep running."""
         return batches.start(self._raw_orders, self.apply, self._progress, every, [self.bronze, self.silver])
 
-    def apply(self, deliveries: DataFrame, batch: int) -> None:
+    def apply(self, deliveries: DataFrame, batch: Batch) -> None:
         """Store one batch in both layers."""
 
         def land() -> None:
-            if batch not in self.bronze.loads:
-                self.bronze.append(deliveries, load=batch)
+            if not self.bronze.has_applied(batch):
+                self.bronze.append(deliveries, batch)
 
         def refine() -> None:
-            batches.append_unseen(self.silver, self._cleaned(deliveries), list(ORDER_COLUMNS), batch)
+            append_unseen(self.silver, self._cleaned(deliveries), list(ORDER_COLUMNS), batch)
 
         run_together(deliveries.sparkSession, land, refine)
 
@@ -70,12 +72,12 @@ class RegionalSummaryStream:
     def refresh_if_due(self) -> None:
         """Catch up now, unless the last refresh is more recent than the interval; the orders then wait."""
         table = self.view.table
-        if not table.loads or datetime.now(UTC) - table.published_at >= self._interval:
+        if "batch" not in table.properties or datetime.now(UTC) - table.published_at >= self._interval:
             batches.start(self._orders, self.apply, self._progress).awaitTermination()
         else:
             log.info("the regional summary is not due before %s", table.published_at + self._interval)
 
-    def apply(self, orders: DataFrame, batch: int) -> None:
+    def apply(self, orders: DataFrame, batch: Batch) -> None:
         """Refresh the view with one batch, if it has any rows."""
         if not orders.isEmpty():
             self.view.fold(orders, batch)

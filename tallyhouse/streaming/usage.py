@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import week_start
+from tallyhouse.loads.batches import unseen
 from tallyhouse.operators.aggregates import stack
+from tallyhouse.sources.steps import Batch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import batches
 from tallyhouse.usage.audit import DASHBOARD, IS_VIEW, USER
@@ -49,15 +51,15 @@ class DashboardUsageStream:
         """Catch up and end, or with ``every`` keep running."""
         return batches.start(self._views, self.apply, self._progress, every, [self.visits])
 
-    def apply(self, views: DataFrame, batch: int) -> None:
+    def apply(self, views: DataFrame, batch: Batch) -> None:
         """Count one batch. Its visits are published last, so that a replay finds the same ones to be new."""
-        if batch in self.visits.loads:
+        if self.visits.has_applied(batch):
             return
         visits = views.where("viewer IS NOT NULL").select(*VISIT).distinct()
-        staged = self.visits.stage(batches.unseen(self.visits, visits, VISIT))
-        first_visits = self.visits.read([staged]).selectExpr("*", "false AS is_view")
+        staged = self.visits.stage(unseen(self.visits, visits, VISIT))
+        first_visits = self.visits.read(staged).selectExpr("*", "false AS is_view")
         self.usage.fold(stack([views, first_visits]), batch)
-        self.visits.swap([], staged, load=batch)
+        self.visits.swap([], staged, batch)
 
     def read(self) -> DataFrame:
         """The usage table so far."""

@@ -1,4 +1,4 @@
-"""Jobs that monitor dashboard and query use. Those that look back take ``as_of=None`` for today."""
+"""Jobs that monitor dashboard and query use. Those that look back do so from ``as_of``, by default today."""
 
 from datetime import date
 
@@ -9,21 +9,19 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.usage import audit
 
-REPORTING_DAY = date(2024, 12, 30)
-
 # How the names of the settings that allow embedding begin.
 EMBEDDING_SETTINGS = "aibi"
 
 
 def audit_most_viewed(
-    spark: SparkSession, sf_dir: str, *, as_of: date | None = REPORTING_DAY, days: int = 30, count: int = 10
+    spark: SparkSession, sf_dir: str, *, as_of: date | None = None, days: int = 30, count: int = 10
 ) -> DataFrame:
     """Find the most viewed dashboards of the last days, and how many people viewed them."""
     return audit.most_viewed(_recent(spark, sf_dir, days, as_of), count)
 
 
 def audit_creation_activity(
-    spark: SparkSession, sf_dir: str, *, as_of: date | None = REPORTING_DAY, days: int = 7
+    spark: SparkSession, sf_dir: str, *, as_of: date | None = None, days: int = 7
 ) -> DataFrame:
     """Track who created dashboards on each of the last days."""
     return audit.creations(_recent(spark, sf_dir, days, as_of))
@@ -34,7 +32,7 @@ def audit_dashboard_viewers(
     sf_dir: str,
     *,
     dashboard_id: str = "dash-00000001",
-    as_of: date | None = REPORTING_DAY,
+    as_of: date | None = None,
     days: int = 30,
     count: int = 50,
 ) -> DataFrame:
@@ -43,7 +41,7 @@ def audit_dashboard_viewers(
 
 
 def audit_embedded_access(
-    spark: SparkSession, sf_dir: str, *, as_of: date | None = REPORTING_DAY, days: int = 30, count: int = 20
+    spark: SparkSession, sf_dir: str, *, as_of: date | None = None, days: int = 30, count: int = 20
 ) -> DataFrame:
     """List the latest uses of the dashboard embedding settings, for a security check."""
     return audit.latest_setting_uses(_recent(spark, sf_dir, days, as_of), EMBEDDING_SETTINGS, count)

@@ -4,17 +4,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import from_halves, halves
+from tallyhouse.functions.selections import formula_selected
 from tallyhouse.functions.text import quoted
+from tallyhouse.loads.batches import pending_loads, rows_of
 from tallyhouse.operators.aggregates import Formulas, named, summarize
-from tallyhouse.operators.joins import matching, missing, within_key_ranges
+from tallyhouse.operators.joins import INTEGER_TYPES, matching, missing, within_key_ranges
 from tallyhouse.operators.merge import MergedTable
 from tallyhouse.plans.checkpoints import written
 from tallyhouse.session import run_together
+from tallyhouse.sources.steps import Step
 from tallyhouse.sources.stored import StoredTable, empty_frame
 
+# Up to this many values of a group key are also given to the scan, as a filter ahead of the join.
+MAX_PUSHED_VALUES = 100
+_PUSHED_TYPES = {*INTEGER_TYPES, "date", "string"}
+
 
 @dataclass(frozen=True)
 class Foldable:
@@ -22,7 +28,7 @@ class Foldable:
 
     Each part is a formula over one source row: a condition to count, whole units to sum, or a value whose least
     or greatest is wanted. The state stays exact, and ``results`` derive means, ratios and rounded figures from
-    the parts, by name, when the view is read.
+    the parts, under names of their own.
     """
 
     keys: Sequence[str]
@@ -46,44 +52,50 @@ class Foldable:
         return summarize(states, self.keys, **{name: f"{merge.get(name, 'sum')}({quoted(name)})" for name in parts})
 
     def finished(self, states: DataFrame) -> DataFrame:
-        """The keys and ``results`` of merged states."""
+        """Merged states with their ``results`` after the keys."""
         sums = {name: from_halves(f"{name}_high", f"{name}_low") for name in self.sums}
-        return states.selectExpr("*", *named(sums)).selectExpr(*map(quoted, self.keys), *named(self.results))
+        parts = [quoted(name) for name in states.columns if name not in self.keys]
+        return states.selectExpr("*", *named(sums)).selectExpr(*map(quoted, self.keys), *named(self.results), *parts)
 
 
 class IncrementalView:
-    """A ``Foldable`` over a source that only grows. If its table is partitioned, a load rewrites only its share."""
+    """A ``Foldable`` over a source that only grows. If its table is partitioned, a load rewrites only its share.
+
+    The table holds the results beside the state, so that SQL readers find them there.
+    """
 
     def __init__(self, table: StoredTable, aggregate: Foldable, source: DataFrame):
         """Open the view, or create it empty. Only the schema of ``source`` is used."""
         self.table = table
         self.aggregate = aggregate
-        table.create(aggregate.merged(aggregate.as_states(empty_frame(table.spark, source.schema))).schema)
+        no_states = aggregate.as_states(empty_frame(table.spark, source.schema))
+        table.create(aggregate.finished(aggregate.merged(no_states)).schema)
 
-    def fold(self, rows: DataFrame, load: int) -> None:
-        """Absorb one load, reading only it and the stored state. A load that was absorbed before is ignored."""
-        if load not in self.table.loads:
-            self._absorb(self.aggregate.as_states(rows), load)
+    def fold(self, rows: DataFrame, step: Step) -> None:
+        """Absorb one load or batch, reading only it and the stored state. One that was absorbed before is ignored."""
+        if not self.table.has_applied(step):
+            self._absorb(self.aggregate.as_states(rows), step)
 
     def catch_up(self, feed: DataFrame, load_column: str) -> None:
-        """``fold`` each load of a feed that the view lacks, oldest first, storing the view after every one.
+        """``fold`` each of a feed's ``pending_loads``, oldest first, storing the view after every one.
 
         Picking the loads out one by one would scan the feed once for each. So a single scan puts the states of
         each load in a folder of its own, and a refresh reads only that folder and the stored view.
         """
-        pending = feed.where(~F.col(load_column).isin(self.table.loads))
+        pending = pending_loads(self.table, feed, load_column)
         by_load = replace(self.aggregate, keys=[*self.aggregate.keys, load_column])
-        states = written(by_load.merged(by_load.as_states(pending)), partition_by=[load_column])
-        for (load,) in sorted(states.select(load_column).distinct().collect()):
-            self._absorb(states.where(F.col(load_column) == load).drop(load_column), load)
+        new_states = by_load.merged(by_load.as_states(rows_of(feed, pending, load_column)))
+        states = written(new_states, partition_by=[load_column])
+        for load in pending:
+            self._absorb(rows_of(states, [load], load_column).drop(load_column), load)
 
     def read(self) -> DataFrame:
         """The view's results as of the last load."""
-        return self.aggregate.finished(self.table.read())
+        return self.table.read().selectExpr(*map(quoted, [*self.aggregate.keys, *self.aggregate.results]))
 
-    def _absorb(self, states: DataFrame, load: int) -> None:
-        stored = self.table.read_partitions_of(states)
-        self.table.replace_partitions(self.aggregate.merged(stored.unionByName(states)), load)
+    def _absorb(self, states: DataFrame, step: Step) -> None:
+        stored = self.table.read_partitions_of(states).drop(*self.aggregate.results)
+        self.table.replace_partitions(self.aggregate.finished(self.aggregate.merged(stored.unionByName(states))), step)
 
 
 class CorrectableView:
@@ -109,19 +121,24 @@ class CorrectableView:
         The view is published first, so a run that stops in between still finds the replaced versions next time.
         """
         merge, refreshed = run_together(
-            self.table.spark, lambda: self.source.stage_merge(changes), lambda: self.table.stage(self._with(changes))
+            self.table.spark, lambda: self.source.stage_merge(changes), lambda: self.table.stage(self.after(changes))
         )
-        self.table.swap(self.table.file_names(), refreshed)
-        self.source.table.swap(*merge)
+        self.table.swap(self.table.version.paths, refreshed)
+        self.source.table.swap_partitions(merge)
 
     def read(self) -> DataFrame:
         """The stored result."""
         return self.table.read()
 
-    def _with(self, changes: DataFrame) -> DataFrame:
-        current, groups = self.source.read(), list(self.keys)
-        replaced = matching(within_key_ranges(current, changes, self.source.keys), changes, self.source.keys)
+    def after(self, changes: DataFrame) -> DataFrame:
+        """The view as it will be with ``changes``. The source is read near their keys and for the touched groups."""
+        current, groups, keys = self.source.read(), list(self.keys), self.source.keys
+        replaced = matching(within_key_ranges(self.source.read_near(changes), changes, keys), changes, keys)
         touched = written(summarize(replaced.unionByName(changes), self.keys))
+        for group, formula in self.keys.items():
+            values = [row[0] for row in summarize(touched, [group]).take(MAX_PUSHED_VALUES + 1)]
+            if len(values) <= MAX_PUSHED_VALUES and dict(touched.dtypes)[group] in _PUSHED_TYPES:
+                current = current.where(formula_selected(formula, values))
         members = matching(current.selectExpr("struct(*) AS _row", *named(self.keys)), touched, groups)
         unchanged = missing(members.select("_row.*"), changes, self.source.keys)
         recomputed = summarize(unchanged.unionByName(changes), self.keys, **self.measures)

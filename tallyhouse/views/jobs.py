@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, since
 from tallyhouse.functions.money import cents, total, with_doubles
 from tallyhouse.loads.batches import LOAD, split_last_load
 from tallyhouse.loads.corrections import ORDER_KEY, OrderFeed
+from tallyhouse.marts.sales_views import category_sales
 from tallyhouse.operators.aggregates import stack_labelled
 from tallyhouse.operators.merge import MergedTable
 from tallyhouse.session import run_together
@@ -15,7 +17,7 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.views import shop, sketched
 from tallyhouse.views.incremental import CorrectableView, IncrementalView
-from tallyhouse.views.materialized import MaterializedView, stale_groups
+from tallyhouse.views.materialized import MaterializedView, refresh_views, stale_groups
 
 COMPLETED_COMMENT = "Completed shop orders with line totals and without personal data"
 
@@ -58,14 +60,32 @@ def mv_regional_summary(spark: SparkSession, sf_dir: str, *, warehouse: Warehous
     """Materialize the regional summary, append the newest load, and show the view before and after a refresh."""
     warehouse = warehouse or Warehouse.scratch(spark)
     earlier, newest = split_last_load(read_table(spark, sf_dir, "order_history"))
-    view = MaterializedView(warehouse.stored("regional_summary"))
-    view.define(shop.regional_summary(_save_shop_orders(warehouse, earlier)))
+    view = MaterializedView(warehouse, "regional_summary")
+    view.define(shop.regional_summary(_save_shop_orders(warehouse, earlier)), ["shop_orders"])
     warehouse.insert("shop_orders", newest)
     stale = view.read()
     view.refresh()
     return with_doubles(stack_labelled("stage", {"stale": stale, "refreshed": view.read()}))
 
 
+def mv_refresh_dependents(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Materialize three views, one built on another, and after a load refresh just those whose sources changed."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    earlier, newest = split_last_load(read_table(spark, sf_dir, "order_history"))
+    star = warehouse.attach(sf_dir, "fact_sales", "dim_product")
+    definitions = {
+        "regional_summary": (shop.regional_summary(_save_shop_orders(warehouse, earlier)), ["shop_orders"]),
+        "region_totals": (shop.region_totals(warehouse.qualified("regional_summary")), ["regional_summary"]),
+        "category_sales": (category_sales(*star), ["source_fact_sales", "source_dim_product"]),
+    }
+    for name, definition in definitions.items():
+        MaterializedView(warehouse, name).define(*definition)
+    warehouse.insert("shop_orders", newest)
+    refreshed = F.col("view_name").isin(refresh_views(warehouse)).alias("refreshed")
+    views = with_doubles(stack_labelled("view_name", {name: warehouse.read(name) for name in definitions}))
+    return views.select("view_name", "region", "product_category", "total_orders", "total_revenue", refreshed)
+
+
 def mv_refresh_incremental(spark: SparkSession, sf_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Fold every load that the view of daily amounts has not seen into it, one at a time, and read the view."""
     history = read_table(spark, sf_dir, "order_history")

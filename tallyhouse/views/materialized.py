@@ -1,33 +1,68 @@
 """A query's stored result, which stays as it is until it is refreshed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.aggregates import named
 from tallyhouse.operators.joins import side_by_side
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.warehouse import Warehouse
 
 
 class MaterializedView:
-    """Any SQL query over catalog tables, stored together with its result."""
+    """Any SQL query over catalog tables, stored together with its result, which SQL reads under the view's name."""
 
-    def __init__(self, table: StoredTable):
-        self.table = table
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._warehouse = warehouse
+        self.table = warehouse.stored(name)
 
-    def define(self, query: str) -> None:
-        """Create or replace the view."""
-        self.table.replace(self.table.spark.sql(query), query=query)
+    @property
+    def sources(self) -> dict[str, str]:
+        """The tables that the view reads, each with its signature at the last refresh."""
+        return self.table.properties["sources"]
+
+    def define(self, query: str, sources: Iterable[str] = ()) -> None:
+        """Create or replace the view.
+
+        ``sources`` names all the warehouse's tables and materialized views that the query reads. Without them
+        there is no telling whether the view is current, and ``refresh_views`` always refreshes it.
+        """
+        signatures = self._signatures(sources)
+        for source in signatures:
+            self.table.spark.catalog.refreshTable(self._warehouse.qualified(source))
+        self.table.replace(self.table.spark.sql(query), query=query, sources=signatures)
 
     def refresh(self) -> None:
         """Run the stored query again. Readers get the old result until the new one is whole."""
-        self.define(self.table.properties["query"])
+        self.define(self.table.properties["query"], self.sources)
+
+    def is_current(self) -> bool:
+        """Whether the sources are known to be as they were at the last refresh. None of their rows is read."""
+        return bool(self.sources) and self.sources == self._signatures(self.sources)
 
     def read(self) -> DataFrame:
         """The stored result. The source is not read."""
         return self.table.read()
 
+    def _signatures(self, sources: Iterable[str]) -> dict[str, str]:
+        return {source: self._warehouse.signature(source) for source in sources}
+
+
+def refresh_views(warehouse: Warehouse) -> list[str]:
+    """Refresh the warehouse's materialized views whose sources have changed, sources first; return their names.
+
+    Each view notes what it was computed from, so after a stop the next run does just what is left.
+    """
+    views = {name: MaterializedView(warehouse, name) for name in warehouse.stored_with("sources")}
+    refreshed = []
+    for name in TopologicalSorter({name: view.sources for name, view in views.items()}).static_order():
+        if name in views and not views[name].is_current():
+            views[name].refresh()
+            refreshed.append(name)
+    return refreshed
+
 
 def stale_groups(stored: DataFrame, live: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The groups that a refresh would alter: ``change`` is 'new', 'gone' or 'changed', with both sides' values."""

@@ -95,6 +95,14 @@ def regional_summary(source: str) -> str:
     """
 
 
+def region_totals(summary: str) -> str:
+    """The figures of a stored ``regional_summary``, added up per region."""
+    return f"""
+        SELECT region, sum(total_orders) AS total_orders, sum(total_revenue) AS total_revenue
+        FROM {summary} GROUP BY region
+    """
+
+
 def daily_totals(history: DataFrame) -> DataFrame:
     """Orders of any status and their undiscounted revenue per day, region and category."""
     return summarize(history, DAILY_KEYS, orders="count(*)", revenue=total(AMOUNT))

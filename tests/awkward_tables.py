@@ -10,7 +10,7 @@ from random import Random
 
 TEXTS = ["a", "A", " a", "a ", "", "NULL", "é", "é", "～", "🙂", 'say "hi"', "o'clock", "a,b\tc\\d\r\ne"]
 REGIONS = ["Northeast", "Northeast", "North", "West", "west", "Zeta", "Côte"]
-CATEGORIES = ["Clothing", "Clothing", "Hardware", "Café Supplies", "Crafts", "clothing"]
+CATEGORIES = ["Clothing", "Clothing", "Hardware", "Café Supplies", "Toys & Games", "clothing"]
 SEGMENTS = ["Corporate", "Corporate", "Enterprise", "Enterprise", " corporate", "Home"]
 CHANNELS = ["online", "online", "Online", "kiosk"]
 NATION_KEYS = [0, 1, 2, 3, 99]

@@ -1,14 +1,16 @@
 """Building small tables and comparing results."""
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,10 +35,8 @@ def deliver(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each source table in a folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(table_path(folder, table))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
@@ -63,12 +63,31 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def operators_run(spark: SparkSession) -> Iterator[set[str]]:
+    """A set that, once the block ends, holds the operators of every plan that ran in it."""
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    start, operators = _flushed_size(spark, log), set()
+    yield operators
+    _flushed_size(spark, log)
+    with log.open("rb") as events:
+        events.seek(start)
+        operators.update(name.decode() for event in events for name in re.findall(rb'"nodeName":"(\w+)', event))
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of all rows that the busiest task holds."""
     sizes = Counter(row[0] for row in rows.selectExpr("spark_partition_id()").collect())
     return max(sizes.values()) / sizes.total()
 
 
+def _flushed_size(spark: SparkSession, log: Path) -> int:
+    # The log is flushed when a job ends.
+    spark.range(1).collect()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return log.stat().st_size
+
+
 def _coarse(row: tuple) -> list[str]:
     return [f"{value + 0.0:.8g}" if isinstance(value, float) else repr(value) for value in row]
 

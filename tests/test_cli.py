@@ -44,3 +44,9 @@ def test_an_unknown_option_is_named(sample_tables, capsys):
     with pytest.raises(SystemExit):
         main(["run", "weekly_growth", sample_tables, "colour=red"])
     assert "no option colour" in capsys.readouterr().err
+
+
+def test_a_missing_required_option_is_named(sample_tables, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "region_order_lookup", sample_tables])
+    assert "needs a value for region" in capsys.readouterr().err

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.dashboards import jobs, permissions, snapshots
 from tallyhouse.dashboards.canvas import import_canvas
-from tallyhouse.dashboards.definition import Dashboard, Dataset, DefinitionError, Filter, Page, Widget
+from tallyhouse.dashboards.definition import Dashboard, Dataset, DefinitionError, Dropdown, Filter, Page, Widget
 from tallyhouse.dashboards.state import Mark, ViewerState
 from tallyhouse.dashboards.widgets import evaluate, marks
 from tallyhouse.functions.selections import Between
@@ -57,7 +57,7 @@ def test_without_choices_every_widget_shows_everything(shown):
     widgets = shown(ViewerState(selections={"town": []}))
     assert set(widgets) == {"total", "shares", "cells", "list"}
     assert_rows(widgets["total"], [(4,)])
-    assert_rows(widgets["shares"], [("Ely", 0.3), ("Rye", 0.3), (None, 0.4)])
+    assert_rows(widgets["shares"], [("Ely", 30, 0.3), ("Rye", 30, 0.3), (None, 40, 0.4)])
     assert [row.price for row in widgets["list"].collect()] == [40, 30, 20, 10]
 
 
@@ -74,6 +74,32 @@ def test_a_parameter_is_a_value_and_a_counter_survives_an_empty_dataset(shown):
     assert_rows(widgets["shares"], [])
 
 
+def test_each_widget_shows_the_same_alone_and_on_a_page(shown):
+    per_seat, seated = {"per_seat": "avg(price / seats)"}, {"seats": Between(1)}
+    widgets = [
+        Widget("per_seat", "counter", "tickets", measures=per_seat, filters=seated),
+        Widget("by_town", "bar", "tickets", {"town": "town"}, per_seat, filters=seated),
+        Widget("in_rye", "counter", "tickets", measures=per_seat, filters={"town": ["Rye"]}),
+        *TICKETS.pages[0].widgets[1:],
+    ]
+    together = shown(ViewerState(), replace(TICKETS, pages=[Page("all", widgets)]))
+    assert_rows(together["per_seat"], [(12.5,)])
+    for widget in widgets:
+        alone = shown(ViewerState(), replace(TICKETS, pages=[Page("one", [widget])]))
+        assert_rows(together[widget.name], alone[widget.name])
+
+
+@pytest.mark.parametrize("choices", [["seat", "stand"], "kinds"])
+def test_a_dropdown_sets_a_parameter_to_one_of_its_choices(shown, choices):
+    datasets = {**TICKETS.datasets, "kinds": Dataset("SELECT kind FROM {tickets}")}
+    dashboard = replace(TICKETS, datasets=datasets, dropdowns=[Dropdown("pick", {"tickets": "kind"}, choices, "seat")])
+    assert_rows(shown(ViewerState(), dashboard)["total"], [(3,)])
+    assert_rows(shown(ViewerState(dropdowns={"pick": "stand"}), dashboard)["total"], [(1,)])
+    for state in (ViewerState(dropdowns={"pick": "All"}), ViewerState(parameters={"kind": "All"})):
+        with pytest.raises(DefinitionError, match="does not offer"):
+            shown(state, dashboard)
+
+
 def test_a_variable_switches_the_field_and_keeps_the_groups(shown):
     cells = shown(ViewerState(variables={"measured": "seats"}))["cells"]
     assert_rows(cells, [("Ely", "seat", 1), ("Ely", "stand", 0), ("Rye", "seat", 4), (None, "seat", 2)])
@@ -136,12 +162,15 @@ def test_a_canvas_export_over_catalog_tables_is_imported(spark, sources, warehou
         placed("towns", "filter-multi-select", ["`town`"], True),
         placed("kinds", "bar", ["`kind`", "SUM(`price`)"], False),
         placed("each", "bar", ["`seats`", "`kind`"], True, {"y": seats_axis}),
+        placed("prices", "counter", ["`price`"], True, {"value": {"fieldName": "price"}}),
+        placed("dear", "bar", ["count_if(price > 35)", "upper(kind)"], False),
     ]
     datasets = [{"name": "sold", "query": f"SELECT * FROM {warehouse.qualified('tickets')}"}]
-    dashboard = import_canvas(json.dumps({"datasets": datasets, "pages": [{"name": "only", "layout": layout}]}))
+    dashboard = import_canvas(spark, json.dumps({"datasets": datasets, "pages": [{"name": "only", "layout": layout}]}))
     charts = marks(evaluate(spark, dashboard, {}, {"viewer": ViewerState(selections={"towns": ["Rye", None]})}))
     options = [("towns", town, None) for town in ("Ely", "Rye", None)]
     expected = [*options, ("kinds", "seat", 70.0), ("each", "seat", 4.0), ("each", "seat", 2.0)]
+    expected += [("prices", None, 30.0), ("prices", None, 40.0), ("dear", "SEAT", 1.0)]
     assert_rows(charts.select("widget", "label", "value"), expected)
 
 

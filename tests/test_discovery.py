@@ -9,10 +9,10 @@ import pytest
 from tallyhouse.discovery import jobs, lineage, profiles
 from tallyhouse.discovery.matching import match_terms
 from tallyhouse.operators.fuzzy import edit_distance_join
-from tallyhouse.operators.graph import all_distances
-from tallyhouse.sources.synthetic import generate_sales
+from tallyhouse.operators.graph import all_distances, joined_paths
 from tallyhouse.sources.tables import read_table
-from tests.support import assert_rows, bag, duckdb_over, executed_plan
+from tests.support import assert_rows, bag, duckdb_over, executed_plan, largest_partition_share
+from tests.synthetic import generate_sales
 
 
 def edits(left: str, right: str) -> int:
@@ -53,6 +53,30 @@ def test_all_distances_equal_a_search_from_every_node(frame):
     assert_rows(all_distances(frame("source INT, target INT", *edges)), expected)
 
 
+def test_the_paths_through_a_hub_spread_over_all_tasks(spark):
+    arriving, leaving = (spark.range(200).selectExpr(f"id AS {end}", "-1 AS via") for end in ("source", "target"))
+    paths = joined_paths(arriving, leaving, tile_edges=20)
+    assert paths.count() == paths.distinct().count() == 200 * 200
+    assert largest_partition_share(paths) < 0.25
+
+
+def test_a_table_graph_keeps_loops_and_marks_what_feeds_the_column(frame):
+    upstream = [
+        ("mid", "k", "top", "ref", 1, True),
+        ("mid", None, "top", "ref", 1, False),
+        ("top", "x", "top", "y", 1, False),
+        ("raw", "id", "mid", "k", 2, True),
+        ("raw", "id", "mid", "other", 2, False),
+        ("top", "y", "raw", None, 3, False),
+    ]
+    others = [("top", "ref", "report", "ref"), (None, None, "raw", "id"), ("mid", "k", "top", "ref")]
+    schema = ", ".join(f"{name} STRING" for name in [*lineage.COLUMN_EDGE, "producer"])
+    edges = frame(schema, *((*edge[:4], "a") for edge in upstream), *((*edge, "b") for edge in others))
+    assert lineage.most_fed_table(edges) == "mid"
+    assert_rows(lineage.table_graph(edges, "top", "ref"), [(*edge, "a") for edge in upstream])
+    assert lineage.table_graph(edges, "unknown", "ref").isEmpty()
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_table_lineage_in_both_directions(frame, settings, broadcast_limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})

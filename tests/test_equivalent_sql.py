@@ -4,12 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyhouse.plans.summary import summarize_plan
-from tallyhouse.registry import all_jobs, equivalent_sql
+from tallyhouse.dashboards.definition import DefinitionError
+from tallyhouse.registry import equivalent_sql, repeatable_jobs
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_rows, deliver, duckdb_over
+from tests.support import assert_rows, deliver, duckdb_over, operators_run
 
-STATED_JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
+STATED_JOBS = {name: job for name, job in repeatable_jobs().items() if equivalent_sql(job)}
 
 UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"}
 
@@ -22,7 +22,7 @@ UNFAVOURABLE_SETTINGS = {
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def outcomes(request, spark, sample_tables, tmp_path_factory):
-    """DuckDB over one set of tables, and the selected jobs' results on it, computed side by side."""
+    """DuckDB over one set of tables, the selected jobs' results on it, and the operators of all their plans."""
     session, folder = spark.newSession(), sample_tables
     if request.param != "sample":
         folder = tmp_path_factory.mktemp(request.param)
@@ -35,20 +35,29 @@ def outcomes(request, spark, sample_tables, tmp_path_factory):
 
     def run(name):
         result = STATED_JOBS[name](session, str(folder))
-        return result.columns, result.collect(), summarize_plan(result).operators
+        return result.columns, result.collect()
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    names = [params["name"] for params in selected if params["outcomes"] == request.param]
-    yield duckdb_over(folder), {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    names = [params["name"] for params in selected if params["outcomes"] == request.param and "name" in params]
+    with operators_run(spark) as operators, ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(run, name) for name in names}
+    return duckdb_over(folder), results, operators
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_equals_its_sql(outcomes, name):
-    database, results = outcomes
-    columns, rows, operators = results[name].result()
+    database, results, _ = outcomes
+    if name == "dashboard_parameter_control" and not database.sql("FROM dim_product").fetchone():
+        # Without products, the dropdown does not offer the category that this job picks.
+        assert isinstance(results[name].exception(), DefinitionError)
+        return
+    columns, rows = results[name].result()
     expected = database.sql(equivalent_sql(STATED_JOBS[name]))
     assert columns == expected.columns
     assert_rows(rows, expected.fetchall())
+
+
+def test_no_job_runs_an_unscalable_operator(outcomes):
+    _, results, operators = outcomes
+    assert bool(operators) >= bool(results)
     assert UNSCALABLE_OPERATORS.isdisjoint(operators)

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.operators.joins import (
     Lookup,
     grid,
+    hot_keys,
     matching,
     missing,
     side_by_side,
@@ -12,9 +13,10 @@ from tallyhouse.operators.joins import (
     star_join_query,
     within_key_ranges,
 )
+from tallyhouse.plans.checkpoints import written
 from tallyhouse.plans.summary import summarize_plan
-from tallyhouse.sources.synthetic import generate_sales
 from tests.support import assert_rows, largest_partition_share
+from tests.synthetic import generate_sales
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -52,16 +54,28 @@ def test_only_dimensions_under_the_threshold_are_broadcast(spark, sales, custome
 def test_keys_of_other_types_join_correctly(sales, customers, settings, key):
     settings(NO_BROADCAST)
     facts, dimension = sales.selectExpr(f"{key} AS key", "order_id"), customers.selectExpr(f"{key} AS key", "name")
-    assert_rows(star_join(facts, [Lookup(dimension, "key")], ["order_id"]), facts.join(dimension, "key"))
+    salted = star_join(facts, [Lookup(dimension, "key")], ["order_id"])
+    assert_rows(salted, facts.join(dimension, "key"))
+    assert largest_partition_share(salted) < 0.22
 
 
-def test_the_sql_form_is_salted_too(spark, sales, customers, settings):
+def test_the_sql_form_follows_its_table_of_hot_keys(spark, sales, customers, settings):
     settings(NO_BROADCAST)
     sales.createOrReplaceTempView("hot_sales")
     customers.createOrReplaceTempView("many_customers")
-    query = star_join_query(spark, "hot_sales", {"customer_id": "SELECT * FROM many_customers"}, ["order_id"])
-    assert_rows(spark.sql(query), sales.join(customers, "customer_id"))
-    assert largest_partition_share(spark.sql(query)) < 0.22
+    lookups = {"customer_id": "SELECT * FROM many_customers"}
+    query = star_join_query("hot_sales", lookups, ["order_id"], salted={"customer_id": "known_hot"})
+    shares = []
+    for counted in (sales.limit(0), sales):
+        written(hot_keys(counted, ["customer_id"])).createOrReplaceTempView("known_hot")
+        assert_rows(spark.sql(query), sales.join(customers, "customer_id"))
+        shares.append(largest_partition_share(spark.sql(query)))
+    assert shares[0] > 0.33 and shares[1] < 0.22
+
+
+def test_only_keys_that_are_counted_as_hot_are_salted(sales):
+    [hot] = hot_keys(sales.dropna(), ["customer_id", "order_id"]).collect()
+    assert (hot.key_column, hot.salts) == ("customer_id", 64)
 
 
 @pytest.mark.parametrize("session_settings", [{}, NO_BROADCAST])
@@ -83,6 +97,11 @@ def test_key_ranges_keep_every_row_that_could_match(frame, batch, kept):
     assert_rows(within_key_ranges(keyed([1, 2, 3, 4, 5, None]), keyed(batch), ["k", "name"]), keyed(kept))
 
 
+def test_a_late_row_widens_only_the_key_range_of_its_own_partition(spark, frame):
+    stored, batch = spark.range(30).selectExpr("id", "id DIV 10 AS month"), [(3, 0), (27, 2), (28, 2)]
+    assert_rows(within_key_ranges(stored, frame("id BIGINT, month BIGINT", *batch), ["id"], per=["month"]), batch)
+
+
 def test_side_by_side_tells_a_missing_row_from_a_row_of_nulls(frame):
     old, new = frame("k INT, v INT", (None, None), (1, 5)), frame("k INT, v INT", (None, 7), (2, None))
     pairs = side_by_side(["k"], old=old, new=new)

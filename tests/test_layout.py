@@ -9,11 +9,12 @@ from tallyhouse.functions.selections import Between
 from tallyhouse.layout import jobs, statistics
 from tallyhouse.layout.clustering import cluster, clustering_columns, set_clustering
 from tallyhouse.layout.compaction import compact, worth_merging
-from tallyhouse.layout.health import file_health, file_sizes
+from tallyhouse.layout.health import Extent, file_health
 from tallyhouse.layout.rewriting import Rewrite, RowsChangedError, publish_rewrite, same_rows
-from tallyhouse.sources.synthetic import generate_sales
+from tallyhouse.plans.summary import summarize_plan
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, bag, deliver, on_disk
+from tests.synthetic import generate_sales
 
 
 @pytest.fixture
@@ -28,8 +29,12 @@ def fragmented(sales, warehouse):
     return table
 
 
+def files_of(table):
+    return set(table.read().inputFiles())
+
+
 def target_for(table, file_count):
-    return sum(file_sizes(table).values()) // file_count + 1
+    return file_health(table).first().size_bytes // file_count + 1
 
 
 def skipped_shares(table, column, selections):
@@ -46,18 +51,20 @@ def test_compaction_fills_files_to_the_target_and_then_rests(sales, fragmented):
     assert rewrite.files_removed == 20 and rewrite.files_added in (3, 4)
     assert not file_health(fragmented, target).first().needs_compaction
     assert_rows(fragmented.read(), sales)
-    files = fragmented.file_names()
+    files = files_of(fragmented)
     assert compact(fragmented, target_bytes=target) == Rewrite()
-    assert fragmented.file_names() == files
+    assert files_of(fragmented) == files
 
 
-def test_a_condition_limits_compaction_to_the_files_that_it_touches(sales, fragmented):
-    before = set(fragmented.file_names())
-    rewrite = compact(fragmented, "order_date >= DATE '2024-10-01'")
-    assert rewrite.files_removed in (3, 4) and rewrite.files_added == 1
-    assert len(before & set(fragmented.file_names())) == 20 - rewrite.files_removed
-    assert_rows(fragmented.read(), sales)
-    assert compact(fragmented, "order_date >= DATE '2024-10-01'") == Rewrite()
+def test_a_condition_limits_compaction_to_the_folders_that_it_touches(sales, warehouse):
+    table = warehouse.stored("sales")
+    for year, files in ((2023, 6), (2024, 4)):
+        table.append(sales.where(f"year(order_date) = {year}").repartition(files))
+    before = files_of(table)
+    assert compact(table, "order_date >= DATE '2024-10-01'") == Rewrite(4, 1)
+    assert len(before & files_of(table)) == 6
+    assert_rows(warehouse.read("sales"), sales)
+    assert compact(table, "order_date >= DATE '2024-10-01'") == Rewrite()
 
 
 def test_a_partitioned_table_is_compacted_within_its_partitions(frame, warehouse):
@@ -74,15 +81,16 @@ def test_a_partitioned_table_is_compacted_within_its_partitions(frame, warehouse
     [([1], 0), ([1, 1, 100], 2), ([1, 100], 2), ([60, 100], 0), ([64, 64], 0), ([63, 63, 63], 3)],
 )
 def test_files_are_merged_only_if_they_become_fewer(sizes, merged):
-    assert len(worth_merging({f"file{number}": size for number, size in enumerate(sizes)}, 128)) == merged
+    folders = {f"load{number}": Extent(1, size) for number, size in enumerate(sizes)}
+    assert len(worth_merging(folders, 128)) == merged
 
 
 def test_a_rewrite_that_changed_a_row_is_not_published(fragmented):
-    files = fragmented.file_names()
+    files = files_of(fragmented)
     altered = fragmented.stage(fragmented.read().replace(7, 8, "order_id"))
     with pytest.raises(RowsChangedError):
-        publish_rewrite(fragmented, files, altered)
-    assert fragmented.file_names() == files
+        publish_rewrite(fragmented, fragmented.version.paths, altered)
+    assert files_of(fragmented) == files
 
 
 def test_the_row_check_sees_moved_nulls_and_lost_copies(frame):
@@ -116,7 +124,7 @@ def test_a_hot_value_is_spread_over_several_files(fragmented):
 
 
 def test_later_runs_rewrite_only_new_or_badly_placed_files(sales, fragmented):
-    target, by_date = target_for(fragmented, 20), set(fragmented.file_names())
+    target, by_date = target_for(fragmented, 20), files_of(fragmented)
     assert cluster(fragmented, target) == Rewrite()
     set_clustering(fragmented, ["order_date"])
     assert cluster(fragmented, target) == Rewrite()
@@ -124,12 +132,12 @@ def test_later_runs_rewrite_only_new_or_badly_placed_files(sales, fragmented):
     late = sales.where("order_id < 500")
     fragmented.append(late.repartition(3))
     assert cluster(fragmented, target).files_removed == 3
-    assert by_date < set(fragmented.file_names())
+    assert by_date < files_of(fragmented)
     assert cluster(fragmented, target) == Rewrite()
 
     set_clustering(fragmented, ["region_id"])
     cluster(fragmented, target)
-    assert by_date.isdisjoint(fragmented.file_names())
+    assert by_date.isdisjoint(files_of(fragmented))
     assert fmean(skipped_shares(fragmented, "region_id", [[region] for region in range(1, 11)])) > 0.8
     assert_rows(fragmented.read(), sales.union(late))
 
@@ -144,12 +152,9 @@ def test_statistics_cover_every_file_and_by_default_the_first_32_columns(spark,
     assert_rows(per_file.select("row_count", "min_c31", "max_c31"), [(2, 31, 32), (0, None, None)])
 
 
-def test_a_skipping_read_opens_few_files_and_also_those_without_statistics(sales, fragmented, warehouse):
-    per_file = warehouse.save("file_statistics", statistics.file_statistics(fragmented), "Statistics")
-    fragmented.append(sales.coalesce(1))
-    december = statistics.read_matching(fragmented, per_file, {"order_date": Between(date(2024, 12, 1))})
-    assert len(december.inputFiles()) <= 3
-    assert_rows(december, fragmented.read().where("order_date >= DATE '2024-12-01'"))
+def test_the_filter_of_the_skipping_job_reaches_parquet(spark, sample_tables):
+    [scan] = summarize_plan(jobs.layout_skipping_revenue(spark, sample_tables)).scans
+    assert "GreaterThanOrEqual(order_date,2024-10-01)" in scan.pushed_filters
 
 
 @pytest.fixture(params=["awkward", "empty"])

@@ -7,12 +7,13 @@ import pytest
 
 from tallyhouse.functions.selections import Between
 from tallyhouse.metrics.formats import formatted
-from tallyhouse.metrics.loading import model_from_yaml, sales_model
+from tallyhouse.metrics.loading import load_model, model_from_yaml, sales_model, save_model
 from tallyhouse.metrics.model import MetricModel
 from tallyhouse.metrics.questions import TopRequest, answer
-from tallyhouse.metrics.terms import Term, TermError
+from tallyhouse.metrics.terms import Formula, Term, TermError
 from tallyhouse.plans.summary import summarize_plan
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_partition_share
+from tests.synthetic import generate_sales
 
 DEFINITION = """
 source: tickets
@@ -72,6 +73,35 @@ def test_filters_apply_before_the_measures_and_having_after(model):
     assert_rows(model.query(["Kind"], {"total": "Takings"}, having="total > 37"), [("STAND", 50)])
 
 
+def test_a_request_may_group_and_filter_by_expressions_and_keep_the_first_rows(model):
+    year = Formula("year(`Day`)")
+    assert_rows(model.query({"year": year}, ["Takings"]), [(2024, 37), (2023, 50), (None, 3)])
+    by_initial = model.query({"initial": Formula("left(`Venue`, 1)")}, ["Takings"], where={year: [2024]})
+    assert_rows(by_initial, [("H", 30), (None, 7)])
+    assert model.query({"year": year}, ["Takings"], order_by=["Takings"], limit=2).collect() == [(None, 3), (2024, 37)]
+    with pytest.raises(TermError, match="unknown field"):
+        model.query([Formula("year(`Birthday`)")], ["Takings"])
+
+
+def test_a_saved_model_is_found_by_name_in_another_session_and_sees_new_rows(spark, frames, warehouse):
+    warehouse.save("tickets", frames["tickets"], "Tickets")
+    text = "columns_as_fields: true\nmeasures: [{name: seated, expr: \"count_if(kind = 'seat')\"}]"
+    name = save_model(warehouse, "ticket_metrics", f"source: {warehouse.qualified('tickets')}\n{text}")
+    assert_rows(load_model(spark, name).query([], ["seated"]), [(2,)])
+    warehouse.insert("tickets", frames["tickets"])
+    assert_rows(load_model(spark.newSession(), name).query(["venue_id"], ["seated"], {"venue_id": [1]}), [(1, 2)])
+    for other in ("tickets", "nothing"):
+        with pytest.raises(TermError, match="unknown metric model"):
+            load_model(spark, warehouse.qualified(other))
+
+
+def test_a_model_without_a_row_key_spreads_a_hot_key(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tables = {"sales": generate_sales(spark, 30_000, hot_share=0.4), "buyers": spark.range(1000)}
+    text = "{source: sales, joins: [{name: buyer, source: buyers, on: source.customer_id = buyer.id}]}"
+    assert largest_partition_share(model_from_yaml(spark, text, tables).rows_for(["buyer.id"])) < 0.22
+
+
 def test_words_resolve_by_name_then_display_name_then_synonym(spark, frames):
     model = model_from_yaml(spark, DEFINITION, frames)
     assert model.query(["VENUE"], ["Sales"]).columns == ["Venue Name", "Takings"]

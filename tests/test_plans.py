@@ -3,10 +3,10 @@
 import pytest
 
 from tallyhouse.plans.summary import summarize_plan
-from tallyhouse.registry import all_jobs
-from tests.support import executed_plan
+from tallyhouse.registry import repeatable_jobs
+from tests.support import executed_plan, operators_run
 
-JOBS = all_jobs()
+JOBS = repeatable_jobs()
 
 
 @pytest.fixture
@@ -57,3 +57,14 @@ def test_ranking_all_products_reads_the_sales_once(result):
 
 def test_a_payload_is_parsed_in_one_place_for_all_its_fields(result):
     assert executed_plan(result("events_purchase_lines")).count("transform(") == 1
+
+
+def test_a_year_asked_of_a_saved_model_reaches_the_scan(result):
+    scans = summarize_plan(result("metric_saved_model").where("request = 'monthly'")).scans
+    assert any("GreaterThanOrEqual(order_date,2024-01-01)" in scan.pushed_filters for scan in scans)
+
+
+def test_a_merge_aggregates_by_hashing(spark, result):
+    with operators_run(spark) as operators:
+        result("orders_merge_upsert")
+    assert "HashAggregate" in operators and "SortAggregate" not in operators

@@ -14,8 +14,8 @@ from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.ranking import first_per_key, qualify, ranked_query, top_matched_rows, top_per_group
 from tallyhouse.operators.series import Series
 from tallyhouse.plans.summary import summarize_plan
-from tallyhouse.sources.synthetic import generate_sales
 from tests.support import assert_rows, bag
+from tests.synthetic import generate_sales
 
 
 def test_the_distributed_rank_equals_the_window_function(spark, frame):

@@ -11,8 +11,9 @@ import pytest
 from tallyhouse.plans.checkpoints import scratch_folder, shared_folder
 from tallyhouse.sources.delimited import SEPARATORS, read_delimited, write_delimited
 from tallyhouse.sources.relations import relation
+from tallyhouse.sources.steps import Batch, Load, ResumeError
 from tallyhouse.sources.tables import read_table, stream_table
-from tallyhouse.sources.versions import ConcurrentWriteError
+from tallyhouse.sources.versions import ConcurrentWriteError, VersionedFolder
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_rows, on_disk
 
@@ -34,12 +35,48 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(warehouse.stored("numbers").read(), spark.range(3))
 
 
-def test_the_latest_version_is_found_also_when_old_records_have_expired(warehouse):
+@pytest.mark.parametrize("partition_by", [[], ["odd"]])
+def test_a_stop_before_any_catalog_statement_leaves_a_whole_table(spark, warehouse, monkeypatch, partition_by):
+    old, new = (spark.range(count).selectExpr("id", "id % 2 AS odd") for count in (2, 3))
+    warehouse.save("numbers", old, "Numbers", partition_by=partition_by)
+    sql, seen = spark.sql, []
+
+    def after_a_read(statement):
+        seen.append(warehouse.read("numbers").count())
+        return sql(statement)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", after_a_read)
+        assert_rows(warehouse.save("numbers", new, "Numbers", partition_by=partition_by), new)
+    assert seen[0] == 2 and set(seen) <= {2, 3}
+
+
+def test_a_new_catalog_learns_a_table_when_it_is_opened(spark, warehouse):
+    for count in (1, 2):
+        warehouse.stored("numbers").append(spark.range(count))
+    again = Warehouse(spark, warehouse.root, "reopened")
+    again.stored("numbers")
+    assert_rows(spark.sql("SELECT * FROM reopened.numbers"), [(0,), (0,), (1,)])
+
+
+def test_only_the_latest_batch_of_the_same_stream_may_come_again(spark, warehouse):
+    table = warehouse.stored("numbers")
+    table.append(spark.range(1), Batch("first", 4))
+    assert table.has_applied(Batch("first", 4)) and not table.has_applied(Batch("first", 5))
+    for batch in (Batch("first", 0), Batch("second", 4), Batch("second", 5)):
+        with pytest.raises(ResumeError, match="progress folder"):
+            table.has_applied(batch)
+
+
+def test_the_latest_version_is_found_also_when_old_records_have_expired(spark, warehouse):
+    def opened():
+        return VersionedFolder(spark, warehouse.path("notes"))
+
     for number in range(1, 13):
-        warehouse.stored("notes").publish([], {"number": number})
-        assert warehouse.stored("notes").properties == {"number": number}
+        opened().publish([], {"number": number})
+        assert opened().properties == {"number": number}
     min(on_disk(warehouse.path("notes")).glob("versions/*.json")).unlink()
-    assert warehouse.stored("notes").properties == {"number": 12}
+    assert opened().properties == {"number": 12}
 
 
 def test_a_writer_that_missed_a_change_is_refused(spark, warehouse):
@@ -54,8 +91,8 @@ def test_appends_are_noted_and_must_fit_the_schema(spark, warehouse):
     table = warehouse.stored("numbers")
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.append(spark.range(2), load=7)
-    table.append(spark.range(1), load=3)
+    table.append(spark.range(2), Load(7, 2))
+    table.append(spark.range(1), Load(3, 1))
     with pytest.raises(ValueError, match="holds"):
         table.append(spark.range(1).selectExpr("string(id) AS id"))
     assert warehouse.stored("numbers").loads == [7, 3]
@@ -66,21 +103,23 @@ def test_replacing_partitions_leaves_the_files_of_the_others(frame, warehouse):
     table = warehouse.stored("parts", partition_by=["part"])
     table.append(frame("part STRING, n INT", ("a/b c%", 1), ("kept [1]", 2), (None, 3), ("007", 6)))
     table.append(frame("part STRING, n INT", ("a/b c%", 4)))
-    untouched = {file for file in table.file_names() if "kept" in file}
+    untouched = {file for file in table.read().inputFiles() if "kept" in file}
     table.replace_partitions(frame("part STRING, n INT", ("a/b c%", 10), (None, 30), ("new", 50)))
     assert_rows(table.read(), [("a/b c%", 10), ("kept [1]", 2), (None, 30), ("new", 50), ("007", 6)])
-    assert untouched and untouched < set(table.file_names())
+    assert untouched and untouched < set(table.read().inputFiles())
+    assert_rows(warehouse.read("parts"), table.read())
+    assert_rows(warehouse.read("parts").where("part IS NULL"), [(None, 30)])
     assert_rows(table.read_partitions_of(frame("part STRING", (None,), ("new",))), [(None, 30), ("new", 50)])
 
 
-def test_superseded_files_are_listed_and_never_removed(spark, warehouse):
+def test_superseded_folders_are_listed_and_never_removed(spark, warehouse):
     table = warehouse.stored("numbers")
-    assert table.superseded_files().isEmpty()
+    assert table.superseded_folders() == []
     table.replace(spark.range(3))
-    old_files = table.file_names()
+    old_folder = table.location(*table.version.paths)
     table.replace(spark.range(5))
-    assert sorted(table.relative(row.file) for row in table.superseded_files().collect()) == old_files
-    assert all(on_disk(table.location(file)).exists() for file in old_files)
+    assert table.superseded_folders() == [old_folder]
+    assert_rows(spark.read.parquet(old_folder), spark.range(3))
 
 
 def test_saving_again_replaces_rows_columns_and_comments(spark, warehouse):

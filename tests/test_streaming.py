@@ -15,8 +15,7 @@ from tests.support import assert_rows, deliver, duckdb_over
 
 TABLES = awkward_tables(seed=4)
 
-
-@pytest.mark.parametrize(
+EVERY_STREAM = pytest.mark.parametrize(
     ("job", "source", "failing_table", "options"),
     [
         (jobs.stream_silver_orders, "raw_orders", "streamed_silver_orders", {}),
@@ -25,6 +24,9 @@ TABLES = awkward_tables(seed=4)
         (jobs.stream_dashboard_usage, "audit_log", "dashboard_visits", {}),
     ],
 )
+
+
+@EVERY_STREAM
 def test_late_files_and_restarts_lose_and_double_nothing(
     spark, warehouse, tmp_path, monkeypatch, job, source, failing_table, options
 ):
@@ -53,6 +55,24 @@ def test_late_files_and_restarts_lose_and_double_nothing(
     assert_rows(run(), duckdb_over(tmp_path).sql(equivalent_sql(job)).fetchall())
 
 
+@EVERY_STREAM
+def test_a_new_progress_folder_is_an_error_and_loses_nothing(
+    spark, warehouse, tmp_path, monkeypatch, job, source, failing_table, options
+):
+    def run():
+        return job(spark, str(tmp_path), warehouse=warehouse, **options)
+
+    deliver(tmp_path, source, TABLES[source][::2])
+    run()
+    before, path = warehouse.read(failing_table).collect(), warehouse.path
+    deliver(tmp_path, source, TABLES[source][1::2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="restore the progress folder"):
+        patch.setattr(warehouse, "path", lambda name: path(name.replace("_progress", "_new_progress")))
+        run()
+    assert_rows(warehouse.read(failing_table), before)
+    assert_rows(run(), duckdb_over(tmp_path).sql(equivalent_sql(job)).fetchall())
+
+
 def test_a_backlog_is_taken_file_by_file_and_compacted_on_the_way(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     files = [TABLES["raw_orders"][:30], TABLES["raw_orders"][20:60], TABLES["raw_orders"][:30]]
@@ -60,7 +80,7 @@ def test_a_backlog_is_taken_file_by_file_and_compacted_on_the_way(spark, warehou
         deliver(tmp_path, "raw_orders", deliveries)
     orders = SilverOrderStream(warehouse, stream_table(spark, str(tmp_path), "raw_orders", max_batch_bytes=1))
     orders.start().awaitTermination()
-    assert orders.bronze.loads == [0, 1, 2] and len(orders.bronze.file_names()) == 2
+    assert orders.bronze.properties["batch"][1] == 2 and len(orders.bronze.read().inputFiles()) == 2
     assert_rows(orders.bronze.read(), [row for deliveries in files for row in deliveries])
     assert_rows(orders.read(), {row[:-1] for row in TABLES["raw_orders"][:60]})
 
@@ -88,7 +108,8 @@ def test_the_summary_waits_for_its_interval_and_for_rows(spark, warehouse, tmp_p
     assert orders_shown(at_most_every=timedelta(0)) == 15
     deliver(tmp_path, "order_history", [])
     assert orders_shown(at_most_every=timedelta(0)) == 15
-    assert warehouse.stored("streamed_regional_summary").loads == [0, 1]
+    assert warehouse.stored("streamed_regional_summary").properties["batch"][1] == 1
+    assert warehouse.read("streamed_regional_summary").selectExpr("sum(total_orders)").first() == (15,)
 
 
 def test_a_running_summary_follows_new_files(spark, warehouse, tmp_path):

@@ -4,20 +4,23 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.functions.dates import month_start
 from tallyhouse.loads import exports, restating
 from tallyhouse.loads import jobs as load_jobs
 from tallyhouse.loads.batches import append_loads, split_last_load
 from tallyhouse.operators.aggregates import summarize
 from tallyhouse.operators.merge import Deliveries, MergedTable
+from tallyhouse.plans.summary import summarize_plan
 from tallyhouse.registry import equivalent_sql
-from tallyhouse.sources.synthetic import generate_sales
+from tallyhouse.sources.steps import Load, ResumeError
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.versions import VersionedFolder
 from tallyhouse.views import jobs, shop, sketched
 from tallyhouse.views.incremental import CorrectableView, IncrementalView
-from tallyhouse.views.materialized import MaterializedView
+from tallyhouse.views.materialized import MaterializedView, refresh_views
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_rows, bag, deliver, duckdb_over, on_disk
+from tests.synthetic import generate_sales
 
 ORDERS = "id INT, status STRING, price INT"
 
@@ -45,7 +48,7 @@ def test_a_temporary_view_belongs_to_its_session(spark, sample_tables):
 
 def test_a_materialized_view_changes_only_by_a_refresh_that_succeeds(spark, warehouse):
     def view():
-        return MaterializedView(warehouse.stored("total"))
+        return MaterializedView(warehouse, "total")
 
     warehouse.save("numbers", spark.range(3), "Numbers")
     view().define(f"SELECT sum(IF(id < 0, raise_error('stopped'), id)) AS total FROM {warehouse.qualified('numbers')}")
@@ -58,13 +61,40 @@ def test_a_materialized_view_changes_only_by_a_refresh_that_succeeds(spark, ware
     assert_rows(view().read(), [(13,)])
 
 
+def test_a_refresh_follows_dependencies_and_a_rerun_does_only_what_is_left(spark, warehouse, monkeypatch):
+    for table in ("numbers", "others"):
+        warehouse.save(table, spark.range(3), "Numbers")
+    for name, source in {"total": "numbers", "doubled": "total", "unrelated": "others"}.items():
+        query = f"SELECT 2 * sum(id) AS id FROM {warehouse.qualified(source)}"
+        MaterializedView(warehouse, name).define(query, [source])
+    warehouse.insert("numbers", spark.range(10, 11))
+    refresh = MaterializedView.refresh
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(MaterializedView, "refresh", lambda view: 1 / 0 if "total" in view.sources else refresh(view))
+        refresh_views(warehouse)
+    assert [warehouse.read(name).first().id for name in ("total", "doubled", "unrelated")] == [26, 12, 6]
+    assert (refresh_views(warehouse), refresh_views(warehouse)) == (["doubled"], [])
+    assert_rows(warehouse.read("doubled"), [(52,)])
+
+
+def test_a_late_part_of_an_applied_load_is_an_error(history, warehouse):
+    table, view = warehouse.stored("history"), IncrementalView(warehouse.stored("daily"), shop.DAILY_AMOUNTS, history)
+    for apply in (lambda feed: append_loads(table, feed), lambda feed: view.catch_up(feed, "load_batch")):
+        apply(history)
+        with pytest.raises(ResumeError, match="load 2 was applied with"):
+            apply(history.union(history.where("load_batch = 2").limit(1)))
+        with pytest.raises(ValueError, match="no load_batch"):
+            apply(history.replace(2, None, "load_batch"))
+
+
 def test_folding_loads_in_any_order_and_twice_equals_one_computation(history, warehouse):
     def view(name):
         return IncrementalView(warehouse.stored(name), shop.DAILY_AMOUNTS, history)
 
-    view("at_once").fold(history, load=0)
+    view("at_once").fold(history, Load(0, history.count()))
     for load in (10, -1, 10, 2, -1):
-        view("by_load").fold(history.where(history.load_batch == load), load)
+        rows = history.where(history.load_batch == load)
+        view("by_load").fold(rows, Load(load, rows.count()))
     assert_rows(view("by_load").read(), view("at_once").read())
     assert view("by_load").table.loads == [10, -1, 2]
 
@@ -87,14 +117,13 @@ def test_rows_conflict_only_if_they_differ_under_one_key_and_stamp(frame):
     assert_rows(deliveries.conflicts(), rivals)
 
 
-def test_a_merge_rewrites_only_the_files_with_changed_keys_and_can_be_repeated(frame, warehouse, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    orders = MergedTable(warehouse.stored("orders"), ["id"])
+def test_a_merge_rewrites_only_the_files_with_changed_keys_and_can_be_repeated(frame, warehouse):
+    orders = MergedTable(warehouse.stored("orders"), ["id"], keys_per_block=10)
     orders.replace(frame(ORDERS, *[(key, "open", key) for key in range(80)]))
-    before = set(orders.table.file_names())
+    before = set(orders.table.read().inputFiles())
     changes = frame(ORDERS, (3, None, None), (100, "open", 1))
     orders.merge(changes)
-    assert len(before) > 1 and len(before - set(orders.table.file_names())) == 1
+    assert len(before) > 1 and len(before - set(orders.table.read().inputFiles())) == 1
     altered = orders.read_with_actions().where("merge_action <> 'kept'")
     assert_rows(altered, [(3, None, None, "updated"), (100, "open", 1, "inserted")])
 
@@ -130,15 +159,27 @@ def test_corrections_move_rows_between_groups_even_across_a_stop(frame, warehous
         assert_rows(view.read(), [("open", 1, 10), ("done", 2, 80), ("held", 1, 7)])
 
 
+def test_a_correction_gives_its_months_to_the_scan(frame, warehouse, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    orders = MergedTable(warehouse.stored("orders"), ["id"])
+    orders.replace(frame("id INT, day DATE", *[(month, date(2024, month, 9)) for month in range(1, 13)]))
+    view = CorrectableView(warehouse.stored("by_month"), orders, {"month": month_start("day")}, {"orders": "count(*)"})
+    view.rebuild()
+    plan = summarize_plan(view.after(frame("id INT, day DATE", (2, date(2024, 11, 5)))))
+    [pushed] = [scan.pushed_filters for scan in plan.scans if "/orders/" in scan.location]
+    assert all(f"GreaterThanOrEqual(day,{first})" in pushed for first in ("2024-02-01", "2024-11-01"))
+
+
 def test_restating_replaces_only_the_touched_months_and_can_be_repeated(history, warehouse):
     late = history.where(history.order_date.isin(date(2023, 1, 31), date(2024, 3, 1))).limit(5)
     gold = warehouse.stored("gold", partition_by=["order_month"])
     gold.replace(restating.daily_revenue(history, write_no=1))
-    other_months = {file for file in gold.file_names() if "2023-01-01" not in file and "2024-03-01" not in file}
+    other_months = {file for file in gold.read().inputFiles() if "2023-01-01" not in file and "2024-03-01" not in file}
     for _ in range(2):
         restating.restate_months(gold, history.union(late), late, write_no=2)
-        assert other_months < set(gold.file_names())
+        assert other_months < set(gold.read().inputFiles())
         assert_rows(gold.read().drop("write_no"), restating.daily_revenue(history.union(late), 0).drop("write_no"))
+        assert_rows(warehouse.read("gold"), gold.read())
 
 
 def test_months_at_the_ends_of_the_calendar_can_be_restated(frame, warehouse):
@@ -156,7 +197,7 @@ def test_loads_are_appended_once_and_in_files_of_their_own(history, warehouse):
     append_loads(table, history)
     assert table.loads == [-1, 2, 10]
     assert_rows(table.read(), history)
-    assert table.read().select("load_batch", "_metadata.file_path").distinct().count() == len(table.file_names())
+    assert table.read().select("load_batch", "_metadata.file_path").distinct().count() == len(table.read().inputFiles())
 
 
 def test_exporting_again_replaces_the_export(spark, warehouse):

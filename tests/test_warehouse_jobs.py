@@ -12,8 +12,11 @@ from tallyhouse.marts.star import REVENUE, STAR_TABLES, SalesStar
 from tallyhouse.medallion import jobs as medallion
 from tallyhouse.medallion import layers
 from tallyhouse.operators.aggregates import summarize
+from tallyhouse.registry import equivalent_sql
+from tallyhouse.sources.steps import ResumeError
+from tallyhouse.views.incremental import IncrementalView
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_rows, bag, deliver
+from tests.support import assert_rows, bag, deliver, duckdb_over
 
 
 def test_refining_again_after_a_redelivery_changes_only_bronze(spark, warehouse, tmp_path, caplog):
@@ -34,6 +37,34 @@ def test_refining_again_after_a_redelivery_changes_only_bronze(spark, warehouse,
     assert all(column.description for column in spark.catalog.listColumns(gold))
 
 
+def test_loads_survive_a_stop_count_once_and_refuse_late_rows(spark, warehouse, tmp_path, monkeypatch):
+    def run():
+        return medallion.medallion_incremental_load(spark, str(tmp_path), warehouse=warehouse)
+
+    tables = awkward_tables(seed=5)
+    for name in medallion.FEEDS:
+        deliver(tmp_path, name, tables[name])
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(IncrementalView, "fold", lambda *_: 1 / 0)
+        run()
+    assert warehouse.read("loaded_daily_revenue").isEmpty() and not warehouse.read("loaded_silver_orders").isEmpty()
+
+    expected = duckdb_over(tmp_path).sql(equivalent_sql(medallion.medallion_incremental_load)).fetchall()
+    for _ in range(2):
+        assert_rows(run(), expected)
+    assert_rows(warehouse.read("loaded_bronze_orders"), tables["raw_orders"])
+    spending = [(row[2], row[6]) for row in expected if row[0] == "customer_spending"]
+    assert_rows(warehouse.read("loaded_customer_spending").select("customer_id", "order_count"), spending)
+    deliver(tmp_path, "raw_orders", tables["raw_orders"][:1])
+    with pytest.raises(ResumeError):
+        run()
+
+
+def test_orders_are_landed_with_the_time_of_the_run(spark, sample_tables):
+    [(stamp,)] = medallion.bronze_order_landing(spark, sample_tables).select("_ingested_at").distinct().collect()
+    assert abs(stamp.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
+
+
 def test_the_load_stamp_is_utc_in_any_session_time_zone(spark, settings):
     settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
     [(now,)] = layers.stamped(spark.range(20)).select("_ingested_at").distinct().collect()
@@ -69,3 +100,5 @@ def test_the_region_parameter_is_required_and_only_ever_a_value(spark, sample_ta
     assert marts.region_order_lookup(spark, sample_tables, region="West' OR '1' = '1").isEmpty()
     with pytest.raises(ValueError, match="required"):
         marts.region_order_lookup(spark, sample_tables, region=None)
+    with pytest.raises(TypeError, match="required"):
+        marts.region_order_lookup(spark, sample_tables)
