@@ -239,7 +239,10 @@ def _harmless_words(counts: DataFrame, lexicon: Lexicon, max_words: int) -> list
 
 
 def _calibrated(matcher: Matcher, sample: DataFrame) -> tuple[float, ...]:
-    """The most probable coefficients under a normal prior, by damped Newton steps. No hit counts against toxicity."""
+    """The most probable coefficients under a normal prior, by damped Newton steps. No hit counts against toxicity.
+
+    In the prior, misspelt hits keep their proportion to exact ones, so they count even if no labelled text has any.
+    """
     shared = broadcast_model(sample.sparkSession, matcher)
 
     @F.arrow_udf("ARRAY<DOUBLE>")
@@ -249,11 +252,13 @@ def _calibrated(matcher: Matcher, sample: DataFrame) -> tuple[float, ...]:
     cases = sorted(sample.select(evidence_in("text").alias("evidence"), "toxic").collect())
     features = _features(np.array([case.evidence for case in cases]).reshape(-1, NO_MATCH))
     toxic, prior = np.array([case.toxic for case in cases], float), np.array(PRIOR_COEFFICIENTS)
+    proportions = np.append(0, prior[1:] / prior[1])
+    precision = np.linalg.inv(PRIOR_VARIANCE * (np.outer(proportions, proportions) + np.diag(proportions != 1)))
     coefficients = prior.copy()
     for _ in range(100):
         predicted = _logistic(features @ coefficients)
-        slope = features.T @ (toxic - predicted) + (prior - coefficients) / PRIOR_VARIANCE
-        curvature = (features.T * predicted * (1 - predicted)) @ features + np.eye(len(prior)) / PRIOR_VARIANCE
+        slope = features.T @ (toxic - predicted) + precision @ (prior - coefficients)
+        curvature = (features.T * predicted * (1 - predicted)) @ features + precision
         step = np.linalg.solve(curvature, slope)
         coefficients += step / max(np.abs(step).max(), 1)
     return float(coefficients[0]), *np.maximum(coefficients[1:], 0).tolist()
