@@ -4,6 +4,7 @@ Copies of a licence differ in case, punctuation, line breaks, list markers, copy
 stripped of those differences, much as the SPDX matching guidelines describe, and then compared by SHA-256.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from importlib.resources import files
 
@@ -57,7 +58,19 @@ LICENSE_NAMES = {
 }
 RESERVATION = ("LicenseRef-All-Rights-Reserved", "All rights reserved.")
 
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n©(]*+"
+# What ``license_digests`` gives for the published texts of the long licences.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "CC0-1.0": "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea",
+    "GFDL-1.3-only": "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",
+    "GPL-2.0-only": "d1b6f1ad9f103bb3e13064789167f83386f52867f64064a3c360e4b3fe2d172e",
+    "GPL-3.0-only": "b9f4844a90d43a00c24f2bd4fad39059ae8dc75f427cbe7c3a815f85e4f72ebf",
+    "LGPL-2.1-only": "e5e2e5cd67ccf54320313a1f389251935ab848290e99caef0d9cb3a996791685",
+    "LGPL-3.0-only": "b71725bbf49d51a998bd1759e9bc8c23683cbb84c58b3279aa1c5919e21bea59",
+    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
+}
+
+_LINE_START = r"(?md)^[^\p{L}\p{N}\n©(]*+"
 # A line that names a holder, but not a wrapped line of a licence that merely begins with the word.
 _COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[])|\(c\)[ \t]*+\d{4}|©).*"
 _LIST_MARKER = r"(?:\d{1,2}[.)]|\([a-z\d]{1,2}\))[ \t]"
@@ -65,10 +78,15 @@ _NEITHER_WORD_NOR_BREAK = r"[^\p{L}\p{N}\n]+"
 _DIGEST_ROW_BYTES = 128
 
 
+def license_digests(texts: DataFrame) -> DataFrame:
+    """A catalogue of ``license_id`` and ``digest``, from rows of ``license_id`` and ``text``."""
+    return texts.select("license_id", _whole_digest(_canonical_lines()).alias("digest"))
+
+
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as ``license_id`` and ``text``: full texts, file headers and one-line notices.
+    """The built-in catalogue: full texts, file headers and one-line notices.
 
-    Unite it with rows of your own to recognise more.
+    Unite it with ``license_digests`` of your own to recognise more.
     """
     entries = [RESERVATION]
     for path in files(__package__).joinpath("license_texts").iterdir():
@@ -84,13 +102,13 @@ def standard_licenses(spark: SparkSession) -> DataFrame:
             for article in ("", "the")
             for name in (license_id, *names)
         ]
-    return spark.createDataFrame(pa.table(list(map(list, zip(*entries))), ["license_id", "text"]))
+    return license_digests(_pairs(spark, entries, "text")).union(_pairs(spark, LONG_TEXT_DIGESTS.items(), "digest"))
 
 
 def scan_licenses(
     documents: DataFrame, catalogue: DataFrame | None = None, *, max_broadcast_bytes: int = 64 << 20
 ) -> DataFrame:
-    """Look up each entire text, and each of its lines, among the digests of a catalogue of licences.
+    """Look up each entire text, and each of its lines, in a catalogue such as ``standard_licenses``.
 
     Adds ``text_digest``, the digest of the canonical text; ``license_id``, the licence that the entire text is, or
     null; and ``licenses``, which also has the licences that a single line names, distinct and sorted. Where two
@@ -102,8 +120,7 @@ def scan_licenses(
     """
     if catalogue is None:
         catalogue = standard_licenses(documents.sparkSession)
-    entries = catalogue.select(_whole_digest(_canonical_lines()).alias("digest"), "license_id")
-    known = stored(entries.dropna().distinct())
+    known = stored(catalogue.select("license_id", "digest").dropna().distinct())
     size = known.agg(F.sum(F.octet_length("license_id") + _DIGEST_ROW_BYTES)).first()[0]
     if (size or 0) <= max_broadcast_bytes:
         known = F.broadcast(known)
@@ -128,6 +145,10 @@ def scan_licenses(
     return attach(documents, document_key(), findings)
 
 
+def _pairs(spark: SparkSession, entries: Iterable[tuple[str, str]], column: str) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([{"license_id": key, column: value} for key, value in entries]))
+
+
 def _canonical_lines() -> Column:
     """The lines of ``text`` with nothing but their letters and digits, in lower case and standard spelling."""
     text = F.regexp_replace(F.lower(text_or_empty()), f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "")

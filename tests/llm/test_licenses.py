@@ -3,10 +3,11 @@
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
-from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.licenses import LONG_TEXT_DIGESTS, license_digests, scan_licenses
 from tests.llm.corpora import ODD_TEXTS
 from tests.support import executed_plan
 
@@ -32,6 +33,14 @@ def test_copies_match_despite_layout_holder_and_spelling(documents, collected):
     assert [license_id for license_id, _ in result] == ["MIT"] * 3 + ["BSD-3-Clause"] * 2
 
 
+def test_the_long_licences_that_the_system_ships_are_recognised(documents):
+    shipped = [path.read_text(encoding="utf-8") for path in Path("/usr/share/common-licenses").glob("*")]
+    if not shipped:
+        pytest.skip("this system ships no licence texts")
+    found = {row.license_id for row in scan_licenses(documents(*enumerate(shipped))).collect()}
+    assert found >= LONG_TEXT_DIGESTS.keys()
+
+
 def test_a_changed_extended_or_odd_text_is_no_licence(documents):
     texts = [MIT.replace("free of charge", "for a fee"), MIT + "Not for use in games.", MIT[:300], *ODD_TEXTS]
     assert findings(scan_licenses(documents(*enumerate(texts))).collect()) == [(None, [])] * len(texts)
@@ -59,7 +68,7 @@ def test_an_own_catalogue_with_ties_and_gaps(frame, documents, settings, max_bro
     gaps = [("C", "..."), ("D", None), (None, "x")]
     catalogue = frame(CATALOGUE, ("B", "Use it."), ("A", "use IT"), ("A", "use it"), *gaps)
     rows = [(None, "Use\nit"), (None, "x"), (1, "")]
-    result = scan_licenses(documents(*rows), catalogue, max_broadcast_bytes=max_broadcast_bytes)
+    result = scan_licenses(documents(*rows), license_digests(catalogue), max_broadcast_bytes=max_broadcast_bytes)
     found = {row.text: (row.license_id, row.licenses, row.text_digest is None) for row in result.collect()}
     assert found == {"Use\nit": ("A", ["A", "B"], False), "x": (None, [], False), "": (None, [], True)}
     plan = executed_plan(result)
@@ -68,4 +77,4 @@ def test_an_own_catalogue_with_ties_and_gaps(frame, documents, settings, max_bro
 
 def test_empty_tables(frame, documents):
     assert scan_licenses(documents()).count() == 0
-    assert findings(scan_licenses(documents((1, MIT)), frame(CATALOGUE)).collect()) == [(None, [])]
+    assert findings(scan_licenses(documents((1, MIT)), license_digests(frame(CATALOGUE))).collect()) == [(None, [])]
