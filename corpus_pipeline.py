@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import other_columns
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
-from tallyhouse.llm.jobs import packing_plan
 from tallyhouse.llm.language_id import LETTER, identify_language, train_language_model
+from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.scratch import stored
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
+from tallyhouse.llm.tokens import tokenize_pieces
 from tallyhouse.sources.tables import table_path
 
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts that have no letter or are in none of them for certain enough.
+    """Learn the languages from ``lang``, and drop texts that have no letter or are not clearly in one of them.
 
     If no document has a label, there is nothing to judge by, and only texts without a letter go.
     """
@@ -54,8 +55,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place each piece in a sequence of at most 4096 tokens."""
-    return packing_plan(docs)
+    """Tokenize the documents, and place each piece, with its token ids, in a sequence of at most 4096 tokens."""
+    return pack_pieces(tokenize_pieces(docs))
 
 
 STAGES = [
