@@ -105,7 +105,7 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
     """Tokenize all documents, and say where each piece lies in the training sequences of 4096 tokens."""
-    return packing_plan(_documents(spark, sf_dir), tokenizer_path)
+    return pack_pieces(tokenize_pieces(_documents(spark, sf_dir), tokenizer_path).drop("ids"))
 
 
 def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,12 +119,6 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """The place of each piece of the documents in the packed sequences, with a checksum instead of its ids."""
-    pieces = tokenize_pieces(documents, tokenizer_path)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def _documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text", *columns)
 

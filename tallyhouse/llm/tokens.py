@@ -99,9 +99,9 @@ def tokenize_pieces(
     ``tokenizer_path`` is a ``tokenizers`` JSON file, by default ``DEFAULT_TOKENIZER`` in the folder that the
     environment variable TOKENIZER_DIR names. It is read here and broadcast, so executors need not have it.
 
-    Returns ``doc_id``; ``piece``, from 0; ``start``, the document's tokens before it; ``length``; and ``ids``, as
-    little-endian unsigned 32-bit integers. A null or empty text is one piece that holds ``end_id``. Repeated rows
-    each give their pieces, a null id stays null, and other columns are dropped.
+    Returns ``doc_id``; ``piece``, from 0; ``start``, the document's tokens before it; ``length``; ``ids``, as
+    little-endian unsigned 32-bit integers; and ``ids_crc32``. A null or empty text is one piece that holds
+    ``end_id``. Repeated rows each give their pieces, a null id stays null, and other columns are dropped.
     """
     if max_tokens < 1:
         raise ValueError("a piece needs room for a token")
@@ -122,7 +122,8 @@ def tokenize_pieces(
                 yield pa.record_batch(columns | {"ids": binary_array(ids.view(np.uint8), 4 * lengths)})
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    pieces = texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _stops_after_letters(data: np.ndarray) -> np.ndarray:

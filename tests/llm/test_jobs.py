@@ -1,6 +1,7 @@
 """The jobs and the pipeline on the sample corpus: against SQL where it can state them, else on held-out rows."""
 
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm import jobs
 from tallyhouse.llm.scratch import stored
+from tallyhouse.llm.tokens import tokenize_pieces
 from tallyhouse.registry import equivalent_sql
 from tallyhouse.sources.tables import table_path
 from tests.llm.corpora import prose
@@ -79,7 +81,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder_of):
     assert kept == [[1, 1, 4, 5, 6, 7, 8, 9], [1, 4, 6, 7, 8, 9], [1, 4, 6, 7, 8], [1, 4, 6, 7]]
     left = {1: clean, 4: long, 6: f"{own[0]}<", 7: f">{own[1]}"}
     assert_rows(docs, [(doc_id, text, "xx", None, len(text), "own", "own") for doc_id, text in left.items()])
-    assert_rows(corpus_pipeline.run(spark, folder), jobs.packing_plan(docs))
+    packed = corpus_pipeline.run(spark, folder)
+    assert_rows(packed.drop("sequence_id", "offset"), tokenize_pieces(docs))
+    assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in packed.collect())
 
 
 def test_the_pipeline_without_documents(spark, folder_of):
