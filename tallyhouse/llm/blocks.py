@@ -7,6 +7,8 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import FINGERPRINT_BITS
 from tallyhouse.llm.columns import other_columns, text_or_empty
@@ -14,6 +16,8 @@ from tallyhouse.llm.columns import other_columns, text_or_empty
 BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 64
 
+PairedWork = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 class Blocks:
     """Documents as rows of ``block``, ``doc_id``, ``text`` and ``rest``, a struct of all columns but the text.
@@ -40,14 +44,16 @@ class Blocks:
         """Apply ``work`` to each block."""
         return self._rows.groupBy("block").applyInArrow(work, schema)
 
-    def each_with(self, sent: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def each_with(self, sent: DataFrame, work: PairedWork, schema: StructType | str) -> DataFrame:
         """Apply ``work`` to each block and the rows that name it as their ``receiver``."""
         return self._rows.groupBy("block").cogroup(sent.groupBy("receiver")).applyInArrow(work, schema)
 
-    def rewrite(self, sent: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def rewrite(self, sent: DataFrame, work: PairedWork, schema: str) -> DataFrame:
         """Like ``each_with``, for ``work`` that returns ``rest`` and ``schema``. Gives documents with those columns."""
-        rest = self._rows.select("rest").schema.toDDL().removesuffix(" NOT NULL")
-        rewritten = self.each_with(sent, work, f"{rest}, {schema}")
+        result = StructType([self._rows.schema["rest"], *StructType.fromDDL(schema)])
+        # Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
+        returned = to_arrow_schema(result)
+        rewritten = self.each_with(sent, lambda block, rows: work(block, rows).cast(returned), result)
         columns = {name.lower(): F.col("rest")[name].alias(name) for name in self._columns}
         return rewritten.select(*(columns | {name: F.col(name) for name in rewritten.columns[1:]}).values())
 

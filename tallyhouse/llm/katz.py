@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import parcels
@@ -108,11 +109,11 @@ class KatzModel:
         ``n_tokens``; ``n_known``, those seen in training; ``log10_probability`` under the model; and, as a
         yardstick, ``unigram_log10`` under unigrams with half a count added to each word and to the unknown one.
         """
-        summary = self.summary
+        summary, rest = self.summary, to_arrow_type(corpus.schema["documents"].dataType.elementType)
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
             scores = _Evidence(block, answers, summary).scores()
-            return pa.table({"rest": block["documents"][0].values, **scores})
+            return pa.table({"rest": block["documents"][0].values.cast(rest), **scores})
 
         schema = StructType().add("rest", corpus.schema["documents"].dataType.elementType)
         schema = StructType(schema.fields + StructType.fromDDL(_SCORES).fields)

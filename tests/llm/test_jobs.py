@@ -8,7 +8,10 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import jobs
+from tallyhouse.llm.katz import tokenize, train_katz
+from tallyhouse.llm.lempel_ziv import remove_earlier_passages
 from tallyhouse.llm.scratch import stored
+from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.tokens import tokenize_pieces
 from tallyhouse.registry import equivalent_sql
 from tallyhouse.sources.tables import table_path
@@ -18,6 +21,11 @@ from tests.support import assert_rows, duckdb_over, operators_run
 CORPUS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, n_hit STRING, original STRING"
 
 
+def scored_by_own_model(documents):
+    corpus = tokenize(documents)
+    return train_katz(corpus, order=1).score(corpus)
+
+
 @pytest.fixture
 def folder_of(frame, tmp_path):
     """Write documents and benchmark items as a folder of tables."""
@@ -46,6 +54,15 @@ def test_native_jobs_run_no_python_and_report_every_document(spark, sample_table
     assert not [name for name in operators if any(part in name for part in ("Python", "Arrow", "Pandas", "Cartesian"))]
 
 
+@pytest.mark.parametrize("operator", [remove_earlier_passages, remove_repeated_bytes, scored_by_own_model])
+def test_columns_of_any_type_come_through_python_unchanged(frame, settings, operator):
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    others = ["TIMESTAMP '2024-01-02 03:04:05' AS at", "map('k', array(1.5)) AS m", "NULL AS none", "X'00FF' AS raw"]
+    table = frame("doc_id INT, text STRING", (1, "a b"), (2, None)).selectExpr("*", *others)
+    kept = table.drop("text")
+    assert operator(table).select(kept.columns).orderBy("doc_id").collect() == kept.collect()
+
+
 def test_languages_of_held_out_documents(spark, corpus_tables):
     truth = spark.read.parquet(table_path(corpus_tables, "documents"))
     held_out = jobs.language_predictions(spark, corpus_tables).where("held_out").join(truth, "doc_id")
