@@ -1,7 +1,7 @@
 """Pointing SQL names at folders. A name that exists is switched by one statement, so readers never miss it."""
 
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -35,45 +35,39 @@ def point_at_folder(spark: SparkSession, name: str, schema: StructType, location
     spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {details}")
 
 
-def point_at_folders(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    partition_by: Sequence[str],
-    parent: str,
-    folders: Sequence[str],
-    comment: str | None = None,
-) -> None:
-    """Make ``name`` a view of some folders under ``parent``, which switches to all of them at once.
+class FolderView:
+    """A view of some folders under ``parent``, which switches to other ones all at once.
 
     Behind it stands a table that has each folder as a partition, so filters on ``partition_by`` skip folders.
     """
-    kind, layout = entry_kind(spark, name), ", ".join(map(quoted, ["_folder", *partition_by]))
-    columns = f"{schema.toDDL()}, _folder STRING"
-    definition = f"({columns}) USING parquet PARTITIONED BY ({layout}) LOCATION {literal(parent)}"
-    backing = f"{name}__folders_{zlib.crc32(definition.encode()):08x}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {backing} {definition}")
-    if folders:
-        partitions = (
-            f"PARTITION ({_spelled(_partition_values(folder, partition_by))}) LOCATION {literal(parent + folder)}"
-            for folder in folders
-        )
-        spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {' '.join(partitions)}")
 
-    current = f"_folder IN ({', '.join(map(literal, folders))})" if folders else "false"
-    query = f"SELECT {', '.join(map(quoted, schema.names))} FROM {backing} WHERE {current}"
-    if kind == "TABLE":
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {query}")
-    if comment:
-        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('comment' = {literal(comment)})")
-
-
-def _partition_values(folder: str, partition_by: Sequence[str]) -> dict[str, str]:
-    values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
-    return {"_folder": folder, **dict(zip(partition_by, values))}
-
-
-def _spelled(values: Mapping[str, str]) -> str:
-    constants = {column: "NULL" if value == _NULL_PARTITION else literal(value) for column, value in values.items()}
-    return ", ".join(f"{quoted(column)} = {constant}" for column, constant in constants.items())
+    def __init__(self, spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str], parent: str):
+        self._spark = spark
+        self._name = name
+        self._columns = ", ".join(map(quoted, schema.names))
+        self._layout = [quoted(column) for column in ("_folder", *partition_by)]
+        self._parent = parent
+        self._kind, self._added = entry_kind(spark, name), set()
+        storage = f"USING parquet PARTITIONED BY ({', '.join(self._layout)}) LOCATION {literal(parent)}"
+        definition = f"({schema.toDDL()}, _folder STRING) {storage}"
+        self._table = f"{name}__folders_{zlib.crc32(definition.encode()):08x}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._table} {definition}")
+
+    def show(self, folders: Sequence[str], comment: str | None = None) -> None:
+        """Make the view hold the rows of just these folders."""
+        if new := [self._partition(folder) for folder in folders if folder not in self._added]:
+            self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(new)}")
+        if self._kind == "TABLE":
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+        current = f"_folder IN ({', '.join(map(literal, folders))})" if folders else "false"
+        query = f"SELECT {self._columns} FROM {self._table} WHERE {current}"
+        self._spark.sql(f"{'ALTER' if self._kind == 'VIEW' else 'CREATE'} VIEW {self._name} AS {query}")
+        self._kind, self._added = "VIEW", set(folders)
+        if comment:
+            self._spark.sql(f"ALTER VIEW {self._name} SET TBLPROPERTIES ('comment' = {literal(comment)})")
+
+    def _partition(self, folder: str) -> str:
+        values = [folder, *(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])]
+        constants = ("NULL" if value == _NULL_PARTITION else literal(value) for value in values)
+        spelled = ", ".join(f"{column} = {constant}" for column, constant in zip(self._layout, constants))
+        return f"PARTITION ({spelled}) LOCATION {literal(self._parent + folder)}"

@@ -32,6 +32,7 @@ class StoredTable(VersionedFolder):
         """Open a table. Writes follow ``partition_by``, or else the table's own partitioning."""
         super().__init__(spark, root)
         self.name = name
+        self._view = self._view_shape = None
         self.partition_by = self.properties.get("partition_by", []) if partition_by is None else list(partition_by)
 
     @property
@@ -87,7 +88,7 @@ class StoredTable(VersionedFolder):
         if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self.location(folder))
-        return self.subfolders(folder, len(self.partition_by))
+        return self.subfolders(folder, len(self.partition_by)) if self.partition_by else [folder]
 
     def replace(self, rows: DataFrame, rebalance: bool = True, **properties: Any) -> None:
         """Make ``rows`` the whole table. Earlier properties go with the earlier rows."""
@@ -129,10 +130,11 @@ class StoredTable(VersionedFolder):
         schema, folders, notes = self.schema.toNullable(), self.version.paths, self.properties
         if "comment" in notes and len(folders) == 1 and not notes["partition_by"]:
             catalog.point_at_folder(self.spark, self.name, schema, self.location(*folders), notes["comment"])
-        else:
-            catalog.point_at_folders(
-                self.spark, self.name, schema, notes["partition_by"], self.location(), folders, notes.get("comment")
-            )
+            return
+        shape = schema, notes["partition_by"]
+        if self._view_shape != shape:
+            self._view, self._view_shape = catalog.FolderView(self.spark, self.name, *shape, self.location()), shape
+        self._view.show(folders, notes.get("comment"))
 
     def _shape(self, schema: StructType) -> dict[str, Any]:
         return {"schema": schema.jsonValue(), "partition_by": self.partition_by}

@@ -47,7 +47,7 @@ def outcomes(request, spark, sample_tables, tmp_path_factory):
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_equals_its_sql(outcomes, name):
     database, results, _ = outcomes
-    if name == "dashboard_parameter_control" and not database.sql("FROM dim_product").fetchone():
+    if name == "dashboard_parameter_control" and not database.sql("FROM dim_product").fetchall():
         # Without products, the dropdown does not offer the category that this job picks.
         assert isinstance(results[name].exception(), DefinitionError)
         return
