@@ -5,6 +5,7 @@ whether the term is aimed at someone or only quoted. A logistic model turns the
 """
 
 import heapq
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -189,18 +190,18 @@ def _candidates(counts: DataFrame, min_documents: int, max_words: int) -> dict[s
 def _covering_terms(sample: DataFrame, clean_uses: dict[str, int], min_gain: int) -> list[str]:
     """Greedily take the candidate that explains the most of the toxic texts, less its clean uses.
 
-    Ordinary words that happen to occur in a few toxic texts, or in near copies of one, lose their gain once the
-    real terms in those texts have been taken.
+    A stem counts once for each distinct word that it finds in a text. Ordinary words that happen to occur in a
+    few toxic texts, or in near copies of one, lose their gain once the real terms in those texts have been taken.
     """
     candidates = broadcast_model(sample.sparkSession, frozenset(clean_uses))
 
     @F.arrow_udf("ARRAY<STRING>")
     def candidates_in(texts: pa.Array) -> pa.Array:
-        def forms(words: set[str]) -> set[str]:
-            return words | {word[:size] + STEM_MARK for word in words for size in STEM_LETTERS}
+        def found_in(words: set[str]) -> list[str]:
+            stems = (word[:size] + STEM_MARK for word in words for size in STEM_LETTERS if size <= len(word))
+            return list(filter(candidates.value.__contains__, chain(words, stems)))
 
-        found = [sorted(forms(set(tokens_of(text.as_py()))) & candidates.value) for text in texts]
-        return pa.array(found, pa.list_(pa.string()))
+        return pa.array([found_in(set(tokens_of(text.as_py()))) for text in texts], pa.list_(pa.string()))
 
     holders, terms_found = defaultdict(list), Counter()
     for text, (terms,) in enumerate(sample.where("toxic").select(candidates_in("text")).collect()):
@@ -208,7 +209,7 @@ def _covering_terms(sample: DataFrame, clean_uses: dict[str, int], min_gain: int
             holders[term].append(text)
 
     def rank(term: str) -> tuple[float, bool, int, str]:
-        gain = sum(_UNEXPLAINED ** terms_found[text] for text in holders[term]) - clean_uses[term]
+        gain = math.fsum(_UNEXPLAINED ** terms_found[text] for text in holders[term]) - clean_uses[term]
         return -gain, term.endswith(STEM_MARK), -len(term), term
 
     chosen, queue = [], sorted(map(rank, holders))
