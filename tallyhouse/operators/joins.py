@@ -1,6 +1,6 @@
 """Joins between facts and dimensions that hold up when dimensions grow and keys are hot."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 from typing import Literal
@@ -105,11 +105,13 @@ def _key_hash(key: str) -> str:
 
 def _salt_count(key: str, hot: Sequence[Row]) -> str:
     """A formula for a row's number of salts. They are powers of two, so it tests only a few sets."""
-    cases = [
-        f"WHEN {_key_hash(key)} IN ({', '.join(f'{row.key_hash}L' for row in hot if row.salts == salts)}) THEN {salts}"
-        for salts in sorted({row.salts for row in hot})
-    ]
-    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
+
+    def among(rows: Iterable[Row]) -> str:
+        return f"{_key_hash(key)} IN ({', '.join(f'{row.key_hash}L' for row in rows)})"
+
+    tiers = sorted({row.salts for row in hot}, reverse=True)
+    cases = " ".join(f"WHEN {among(row for row in hot if row.salts == salts)} THEN {salts}" for salts in tiers)
+    return f"CASE WHEN NOT {among(hot)} THEN 1 {cases} END" if hot else "1"
 
 
 def _salting(key: str, salts: str, spread_by: Sequence[str]) -> tuple[str, str]:
