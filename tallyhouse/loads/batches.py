@@ -42,11 +42,12 @@ def append_loads(table: StoredTable, feed: DataFrame) -> None:
 
     One write serves all of them; each load is then published as an append by itself.
     """
-    table.create(feed.schema)
-    if pending := pending_loads(table, feed):
-        staged = table.new_folder()
+    pending, staged = pending_loads(table, feed), table.new_folder()
+    if pending:
         by_load = rows_of(feed, pending).withColumn("load", F.col(LOAD)).hint("rebalance", "load")
         by_load.write.partitionBy("load").parquet(table.location(staged))
+    with table.registering_once():
+        table.create(feed.schema)
         for load in pending:
             table.swap([], [f"{staged}/load={load.number}"], load)
 

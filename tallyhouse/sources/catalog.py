@@ -53,14 +53,16 @@ class FolderView:
         self._table = f"{name}__folders_{zlib.crc32(definition.encode()):08x}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self._table} {definition}")
 
-    def show(self, folders: Sequence[str], comment: str | None = None) -> None:
-        """Make the view hold the rows of just these folders."""
+    def show(self, folders: Sequence[str], select_lists: Sequence[Sequence[str]], comment: str | None) -> None:
+        """Make the view hold the rows of just these folders, passed through the select lists in turn."""
         if new := [self._partition(folder) for folder in folders if folder not in self._added]:
             self._spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(new)}")
         if self._kind == "TABLE":
             self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
         current = f"_folder IN ({', '.join(map(literal, folders))})" if folders else "false"
         query = f"SELECT {self._columns} FROM {self._table} WHERE {current}"
+        for items in select_lists:
+            query = f"SELECT {', '.join(items)} FROM ({query})"
         self._spark.sql(f"{'ALTER' if self._kind == 'VIEW' else 'CREATE'} VIEW {self._name} AS {query}")
         self._kind, self._added = "VIEW", set(folders)
         if comment:

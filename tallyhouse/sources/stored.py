@@ -1,6 +1,7 @@
 """A Parquet table kept as whole folders, one for each write and partition, whose every change appears at once."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ class StoredTable(VersionedFolder):
         super().__init__(spark, root)
         self.name = name
         self._view = self._view_shape = None
+        self._registers_later = False
         self.partition_by = self.properties.get("partition_by", []) if partition_by is None else list(partition_by)
 
     @property
@@ -73,10 +75,13 @@ class StoredTable(VersionedFolder):
         """The ``column=value`` part of a folder's name; empty in a table without partition columns."""
         return folder.partition("/")[2] if self.partition_by else ""
 
-    def create(self, schema: StructType) -> None:
-        """Publish an empty table unless there is one already."""
+    def create(self, schema: StructType, **properties: Any) -> None:
+        """Publish an empty table unless there is one already.
+
+        The property ``shown_through`` holds select lists that SQL readers get applied to the stored rows.
+        """
         if not self.exists:
-            self.publish([], self._shape(schema))
+            self.publish([], self._shape(schema) | properties)
 
     def stage(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows to new folders that readers do not see yet, one for each partition, and return their names.
@@ -121,7 +126,18 @@ class StoredTable(VersionedFolder):
     def publish(self, paths: Iterable[str], properties: Mapping[str, Any]) -> None:
         """Make the folders current, for readers of the pointer and then for readers of the SQL name."""
         super().publish(paths, properties)
-        self.register()
+        if not self._registers_later:
+            self.register()
+
+    @contextmanager
+    def registering_once(self) -> Iterator[None]:
+        """For several changes in a row: the SQL name stays as it is, and is switched once when they end or fail."""
+        self._registers_later = True
+        try:
+            yield
+        finally:
+            self._registers_later = False
+            self.register()
 
     def register(self) -> None:
         """Point the SQL name at the current folders. A table that is saved whole is a plain table, others a view."""
@@ -134,7 +150,7 @@ class StoredTable(VersionedFolder):
         shape = schema, notes["partition_by"]
         if self._view_shape != shape:
             self._view, self._view_shape = catalog.FolderView(self.spark, self.name, *shape, self.location()), shape
-        self._view.show(folders, notes.get("comment"))
+        self._view.show(folders, notes.get("shown_through", []), notes.get("comment"))
 
     def _shape(self, schema: StructType) -> dict[str, Any]:
         return {"schema": schema.jsonValue(), "partition_by": self.partition_by}

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +29,7 @@ class Foldable:
 
     Each part is a formula over one source row: a condition to count, whole units to sum, or a value whose least
     or greatest is wanted. The state stays exact, and ``results`` derive means, ratios and rounded figures from
-    the parts, under names of their own.
+    the parts, by name, when the view is read.
     """
 
     keys: Sequence[str]
@@ -51,17 +52,17 @@ class Foldable:
         parts = [name for name in states.columns if name not in self.keys]
         return summarize(states, self.keys, **{name: f"{merge.get(name, 'sum')}({quoted(name)})" for name in parts})
 
-    def finished(self, states: DataFrame) -> DataFrame:
-        """Merged states with their ``results`` after the keys."""
+    @property
+    def finishing(self) -> list[list[str]]:
+        """The select lists that, one after the other, turn merged states into keys and ``results``."""
         sums = {name: from_halves(f"{name}_high", f"{name}_low") for name in self.sums}
-        parts = [quoted(name) for name in states.columns if name not in self.keys]
-        return states.selectExpr("*", *named(sums)).selectExpr(*map(quoted, self.keys), *named(self.results), *parts)
+        return [["*", *named(sums)], [*map(quoted, self.keys), *named(self.results)]]
 
 
 class IncrementalView:
     """A ``Foldable`` over a source that only grows. If its table is partitioned, a load rewrites only its share.
 
-    The table holds the results beside the state, so that SQL readers find them there.
+    The table holds the state, and its SQL name shows the results.
     """
 
     def __init__(self, table: StoredTable, aggregate: Foldable, source: DataFrame):
@@ -69,7 +70,7 @@ class IncrementalView:
         self.table = table
         self.aggregate = aggregate
         no_states = aggregate.as_states(empty_frame(table.spark, source.schema))
-        table.create(aggregate.finished(aggregate.merged(no_states)).schema)
+        table.create(aggregate.merged(no_states).schema, shown_through=aggregate.finishing)
 
     def fold(self, rows: DataFrame, step: Step) -> None:
         """Absorb one load or batch, reading only it and the stored state. One that was absorbed before is ignored."""
@@ -86,16 +87,17 @@ class IncrementalView:
         by_load = replace(self.aggregate, keys=[*self.aggregate.keys, load_column])
         new_states = by_load.merged(by_load.as_states(rows_of(feed, pending, load_column)))
         states = written(new_states, partition_by=[load_column])
-        for load in pending:
-            self._absorb(rows_of(states, [load], load_column).drop(load_column), load)
+        with self.table.registering_once():
+            for load in pending:
+                self._absorb(rows_of(states, [load], load_column).drop(load_column), load)
 
     def read(self) -> DataFrame:
         """The view's results as of the last load."""
-        return self.table.read().selectExpr(*map(quoted, [*self.aggregate.keys, *self.aggregate.results]))
+        return reduce(lambda rows, items: rows.selectExpr(*items), self.aggregate.finishing, self.table.read())
 
     def _absorb(self, states: DataFrame, step: Step) -> None:
-        stored = self.table.read_partitions_of(states).drop(*self.aggregate.results)
-        self.table.replace_partitions(self.aggregate.finished(self.aggregate.merged(stored.unionByName(states))), step)
+        stored = self.table.read_partitions_of(states)
+        self.table.replace_partitions(self.aggregate.merged(stored.unionByName(states)), step)
 
 
 class CorrectableView:
