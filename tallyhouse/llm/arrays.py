@@ -33,6 +33,24 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable ``argsort`` of evenly spread keys that are not negative, and the keys in that order.
+
+    Sorting values is several times faster than sorting indices. So each index rides in its key's low bits, and the
+    few keys that only those bits would have told apart are put right afterwards.
+    """
+    if not len(keys):
+        return np.empty(0, np.int64), keys
+    index_bits, spread = len(keys).bit_length(), keys - keys.min()
+    dropped = max(int(spread.max()).bit_length() + index_bits - 63, 0)
+    order = np.sort(spread >> dropped << index_bits | np.arange(len(keys))) & ((1 << index_bits) - 1)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
 def sums_between(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None) -> np.ndarray:
     """The sum of each stretch between neighbouring offsets, which together cover all values; 0 if it is empty."""
     sums = np.zeros((len(offsets) - 1, *values.shape[1:]), dtype or values.dtype)

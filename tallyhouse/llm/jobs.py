@@ -43,9 +43,9 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def katz_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a trigram model on four fifths of the documents, and give every document its log10 probability."""
     documents = _documents(spark, sf_dir).withColumn("held_out", _in_fold(1, 5))
-    training, held_out = tokenize(documents.where(~F.col("held_out"))), tokenize(documents.where("held_out"))
+    training = tokenize(documents.where(~F.col("held_out")))
     model = train_katz(training)
-    return model.score(training.union(held_out)).select(
+    return model.score(training.union(tokenize(documents.where("held_out")))).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -21,13 +21,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm import parcels
-from tallyhouse.llm.arrays import FINGERPRINT_BITS, fingerprints_of, scrambled
+from tallyhouse.llm.arrays import FINGERPRINT_BITS, fingerprints_of, opens_run, runs_of, scrambled, sorted_with_order
 from tallyhouse.llm.blocks import BLOCK_BYTES
 from tallyhouse.llm.columns import other_columns, text_or_empty
 from tallyhouse.llm.scratch import bucketed_table, passing_folder, stored
@@ -36,7 +37,11 @@ from tallyhouse.plans.checkpoints import scratch_folder
 from tallyhouse.sources.files import Folder
 
 MAX_ORDER = 7
-WAVES = 8
+
+# At most how many waves each phase takes. More need less disk, but each reads all blocks or the whole model.
+COUNTING_WAVES, WEIGHING_WAVES, SCORING_WAVES = 2, 8, 6
+WAVE_SLOTS_PER_CORE = 1 << 20
+_SHARES = math.lcm(WEIGHING_WAVES, SCORING_WAVES)
 
 # Counts up to this are discounted by Good-Turing; Katz takes larger ones as reliable.
 DISCOUNTED_COUNTS = 5
@@ -49,7 +54,7 @@ _START, _END = 0, 1
 _MARKER_HASHES = np.array([0, 1 << 63], np.uint64)
 _PARTITIONS_PER_BUCKET = 16
 _MAX_BUCKETS = 100_000
-_COUNTS = parcels.schema("key", "count") + ", tally ARRAY<BIGINT>"
+_COUNTS = parcels.schema("key", "repeats") + ", singletons BOOLEAN, tally ARRAY<BIGINT>"
 _WEIGHTS = "receiver BIGINT, weight BINARY"
 _SCORES = "n_tokens BIGINT, n_known BIGINT, unigram_log10 DOUBLE, log10_probability DOUBLE"
 
@@ -88,7 +93,7 @@ class Summary:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model: its summary, and one row of n-gram keys, counts and log10 backoff weights per partition."""
+    """A trained model: its summary, and the n-gram keys, counts and log10 backoff weights of each partition."""
 
     summary: Summary
     table: DataFrame
@@ -117,13 +122,14 @@ class KatzModel:
 
         schema = StructType().add("rest", corpus.schema["documents"].dataType.elementType)
         schema = StructType(schema.fields + StructType.fromDDL(_SCORES).fields)
-        scored = [stored(_ask(wave, self.table, summary).applyInArrow(score_block, schema)) for wave in _waves(corpus)]
+        waves = _waves(corpus, SCORING_WAVES)
+        scored = [stored(_ask(wave, self.table, summary).applyInArrow(score_block, schema)) for wave in waves]
         kept = [name for name in schema["rest"].dataType.names if name.lower() not in schema.names[1:]]
         return reduce(DataFrame.union, scored).select(*(F.col("rest")[n].alias(n) for n in kept), *schema.names[1:])
 
 
 def tokenize(documents: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Store documents as blocks of token numbers, for training and scoring. Such corpora may be united.
+    """Store documents as blocks of token numbers, for training and scoring. Separate results may be united.
 
     A document's tokens are its words, parted by ASCII white space and with A to Z lower-cased, and then one end
     token. So a null or empty text has one token. Every row counts, whatever its id and however often it repeats.
@@ -132,7 +138,7 @@ def tokenize(documents: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFra
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Numbers only tell blocks apart, also those of different corpora, and are fixed once stored.
-        number = secrets.randbits(62)
+        number = secrets.randbits(56) * _SHARES + TaskContext.get().partitionId()
         for batch in batches:
             for portion in portions(batch["text"], block_bytes):
                 number += 1
@@ -140,7 +146,7 @@ def tokenize(documents: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFra
 
     schema = StructType.fromDDL("block BIGINT, slots BIGINT, hashes BINARY, ids BINARY")
     schema.add(rows.select(F.array("rest").alias("documents")).schema.toNullable()[0])
-    return stored(rows.mapInArrow(to_blocks, schema).withColumn("wave", F.col("block") % WAVES), "wave")
+    return stored(rows.mapInArrow(to_blocks, schema).withColumn("share", F.col("block") % _SHARES), "share")
 
 
 def train_katz(
@@ -184,8 +190,10 @@ class _Evidence:
         self.tokens = np.flatnonzero(ids != _START)
         self.entries, asked = {}, 0
         for length, own in enumerate(keys, 1):
-            distinct, places = np.unique(own, return_inverse=True)
-            self.entries[length], asked = places + asked, asked + len(distinct)
+            order, ordered = sorted_with_order(own)
+            numbers = np.cumsum(opens_run(ordered), dtype=np.int32) + (asked - 1)
+            self.entries[length], asked = np.empty_like(numbers), int(numbers[-1]) + 1
+            self.entries[length][order] = numbers
 
     def seen_probability(self, length: int, slots: np.ndarray) -> np.ndarray:
         """``c*(h w) / c(h)`` for n-grams that were seen."""
@@ -263,15 +271,15 @@ def _ngram_keys(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarra
     return ids, keys
 
 
-def _wave_count(corpus: DataFrame) -> int:
-    """``WAVES``, or a smaller power of two if waves would then have too few blocks to keep the cluster busy."""
+def _wave_count(corpus: DataFrame, most: int) -> int:
+    """``most``, or fewer if waves would then have too few blocks to keep the cluster busy."""
     slots = corpus.agg(F.sum("slots")).first()[0] or 0
-    return min(1 << (slots // (corpus.sparkSession.sparkContext.defaultParallelism << 20)).bit_length(), WAVES)
+    return min(slots // (corpus.sparkSession.sparkContext.defaultParallelism * WAVE_SLOTS_PER_CORE) + 1, most)
 
 
-def _waves(corpus: DataFrame) -> list[DataFrame]:
-    count = _wave_count(corpus)
-    return [corpus.where(F.col("wave") % count == wave) for wave in range(count)]
+def _waves(corpus: DataFrame, most: int) -> list[DataFrame]:
+    count = _wave_count(corpus, most)
+    return [corpus.where(F.col("share") % count == wave) for wave in range(count)]
 
 
 def _distinct_ngrams(corpus: DataFrame, summary: Summary, counted: bool, wave: int = 0, waves: int = 1) -> DataFrame:
@@ -280,46 +288,65 @@ def _distinct_ngrams(corpus: DataFrame, summary: Summary, counted: bool, wave: i
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             for keys in _ngram_keys(block, summary.order)[1]:
-                due = keys[keys // summary.key_range & (waves - 1) == wave] if waves > 1 else keys
-                distinct, counts = np.unique(due, return_counts=True)
+                distinct, counts = np.unique(keys, return_counts=True)
                 columns = {"count": counts} if counted else {}
                 sent = parcels.scatter(block["block"][0].as_py(), distinct, summary.key_range, **columns)
-                yield from sent.to_batches()
+                yield from sent.filter(sent["receiver"].to_numpy() % waves == wave).to_batches()
 
     schema = parcels.schema("key", "count") if counted else parcels.schema("key")
     return corpus.select("block", "slots", "hashes", "ids").mapInArrow(scatter, schema)
 
 
 def _ask(corpus: DataFrame, table: DataFrame, summary: Summary) -> PandasCogroupedOps:
-    """Each block with the count of each of its n-grams, and their weight or, while there is none yet, their row."""
-    detail = "weight" if "weight" in table.columns else "row"
+    """Each block with the count of each of its n-grams, and their weight or, while there is none yet, their row.
+
+    A training block's n-grams were all seen, so it need not search the singletons, which are half of the table.
+    """
+    is_training = "weight" not in table.columns
+    table, detail = (table.where("NOT singletons"), "row") if is_training else (table, "weight")
 
     def answer(partition: pa.Table, questions: pa.Table) -> pa.Table:
         asked = parcels.keys_of(questions, summary.key_range)
-        keys = parcels.keys_of(partition, summary.key_range)
-        # Unknown n-grams are sent to one more row, of zeros.
-        rows = np.searchsorted(keys, asked)
-        rows[np.append(keys, -1)[rows] != asked] = len(keys)
-        found = {"count": np.append(parcels.unwrap(partition, "count"), 0)[rows], detail: rows}
-        if detail == "weight":
-            found[detail] = np.append(Texts(partition["weight"]).data.view(np.float64), 0).take(rows, mode="clip")
-        return parcels.reply(questions, **found)
+        counts = np.ones(len(asked), np.int64) if is_training else np.zeros(len(asked), np.int64)
+        details = np.zeros(len(asked), np.int64 if is_training else np.float64)
+        for entries in (partition.slice(row, 1) for row in range(len(partition))):
+            keys = parcels.keys_of(entries, summary.key_range)
+            rows = np.searchsorted(keys, asked)
+            seen = np.flatnonzero(keys.take(rows, mode="clip") == asked)
+            counts[seen] = parcels.unwrap(entries, "repeats")[rows[seen]] + 1
+            if keys[0] >> FINGERPRINT_BITS < summary.order - 1:
+                details[seen] = rows[seen] if is_training else _weights_at(entries, rows[seen])
+        return parcels.reply(questions, count=counts, **{detail: details})
 
     questions = _distinct_ngrams(corpus, summary, counted=False).groupBy("receiver")
     answers = table.groupBy("receiver").cogroup(questions).applyInArrow(answer, parcels.schema("count", detail))
     return corpus.groupBy("block").cogroup(answers.groupBy("receiver"))
 
 
+def _weights_at(entries: pa.Table, rows: np.ndarray) -> np.ndarray:
+    """Weights are stored up to a partition's last context. The n-grams after that end a document and have none."""
+    return np.append(Texts(entries["weight"]).data.view(np.float64), 0).take(rows, mode="clip")
+
+
 def _write_counts(corpus: DataFrame, summary: Summary, target: str) -> None:
-    def add_up(sent: pa.Table) -> pa.Table:
-        keys, places = np.unique(parcels.keys_of(sent, summary.key_range), return_inverse=True)
-        counts = np.bincount(places, parcels.unwrap(sent, "count")).astype(np.int64)
+    """One row for each partition, and a second one for those of its longest n-grams that were seen just once."""
+
+    def entries(keys: np.ndarray, counts: np.ndarray, singletons: bool) -> pa.Table:
         predicted = counts[keys & ((1 << FINGERPRINT_BITS) - 1) > 0]
         tally = np.bincount(np.minimum(predicted, DISCOUNTED_COUNTS + 2), minlength=DISCOUNTED_COUNTS + 3)[1:]
-        return parcels.scatter(0, keys, summary.key_range, count=counts).append_column("tally", pa.array([tally]))
+        row = parcels.scatter(0, keys, summary.key_range, repeats=counts - 1)
+        return row.append_column("singletons", pa.array([singletons])).append_column("tally", pa.array([tally]))
 
-    # Counting sends less than looking up does, and each of its waves reads every block.
-    waves = max(_wave_count(corpus) // 4, 1)
+    def add_up(sent: pa.Table) -> pa.Table:
+        order, keys = sorted_with_order(parcels.keys_of(sent, summary.key_range))
+        firsts, _ = runs_of(keys)
+        keys, counts = keys[firsts], np.add.reduceat(parcels.unwrap(sent, "count")[order], firsts)
+        is_longest = keys[0] >> FINGERPRINT_BITS == summary.order - 1
+        apart = (counts == 1) & is_longest
+        kinds = {singletons: own for singletons, own in ((False, ~apart), (True, apart)) if own.any()}
+        return pa.concat_tables(entries(keys[own], counts[own], singletons) for singletons, own in kinds.items())
+
+    waves = _wave_count(corpus, COUNTING_WAVES)
     for wave in range(waves):
         sent = _distinct_ngrams(corpus, summary, True, wave, waves).repartition(summary.buckets, "receiver")
         sent.groupBy("receiver").applyInArrow(add_up, _COUNTS).write.insertInto(target)
@@ -358,7 +385,7 @@ def _write_weights(corpus: DataFrame, counts: DataFrame, summary: Summary, targe
         return pa.table({"receiver": sent["receiver"][:1], "weight": [weights.tobytes()]})
 
     with passing_folder(spark) as folder, bucketed_table(spark, folder, masses, "receiver", summary.buckets) as sums:
-        for wave in _waves(corpus):
+        for wave in _waves(corpus, WEIGHING_WAVES):
             sent = _ask(wave.drop("documents"), counts, summary).applyInArrow(block_masses, masses)
             by_partition = sent.repartition(summary.buckets, "receiver").groupBy("receiver")
             by_partition.applyInArrow(add_up, masses).write.insertInto(sums)

@@ -30,9 +30,10 @@ def narrowed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def widened(column: pa.Array | pa.ChunkedArray, sizes: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The numbers in binary values from ``narrowed``, end to end. A null value stands for zeros."""
     packed = Texts(column)
-    widths = packed.lengths // np.maximum(sizes, 1)
-    bits = eight_bytes(packed.data, padding=1)
-    if len(widths) and widths.min() == widths.max() > 0:
+    if not len(packed.data):
+        return np.zeros(sizes.sum(), dtype)
+    widths, bits = packed.lengths // sizes, eight_bytes(packed.data, padding=1)
+    if widths.min() == widths.max():
         return (bits[: -1 : widths[0]] & _LOW_BYTES[widths[0]]).view(dtype)
     return (bits[offsets_of(np.repeat(widths, sizes))[:-1]] & np.repeat(_LOW_BYTES[widths], sizes)).view(dtype)
 

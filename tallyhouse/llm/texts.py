@@ -38,11 +38,12 @@ class Texts:
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
         if isinstance(texts, pa.ChunkedArray):
-            texts = texts.combine_chunks()
+            texts = texts.chunk(0) if texts.num_chunks == 1 else texts.combine_chunks()
         self.present = texts.is_valid()
         self.lengths = byte_lengths(texts)
         self.offsets = offsets_of(self.lengths)
-        whole = pc.binary_join(list_array(texts.cast(pa.binary()).fill_null(b""), np.array([len(texts)])), b"")
+        values = texts.cast(pa.binary()).fill_null(b"")
+        whole = values if len(values) == 1 else pc.binary_join(list_array(values, np.array([len(values)])), b"")
         self.data = np.frombuffer(whole[0].as_buffer(), np.uint8)
 
     def owners(self, positions: np.ndarray) -> np.ndarray:

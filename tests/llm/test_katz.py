@@ -7,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from tallyhouse.llm import katz
 from tallyhouse.llm.katz import FALLBACK_DISCOUNT, LEAST_DISCOUNT, KatzModel, tokenize, train_katz
 from tests.llm.corpora import ODD_TEXTS
 from tests.support import assert_rows
@@ -85,6 +86,14 @@ def test_scores_match_the_textbook(documents, collected, order, n_texts):
         assert total == pytest.approx(1, abs=1e-12)
 
 
+def test_waves_change_no_score(spark, documents, monkeypatch):
+    corpus = tokenize(documents(*enumerate(zipf_texts(4, 100))).select("doc_id", "text"), block_bytes=2000)
+    unseen = tokenize(documents(*enumerate(zipf_texts(5, 100))).select("doc_id", "text"), block_bytes=2000)
+    at_once = train_katz(corpus).score(unseen)
+    monkeypatch.setattr(katz, "WAVE_SLOTS_PER_CORE", 2500 // spark.sparkContext.defaultParallelism)
+    assert_rows(train_katz(corpus).score(unseen), at_once)
+
+
 def test_a_stored_model_scores_a_very_long_text_the_same(spark, documents, tmp_path):
     path = str(tmp_path / "the model")
     corpus = tokenize(documents((1, " ".join(zipf_texts(3, 4000))), (2, "W0")).select("doc_id", "text"))
