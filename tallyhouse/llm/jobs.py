@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import text_or_empty, words_of
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.host_quality import judge_by_host, measure_quality
-from tallyhouse.llm.katz import tokenize, train_katz
+from tallyhouse.llm.katz import train_katz
 from tallyhouse.llm.language_id import identify_language, train_language_model
 from tallyhouse.llm.lempel_ziv import remove_earlier_passages
 from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.ngrams import tokenize
 from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.simhash import with_components, with_simhash
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
@@ -43,9 +44,8 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def katz_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a trigram model on four fifths of the documents, and give every document its log10 probability."""
     documents = _documents(spark, sf_dir).withColumn("held_out", _in_fold(1, 5))
-    training = tokenize(documents.where(~F.col("held_out")))
-    model = train_katz(training)
-    return model.score(training.union(tokenize(documents.where("held_out")))).select(
+    model = train_katz(tokenize(documents.where(~F.col("held_out"))))
+    return model.training_scores.union(model.score(tokenize(documents.where("held_out")))).select(
         "doc_id",
         "held_out",
         "n_tokens",

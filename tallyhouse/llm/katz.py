@@ -13,35 +13,27 @@ and answers is on disk at a time.
 """
 
 import math
-import secrets
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from tallyhouse.llm import parcels
-from tallyhouse.llm.arrays import FINGERPRINT_BITS, fingerprints_of, opens_run, runs_of, scrambled, sorted_with_order
-from tallyhouse.llm.blocks import BLOCK_BYTES
-from tallyhouse.llm.columns import other_columns, text_or_empty
+from tallyhouse.llm.arrays import FINGERPRINT_BITS, opens_run, runs_of, sorted_with_order
+from tallyhouse.llm.ngrams import START, in_waves, ngram_keys, token_count
 from tallyhouse.llm.scratch import bucketed_table, passing_folder, stored
-from tallyhouse.llm.texts import Texts, Words, list_array, portions
+from tallyhouse.llm.texts import Texts, list_array
 from tallyhouse.plans.checkpoints import scratch_folder
 from tallyhouse.sources.files import Folder
 
 MAX_ORDER = 7
 
-# At most how many waves each phase takes. More need less disk, but each reads all blocks or the whole model.
-COUNTING_WAVES, WEIGHING_WAVES, SCORING_WAVES = 2, 8, 6
-WAVE_SLOTS_PER_CORE = 1 << 20
-_SHARES = math.lcm(WEIGHING_WAVES, SCORING_WAVES)
+# At most how many waves a corpus is taken in. More need less disk, but each reads the whole model.
+WAVES = 8
 
 # Counts up to this are discounted by Good-Turing; Katz takes larger ones as reliable.
 DISCOUNTED_COUNTS = 5
@@ -50,13 +42,11 @@ LEAST_DISCOUNT = 0.01
 # Used where a corpus is too small or too repetitive for Good-Turing to give a discount between none and all.
 FALLBACK_DISCOUNT = 0.5
 
-_START, _END = 0, 1
-_MARKER_HASHES = np.array([0, 1 << 63], np.uint64)
 _PARTITIONS_PER_BUCKET = 16
 _MAX_BUCKETS = 100_000
-_COUNTS = parcels.schema("key", "repeats") + ", singletons BOOLEAN, tally ARRAY<BIGINT>"
+_COUNTS = parcels.schema("key", "repeats") + ", singleton_key BINARY, tally ARRAY<BIGINT>"
 _WEIGHTS = "receiver BIGINT, weight BINARY"
-_SCORES = "n_tokens BIGINT, n_known BIGINT, unigram_log10 DOUBLE, log10_probability DOUBLE"
+_SCORES = "scores ARRAY<STRUCT<n_tokens BIGINT, n_known BIGINT, unigram_log10 DOUBLE, log10_probability DOUBLE>>"
 
 
 @dataclass(frozen=True)
@@ -93,10 +83,15 @@ class Summary:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model: its summary, and the n-gram keys, counts and log10 backoff weights of each partition."""
+    """A trained model: its summary, and the n-gram keys, counts and log10 backoff weights of each partition.
+
+    Training looks up every n-gram of its corpus anyway, so it also leaves that corpus's ``training_scores``: the
+    rows that ``score`` would return for it.
+    """
 
     summary: Summary
     table: DataFrame
+    training_scores: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
@@ -106,7 +101,9 @@ class KatzModel:
             bucketed_table(spark, f"{path}/counts", _COUNTS, "receiver", summary.buckets) as counts,
             bucketed_table(spark, f"{path}/weights", _WEIGHTS, "receiver", summary.buckets) as weights,
         ):
-            return cls(summary, spark.table(counts).drop("tally").join(spark.table(weights), "receiver", "left"))
+            ngrams = spark.table(counts).withColumn("key", F.coalesce("key", "singleton_key"))
+            table = ngrams.drop("singleton_key", "tally").join(spark.table(weights), "receiver", "left")
+        return cls(summary, table, spark.read.parquet(f"{path}/training_scores"))
 
     def score(self, corpus: DataFrame) -> DataFrame:
         """Score each document of a corpus from ``tokenize``. Returns its columns but the text, and four more.
@@ -114,39 +111,18 @@ class KatzModel:
         ``n_tokens``; ``n_known``, those seen in training; ``log10_probability`` under the model; and, as a
         yardstick, ``unigram_log10`` under unigrams with half a count added to each word and to the unknown one.
         """
-        summary, rest = self.summary, to_arrow_type(corpus.schema["documents"].dataType.elementType)
+        summary = self.summary
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            scores = _Evidence(block, answers, summary).scores()
-            return pa.table({"rest": block["documents"][0].values.cast(rest), **scores})
-
-        schema = StructType().add("rest", corpus.schema["documents"].dataType.elementType)
-        schema = StructType(schema.fields + StructType.fromDDL(_SCORES).fields)
-        waves = _waves(corpus, SCORING_WAVES)
-        scored = [stored(_ask(wave, self.table, summary).applyInArrow(score_block, schema)) for wave in waves]
-        kept = [name for name in schema["rest"].dataType.names if name.lower() not in schema.names[1:]]
-        return reduce(DataFrame.union, scored).select(*(F.col("rest")[n].alias(n) for n in kept), *schema.names[1:])
+            evidence = _Evidence(block, answers, summary)
+            scores = evidence.scores(parcels.unwrap(evidence.answers, "weight", np.float64))
+            return pa.table({"block": block["block"], "scores": scores})
 
-
-def tokenize(documents: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Store documents as blocks of token numbers, for training and scoring. Separate results may be united.
-
-    A document's tokens are its words, parted by ASCII white space and with A to Z lower-cased, and then one end
-    token. So a null or empty text has one token. Every row counts, whatever its id and however often it repeats.
-    """
-    rows = documents.select(other_columns(documents, "text").alias("rest"), text_or_empty().alias("text"))
-
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Numbers only tell blocks apart, also those of different corpora, and are fixed once stored.
-        number = secrets.randbits(56) * _SHARES + TaskContext.get().partitionId()
-        for batch in batches:
-            for portion in portions(batch["text"], block_bytes):
-                number += 1
-                yield _token_block(number, batch[portion])
-
-    schema = StructType.fromDDL("block BIGINT, slots BIGINT, hashes BINARY, ids BINARY")
-    schema.add(rows.select(F.array("rest").alias("documents")).schema.toNullable()[0])
-    return stored(rows.mapInArrow(to_blocks, schema).withColumn("share", F.col("block") % _SHARES), "share")
+        # A corpus that is small beside the model takes fewer waves.
+        waves = in_waves(corpus, min(math.ceil(WAVES * token_count(corpus) / (2 * summary.tokens + 1)), WAVES))
+        asked = (_ask(wave, self.table, summary) for wave in waves)
+        scored = [stored(blocks.applyInArrow(score_block, f"block BIGINT, {_SCORES}")) for blocks in asked]
+        return _by_document(corpus, reduce(DataFrame.union, scored))
 
 
 def train_katz(
@@ -165,7 +141,7 @@ def train_katz(
     if folder.holds("."):
         raise FileExistsError(folder.path)
     path = folder.path
-    tokens = corpus.agg(F.sum(F.col("slots") - F.size("documents"))).first()[0] or 0
+    tokens = token_count(corpus)
     partitions = 1 << (tokens // partition_tokens).bit_length()
     buckets = max(order * partitions // _PARTITIONS_PER_BUCKET, spark.sparkContext.defaultParallelism)
     summary = Summary(order, (1 << FINGERPRINT_BITS) // partitions, min(buckets, _MAX_BUCKETS), tokens, [])
@@ -174,7 +150,9 @@ def train_katz(
         _write_counts(corpus, summary, counts)
         summary = replace(summary, tallies=_tallies(spark.table(counts), order, partitions))
         with bucketed_table(spark, f"{path}/weights", _WEIGHTS, "receiver", summary.buckets) as weights:
-            _write_weights(corpus, spark.table(counts).drop("tally"), summary, weights)
+            # A training block's n-grams were all seen, so it need not search the singletons, half of the table.
+            searched = spark.table(counts).drop("singleton_key", "tally").where(F.col("key").isNotNull())
+            _write_weights(corpus, searched, summary, weights, f"{path}/training_scores")
     spark.createDataFrame(pa.Table.from_pylist([asdict(summary)])).write.parquet(f"{path}/summary")
     return KatzModel.load(spark, path)
 
@@ -185,9 +163,9 @@ class _Evidence:
     def __init__(self, block: pa.Table, answers: pa.Table, summary: Summary):
         self.summary, self.answers = summary, answers.sort_by("sender")
         self.counts = parcels.unwrap(self.answers, "count")
-        ids, keys = _ngram_keys(block, summary.order)
-        self.document_starts = np.flatnonzero(ids == _START)
-        self.tokens = np.flatnonzero(ids != _START)
+        ids, keys = ngram_keys(block, summary.order)
+        self.document_starts = np.flatnonzero(ids == START)
+        self.tokens = np.flatnonzero(ids != START)
         self.entries, asked = {}, 0
         for length, own in enumerate(keys, 1):
             order, ordered = sorted_with_order(own)
@@ -213,9 +191,9 @@ class _Evidence:
         result[~seen] = backoff + self.log10_probability(length - 1, unseen, weights)
         return result
 
-    def scores(self) -> dict[str, np.ndarray]:
-        """The columns of ``KatzModel.score``."""
-        counts, weights = self.counts[self.entries[1][self.tokens]], parcels.unwrap(self.answers, "weight", np.float64)
+    def scores(self, weights: np.ndarray) -> pa.Array:
+        """One list of the block's documents' scores, given the weight of each n-gram asked for."""
+        counts = self.counts[self.entries[1][self.tokens]]
         by_token = {
             "n_tokens": np.ones(len(counts), np.int64),
             "n_known": np.minimum(counts, 1),
@@ -223,13 +201,14 @@ class _Evidence:
             "log10_probability": self.log10_probability(self.summary.order, self.tokens, weights),
         }
         firsts = self.document_starts - np.arange(len(self.document_starts))
-        return {name: np.add.reduceat(values, firsts) for name, values in by_token.items()}
+        totals = [np.add.reduceat(values, firsts) for values in by_token.values()]
+        return list_array(pa.StructArray.from_arrays(totals, list(by_token)), np.array([len(firsts)]))
 
     def context_masses(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the contexts of a training block: their rows in the table, and its share of two sums over each one's
-        distinct next words: the mass that discounting frees, and the mass that the shorter context gives them.
+        """The table rows of a training block's contexts, and its share of the masses freed and covered after each.
 
-        Each of an n-gram's ``c`` occurrences in the corpus contributes one ``c``-th of its terms.
+        Both are sums over a context's distinct next words: of what discounting takes from them, and of what the
+        shorter context gives them. Each of an n-gram's ``c`` occurrences contributes one ``c``-th of its terms.
         """
         freed, covered = np.zeros((2, len(self.counts)))
         for length in range(2, self.summary.order + 1):
@@ -242,68 +221,33 @@ class _Evidence:
         return rows, freed[used] / self.counts[used], covered[used]
 
 
-def _token_block(number: int, documents: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for some documents. Each takes a slot for its start, one for each word and one for its end."""
-    words = Words(Texts(pc.ascii_lower(documents["text"])))
-    bounds = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
-    ids = np.insert(words.ids + len(_MARKER_HASHES), bounds, np.tile([_START, _END], len(documents)))
-    columns = {
-        "block": [number],
-        "slots": [len(ids)],
-        "hashes": [np.append(_MARKER_HASHES, words.vocabulary_hashes()).tobytes()],
-        "ids": parcels.narrowed(ids, np.array([len(ids)])),
-        "documents": list_array(documents["rest"], np.array([len(documents)])),
-    }
-    return pa.record_batch(columns)
-
+def _by_document(corpus: DataFrame, scored_blocks: DataFrame) -> DataFrame:
+    """Each document's own columns and then its scores, which replace columns of the same names."""
+    pairs = corpus.join(scored_blocks, "block").select(F.inline(F.arrays_zip("documents", "scores")))
+    own, added = (column.dataType.names for column in pairs.schema)
+    kept = [F.col("documents")[name].alias(name) for name in own if name.lower() not in added]
+    return pairs.select(*kept, "scores.*")
 
-def _ngram_keys(block: pa.Table | pa.RecordBatch, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A block's token numbers, and for each length the key of the n-gram that ends at each slot.
 
-    A key is the length less one, then the fingerprint. That is 0 for start padding, which is counted as a context.
-    """
-    ids = parcels.widened(block["ids"], block["slots"].to_numpy())
-    hashes = words = np.frombuffer(block["hashes"][0].as_py(), np.uint64)[ids]
-    keys = [fingerprints_of(words)]
-    for shorter in range(1, order):
-        hashes = np.where(ids == _START, np.uint64(0), scrambled(np.roll(hashes, 1)) + words)
-        keys.append(shorter << FINGERPRINT_BITS | fingerprints_of(hashes))
-    return ids, keys
-
-
-def _wave_count(corpus: DataFrame, most: int) -> int:
-    """``most``, or fewer if waves would then have too few blocks to keep the cluster busy."""
-    slots = corpus.agg(F.sum("slots")).first()[0] or 0
-    return min(slots // (corpus.sparkSession.sparkContext.defaultParallelism * WAVE_SLOTS_PER_CORE) + 1, most)
-
-
-def _waves(corpus: DataFrame, most: int) -> list[DataFrame]:
-    count = _wave_count(corpus, most)
-    return [corpus.where(F.col("share") % count == wave) for wave in range(count)]
-
-
-def _distinct_ngrams(corpus: DataFrame, summary: Summary, counted: bool, wave: int = 0, waves: int = 1) -> DataFrame:
-    """Parcels of each block's distinct n-grams for one in ``waves`` of the partitions, if asked with their counts."""
+def _distinct_ngrams(corpus: DataFrame, summary: Summary, histories: range, counted: bool) -> DataFrame:
+    """Parcels of each block's distinct n-grams with histories of these lengths, if asked with their counts."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            for keys in _ngram_keys(block, summary.order)[1]:
+            for keys in ngram_keys(block, histories.stop)[1][histories.start :]:
                 distinct, counts = np.unique(keys, return_counts=True)
                 columns = {"count": counts} if counted else {}
                 sent = parcels.scatter(block["block"][0].as_py(), distinct, summary.key_range, **columns)
-                yield from sent.filter(sent["receiver"].to_numpy() % waves == wave).to_batches()
+                yield from sent.to_batches()
 
     schema = parcels.schema("key", "count") if counted else parcels.schema("key")
     return corpus.select("block", "slots", "hashes", "ids").mapInArrow(scatter, schema)
 
 
 def _ask(corpus: DataFrame, table: DataFrame, summary: Summary) -> PandasCogroupedOps:
-    """Each block with the count of each of its n-grams, and their weight or, while there is none yet, their row.
-
-    A training block's n-grams were all seen, so it need not search the singletons, which are half of the table.
-    """
+    """Each block with the count of each of its n-grams, and their weight or, while there is none yet, their row."""
     is_training = "weight" not in table.columns
-    table, detail = (table.where("NOT singletons"), "row") if is_training else (table, "weight")
+    detail = "row" if is_training else "weight"
 
     def answer(partition: pa.Table, questions: pa.Table) -> pa.Table:
         asked = parcels.keys_of(questions, summary.key_range)
@@ -318,9 +262,9 @@ def _ask(corpus: DataFrame, table: DataFrame, summary: Summary) -> PandasCogroup
                 details[seen] = rows[seen] if is_training else _weights_at(entries, rows[seen])
         return parcels.reply(questions, count=counts, **{detail: details})
 
-    questions = _distinct_ngrams(corpus, summary, counted=False).groupBy("receiver")
+    questions = _distinct_ngrams(corpus, summary, range(summary.order), counted=False).groupBy("receiver")
     answers = table.groupBy("receiver").cogroup(questions).applyInArrow(answer, parcels.schema("count", detail))
-    return corpus.groupBy("block").cogroup(answers.groupBy("receiver"))
+    return corpus.drop("documents").groupBy("block").cogroup(answers.groupBy("receiver"))
 
 
 def _weights_at(entries: pa.Table, rows: np.ndarray) -> np.ndarray:
@@ -335,7 +279,10 @@ def _write_counts(corpus: DataFrame, summary: Summary, target: str) -> None:
         predicted = counts[keys & ((1 << FINGERPRINT_BITS) - 1) > 0]
         tally = np.bincount(np.minimum(predicted, DISCOUNTED_COUNTS + 2), minlength=DISCOUNTED_COUNTS + 3)[1:]
         row = parcels.scatter(0, keys, summary.key_range, repeats=counts - 1)
-        return row.append_column("singletons", pa.array([singletons])).append_column("tally", pa.array([tally]))
+        key_columns = [row["key"], pa.nulls(1, pa.binary())]
+        key, singleton_key = reversed(key_columns) if singletons else key_columns
+        columns = dict(zip(row.column_names, row.columns))
+        return pa.table(columns | {"key": key, "singleton_key": singleton_key, "tally": [tally]})
 
     def add_up(sent: pa.Table) -> pa.Table:
         order, keys = sorted_with_order(parcels.keys_of(sent, summary.key_range))
@@ -346,9 +293,8 @@ def _write_counts(corpus: DataFrame, summary: Summary, target: str) -> None:
         kinds = {singletons: own for singletons, own in ((False, ~apart), (True, apart)) if own.any()}
         return pa.concat_tables(entries(keys[own], counts[own], singletons) for singletons, own in kinds.items())
 
-    waves = _wave_count(corpus, COUNTING_WAVES)
-    for wave in range(waves):
-        sent = _distinct_ngrams(corpus, summary, True, wave, waves).repartition(summary.buckets, "receiver")
+    for histories in filter(None, [range(summary.order - 1), range(summary.order - 1, summary.order)]):
+        sent = _distinct_ngrams(corpus, summary, histories, counted=True).repartition(summary.buckets, "receiver")
         sent.groupBy("receiver").applyInArrow(add_up, _COUNTS).write.insertInto(target)
 
 
@@ -360,12 +306,17 @@ def _tallies(counts: DataFrame, order: int, partitions: int) -> list[list[int]]:
     return tallies.tolist()
 
 
-def _write_weights(corpus: DataFrame, counts: DataFrame, summary: Summary, target: str) -> None:
-    spark, masses = corpus.sparkSession, parcels.schema("key", "freed", "covered")
+def _write_weights(corpus: DataFrame, counts: DataFrame, summary: Summary, target: str, scores_path: str) -> None:
+    """Sum the masses wave by wave and normalise. A block's scores travel with them, addressed to minus its number."""
+    spark, masses = corpus.sparkSession, f"{parcels.schema('key', 'freed', 'covered')}, {_SCORES}"
 
     def block_masses(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, freed, covered = _Evidence(block, answers, summary).context_masses()
-        return parcels.scatter(0, rows, summary.key_range, freed=freed, covered=covered)
+        evidence = _Evidence(block, answers, summary)
+        rows, freed, covered = evidence.context_masses()
+        sent = parcels.scatter(0, rows, summary.key_range, freed=freed, covered=covered)
+        # No training token backs off, so its score needs no weight.
+        scores = pa.table({"receiver": [-block["block"][0].as_py()], "scores": evidence.scores(np.empty(0))})
+        return pa.concat_tables([sent, scores], promote_options="default")
 
     def totals(sent: pa.Table) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         first_row = sent["receiver"][0].as_py() * summary.key_range
@@ -375,8 +326,11 @@ def _write_weights(corpus: DataFrame, counts: DataFrame, summary: Summary, targe
         return first_row, contexts, freed[contexts], covered[contexts]
 
     def add_up(sent: pa.Table) -> pa.Table:
+        if sent["receiver"][0].as_py() < 0:
+            return sent
         first_row, contexts, freed, covered = totals(sent)
-        return parcels.scatter(0, first_row + contexts, summary.key_range, freed=freed, covered=covered)
+        sums = parcels.scatter(0, first_row + contexts, summary.key_range, freed=freed, covered=covered)
+        return sums.append_column("scores", sent["scores"][:1])
 
     def normalise(sent: pa.Table) -> pa.Table:
         _, contexts, freed, covered = totals(sent)
@@ -385,8 +339,11 @@ def _write_weights(corpus: DataFrame, counts: DataFrame, summary: Summary, targe
         return pa.table({"receiver": sent["receiver"][:1], "weight": [weights.tobytes()]})
 
     with passing_folder(spark) as folder, bucketed_table(spark, folder, masses, "receiver", summary.buckets) as sums:
-        for wave in _waves(corpus, WEIGHING_WAVES):
-            sent = _ask(wave.drop("documents"), counts, summary).applyInArrow(block_masses, masses)
+        for wave in in_waves(corpus, WAVES):
+            sent = _ask(wave, counts, summary).applyInArrow(block_masses, masses)
             by_partition = sent.repartition(summary.buckets, "receiver").groupBy("receiver")
             by_partition.applyInArrow(add_up, masses).write.insertInto(sums)
-        spark.table(sums).groupBy("receiver").applyInArrow(normalise, _WEIGHTS).write.insertInto(target)
+        by_partition = spark.table(sums).where("receiver >= 0").drop("scores").groupBy("receiver")
+        by_partition.applyInArrow(normalise, _WEIGHTS).write.insertInto(target)
+        scored = spark.table(sums).where("receiver < 0").selectExpr("-receiver AS block", "scores")
+        _by_document(corpus, scored).write.parquet(scores_path)

@@ -35,10 +35,12 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
 def bucketed_table(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> Iterator[str]:
     """A passing catalog name for a folder of Parquet files bucketed by ``key``, which is read without a shuffle.
 
+    It is meant for large binary values, on which dictionaries and harder compression are wasted.
     The files stay when the name goes, and so does a DataFrame that was read from it.
     """
     name = f"bucketed_{uuid4().hex}"
-    layout = f"USING parquet OPTIONS (compression 'zstd') CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+    options = "compression 'zstd', parquet.compression.codec.zstd.level 1, parquet.enable.dictionary false"
+    layout = f"USING parquet OPTIONS ({options}) CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
     spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION :path", {"path": path})
     try:
         with releasing_shuffles(spark):

@@ -5,11 +5,13 @@ import zlib
 from pathlib import Path
 
 import pytest
+import xxhash
 
 import corpus_pipeline
 from tallyhouse.llm import jobs
-from tallyhouse.llm.katz import tokenize, train_katz
+from tallyhouse.llm.katz import train_katz
 from tallyhouse.llm.lempel_ziv import remove_earlier_passages
+from tallyhouse.llm.ngrams import tokenize
 from tallyhouse.llm.scratch import stored
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.tokens import tokenize_pieces
@@ -63,6 +65,12 @@ def test_columns_of_any_type_come_through_python_unchanged(frame, settings, oper
     assert operator(table).select(kept.columns).orderBy("doc_id").collect() == kept.collect()
 
 
+def test_fingerprints_are_reported_as_sixteen_hex_digits(spark, folder_of):
+    texts = {1: None, **{doc_id: f"word{doc_id}" for doc_id in range(2, 9)}}
+    expected = [(doc_id, xxhash.xxh64_hexdigest(text.encode(), 42), doc_id) for doc_id, text in texts.items() if text]
+    assert_rows(jobs.simhash_groups(spark, folder_of(texts, [])), [(1, "0" * 16, 1)] * 2 + expected)
+
+
 def test_languages_of_held_out_documents(spark, corpus_tables):
     truth = spark.read.parquet(table_path(corpus_tables, "documents"))
     held_out = jobs.language_predictions(spark, corpus_tables).where("held_out").join(truth, "doc_id")

@@ -7,8 +7,8 @@ from functools import cache
 
 import pytest
 
-from tallyhouse.llm import katz
-from tallyhouse.llm.katz import FALLBACK_DISCOUNT, LEAST_DISCOUNT, KatzModel, tokenize, train_katz
+from tallyhouse.llm.katz import FALLBACK_DISCOUNT, LEAST_DISCOUNT, KatzModel, train_katz
+from tallyhouse.llm.ngrams import tokenize
 from tests.llm.corpora import ODD_TEXTS
 from tests.support import assert_rows
 
@@ -90,7 +90,7 @@ def test_waves_change_no_score(spark, documents, monkeypatch):
     corpus = tokenize(documents(*enumerate(zipf_texts(4, 100))).select("doc_id", "text"), block_bytes=2000)
     unseen = tokenize(documents(*enumerate(zipf_texts(5, 100))).select("doc_id", "text"), block_bytes=2000)
     at_once = train_katz(corpus).score(unseen)
-    monkeypatch.setattr(katz, "WAVE_SLOTS_PER_CORE", 2500 // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("tallyhouse.llm.ngrams.WAVE_TOKENS_PER_CORE", 2500 // spark.sparkContext.defaultParallelism)
     assert_rows(train_katz(corpus).score(unseen), at_once)
 
 
@@ -99,7 +99,9 @@ def test_a_stored_model_scores_a_very_long_text_the_same(spark, documents, tmp_p
     corpus = tokenize(documents((1, " ".join(zipf_texts(3, 4000))), (2, "W0")).select("doc_id", "text"))
     scores = train_katz(corpus, path).score(corpus)
     assert scores.agg({"n_tokens": "max"}).first()[0] > 200_000
-    assert_rows(KatzModel.load(spark, path).score(corpus), scores)
+    loaded = KatzModel.load(spark, path)
+    assert_rows(loaded.score(corpus), scores)
+    assert_rows(loaded.training_scores, scores)
     with pytest.raises(FileExistsError):
         train_katz(corpus, path)
 
