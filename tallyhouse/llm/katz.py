@@ -33,7 +33,7 @@ from tallyhouse.sources.files import Folder
 MAX_ORDER = 7
 
 # At most how many waves a corpus is taken in. More need less disk, but each reads the whole model.
-WAVES = 8
+WAVES = 12
 
 # Counts up to this are discounted by Good-Turing; Katz takes larger ones as reliable.
 DISCOUNTED_COUNTS = 5
