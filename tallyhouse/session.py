@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -53,9 +54,16 @@ def side_session(spark: SparkSession, settings: Mapping[str, Any] | None = None)
     """A session with the caller's settings and some more, for work that must not change the caller's own."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **(settings or {})}.items():
+    for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            try:
+                session.conf.set(name, value)
+            except AnalysisException as error:
+                # A reused session also lists settings that only a starting application can take.
+                if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                    raise
+    for name, value in (settings or {}).items():
+        session.conf.set(name, value)
     return session
 
 

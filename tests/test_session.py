@@ -1,8 +1,9 @@
 """Sizing a session and running steps side by side."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tallyhouse.session import MAX_SHUFFLE_PARTITIONS, run_together, size_shuffles
+from tallyhouse.session import MAX_SHUFFLE_PARTITIONS, run_together, side_session, size_shuffles
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -22,6 +23,17 @@ def test_shuffles_grow_with_the_source_unless_they_were_sized_by_hand(spark):
     assert partitions(100 << 40, chosen=50) == 50
 
 
+def test_a_side_session_can_be_made_from_a_session_that_was_reused_with_other_settings(spark, tmp_path):
+    reused = spark.newSession()
+    # This is how the builder passes its settings to a session that is already running.
+    reused._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
+    reused.conf.set("tallyhouse.test", "inherited")
+    side = side_session(reused, {PARTITIONS: 3})
+    assert (side.conf.get("tallyhouse.test"), side.conf.get(PARTITIONS)) == ("inherited", "3")
+    with pytest.raises(AnalysisException, match="CANNOT_MODIFY_CONFIG"):
+        side_session(reused, {"spark.checkpoint.dir": str(tmp_path)})
+
+
 def test_steps_return_in_order_inherit_job_properties_and_pass_on_failures(spark):
     context = spark.sparkContext
     context.setLocalProperty("tallyhouse.test", "inherited")
