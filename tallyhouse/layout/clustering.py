@@ -3,6 +3,9 @@
 A plain sort narrows only its first column. Here each column is cut into slices that hold equally many rows,
 and the rows follow a path that snakes through the resulting grid, so that neighbours on the path are close in
 every column. Cutting that path into equal pieces gives the files.
+
+Rows take many times more room in a sort than in Parquet, so a large file is not sorted by one task. Its piece of the
+path is cut into stretches, each is sorted by a task of its own, and the file takes them whole as they arrive.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
-from tallyhouse.layout.health import TARGET_FILE_BYTES, Extent, data_files, folder_extents, per_folder
+from tallyhouse.layout.health import MEGABYTE, TARGET_FILE_BYTES, Extent, data_files, folder_extents, per_folder
 from tallyhouse.layout.rewriting import Rewrite, publish_rewrite
 from tallyhouse.layout.statistics import file_statistics
 from tallyhouse.sources.stored import StoredTable
@@ -22,6 +25,10 @@ MAX_SLICES = 64
 SAMPLE_FILES = 256
 SAMPLE_ROWS = 10_000
 
+# About the most that one task sorts. Stored bytes limit wide rows, and the count limits rows that compress well.
+STRETCH_BYTES = 32 * MEGABYTE
+STRETCH_ROWS = 1_000_000
+
 
 def clustering_columns(table: StoredTable) -> list[str]:
     """The columns recorded with the table; none if it is not clustered."""
@@ -58,7 +65,7 @@ def cluster(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> Rewrit
     if not chosen:
         table.swap([], [], placed=settled)
         return Rewrite()
-    staged = table.stage(_arranged(table, chosen, Extent.of(map(extents.get, chosen)).files_needed(target_bytes)))
+    staged = table.stage(_arranged(table, chosen, Extent.of(map(extents.get, chosen)), target_bytes))
     return publish_rewrite(table, chosen, staged, placed=[*settled, *staged])
 
 
@@ -78,9 +85,11 @@ def _badly_placed(
     return small + [folder for folder, verdict in verdicts.items() if verdict.is_wide]
 
 
-def _arranged(table: StoredTable, folders: Sequence[str], file_count: int) -> DataFrame:
-    """The rows of ``folders`` in ``file_count`` sorted partitions along the path."""
+def _arranged(table: StoredTable, folders: Sequence[str], extent: Extent, target_bytes: int) -> DataFrame:
+    """The rows of ``folders`` in one partition for each new file, made of sorted stretches that adjoin on the path."""
     rows, columns = table.read(folders), [F.col(quoted(column)) for column in clustering_columns(table)]
+    file_count = extent.files_needed(target_bytes)
+    per_file = ceil(max(extent.size_bytes / STRETCH_BYTES, rows.count() / STRETCH_ROWS) / file_count)
     position = F.lit(0).cast("bigint")
     if file_count > 1 and len(columns) > 1:
         # The last column is cut as finely as possible, since a file may end anywhere along it.
@@ -91,8 +100,11 @@ def _arranged(table: StoredTable, folders: Sequence[str], file_count: int) -> Da
     # Where a row came from ends the order, so that a value with very many rows is spread over several files.
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     keyed = rows.withColumns({"_position": position, "_origin": origin})
-    spread = keyed.repartitionByRange(file_count, "_position", *columns, "_origin")
-    return spread.sortWithinPartitions(*columns).drop("_position", "_origin")
+    spread = keyed.repartitionByRange(file_count * per_file, "_position", *columns, "_origin")
+    stretches = spread.drop("_position", "_origin").sortWithinPartitions(*columns)
+    if per_file == 1:
+        return stretches
+    return stretches.repartitionById(file_count, (F.spark_partition_id() / per_file).cast("int"))
 
 
 def _slices(file_count: int, column_count: int) -> int:

@@ -33,7 +33,10 @@ def file_statistics(
             for column in rows.schema.fields[:DEFAULT_COLUMN_COUNT]
             if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
         ]
-    measured = summarize(rows.select("*", "_metadata"), {"file": "_metadata.file_path"}, **_ranges(columns))
+    # For the extremes of text Spark sorts all rows by their group, unless the aggregation also collects something.
+    # Collecting the file's one path makes it keep just a running result for each file.
+    measures = {"file": "collect_set(_metadata.file_path)[0]", **_ranges(columns)}
+    measured = summarize(rows.select("*", "_metadata"), {"_path": "_metadata.file_path"}, **measures).drop("_path")
     counts = ["row_count", *(f"nulls_{column}" for column in columns)]
     return data_files(table, folders).join(measured, "file", "left").fillna(0, [quoted(count) for count in counts])
 

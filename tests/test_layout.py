@@ -1,19 +1,22 @@
 """Compaction and clustering change files and never rows. Small target sizes stand in for large tables."""
 
+import re
 from datetime import date, timedelta
+from itertools import pairwise
 from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.functions.selections import Between
-from tallyhouse.layout import jobs, statistics
+from tallyhouse.layout import clustering, jobs, statistics
 from tallyhouse.layout.clustering import cluster, clustering_columns, set_clustering
 from tallyhouse.layout.compaction import compact, worth_merging
 from tallyhouse.layout.health import Extent, file_health
 from tallyhouse.layout.rewriting import Rewrite, RowsChangedError, publish_rewrite, same_rows
 from tallyhouse.plans.summary import summarize_plan
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_rows, bag, deliver, on_disk
+from tests.support import assert_rows, bag, deliver, on_disk, operators_run
 from tests.synthetic import generate_sales
 
 
@@ -123,6 +126,43 @@ def test_a_hot_value_is_spread_over_several_files(fragmented):
     assert max(row.row_count for row in statistics.file_statistics(fragmented, []).collect()) < 40_000 / 8
 
 
+@pytest.mark.parametrize("file_count", [1, 2])
+def test_a_large_file_is_sorted_by_several_tasks_and_stays_one_file(spark, warehouse, monkeypatch, file_count):
+    table, plans = warehouse.stored("readings"), []
+    table.append(spark.range(2_200_000, numPartitions=4).selectExpr("pmod(xxhash64(id), 1000) AS day"))
+    stage = table.stage
+
+    def recording_stage(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows)
+
+    monkeypatch.setattr(table, "stage", recording_stage)
+    set_clustering(table, ["day"])
+    assert cluster(table, target_for(table, file_count)) == Rewrite(4, file_count)
+    [sorted_input] = re.findall(r"Sort \[.*?Exchange ([^\n]*)", plans[0], re.DOTALL)
+    sorting_tasks = {1: 3, 2: 4}[file_count]
+    assert re.match(rf"rangepartitioning\(.*, {sorting_tasks}\)", sorted_input)
+
+    files = on_disk(table.location(*table.version.paths)).glob("part-*.parquet")
+    days = sorted((pq.ParquetFile(file).read()["day"].to_pylist() for file in files), key=min)
+    assert sum(map(len, days)) == 2_200_000
+    assert all(max(earlier) <= min(later) for earlier, later in pairwise(days))
+    assert sum(day > next_day for held in days for day, next_day in pairwise(held)) <= sorting_tasks - file_count
+
+
+def test_files_of_several_stretches_are_narrow_in_both_columns_and_keep_nulls_and_copies(sales, warehouse, monkeypatch):
+    table = warehouse.stored("sales")
+    rows = sales.union(sales.where("order_id < 500").replace(3, None, "region_id"))
+    table.append(rows.repartition(4))
+    monkeypatch.setattr(clustering, "STRETCH_BYTES", target_for(table, 75))
+    set_clustering(table, ["order_date", "region_id"])
+    assert cluster(table, target_for(table, 25)) == Rewrite(4, 25)
+    days = [[date(2023, 1, 2) + timedelta(30 * n)] for n in range(24)]
+    assert fmean(skipped_shares(table, "order_date", days)) > 0.6
+    assert fmean(skipped_shares(table, "region_id", [[region] for region in range(1, 11)])) > 0.6
+    assert_rows(table.read(), rows)
+
+
 def test_later_runs_rewrite_only_new_or_badly_placed_files(sales, fragmented):
     target, by_date = target_for(fragmented, 20), files_of(fragmented)
     assert cluster(fragmented, target) == Rewrite()
@@ -152,6 +192,16 @@ def test_statistics_cover_every_file_and_by_default_the_first_32_columns(spark,
     assert_rows(per_file.select("row_count", "min_c31", "max_c31"), [(2, 31, 32), (0, None, None)])
 
 
+def test_the_extremes_of_text_are_found_without_sorting_the_rows(spark, frame, warehouse):
+    table = warehouse.stored("regions")
+    for regions in (["West", None, "East", "East"], [None]):
+        table.append(frame("region STRING", *zip(regions)).coalesce(1))
+    with operators_run(spark) as operators:
+        per_file = statistics.file_statistics(table).select("min_region", "max_region", "nulls_region")
+        assert_rows(per_file, [("East", "West", 1), (None, None, 1)])
+    assert operators and "SortAggregate" not in operators
+
+
 def test_the_filter_of_the_skipping_job_reaches_parquet(spark, sample_tables):
     [scan] = summarize_plan(jobs.layout_skipping_revenue(spark, sample_tables)).scans
     assert "GreaterThanOrEqual(order_date,2024-10-01)" in scan.pushed_filters
