Answer the training blocks of katz_scores while counting

Symptom: katz_scores shuffled 10.87 times its input.
Evidence: Every training block sent its n-gram keys twice, to be counted (1,279 MB on 0.51 GB) and again to ask for those counts, and every block that held an n-gram sent a share of its backoff mass.
Fix: The task that counts a partition also answers its senders and names one of them to send each n-gram's mass; the answers wait in scratch files that go wave by wave. The model and the scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 902 -> 763 s, shuffle 6.12 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 6.83 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6750 -> 5457 s, shuffle 66.24 -> 46.44 GB, spill 0.00 -> 0.00 GB, read 74.45 -> 62.64 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 240 -> 207 MB; with hot keys, at 0.6 GB of input CPU 408 -> 385 s, shuffle 1.67 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.76 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,12 +8,12 @@ So every context's probabilities sum to 1. What unigrams free goes to the class
 
 No n-gram is pruned. Each is known by a fingerprint, and the tables of counts and weights are partitioned by
 fingerprint range and bucketed, so the model is never shuffled or broadcast. A block of documents asks once for each
-of its distinct n-grams, which leaves no hot keys. Blocks are taken in waves, so only a share of those questions
-and answers is on disk at a time.
+of its distinct n-grams, which leaves no hot keys; a training block is answered as soon as they have been counted.
+Blocks are taken in waves, so only a share of their shuffle files is on disk at a time.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import parcels
 from tallyhouse.llm.arrays import FINGERPRINT_BITS, opens_run, runs_of, sorted_with_order
-from tallyhouse.llm.ngrams import START, in_waves, ngram_keys, token_count
-from tallyhouse.llm.scratch import bucketed_table, passing_folder, stored
+from tallyhouse.llm.ngrams import START, in_waves, ngram_keys, token_count, wave_of
+from tallyhouse.llm.scratch import BINARY_OPTIONS, bucketed_table, passing_folder, passing_waves, stored
 from tallyhouse.llm.texts import Texts, list_array
 from tallyhouse.plans.checkpoints import scratch_folder
 from tallyhouse.sources.files import Folder
 
 MAX_ORDER = 7
 
-# At most how many waves a corpus is taken in. More need less disk, but each reads the whole model.
+# At most how many waves a corpus is taken in. More need less disk, but in scoring each reads the whole model.
 WAVES = 12
 
 # Counts up to this are discounted by Good-Turing; Katz takes larger ones as reliable.
@@ -45,6 +45,7 @@ FALLBACK_DISCOUNT = 0.5
 _PARTITIONS_PER_BUCKET = 16
 _MAX_BUCKETS = 100_000
 _COUNTS = parcels.schema("key", "repeats") + ", singleton_key BINARY, tally ARRAY<BIGINT>"
+_COUNTS_AND_ANSWERS = f"{_COUNTS}, row BINARY, count BINARY, owned BINARY"
 _WEIGHTS = "receiver BIGINT, weight BINARY"
 _SCORES = "scores ARRAY<STRUCT<n_tokens BIGINT, n_known BIGINT, unigram_log10 DOUBLE, log10_probability DOUBLE>>"
 
@@ -146,13 +147,15 @@ def train_katz(
     buckets = max(order * partitions // _PARTITIONS_PER_BUCKET, spark.sparkContext.defaultParallelism)
     summary = Summary(order, (1 << FINGERPRINT_BITS) // partitions, min(buckets, _MAX_BUCKETS), tokens, [])
 
-    with bucketed_table(spark, f"{path}/counts", _COUNTS, "receiver", summary.buckets) as counts:
-        _write_counts(corpus, summary, counts)
+    with (
+        bucketed_table(spark, f"{path}/counts", _COUNTS, "receiver", summary.buckets) as counts,
+        bucketed_table(spark, f"{path}/weights", _WEIGHTS, "receiver", summary.buckets) as weights,
+        passing_waves(spark) as (answers_path, release),
+    ):
+        waves = in_waves(corpus, WAVES)
+        answers = _write_counts(corpus, summary, counts, answers_path, len(waves))
         summary = replace(summary, tallies=_tallies(spark.table(counts), order, partitions))
-        with bucketed_table(spark, f"{path}/weights", _WEIGHTS, "receiver", summary.buckets) as weights:
-            # A training block's n-grams were all seen, so it need not search the singletons, half of the table.
-            searched = spark.table(counts).drop("singleton_key", "tally").where(F.col("key").isNotNull())
-            _write_weights(corpus, searched, summary, weights, f"{path}/training_scores")
+        _write_weights(corpus, _answered(waves, answers, release), summary, weights, f"{path}/training_scores")
     spark.createDataFrame(pa.Table.from_pylist([asdict(summary)])).write.parquet(f"{path}/summary")
     return KatzModel.load(spark, path)
 
@@ -208,17 +211,24 @@ class _Evidence:
         """The table rows of a training block's contexts, and its share of the masses freed and covered after each.
 
         Both are sums over a context's distinct next words: of what discounting takes from them, and of what the
-        shorter context gives them. Each of an n-gram's ``c`` occurrences contributes one ``c``-th of its terms.
+        shorter context gives them. Of all blocks that hold an n-gram, only the one that owns it contributes its terms.
         """
+        owned = parcels.unwrap(self.answers, "owned") > 0
         freed, covered = np.zeros((2, len(self.counts)))
         for length in range(2, self.summary.order + 1):
-            counts, contexts = self.counts[self.entries[length][self.tokens]], self.entries[length - 1][self.tokens - 1]
-            discounts = self.summary.discounts(length).take(counts, mode="clip")
-            freed += np.bincount(contexts, discounts / counts, len(freed))
-            covered += np.bincount(contexts, self.seen_probability(length - 1, self.tokens) / counts, len(freed))
+            slots = self._one_slot_each(length, owned)
+            counts, contexts = self.counts[self.entries[length][slots]], self.entries[length - 1][slots - 1]
+            freed += np.bincount(contexts, self.summary.discounts(length).take(counts, mode="clip"), len(freed))
+            covered += np.bincount(contexts, self.seen_probability(length - 1, slots), len(freed))
         used = np.flatnonzero(freed)
-        rows = parcels.senders(self.answers)[used] * self.summary.key_range + parcels.unwrap(self.answers, "row")[used]
-        return rows, freed[used] / self.counts[used], covered[used]
+        places = self.answers.select(["sender", "size", "row"]).rename_columns(["receiver", "size", "key"])
+        return parcels.keys_of(places, self.summary.key_range)[used], freed[used] / self.counts[used], covered[used]
+
+    def _one_slot_each(self, length: int, wanted: np.ndarray) -> np.ndarray:
+        """For each wanted n-gram of this length, one of the tokens at which it ends."""
+        slots = np.full(len(wanted), -1)
+        slots[self.entries[length][self.tokens]] = self.tokens
+        return slots[wanted & (slots >= 0)]
 
 
 def _by_document(corpus: DataFrame, scored_blocks: DataFrame) -> DataFrame:
@@ -245,35 +255,47 @@ def _distinct_ngrams(corpus: DataFrame, summary: Summary, histories: range, coun
 
 
 def _ask(corpus: DataFrame, table: DataFrame, summary: Summary) -> PandasCogroupedOps:
-    """Each block with the count of each of its n-grams, and their weight or, while there is none yet, their row."""
-    is_training = "weight" not in table.columns
-    detail = "row" if is_training else "weight"
+    """Each block with the count and the weight of each of its n-grams."""
 
     def answer(partition: pa.Table, questions: pa.Table) -> pa.Table:
         asked = parcels.keys_of(questions, summary.key_range)
-        counts = np.ones(len(asked), np.int64) if is_training else np.zeros(len(asked), np.int64)
-        details = np.zeros(len(asked), np.int64 if is_training else np.float64)
+        counts, weights = np.zeros(len(asked), np.int64), np.zeros(len(asked))
         for entries in (partition.slice(row, 1) for row in range(len(partition))):
             keys = parcels.keys_of(entries, summary.key_range)
             rows = np.searchsorted(keys, asked)
             seen = np.flatnonzero(keys.take(rows, mode="clip") == asked)
             counts[seen] = parcels.unwrap(entries, "repeats")[rows[seen]] + 1
             if keys[0] >> FINGERPRINT_BITS < summary.order - 1:
-                details[seen] = rows[seen] if is_training else _weights_at(entries, rows[seen])
-        return parcels.reply(questions, count=counts, **{detail: details})
+                weights[seen] = _weights_at(entries, rows[seen])
+        return parcels.reply(questions, count=counts, weight=weights)
 
     questions = _distinct_ngrams(corpus, summary, range(summary.order), counted=False).groupBy("receiver")
-    answers = table.groupBy("receiver").cogroup(questions).applyInArrow(answer, parcels.schema("count", detail))
+    answers = table.groupBy("receiver").cogroup(questions).applyInArrow(answer, parcels.schema("count", "weight"))
     return corpus.drop("documents").groupBy("block").cogroup(answers.groupBy("receiver"))
 
 
+def _answered(
+    waves: list[DataFrame], answers: DataFrame, release: Callable[[int], None]
+) -> Iterator[PandasCogroupedOps]:
+    """Each wave's training blocks with their answers, which are released when the next wave is taken."""
+    for wave, blocks in enumerate(waves):
+        own = answers.where(F.col("wave") == wave).drop("wave")
+        yield blocks.drop("documents").groupBy("block").cogroup(own.groupBy("receiver"))
+        release(wave)
+
+
 def _weights_at(entries: pa.Table, rows: np.ndarray) -> np.ndarray:
     """Weights are stored up to a partition's last context. The n-grams after that end a document and have none."""
     return np.append(Texts(entries["weight"]).data.view(np.float64), 0).take(rows, mode="clip")
 
 
-def _write_counts(corpus: DataFrame, summary: Summary, target: str) -> None:
-    """One row for each partition, and a second one for those of its longest n-grams that were seen just once."""
+def _write_counts(corpus: DataFrame, summary: Summary, target: str, answers_path: str, waves: int) -> DataFrame:
+    """One row for each partition, and a second one for those of its longest n-grams that were seen just once.
+
+    Returns the answers for each block's n-grams, stored by its ``wave``: their ``count``, their ``row`` if they can be
+    a context, and whether they are ``owned`` by it, as the first block that holds them.
+    """
+    spark = corpus.sparkSession
 
     def entries(keys: np.ndarray, counts: np.ndarray, singletons: bool) -> pa.Table:
         predicted = counts[keys & ((1 << FINGERPRINT_BITS) - 1) > 0]
@@ -284,18 +306,40 @@ def _write_counts(corpus: DataFrame, summary: Summary, target: str) -> None:
         columns = dict(zip(row.column_names, row.columns))
         return pa.table(columns | {"key": key, "singleton_key": singleton_key, "tally": [tally]})
 
+    def answers_to(sent: pa.Table, rows: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        """A block's rows ascend as its keys did, so they are scattered like keys, with a range for each block."""
+        blocks, row_range = sent["sender"].to_numpy(), int(rows.max()) + 1
+        places = np.searchsorted(blocks, parcels.senders(sent)) * row_range + rows
+        answers = parcels.scatter(sent["receiver"][0].as_py(), places, row_range, **columns)
+        return answers.rename_columns({"key": "row"}).set_column(0, "receiver", sent["sender"])
+
     def add_up(sent: pa.Table) -> pa.Table:
+        sent = sent.sort_by("sender")
         order, keys = sorted_with_order(parcels.keys_of(sent, summary.key_range))
-        firsts, _ = runs_of(keys)
+        firsts, holders = runs_of(keys)
+        rows, owned = np.empty_like(order), np.zeros(len(order), bool)
+        rows[order], owned[order[firsts]] = np.repeat(np.arange(len(firsts)), holders), True
         keys, counts = keys[firsts], np.add.reduceat(parcels.unwrap(sent, "count")[order], firsts)
         is_longest = keys[0] >> FINGERPRINT_BITS == summary.order - 1
         apart = (counts == 1) & is_longest
         kinds = {singletons: own for singletons, own in ((False, ~apart), (True, apart)) if own.any()}
-        return pa.concat_tables(entries(keys[own], counts[own], singletons) for singletons, own in kinds.items())
-
-    for histories in filter(None, [range(summary.order - 1), range(summary.order - 1, summary.order)]):
-        sent = _distinct_ngrams(corpus, summary, histories, counted=True).repartition(summary.buckets, "receiver")
-        sent.groupBy("receiver").applyInArrow(add_up, _COUNTS).write.insertInto(target)
+        counted = [entries(keys[own], counts[own], singletons) for singletons, own in kinds.items()]
+        answers = answers_to(sent, np.zeros_like(rows) if is_longest else rows, count=counts[rows], owned=owned)
+        return pa.concat_tables([*counted, answers], promote_options="default")
+
+    # The longest n-grams make the largest shuffle, so they are counted while little else is on disk.
+    for length in range(summary.order, 0, -1):
+        sent = _distinct_ngrams(corpus, summary, range(length - 1, length), counted=True)
+        by_partition = sent.repartition(summary.buckets, "receiver").groupBy("receiver")
+        # A statement writes to one table only, and the answers must not stay in the model.
+        with passing_folder(spark) as folder:
+            by_partition.applyInArrow(add_up, _COUNTS_AND_ANSWERS).write.options(**BINARY_OPTIONS).parquet(folder)
+            both = spark.read.schema(_COUNTS_AND_ANSWERS).parquet(folder)
+            both.where("tally IS NOT NULL").drop("row", "count", "owned").write.insertInto(target)
+            answers = both.where("tally IS NULL").select("receiver", "sender", "size", "row", "count", "owned")
+            answers = answers.withColumn("wave", wave_of(F.col("receiver"), waves))
+            answers.write.options(**BINARY_OPTIONS).parquet(answers_path, mode="append", partitionBy="wave")
+    return spark.read.schema(answers.schema).parquet(answers_path)
 
 
 def _tallies(counts: DataFrame, order: int, partitions: int) -> list[list[int]]:
@@ -306,7 +350,9 @@ def _tallies(counts: DataFrame, order: int, partitions: int) -> list[list[int]]:
     return tallies.tolist()
 
 
-def _write_weights(corpus: DataFrame, counts: DataFrame, summary: Summary, target: str, scores_path: str) -> None:
+def _write_weights(
+    corpus: DataFrame, answered: Iterator[PandasCogroupedOps], summary: Summary, target: str, scores_path: str
+) -> None:
     """Sum the masses wave by wave and normalise. A block's scores travel with them, addressed to minus its number."""
     spark, masses = corpus.sparkSession, f"{parcels.schema('key', 'freed', 'covered')}, {_SCORES}"
 
@@ -339,8 +385,8 @@ def _write_weights(corpus: DataFrame, counts: DataFrame, summary: Summary, targe
         return pa.table({"receiver": sent["receiver"][:1], "weight": [weights.tobytes()]})
 
     with passing_folder(spark) as folder, bucketed_table(spark, folder, masses, "receiver", summary.buckets) as sums:
-        for wave in in_waves(corpus, WAVES):
-            sent = _ask(wave, counts, summary).applyInArrow(block_masses, masses)
+        for wave in answered:
+            sent = wave.applyInArrow(block_masses, masses)
             by_partition = sent.repartition(summary.buckets, "receiver").groupBy("receiver")
             by_partition.applyInArrow(add_up, masses).write.insertInto(sums)
         by_partition = spark.table(sums).where("receiver >= 0").drop("scores").groupBy("receiver")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,6 +73,11 @@ def in_waves(corpus: DataFrame, most: int) -> list[DataFrame]:
     return [corpus.where(F.col("share") % count == wave) for wave in range(count)]
 
 
+def wave_of(block: Column, waves: int) -> Column:
+    """The place of a block's wave among that many from ``in_waves``."""
+    return block % _SHARES % waves
+
+
 def _token_block(number: int, documents: pa.RecordBatch) -> pa.RecordBatch:
     """One row for some documents. Each takes a slot for its start, one for each word and one for its end."""
     words = Words(Texts(pc.ascii_lower(documents["text"])))

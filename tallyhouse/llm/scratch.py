@@ -1,6 +1,6 @@
 """Intermediate tables in the shared checkpoint folder, written so that their shuffle files go at once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.checkpoints import scratch_folder
 
+# Dictionaries and harder compression are wasted on large binary values.
+BINARY_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,11 +42,11 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
 def bucketed_table(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> Iterator[str]:
     """A passing catalog name for a folder of Parquet files bucketed by ``key``, which is read without a shuffle.
 
-    It is meant for large binary values, on which dictionaries and harder compression are wasted.
+    It is meant for large binary values.
     The files stay when the name goes, and so does a DataFrame that was read from it.
     """
     name = f"bucketed_{uuid4().hex}"
-    options = "compression 'zstd', parquet.compression.codec.zstd.level 1, parquet.enable.dictionary false"
+    options = ", ".join(f"{option} '{value}'" for option, value in BINARY_OPTIONS.items())
     layout = f"USING parquet OPTIONS ({options}) CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
     spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION :path", {"path": path})
     try:
@@ -58,3 +65,15 @@ def passing_folder(spark: SparkSession) -> Iterator[str]:
     finally:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def passing_waves(spark: SparkSession) -> Iterator[tuple[str, Callable[[int], None]]]:
+    """A ``passing_folder`` for a table partitioned by ``wave``, and a function that removes one wave from it early."""
+    with passing_folder(spark) as path:
+
+        def release(wave: int) -> None:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path, f"wave={wave:d}")
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+        yield path, release

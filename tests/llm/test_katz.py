@@ -7,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from tallyhouse.llm import katz
 from tallyhouse.llm.katz import FALLBACK_DISCOUNT, LEAST_DISCOUNT, KatzModel, train_katz
 from tallyhouse.llm.ngrams import tokenize
 from tests.llm.corpora import ODD_TEXTS
@@ -94,6 +95,29 @@ def test_waves_change_no_score(spark, documents, monkeypatch):
     assert_rows(train_katz(corpus).score(unseen), at_once)
 
 
+def test_training_sends_the_ngrams_of_each_length_once(documents, monkeypatch):
+    send, lengths = katz._distinct_ngrams, []
+
+    def recording(corpus, summary, histories, counted):
+        lengths.extend(history + 1 for history in histories)
+        return send(corpus, summary, histories, counted)
+
+    monkeypatch.setattr(katz, "_distinct_ngrams", recording)
+    train_katz(tokenize(documents((1, "a b c"), (2, "b c d"))))
+    assert sorted(lengths) == [1, 2, 3]
+
+
+def test_ngrams_that_many_blocks_hold_enter_the_weights_once(spark, documents, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.ngrams.WAVE_TOKENS_PER_CORE", 500 // spark.sparkContext.defaultParallelism + 1)
+    texts = [*zipf_texts(6, 5), *ODD_TEXTS]
+    training, unseen = [*enumerate(texts), (None, texts[0]), (1, None)] * 3, [*enumerate(zipf_texts(7, 10))]
+    model = train_katz(tokenize(documents(*training), block_bytes=300), partition_tokens=400)
+    probability = textbook_model([text for _, text in training], 3)
+    for rows, scores in [(training, model.training_scores), (unseen, model.score(tokenize(documents(*unseen))))]:
+        expected = [(doc_id, sum(math.log10(probability(g)) for g in ngrams(text, 3))) for doc_id, text in rows]
+        assert_rows(scores.select("doc_id", "log10_probability"), expected)
+
+
 def test_a_stored_model_scores_a_very_long_text_the_same(spark, documents, tmp_path):
     path = str(tmp_path / "the model")
     corpus = tokenize(documents((1, " ".join(zipf_texts(3, 4000))), (2, "W0")).select("doc_id", "text"))
