Keep document texts out of the shuffle of benchmark_contamination

Symptom: benchmark_contamination shuffled 1.12 times its input, although it returns no text.
Evidence: Words were counted after the join with the hits, so every text went through that join (568 of 571 MB on 0.51 GB) and was split into words a second time.
Fix: The pass that probes the benchmark windows also reports each document's word count, so texts are shuffled only for a caller that keeps them. No broadcast is added.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 814 -> 492 s, shuffle 0.69 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 34 -> 71 MB; at 6 GB of input CPU 7115 -> 3653 s, shuffle 6.93 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 78 -> 78 s, peak JVM execution memory of a task 101 -> 84 MB; with hot keys, at 0.6 GB of input CPU 328 -> 269 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 34 -> 69 MB.

@@ -1,7 +1,8 @@
 """Finding and removing benchmark passages in training documents, with DataFrame functions alone.
 
 The benchmark's word windows form a hash table that is broadcast. Every window of every document probes it, and
-a hit counts once its words have been compared. Only hits are shuffled.
+a hit counts once its words have been compared. Hits and word counts are joined back to the documents, whose
+texts are shuffled only if the caller keeps them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,14 +40,14 @@ def find_contamination(
     if window < 1:
         raise ValueError("a window needs at least one word")
     occurrences = _occurrences(documents, _window_table(benchmark, window), max_broadcast_bytes)
-    hits = occurrences.groupBy("key").agg(
-        _maximal_spans(F.collect_set(F.struct("start", "length"))).alias("hit_spans"),
+    hit = F.when(F.col("item_ids").isNotNull(), F.struct("start", "length"))
+    findings = occurrences.groupBy("key").agg(
+        _maximal_spans(F.collect_set(hit)).alias("hit_spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        F.max("n_words").cast("long").alias("n_words"),
     )
-    marked = attach(documents, document_key(), hits)
-    marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    marked = marked.withColumns({"n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"), "n_hit": n_hit})
+    marked = attach(documents, document_key(), findings).withColumn("n_hit", n_hit)
     beyond_tolerance = 100 * F.col("n_hit") >= tolerated_percent * F.col("n_words")
     return marked.withColumn("contaminated", (F.col("n_hit") > 0) & beyond_tolerance)
 
@@ -95,16 +96,22 @@ def _window_table(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _occurrences(documents: DataFrame, table: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Each verified occurrence of a benchmark window, by document key, start and length."""
+    """Each verified occurrence of a benchmark window, by document key, start and length.
+
+    So that every document reports its ``n_words``, its first window is kept even without a hit, with null ``item_ids``.
+    A document that is too short for a window is taken whole.
+    """
     lengths, size = table.agg(F.array_distinct(F.flatten(F.collect_set("lengths"))), F.sum("bytes")).first()
     lookup = table.select("hash", "items_by_phrase")
     if (size or 0) <= max_broadcast_bytes:
         lookup = F.broadcast(lookup)
     tokenised = documents.select(document_key().alias("key"), _normalised_words())
-    windows = _windows(tokenised.withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>"))))
-    probed = windows.join(lookup, F.xxhash64("words") == F.col("hash"))
+    sized = tokenised.withColumn("length", F.explode_outer(F.lit(sorted(lengths)).cast("array<int>")))
+    windows = _windows(sized.withColumns({"n_words": F.size("words"), "length": F.least("length", F.size("words"))}))
+    probed = windows.join(lookup, F.xxhash64("words") == F.col("hash"), "left")
     verified = probed.withColumn("item_ids", F.try_element_at("items_by_phrase", F.array_join("words", " ")))
-    return verified.where(F.col("item_ids").isNotNull()).select("key", "start", "length", "item_ids")
+    kept = verified.where(F.col("item_ids").isNotNull() | (F.col("start") == 0))
+    return kept.select("key", "n_words", "start", "length", "item_ids")
 
 
 def _maximal_spans(hits: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.llm.decontamination import cut_hit_spans, drop_contaminated, find_contamination
 from tests.llm.corpora import overlapping_documents
-from tests.support import executed_plan
+from tests.support import assert_rows, executed_plan, shuffled_columns
 
 BENCHMARK = "item_id BIGINT, text STRING"
 
@@ -42,6 +42,27 @@ def test_matches_brute_force_with_and_without_broadcast(frame, documents, collec
     assert ("BroadcastHashJoin" in plan) == bool(max_broadcast_bytes) and not re.search("Python|Arrow", plan)
 
 
+def test_a_report_without_texts_shuffles_none(frame, documents, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    marked = find_contamination(documents((1, "a leak"), (2, "clean")), frame(BENCHMARK, (1, "leak")))
+    shuffles = shuffled_columns(marked.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"))
+    assert shuffles and not any({"text", "words"} & columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_short_empty_and_repeated_documents_keep_their_counts(frame, documents, settings, max_broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(1, "a b"), (1, "a b"), (1, "a"), (None, "a b c"), (None, None), (2, ""), (3, "?!"), (4, "v w x y z")]
+    items = frame(BENCHMARK, (7, "a b"), (8, "a b c d"))
+    marked = find_contamination(documents(*rows), items, max_broadcast_bytes=max_broadcast_bytes)
+    hit, clean = ("[{0, 2}]", "[7]", True), ("[]", "[]", False)
+    assert_rows(
+        marked.selectExpr("doc_id", "n_words", "string(hit_spans)", "string(item_ids)", "contaminated"),
+        [(*row, *hit) for row in [(1, 2), (1, 2), (None, 3)]]
+        + [(*row, *clean) for row in [(1, 1), (None, 0), (2, 0), (3, 0), (4, 5)]],
+    )
+
+
 def test_a_twentieth_of_the_words_contaminates(frame, documents):
     rows = [(1, "leak " + "w " * 19), (2, "leak " + "w " * 20), (3, None), (4, "w " * 200_000 + "leak")]
     marked = find_contamination(documents(*rows), frame(BENCHMARK, (1, "Leak.")))

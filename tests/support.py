@@ -63,6 +63,13 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of a query's plan carries."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 @contextmanager
 def operators_run(spark: SparkSession) -> Iterator[set[str]]:
     """A set that, once the block ends, holds the operators of every plan that ran in it."""
