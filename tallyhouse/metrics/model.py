Take the grains of metric_any_grain from subtotals per customer

Symptom: metric_any_grain shuffled 122 MB for 0.03 GB of tables.
Evidence: All 2 million sales were shuffled with their region's names for the customer lookup (69 MB), and the distinct count shuffled them again for each grain (52 MB).
Fix: Sales are first totalled per customer and region, and one shuffle of those subtotals by customer serves the lookup and every grain's distinct count. Measures that cannot be added up keep the old plan, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 281 -> 328 s, shuffle 1.20 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.33 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 748 -> 247 MB; at 6 GB of input CPU 851 -> 790 s, shuffle 7.37 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.98 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 608 -> 436 MB; with hot keys, at 1 GB of input CPU 280 -> 310 s, shuffle 1.09 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.31 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 680 -> 247 MB.

@@ -17,13 +17,21 @@ from tallyhouse.discovery.relationships import Link, check_links
 from tallyhouse.functions.selections import Selection, all_of, formula_selected
 from tallyhouse.functions.text import quoted
 from tallyhouse.metrics.formats import formatted
+from tallyhouse.metrics.subtotals import Subtotals, split_measures
 from tallyhouse.metrics.terms import Formula, Term, TermError, resolve
 from tallyhouse.operators.aggregates import at_grains, named, summarize
-from tallyhouse.operators.joins import Lookup, star_join
+from tallyhouse.operators.joins import INTEGER_TYPES, Lookup, hot_keys, star_join
+from tallyhouse.plans.checkpoints import written
+from tallyhouse.plans.sizes import fits_broadcast, fits_hash_join, shuffle_partitions
 
 # Terms to show: a list keeps the model's names as column names, a mapping gives column name -> term.
 Choice = Sequence[str | Formula] | Mapping[str, str | Formula]
 Where = Mapping[str | Formula, Selection]
+# Each condition on the rows, with the expanded formula that it tests.
+Conditions = Sequence[tuple[str, Column]]
+
+# Values of these types are equal only if they are the same, so grouping by them loses nothing.
+_PLAIN_TYPES = {*INTEGER_TYPES, "string", "date", "boolean"}
 
 _SHORTHAND = re.compile(
     r"""  '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | \.`[^`]+` | `[^`]+`(?=\.)
@@ -35,11 +43,15 @@ _SHORTHAND = re.compile(
 
 @dataclass(frozen=True, eq=False)
 class Join:
-    """A many-to-one lookup. Expressions name its columns ``<name>.<column>``, and the source's ``source.<column>``."""
+    """A many-to-one lookup. Expressions name its columns ``<name>.<column>``, and the source's ``source.<column>``.
+
+    Unless ``salted`` is off, a lookup by a source column spreads that column's hot keys.
+    """
 
     name: str
     rows: DataFrame
     on: str
+    salted: bool = True
 
     @property
     def equality(self) -> tuple[str, str] | None:
@@ -61,6 +73,16 @@ class Join:
         """Those columns as one struct that bears the lookup's name."""
         return f"struct({', '.join(map(quoted, self.columns_in(formulas)))}) AS {quoted(self.name)}"
 
+    def in_place(self, key: str, partitions: int, formulas: Iterable[str]) -> "Join":
+        """The lookup for a source that is dealt evenly by ``key``. A large one by that key then leaves it unmoved."""
+        if not self.equality or self.equality[0] != f"source.{key}":
+            return self
+        read = self.rows.selectExpr(self.packed([*formulas, self.on]))
+        if fits_broadcast(read):
+            return self
+        rows = self.rows.hint("shuffle_hash") if fits_hash_join(read, partitions) else self.rows
+        return replace(self, rows=rows, salted=False)
+
 
 @dataclass(frozen=True, eq=False)
 class MetricModel:
@@ -140,11 +162,18 @@ class MetricModel:
         where: Where | None = None,
         filters: Sequence[str] = (),
     ) -> DataFrame:
-        """``query`` at several grains in one scan. The column ``grain`` names each; fields outside it are null."""
+        """``query`` at several grains in one scan. The column ``grain`` names each; fields outside it are null.
+
+        A distinct count would shuffle the rows once for each grain. So where the measures allow it, the source is
+        first totalled per counted value, and one shuffle by that value serves its lookup and all grains.
+        """
         values = self._formulas(self._chosen(measures, self.measures, "measure"))
         keys = {grain: self._formulas(self._chosen(fields, self.fields, "field")) for grain, fields in grains.items()}
-        used = [formula for formulas in (*keys.values(), values) for formula in formulas.values()]
-        return at_grains(self._filtered(used, where, filters), keys, values)
+        shown = [formula for formulas in keys.values() for formula in formulas.values()]
+        split = split_measures(values) if len(keys) > 1 else None
+        if split and (totalled := self._totalled(split, shown, self._conditions(where, filters), len(keys))):
+            return at_grains(totalled._filtered(shown, None, ()), keys, split.measures)
+        return at_grains(self._filtered([*shown, *values.values()], where, filters), keys, values)
 
     def validate(self) -> DataFrame:
         """Check the lookups on an equality against the data. A repeated key would inflate the measures."""
@@ -189,7 +218,7 @@ class MetricModel:
             if not join.columns_in(formulas):
                 continue
             looked_up, column = join.equality or ("", "")
-            if looked_up.lower().startswith("source."):
+            if join.salted and looked_up.lower().startswith("source."):
                 key = f"_{join.name}_key"
                 rows = rows.withColumn(key, F.expr(looked_up))
                 by_key.append(Lookup(join.rows.selectExpr(f"{column} AS {key}", join.packed(formulas)), key))
@@ -207,22 +236,54 @@ class MetricModel:
 
     def _telling_columns(self, formulas: Iterable[str]) -> list[str]:
         """The source's first column, which is most often its id, and those that the formulas read anyway."""
-        words = {word.strip("`") for formula in formulas for word in re.findall(r"`[^`]+`|\w+", formula.lower())}
+        words = _words_in(formulas)
         hashable = [name for name, kind in self.source.dtypes if "map<" not in kind and "variant" not in kind]
         return [name for name in hashable if name == hashable[0] or name.lower() in words]
 
     def _formulas(self, terms: Mapping[str, Term]) -> dict[str, str]:
         return {column: self.expand(term.expr, [term]) for column, term in terms.items()}
 
-    def _filtered(self, formulas: Sequence[str], where: Where | None, filters: Sequence[str]) -> DataFrame:
+    def _totalled(
+        self, split: Subtotals, shown: Sequence[str], conditions: Conditions, grains: int
+    ) -> "MetricModel | None":
+        """The model over subtotals of its filtered source, which keep the columns that the shown fields need.
+
+        None where that could change a result: if measures or conditions need a lookup, or sums are not whole numbers.
+        """
+        formulas = [*split.parts.values(), *(formula for formula, _ in conditions)]
+        if split.key not in self.source.columns or any(map(self.needs_lookup, formulas)):
+            return None
+        needed = [split.key, *shown]
+        for join in reversed(self.joins):
+            if join.columns_in(needed):
+                needed.append(join.on)
+        columns = [name for name in self.source.columns if name.lower() in _words_in(needed)]
+        if not {dict(self.source.dtypes)[name] for name in columns} <= _PLAIN_TYPES:
+            return None
+        rows = self.source.alias("source").where(all_of(condition for _, condition in conditions))
+        totals = summarize(rows, columns, **split.parts)
+        if any(kind != "bigint" for name, kind in totals.dtypes if name in split.parts):
+            return None
+        totals = written(totals)
+        if not hot_keys(totals, [split.key]).isEmpty():
+            return replace(self, source=totals, row_key=columns)
+        # A task groups its rows once for each grain, so it gets that many times fewer of them.
+        partitions = grains * shuffle_partitions(totals)
+        joins = [join.in_place(split.key, partitions, needed) for join in self.joins]
+        return replace(self, source=totals.repartition(partitions, split.key), joins=joins, row_key=columns)
+
+    def _conditions(self, where: Where | None, filters: Sequence[str]) -> Conditions:
         where = where or {}
         tested = self._formulas({word: self._term(word, self.fields, "field") for word in where})
         conditions = [(formula, formula_selected(formula, where[word])) for word, formula in tested.items()]
         rules = self._formulas(self._chosen(filters, self.filters, "filter")).values()
-        conditions += [(rule, F.expr(rule)) for rule in rules]
+        return conditions + [(rule, F.expr(rule)) for rule in rules]
+
+    def _filtered(self, formulas: Sequence[str], where: Where | None, filters: Sequence[str]) -> DataFrame:
+        conditions = self._conditions(where, filters)
         early = all_of(condition for formula, condition in conditions if not self.needs_lookup(formula))
         late = all_of(condition for formula, condition in conditions if self.needs_lookup(formula))
-        return self.rows_for([*formulas, *tested.values(), *rules], early).where(late)
+        return self.rows_for([*formulas, *(formula for formula, _ in conditions)], early).where(late)
 
     def _chosen(self, choice: Choice, terms: Sequence[Term], kind: str) -> dict[str, Term]:
         if isinstance(choice, Mapping):
@@ -237,3 +298,7 @@ class MetricModel:
             return quoted(resolve(mention["field"], self.fields, "field").name) if mention["field"] else mention[0]
 
         return Term(word.text, _SHORTHAND.sub(by_its_own_name, word.text))
+
+
+def _words_in(formulas: Iterable[str]) -> set[str]:
+    return {word.strip("`") for formula in formulas for word in re.findall(r"`[^`]+`|\w+", formula.lower())}

@@ -14,6 +14,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def fits_hash_join(rows: DataFrame, partitions: int) -> bool:
+    """Whether an even share of the estimate, one of that many, is no larger than a broadcast may be."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold * partitions
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle of these rows starts with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

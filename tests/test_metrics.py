@@ -12,7 +12,7 @@ from tallyhouse.metrics.model import MetricModel
 from tallyhouse.metrics.questions import TopRequest, answer
 from tallyhouse.metrics.terms import Formula, Term, TermError
 from tallyhouse.plans.summary import summarize_plan
-from tests.support import assert_rows, largest_partition_share
+from tests.support import assert_rows, largest_partition_share, shuffled_columns
 from tests.synthetic import generate_sales
 
 DEFINITION = """
@@ -102,6 +102,48 @@ def test_a_model_without_a_row_key_spreads_a_hot_key(spark, settings):
     assert largest_partition_share(model_from_yaml(spark, text, tables).rows_for(["buyer.id"])) < 0.22
 
 
+@pytest.mark.parametrize(
+    ("extra", "where"),
+    [
+        ("try_divide(sum(price), count(price))", {}),
+        ("count(*)", {"Kind": ["SEAT"]}),
+        ("count(*)", {"Kind": ["BOX"]}),
+        ("count(*)", {"County": ["Fen"]}),
+        ("sum(DISTINCT price) + max(price)", {}),
+        ("count(venue.name)", {}),
+        ("sum(price * 0.5) / 3", {}),
+    ],
+)
+def test_subtotals_change_no_grain_on_null_and_repeated_keys(spark, frame, frames, settings, monkeypatch, extra, where):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    unpriced = frame("venue_id INT, kind STRING, price INT, day DATE", (2, "free", None, None), (None, "seat", 4, None))
+    tickets = frames["tickets"].union(frames["tickets"]).union(unpriced)
+    venues = frames["venues"].union(frames["venues"].where("venue_id = 1"))
+    model = model_from_yaml(spark, DEFINITION, frames | {"tickets": tickets, "venues": venues})
+    grains = {"place": ["County", "Venue Name"], "kind": ["Kind"], "total": []}
+    measures = {"venues": "Venues", "per_venue": "Takings per Venue", "extra": Formula(extra)}
+    result = model.query_grains(grains, measures, where)
+    monkeypatch.setattr("tallyhouse.metrics.model.split_measures", lambda measures: None)
+    row_by_row = model.query_grains(grains, measures, where)
+    assert result.dtypes == row_by_row.dtypes
+    assert_rows(result, row_by_row)
+
+
+@pytest.mark.parametrize(("threshold", "join"), [("-1", "SortMergeJoin"), ("4k", "ShuffledHashJoin")])
+def test_grains_share_one_shuffle_of_subtotals_even_with_a_hot_key(spark, settings, monkeypatch, threshold, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    grouped = []
+    monkeypatch.setattr("tallyhouse.operators.aggregates.checkpointed", lambda rows: grouped.append(rows) or rows)
+    tables = {"sales": generate_sales(spark, 30_000, hot_share=0.4), "buyers": spark.range(1000)}
+    text = "{source: sales, joins: [{name: buyer, source: buyers, on: source.customer_id = buyer.id}]}"
+    grains = {"region": {"region": Formula("region_id")}, "tier": {"tier": Formula("buyer.id % 3")}}
+    measures = {"units": Formula("sum(quantity)"), "buyers": Formula("count(DISTINCT customer_id)")}
+    model_from_yaml(spark, text, tables).query_grains(grains, measures)
+    [by_customer] = [columns for columns in shuffled_columns(*grouped) if "customer_id" in columns]
+    assert "quantity" not in by_customer
+    assert summarize_plan(*grouped).joins == [join]
+
+
 def test_words_resolve_by_name_then_display_name_then_synonym(spark, frames):
     model = model_from_yaml(spark, DEFINITION, frames)
     assert model.query(["VENUE"], ["Sales"]).columns == ["Venue Name", "Takings"]
